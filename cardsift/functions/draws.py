@@ -4,6 +4,7 @@
 is retried. A hash does not. Distinct purposes keep splits, folds and samples independent.
 """
 
+import hashlib
 import math
 
 from pyspark.sql import Column
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 def shuffle_key(purpose: str, seed: int, *keys: str) -> Column:
     """A long that puts rows in random order. Distinct values of one integer key never collide."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+    digest = hashlib.sha256(f"{purpose}:{seed}".encode()).digest()
+    return F.xxhash64(F.lit(int.from_bytes(digest[:8], signed=True)), *keys)
 
 
 def uniform(purpose: str, seed: int, *keys: str) -> Column:

@@ -79,9 +79,13 @@ def amount_distribution(df: DataFrame, n_bins: int = 60) -> DataFrame:
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts of each column, overall and per class."""
     n_groups, overall = len(ROW_GROUPS), ROW_GROUPS.index("all")
-    groups = f"if({LABEL} in (0, 1), array({LABEL}, {overall}), array({overall}))"
-    values = melt(df.withColumn("group", F.expr(f"explode({groups})")), columns, keep=["group"])
-    values = values.selectExpr(f"int(position * {n_groups} + group) as position", "value")
+    groups = f"array(if({LABEL} in (0, 1), {LABEL}, null), {overall})"
+    values = (
+        melt(df, columns, keep=[LABEL])
+        .selectExpr("position", "value", f"explode({groups}) as group")
+        .where("group is not null")
+        .selectExpr(f"int(position * {n_groups} + group) as position", "value")
+    )
 
     rows = []
     for position, (q25, q50, q75) in OrderStatistics(values).quantiles((0.25, 0.5, 0.75)).items():

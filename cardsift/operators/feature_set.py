@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -16,9 +17,9 @@ from cardsift.operators.outliers import OutlierClip, OutlierFlags, fit_fences
 from cardsift.operators.power import PowerTransform
 from cardsift.operators.scaling import Scaler
 from cardsift.operators.stage import Stage, load_stages, save_stages
-from cardsift.plans.concurrency import map_together
+from cardsift.plans.concurrency import map_together, run_together
 from cardsift.schema import ID, INPUTS, MEASURES, TIME
-from cardsift.settings import CleaningSettings, Settings
+from cardsift.settings import CleaningSettings, FeatureSettings, Settings
 from cardsift.sources.folders import Folder
 
 NAMES_FILE = "feature_names.json"
@@ -57,29 +58,22 @@ class FeatureSet:
         options = settings.features
         require_columns(train, (id_column, *INPUTS, *options.categories))
         rows = pick(train, id_column, *INPUTS, *options.categories)
-        stages = []
-
-        def add(*fitted: Stage) -> None:
-            nonlocal rows
-            stages.extend(fitted)
-            rows = PipelineModel(fitted).transform(rows)
-
-        add(*_imputers(rows, settings.cleaning, id_column))
-        add(*_outlier_stages(rows, settings.cleaning))
-        if options.time:
-            add(TimeFeatures())
-        if options.amount:
-            add(AmountFeatures.fit(rows))
-        if options.interactions:
-            add(Interactions())
-        if options.power_transform:
-            # Flags, bins and category codes have no shape that a power could normalise.
-            measured = [n for n, kind in rows.dtypes if kind == "double"]
-            add(PowerTransform.fit(rows, [n for n in measured if n not in options.categories]))
-        add(*map_together(rows.sparkSession, lambda c: fit_encoder(train, c), options.categories))
-        scaled = [name for name in options.scale_columns if name in rows.columns]
-        add(Scaler.fit(rows, scaled, options.scaler))
-        return cls(stages, numeric_columns(rows, exclude=(id_column, *options.drop_columns)))
+        imputers = _imputers(rows, settings.cleaning, id_column)
+        rows = _apply(imputers, rows)
+
+        if settings.cleaning.outliers == "clip":
+            treatment = _outlier_stages(rows, settings.cleaning)
+            derivation = _derivation(_apply(treatment, rows), options)
+        else:
+            # Flags change no value that a later stage learns from, so both are fitted at once.
+            treatment, derivation = run_together(
+                rows.sparkSession,
+                lambda: _outlier_stages(rows, settings.cleaning),
+                lambda: _derivation(rows, options),
+            )
+        derived = _apply([*treatment, *derivation], rows)
+        names = numeric_columns(derived, exclude=(id_column, *options.drop_columns))
+        return cls([*imputers, *treatment, *derivation], names)
 
     @classmethod
     def load(cls, folder: Folder) -> FeatureSet:
@@ -107,7 +101,11 @@ class FeatureSet:
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns, which no stage may touch, and then the features in order."""
         require_columns(df, INPUTS)
-        return align_features(PipelineModel(self.stages).transform(df), self.names, keep)
+        return align_features(_apply(self.stages, df), self.names, keep)
+
+
+def _apply(stages: Sequence[Stage], df: DataFrame) -> DataFrame:
+    return PipelineModel(list(stages)).transform(df)
 
 
 def _imputers(rows: DataFrame, cleaning: CleaningSettings, id_column: str) -> list[Stage]:
@@ -125,3 +123,21 @@ def _outlier_stages(rows: DataFrame, cleaning: CleaningSettings) -> list[Stage]:
         return []
     fences = fit_fences(rows, MEASURES, cleaning.fence_method, cleaning.zscore_limit)
     return [OutlierFlags.fit(rows, fences) if cleaning.outliers == "flag" else OutlierClip(fences)]
+
+
+def _derivation(rows: DataFrame, options: FeatureSettings) -> list[Stage]:
+    """The stages that derive, encode and scale, each fitted on the output of those before it."""
+    stages = [TimeFeatures()] if options.time else []
+    if options.amount:
+        stages.append(AmountFeatures.fit(rows))
+    if options.interactions:
+        stages.append(Interactions())
+    if options.power_transform:
+        # Flags, bins and categories have no shape that a power could normalise.
+        derived = _apply(stages, rows.drop(*options.categories))
+        measured = [name for name, kind in derived.dtypes if kind == "double"]
+        stages.append(PowerTransform.fit(derived, measured))
+    stages += map_together(rows.sparkSession, partial(fit_encoder, rows), options.categories)
+    derived = _apply(stages, rows)
+    scaled = [name for name in options.scale_columns if name in derived.columns]
+    return [*stages, Scaler.fit(derived, scaled, options.scaler)]

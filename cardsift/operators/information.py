@@ -11,6 +11,7 @@ so a point is the complex number value + noise * i, which NumPy orders by value
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from cardsift.schema import ID, LABEL
 from cardsift.settings import DEFAULT_SEED
 
 NEIGHBOURS = 3
-RUN_ROWS = 500_000
+BLOCK_ROWS = 1_000_000
 
 _PLACE = {"value": pa.float64(), "noise": pa.float64()}
 _RUN_SCHEMA = pa.schema(
@@ -66,29 +67,25 @@ def _count_within(points: np.ndarray, around: np.ndarray, k: int) -> np.ndarray:
     return np.maximum(points.searchsorted(hi, "left") - points.searchsorted(lo, "right"), 0)
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], run_rows: int) -> Iterator[pa.Table]:
-    """Regroup sorted batches into runs of one position and about `run_rows` rows."""
+def _sorted_runs(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by value into blocks, and each block into a run per column."""
     held = []
-    for batch in batches:
-        _, starts, sizes = np.unique(batch["position"], return_index=True, return_counts=True)
-        for piece in map(batch.slice, starts, sizes):
-            same = held and held[0]["position"][0] == piece["position"][0]
-            if held and (not same or sum(map(len, held)) >= run_rows):
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(piece)
-    if held:
-        yield pa.Table.from_batches(held)
+    for batch in chain(batches, [None]):
+        if held and (batch is None or sum(map(len, held)) >= block_rows):
+            block, held = pa.Table.from_batches(held).combine_chunks().sort_by("position"), []
+            _, starts, sizes = np.unique(block["position"], return_index=True, return_counts=True)
+            yield from map(block.slice, starts, sizes)
+        held.append(batch)
 
 
 def _summarise_runs(
-    batches: Iterator[pa.RecordBatch], k_of: Mapping[int, int], run_rows: int
+    batches: Iterator[pa.RecordBatch], k_of: Mapping[int, int], block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """Per run: its points by class, a tally of m over its inner rows, and its end rows.
 
     An end row is `open` if its m is still unknown; the others are listed as its neighbours.
     """
-    for run in _sorted_runs(batches, run_rows):
+    for run in _sorted_runs(batches, block_rows):
         points, labels = _points(run["value"], run["noise"]), np.asarray(run[LABEL])
         by_class = [points[labels == label] for label in (0, 1)]
         tally, ends = [], []
@@ -153,8 +150,9 @@ def mutual_information(
     sizes = {label: size for label, size in enumerate(class_sizes(df)) if size > 1}
     k_of = {label: min(NEIGHBOURS, size - 1) for label, size in sizes.items()}
     values = sql.array(f"double({sql.quote(name)})" for name in columns)
-    order = ("position", "value", "noise")
-    summarise = partial(_summarise_runs, k_of=k_of, run_rows=RUN_ROWS)
+    # All columns share one order: leading with the value lets Spark sort by its prefix alone.
+    order = ("value", "noise")
+    summarise = partial(_summarise_runs, k_of=k_of, block_rows=BLOCK_ROWS)
     runs = checkpointed(
         df.where(F.col(LABEL).isin(*sizes))
         .selectExpr(id_column, LABEL, f"posexplode({values}) as (position, value)")

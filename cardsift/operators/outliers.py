@@ -56,8 +56,10 @@ def _is_outlier(name: str, fence: Sequence[float | None]) -> str:
 
 def count_outliers(df: DataFrame, fences: Fences) -> dict[str, int]:
     """The number of outliers in every column."""
-    counts = df.selectExpr(*[f"sum(int({_is_outlier(*entry)}))" for entry in fences.items()])
-    return {name: count or 0 for name, count in zip(fences, counts.first())}
+    lo, hi = (sql.array(sql.double(fence[side]) for fence in fences.values()) for side in (0, 1))
+    beyond = melt(df, list(fences)).where(f"value < {lo}[position] or value > {hi}[position]")
+    counts = dict(beyond.groupBy("position").count().collect())
+    return {name: counts.get(position, 0) for position, name in enumerate(fences)}
 
 
 def outliers_per_row(fences: Fences) -> Column:

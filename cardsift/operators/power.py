@@ -2,7 +2,7 @@
 
 One scan evaluates several candidate powers for every column at once. The likelihood is concave
 in the power, so the best candidate's neighbours bracket the optimum, and a parabola through the
-three proposes the next candidates. Three or four scans settle a typical column.
+nearest three proposes the next candidates. About four scans settle a typical column.
 """
 
 from __future__ import annotations
@@ -60,18 +60,26 @@ def _next_ticks(likelihood: Mapping[int, float]) -> set[int]:
         stride = best - tried[1 if at == 0 else -2]
         return {best + stride * factor for factor in (1, 2, 4, 8, 16, 32)}
 
-    below, above = best - tried[at - 1], tried[at + 1] - best
-    if max(below, above) <= 2:
+    lo, hi = tried[at - 1], tried[at + 1]
+    farther = max(lo, hi, key=lambda tick: abs(tick - best))
+    if abs(farther - best) <= 2:
         return set()
-    rise = (likelihood[best] - likelihood[best - below]) / below
-    fall = (likelihood[best] - likelihood[best + above]) / above
-    peak = best
-    if 0 < rise + fall < math.inf:
-        peak += round((rise * above - fall * below) / (2 * (rise + fall)))
-    near = {peak + side * step for side in (-1, 1) for step in (0, 2, (below + above) // 100)}
+    closest = sorted(tried, key=lambda tick: abs(tick - best))[:3]
+    peak = _vertex(likelihood, *sorted(closest))
+    if peak is None or not lo < peak < hi:
+        peak = _vertex(likelihood, lo, best, hi)
+    proposed = set() if peak is None else {peak - 2, peak, peak + 2}
     # Halving the bracket as well guarantees progress where a parabola fits badly.
-    halves = {best - below // 2, best + above // 2}
-    return {tick for tick in near | halves if best - below < tick < best + above} - {best}
+    return {tick for tick in proposed | {(best + farther) // 2} if lo < tick < hi} - {best}
+
+
+def _vertex(likelihood: Mapping[int, float], left: int, middle: int, right: int) -> int | None:
+    """The peak of the parabola through three tried powers, if it has one."""
+    first = (likelihood[middle] - likelihood[left]) / (middle - left)
+    second = (likelihood[right] - likelihood[middle]) / (right - middle)
+    if not 0 < first - second < math.inf:
+        return None
+    return round((left + middle) / 2 + first / (first - second) * (right - left) / 2)
 
 
 @dataclass

@@ -245,7 +245,7 @@ def sample_rows(
     df: DataFrame, size: int, seed: int = DEFAULT_SEED, id_column: str = ID
 ) -> DataFrame:
     """Exactly `size` rows, or all if fewer, drawn uniformly without replacement."""
-    return draw_rows(df, size, "sample", seed, id_column)
+    return draw_rows(df, df.count(), size, "sample", seed, id_column)
 
 
 def nested_samples(

@@ -85,15 +85,15 @@ def by_correlation(df: DataFrame, features: Sequence[str], limit: float) -> dict
     return verdicts
 
 
-def _forest_rows(df: DataFrame, features: Sequence[str], id_column: str) -> DataFrame:
-    return lay_out(pick(df, id_column, LABEL, *features), features, df.count())
+def _forest_rows(df: DataFrame, features: Sequence[str], id_column: str, n_trees: int) -> DataFrame:
+    return lay_out(pick(df, id_column, LABEL, *features), features, df.count(), n_trees)
 
 
 def by_elimination(
     df: DataFrame, features: Sequence[str], n_features: int, seed: int = DEFAULT_SEED, id_column: str = ID
 ) -> dict[str, Elimination]:
     """Refit a forest and drop its weakest features, the later on ties, until `n_features` remain."""
-    rows = _forest_rows(df, features, id_column)
+    rows = _forest_rows(df, features, id_column, ELIMINATION_FOREST["n_trees"])
     importance = forest_importance(rows, features, **ELIMINATION_FOREST, seed=seed)
     dropped_in, round_no = {}, 0
     while (surplus := len(importance) - n_features) > 0:
@@ -112,7 +112,7 @@ def by_importance(
     df: DataFrame, features: Sequence[str], n_features: int, seed: int = DEFAULT_SEED, id_column: str = ID
 ) -> dict[str, Importance]:
     """Keep the `n_features` that one deep forest finds most important, the earlier on ties."""
-    rows = _forest_rows(df, features, id_column)
+    rows = _forest_rows(df, features, id_column, DEEP_FOREST["n_trees"])
     importance = forest_importance(rows, features, **DEEP_FOREST, seed=seed)
     ranked = sorted(features, key=lambda name: -importance[name])
     ranks = {name: rank for rank, name in enumerate(ranked, start=1)}

@@ -17,21 +17,26 @@ from cardsift.schema import LABEL
 from cardsift.settings import DEFAULT_SEED, BoostSettings
 from cardsift.sources.folders import scratch_folder
 
-_SMALL_TASK_ROWS = 5_000
-_MAX_TASK_ROWS = 1_000_000
+_SMALL_TASK_ROWS = 4_000
+_MAX_TASK_ROWS = 250_000
+
+# In deeper trees, remembering each row's node beats walking down from the root at every level.
+_SHALLOW_DEPTH = 10
 
 # Declaring both classes spares MLlib a scan, and keeps a one-class training set legal.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def lay_out(df: DataFrame, features: Sequence[str], n_rows: int) -> DataFrame:
+def lay_out(
+    df: DataFrame, features: Sequence[str], n_rows: int, trees_at_once: int = 1
+) -> DataFrame:
     """Store rows for repeated fitting, in partitions and an order that their keys decide.
 
     MLlib draws its samples per partition, so a seed only repeats a fit if the layout repeats.
     The keys are all columns but the features. A tree takes one job per level, so small sets get
     few partitions, and the number grows until tasks reach their full size.
     """
-    n_tasks = max(1, math.sqrt(n_rows / _SMALL_TASK_ROWS), n_rows / _MAX_TASK_ROWS)
+    n_tasks = max(1, math.cbrt(n_rows * trees_at_once / _SMALL_TASK_ROWS), n_rows / _MAX_TASK_ROWS)
     key = F.xxhash64(*[sql.quote(name) for name in df.columns if name not in features])
     return checkpointed(df.repartition(math.ceil(n_tasks), key).sortWithinPartitions(key))
 
@@ -113,6 +118,8 @@ def forest_importance(
     rows: DataFrame, features: Sequence[str], n_trees: int, max_depth: int, seed: int = DEFAULT_SEED
 ) -> dict[str, float]:
     """Each feature's share of a random forest's impurity decrease, on rows from `lay_out`."""
-    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=max_depth, seed=seed)
+    learner = RandomForestClassifier(
+        numTrees=n_trees, maxDepth=max_depth, cacheNodeIds=max_depth > _SHALLOW_DEPTH, seed=seed
+    )
     forest = learner.fit(rows.select(_label(), _vector(features)))
     return dict(zip(features, forest.featureImportances.toArray().tolist()))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.plans import distances
-from cardsift.plans.distances import Points, Targets
+from cardsift.plans.distances import Points
 from cardsift.plans.sampling import draw_rows
 from cardsift.plans.staging import checkpointed, local_table
 
@@ -20,21 +20,25 @@ BLOCK_ROWS = 32_768
 
 _SAMPLE_PER_CELL = 24
 _REFINEMENTS = 5
-_MARGIN = 1e-3
+_MARGIN = 1e-4
 
 # From query vectors and their radii to a query-by-cell matrix of the cells to search.
 Route = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def _squared_to(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    chunks = distances.squared_lower_bounds(vectors, centres, np.float64)
+    return np.maximum(np.vstack([squared for _, squared in chunks]), 0)
+
+
 def _closest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    half_norms = np.square(centres).sum(axis=1) / 2
-    parts = distances.chunks(len(vectors), len(centres))
-    return np.concatenate([(half_norms - vectors[at] @ centres.T).argmin(axis=1) for at in parts])
+    chunks = distances.squared_lower_bounds(np.nan_to_num(vectors), centres, np.float64)
+    return np.concatenate([squared.argmin(axis=1) for _, squared in chunks])
 
 
-def _fit_centres(points: DataFrame, n_cells: int, seed: int) -> np.ndarray:
+def _fit_centres(points: DataFrame, n_points: int, n_cells: int, seed: int) -> np.ndarray:
     """Lloyd's k-means on a bounded sample. Centres only steer the search; any would be correct."""
-    drawn = draw_rows(points, n_cells * _SAMPLE_PER_CELL, "centres", seed, "id")
+    drawn = draw_rows(points, n_points, n_cells * _SAMPLE_PER_CELL, "centres", seed, "id")
     sample = np.nan_to_num(Points.from_arrow(drawn.toArrow()).vector)
     centres = np.unique(sample[:n_cells], axis=0)
     for _ in range(_REFINEMENTS):
@@ -47,15 +51,18 @@ def _fit_centres(points: DataFrame, n_cells: int, seed: int) -> np.ndarray:
 
 def centres_by_distance(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each vector, the numbers of all centres from the closest to the farthest."""
-    return Targets(centres).squared_from(vectors).argsort(axis=1, kind="stable")
+    return _squared_to(centres, vectors).argsort(axis=1, kind="stable")
 
 
 class Cells:
     """Candidates assigned to their closest centre; those with gaps share one extra cell."""
 
-    def __init__(self, candidates: DataFrame, n_cells: int, k: int, seed: int) -> None:
+    def __init__(
+        self, candidates: DataFrame, n_candidates: int, cell_rows: float, k: int, seed: int
+    ) -> None:
         self._k = k
-        self.centres = centres = _fit_centres(candidates, min(n_cells, MAX_CELLS), seed)
+        n_cells = min(math.ceil(n_candidates / cell_rows), MAX_CELLS)
+        self.centres = centres = _fit_centres(candidates, n_candidates, n_cells, seed)
 
         def assign(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in filter(len, blocks):
@@ -99,18 +106,17 @@ class Cells:
         centres, extents = self.centres, self._extents[:-1]
 
         def route(vectors: np.ndarray, radius: np.ndarray) -> np.ndarray:
-            targets = Targets(centres)
             known = np.mean(~np.isnan(vectors), axis=1, keepdims=True)
-            squared = np.maximum(targets.squared_from(vectors) * known, 0)
-            to_ball = np.sqrt(squared) - extents
+            squared = _squared_to(centres, vectors) * known
+            # Matrix products blur short distances; the margin keeps both bounds lower ones.
+            margin = _MARGIN * (np.sqrt(squared.max(axis=1, keepdims=True)) + extents.max()) + 1e-99
+            to_ball = np.sqrt(squared) - extents - margin
 
-            # Matrix products blur short distances; the margin keeps the plane's bound a lower one.
-            margin = _MARGIN * np.linalg.norm(centres, axis=1).max() + np.finfo(float).tiny
-            apart = np.sqrt(np.maximum(targets.squared_from(centres[squared.argmin(axis=1)]), 0))
+            apart = np.sqrt(_squared_to(centres, centres[squared.argmin(axis=1)]))
             lead = squared - squared.min(axis=1, keepdims=True) - margin**2
             to_plane = np.where(known == 1, lead / (2 * (apart + margin)), 0)
 
-            reached = np.maximum(to_ball, to_plane) <= radius[:, None] * (1 + _MARGIN)
+            reached = np.maximum(to_ball, to_plane) <= radius[:, None]
             return np.column_stack([reached, np.ones(len(vectors), dtype=bool)])
 
         return route

@@ -1,7 +1,8 @@
 """What one task of a neighbour search computes: the closest pairs between blocks of points.
 
 Distance is Euclidean. Where coordinates are missing it is taken over those that both points
-have, and scaled up to the full number of coordinates.
+have, and scaled up to the full number of coordinates. A matrix product rules out nearly all
+pairs, and only the rest are measured exactly.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ MATCH_SCHEMA = (
     "id long, needs int, neighbour_id long, neighbour_tag int, distance double, needed_value double"
 )
 
-_MATCH = np.dtype([("query", "i8"), ("distance", "f8"), ("id", "i8"), ("tag", "i4"), ("value", "f8")])
+_MATCH = [("query", "i8"), ("distance", "f8"), ("id", "i8"), ("tag", "i4"), ("value", "f8")]
 _PAIRS_PER_CHUNK = 2**19
-_ROUNDING = 1e-9
+_SINGLE_PRECISION_RANGE = 1e15
 
 
 class Points(NamedTuple):
@@ -36,7 +37,7 @@ class Points(NamedTuple):
         vectors = flat.reshape(len(block), len(flat) // max(len(block), 1))
         return cls(*(np.asarray(block[name]) for name in ("id", "tag", "needs")), vectors)
 
-    def take(self, rows: np.ndarray | slice) -> Points:
+    def take(self, rows: np.ndarray) -> Points:
         return Points(*(field[rows] for field in self))
 
 
@@ -59,60 +60,83 @@ def first_copies(points: Points, limit: int) -> np.ndarray:
     return order[_places(groups[order]) < limit]
 
 
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact distances of aligned vectors."""
+def exact_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The distances of aligned vectors."""
     squares = np.square(left - right)
     shared = np.count_nonzero(~np.isnan(squares), axis=-1)
     return np.sqrt(squares.shape[-1] / shared * np.nansum(squares, axis=-1))
 
 
-class Targets:
-    """Vectors prepared so that squared distances to all of them are one matrix product."""
-
-    def __init__(self, vectors: np.ndarray) -> None:
-        known = ~np.isnan(vectors)
-        filled = np.where(known, vectors, 0.0)
-        squares = (1 - _ROUNDING) * np.square(filled)
-        self._gappy = np.flatnonzero(~known.all(axis=1))
-        self._gaps = (~known[self._gappy]).T.astype(float)
-        self._by_norm = np.column_stack([-2 * filled, np.ones(len(filled)), squares.sum(axis=1)]).T
-        self._by_coordinate = np.vstack([self._by_norm[:-1], squares.T])
-
-    def squared_from(self, vectors: np.ndarray) -> np.ndarray:
-        """Squared distances, a hair too small to absorb rounding; NaN with nothing shared."""
-        known = ~np.isnan(vectors)
-        filled = np.where(known, vectors, 0.0)
-        squares = (1 - _ROUNDING) * np.square(filled)
-        n_known = known.sum(axis=1, keepdims=True)
-        terms = np.column_stack([filled, squares.sum(axis=1)])
-        scale = vectors.shape[1] / np.where(n_known > 0, n_known, np.nan)
-        if known.all():
-            result = np.column_stack([terms, np.ones(len(terms))]) @ self._by_norm
-        else:
-            result = (scale * np.column_stack([terms, known])) @ self._by_coordinate
-        if len(self._gappy):
-            shared = n_known - known @ self._gaps
-            sums = result[:, self._gappy] / scale - (1 + _ROUNDING) * squares @ self._gaps
-            result[:, self._gappy] = sums * vectors.shape[1] / np.where(shared > 0, shared, np.nan)
-        return result
-
-
-def _pairs_within(
-    queries: Points, candidates: Points, targets: Targets, radius: np.ndarray, enough: int
-) -> tuple[np.ndarray, np.ndarray]:
+def squared_lower_bounds(
+    left: np.ndarray, right: np.ndarray, dtype: type = np.float32
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances from chunks of `left` to all of `right`; NaN where nothing is shared.
+
+    They come from |l|^2 + |r|^2 - 2 l.r, with the norms shrunk by more than rounding can add.
+    """
+    width, origin = left.shape[1], np.median(np.nan_to_num(right[:99]), axis=0)
+    has_left, has_right = ~np.isnan(left), ~np.isnan(right)
+    left, right = np.nan_to_num(left - origin), np.nan_to_num(right - origin)
+    if max(np.abs(left).max(), np.abs(right).max()) > _SINGLE_PRECISION_RANGE:
+        dtype = np.float64
+    shrink = 1 - 8 * (width + 2) * float(np.finfo(dtype).eps)
+
+    def norm_factors(vectors: np.ndarray, other_has: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Matrices whose product is each vector's norm over what each other vector has."""
+        squares = shrink * np.square(vectors)
+        return (squares.sum(axis=1), other_has[:, 0]) if other_has.all() else (squares, other_has)
+
+    left_norm, right_mask = norm_factors(left, has_right)
+    right_norm, left_mask = norm_factors(right, has_left)
+    across = np.column_stack([left, left_norm, left_mask]).astype(dtype)
+    down = np.column_stack([-2 * right, right_mask, right_norm]).T.astype(dtype, order="C")
+    # One column stands for all of `right` if none of it has gaps.
+    in_right = (has_right[:1] if has_right.all() else has_right).T.astype(dtype)
+    has_gaps = not (has_left.all() and has_right.all())
+    for rows in chunks(len(left), len(right)):
+        squared = across[rows] @ down
+        if has_gaps:
+            shared = has_left[rows] @ in_right
+            squared *= width / np.where(shared > 0, shared, np.nan)
+        yield rows, squared
+
+
+def _possible_pairs(
+    queries: Points, candidates: Points, radius: np.ndarray, enough: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs that include each query's `enough` closest candidates inside its radius."""
-    squared = targets.squared_from(queries.vector)
-    for coordinate in np.unique(queries.needs[queries.needs >= 0]):
-        lacking = np.isnan(candidates.vector[:, coordinate])
-        squared[np.ix_(queries.needs == coordinate, lacking)] = np.nan
+    lacking = np.isnan(candidates.vector).T
+    any_lacking = lacking.any()
+    for rows, squared in squared_lower_bounds(queries.vector, candidates.vector):
+        if any_lacking:
+            squared[lacking[queries.needs[rows]] & (queries.needs[rows, None] >= 0)] = np.nan
+        inside = squared <= _squared_limit(radius[rows], squared.dtype)
+        if np.count_nonzero(inside) > 8 * enough * len(inside):
+            crowded = np.flatnonzero(inside.sum(axis=1) > enough)
+            closest = np.argpartition(squared[crowded], enough, axis=1)[:, :enough]
+            apart = exact_distances(queries.vector[rows][crowded, None], candidates.vector[closest])
+            inside[crowded] &= squared[crowded] <= _squared_limit(apart.max(axis=1), squared.dtype)
+        left, right = np.divmod(np.flatnonzero(inside), inside.shape[1])
+        yield left + rows.start, right
+
+
+def _squared_limit(radius: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return (np.square(radius[:, None]) + np.finfo(dtype).tiny).astype(dtype)
+
+
+def _candidate_sets(blocks: Iterable[pa.RecordBatch], copies: int) -> Iterator[Points]:
+    """Each block's complete points and those with gaps, which cost more to compare."""
+    for block in filter(len, blocks):
+        points = Points.from_arrow(block)
+        rows = first_copies(points, copies)
+        has_gaps = np.isnan(points.vector).any(axis=1)[rows]
+        yield from map(points.take, filter(len, (rows[~has_gaps], rows[has_gaps])))
 
-    inside = squared <= np.square(radius)[:, None]
-    if np.count_nonzero(inside) > 4 * enough * len(inside):
-        crowded = np.flatnonzero(inside.sum(axis=1) > enough)
-        closest = np.argpartition(squared[crowded], enough, axis=1)[:, :enough]
-        reach = distances(queries.vector[crowded, None], candidates.vector[closest]).max(axis=1)
-        inside[crowded] &= squared[crowded] <= np.square(reach)[:, None]
-    return np.divmod(np.flatnonzero(inside), inside.shape[1])
+
+def _top(matches: np.ndarray, k: int) -> np.ndarray:
+    matches = matches[np.lexsort((matches["id"], matches["distance"], matches["query"]))]
+    return matches[_places(matches["query"]) < k]
 
 
 def closest_matches(
@@ -123,28 +147,21 @@ def closest_matches(
     Candidates beyond a query's `radius` may be left out. The radius shrinks as matches are
     found, so later blocks cost little more than their matrix product.
     """
-    best = np.empty(0, _MATCH)
-    radius = radius.copy()
-    for block in filter(len, blocks):
-        candidates = Points.from_arrow(block)
-        candidates = candidates.take(first_copies(candidates, k + 1))
-        targets = Targets(candidates.vector)
+    best, radius = np.empty(0, _MATCH), radius.copy()
+    for candidates in _candidate_sets(blocks, k + 1):
         found = [best]
-        for rows in chunks(len(queries.id), len(candidates.id)):
-            left, right = _pairs_within(queries.take(rows), candidates, targets, radius[rows], k + 1)
-            asking, near = queries.take(left + rows.start), candidates.take(right)
-            needed = near.vector[np.arange(len(right)), asking.needs]
-            distance = distances(asking.vector, near.vector)
-            fields = [left + rows.start, distance, near.id, near.tag, needed]
-            matches = np.rec.fromarrays(fields, dtype=_MATCH)
-            found.append(matches[asking.id != near.id] if skip_self else matches)
-
-        best = np.concatenate(found)
-        best = best[np.lexsort((best["id"], best["distance"], best["query"]))]
-        places = _places(best["query"])
-        last = best[places == k - 1]
+        for left, right in _possible_pairs(queries, candidates, radius, k + 1):
+            matches = np.empty(len(left), _MATCH)
+            matches["query"] = left
+            matches["distance"] = exact_distances(queries.vector[left], candidates.vector[right])
+            matches["id"], matches["tag"] = candidates.id[right], candidates.tag[right]
+            matches["value"] = candidates.vector[right, queries.needs[left]]
+            if skip_self:
+                matches = matches[matches["id"] != queries.id[left]]
+            found.append(_top(matches, k))
+        best = _top(np.concatenate(found), k)
+        last = best[_places(best["query"]) == k - 1]
         radius[last["query"]] = last["distance"]
-        best = best[places < k]
 
     needs = queries.needs[best["query"]]
     return pa.record_batch(

@@ -53,7 +53,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool =
         return _best(_no_matches(queries), k)
 
     # The closest cell gives a radius that holds k candidates; every cell within it is searched.
-    index = cells.Cells(candidates, math.ceil(n_candidates / cells.BLOCK_ROWS), k, DEFAULT_SEED)
+    index = cells.Cells(candidates, n_candidates, cells.BLOCK_ROWS, k, DEFAULT_SEED)
     nearby = index.search(_unbounded(queries), index.closest_cells(1), skip_self)
     radii = _best(nearby, k).where(f"neighbour_rank = {k}").select("id", "needs", "distance")
     bounded = queries.join(radii, ["id", "needs"], "left").select(
@@ -70,13 +70,13 @@ def nearest_approx(
     How many cells is measured, not guessed: a sample of the queries is searched exactly, and
     the count is the least that would have found the share `recall` of their true neighbours.
     """
-    n_candidates = candidates.count()
-    sample = draw_rows(queries, CALIBRATION_QUERIES, "calibration", seed, "id").toArrow()
-    if n_candidates == 0 or len(sample) == 0:
+    n_queries, n_candidates = queries.count(), candidates.count()
+    if n_queries == 0 or n_candidates == 0:
         return _best(_no_matches(queries), k)
 
-    index = cells.Cells(candidates, math.ceil(math.sqrt(n_candidates)), k, seed)
-    probes = Points.from_arrow(sample.sort_by("id"))
+    index = cells.Cells(candidates, n_candidates, math.sqrt(n_candidates), k, seed)
+    sample = draw_rows(queries, n_queries, CALIBRATION_QUERIES, "calibration", seed, "id")
+    probes = Points.from_arrow(sample.toArrow().sort_by("id"))
     by_cell = index.members.withColumn("tag", F.col("cell"))
     truth = _best(_scan(probes, by_cell, k, skip_self=True), k).toArrow()
     places = cells.centres_by_distance(probes.vector, index.centres).argsort(axis=1)

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from cardsift.functions import draws
 
 
-def draw_rows(df: DataFrame, size: int, purpose: str, seed: int, id_column: str) -> DataFrame:
-    """The first `size` rows, or all if fewer, in the order of `draws.uniform(purpose, ...)`.
+def draw_rows(
+    df: DataFrame, n_rows: int, size: int, purpose: str, seed: int, id_column: str
+) -> DataFrame:
+    """The first `size` of the `n_rows` rows, in the order of `draws.uniform(purpose, ...)`.
 
     A bare top-k would send `size` rows from every partition to one task. A filter first keeps
     the rows that can be among them, with ten standard deviations to spare.
     """
     draw = draws.uniform(purpose, seed, id_column)
-    share = (size + 10 * math.sqrt(size) + 100) / max(df.count(), 1)
+    share = (size + 10 * math.sqrt(size) + 100) / max(n_rows, 1)
     return df.where(draw < share).orderBy(draw, id_column).limit(size)

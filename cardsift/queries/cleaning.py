@@ -16,11 +16,12 @@ from cardsift.queries.shared import history, new_transactions, numbered_flags
 from cardsift.schema import ID, INPUTS, LABEL, MEASURES
 from cardsift.settings import require_choice
 from cardsift.sources.folders import new_run
+from cardsift.sources.tables import Work
 
 
 def validate_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Name everything wrong with each new transaction; write valid and rejected rows apart."""
-    checked = validation.validate_rows(new_transactions(spark, data_dir))
+    checked = validation.validate_rows(new_transactions(spark, data_dir, Work.LIGHT))
     with new_run(spark, output) as run:
         return run.write_table("rows", checked, partition_by=["valid"]).select(ID, "valid", "errors")
 
@@ -34,7 +35,7 @@ def deduplicate(
     spark: SparkSession, data_dir: str, output: str | None = None, strategy: str = "keep_first"
 ) -> DataFrame:
     """List each group of equal transactions, and write its first or last copy."""
-    rows, summary = history(spark, data_dir), [f"first_{ID}", f"last_{ID}", "copies"]
+    rows, summary = history(spark, data_dir, Work.LIGHT), [f"first_{ID}", f"last_{ID}", "copies"]
     groups = cleaning.duplicate_groups(rows).withColumn(ID, F.col(cleaning.retained_id(strategy)))
     with new_run(spark, output) as run:
         return run.write_table("retained", groups.select(*rows.columns, *summary)).select(*summary)
@@ -43,12 +44,12 @@ def deduplicate(
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the history's complete, in-range, labelled rows without repeats."""
     with new_run(spark, output) as run:
-        return run.write_table("clean", cleaning.clean_transactions(history(spark, data_dir)))
+        return run.write_table("clean", cleaning.clean_transactions(history(spark, data_dir, Work.LIGHT)))
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for what each cleaning step removes or flags."""
-    return cleaning.cleaning_report(history(spark, data_dir))
+    return cleaning.cleaning_report(history(spark, data_dir, Work.LIGHT))
 
 
 def impute_simple(
@@ -57,7 +58,7 @@ def impute_simple(
     """Give the three possible fills of each missing input; write the rows filled by `strategy`."""
     strategies = ("mean", "median", "mode")
     require_choice("imputation strategy", strategy, *strategies)
-    past, new = history(spark, data_dir, spread=True), new_transactions(spark, data_dir)
+    past, new = history(spark, data_dir, Work.LIGHT), new_transactions(spark, data_dir)
     imputers = map_together(spark, lambda name: SimpleImputer.fit(past, INPUTS, name), strategies)
     with new_run(spark, output) as run:
         save_stages(imputers, run)
@@ -71,7 +72,7 @@ def impute_simple(
 
 def impute_knn(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill each missing measure from the five most similar past rows; write the filled rows."""
-    imputer = NeighbourImputer.fit(history(spark, data_dir, spread=True), MEASURES)
+    imputer = NeighbourImputer.fit(history(spark, data_dir, Work.HEAVY), MEASURES)
     new = new_transactions(spark, data_dir)
     with new_run(spark, output) as run:
         fills = run.write_table("fills", imputer.fills(new))
@@ -81,12 +82,12 @@ def impute_knn(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-score and interquartile fences of every measure, and the values beyond them."""
-    return outliers.fence_report(history(spark, data_dir), MEASURES)
+    return outliers.fence_report(history(spark, data_dir, Work.LIGHT), MEASURES)
 
 
 def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag new transactions in the five measures with the most outliers in the history."""
-    past = history(spark, data_dir)
+    past = history(spark, data_dir, Work.LIGHT)
     flags = outliers.OutlierFlags.fit(past, outliers.fit_fences(past, MEASURES))
     flagged = flags.transform(new_transactions(spark, data_dir))
     return numbered_flags(flagged, [ID], flags, flags.names)
@@ -102,7 +103,7 @@ def outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_remove(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the history without the rows that are a z-score outlier in any measure."""
-    past = history(spark, data_dir)
+    past = history(spark, data_dir, Work.LIGHT)
     remaining = outliers.remove_outliers(past, outliers.fit_fences(past, MEASURES))
     with new_run(spark, output) as run:
         return run.write_table("remaining", remaining).select(ID, LABEL)

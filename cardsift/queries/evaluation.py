@@ -7,14 +7,13 @@ from cardsift.jobs.evaluate import write_evaluation
 from cardsift.operators import drift, ranking
 from cardsift.operators.evaluation import RUN, Evaluation, usable_scores
 from cardsift.plans.staging import checkpointed
-from cardsift.queries.shared import history, new_transactions
+from cardsift.queries.shared import history, new_transactions, table
 from cardsift.schema import MEASURES, SPLIT
 from cardsift.sources.folders import new_run
-from cardsift.sources.tables import read_table
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "holdout_scores")
+    return table(spark, data_dir, "holdout_scores")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

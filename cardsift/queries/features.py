@@ -21,6 +21,7 @@ from cardsift.schema import AMOUNT, CATEGORIES, ID, INPUTS, LABEL, MEASURES, TIM
 from cardsift.settings import CleaningSettings, FeatureSettings, Settings
 from cardsift.sources.folders import new_run
 from cardsift.sources.models import ModelRegistry
+from cardsift.sources.tables import Work
 
 FOR_LINEAR_MODELS = Settings(
     cleaning=CleaningSettings(missing="median"),
@@ -83,7 +84,7 @@ def encode_frequency(spark: SparkSession, data_dir: str, output: str | None = No
 
 def power_transform(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the power that makes each skewed measure most normal; write the transformed history."""
-    past = history(spark, data_dir)
+    past = history(spark, data_dir, Work.LIGHT)
     stage = PowerTransform.fit(past, MEASURES)
     with new_run(spark, output) as run:
         save_stages([stage], run)
@@ -126,7 +127,7 @@ def engineer_features_all_options(
     power-transformed, and amounts are scaled robustly. The fitted state is saved.
     """
     in_range = is_valid(allow_missing=True)
-    usable = history(spark, data_dir).where(is_labelled() & in_range)
+    usable = history(spark, data_dir, Work.LIGHT).where(is_labelled() & in_range)
     train = checkpointed(drop_repeats(usable, (*INPUTS, *CATEGORIES, LABEL)))
     fitted = FeatureSet.fit(train, FOR_LINEAR_MODELS)
     with new_run(spark, output) as run:

@@ -5,21 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.jobs.ingest import ingest_lines
 from cardsift.operators.coercion import infer_file_types
 from cardsift.operators.validation import is_valid
+from cardsift.queries.shared import table
 from cardsift.schema import INPUTS
 from cardsift.sources import uploads
 from cardsift.sources.requests import flatten_requests
-from cardsift.sources.tables import read_table
+from cardsift.sources.tables import Work
 
 
 def ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the labelled exports into a typed snapshot, and give each line's status and values."""
-    lines = read_table(spark, data_dir, "export_lines", spread=True)
+    lines = table(spark, data_dir, "export_lines", Work.HEAVY)
     return ingest_lines(lines, output).drop("line_text")
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured requests, each once however often it was delivered."""
-    return read_table(spark, data_dir, "score_requests").distinct()
+    return table(spark, data_dir, "score_requests").distinct()
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,6 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrowest type that holds each column of each uploaded file."""
-    headers = uploads.read_headers(read_table(spark, data_dir, "upload_lines"))
-    records = uploads.read_records(read_table(spark, data_dir, "upload_lines", spread=True))
+    headers = uploads.read_headers(table(spark, data_dir, "upload_lines"))
+    records = uploads.read_records(table(spark, data_dir, "upload_lines", Work.HEAVY))
     return infer_file_types(headers, records)

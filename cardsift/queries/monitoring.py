@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.operators import alerts, monitoring
 from cardsift.plans.staging import checkpointed
-from cardsift.queries.shared import history
+from cardsift.queries.shared import history, table
 from cardsift.sources.folders import Folder, output_folder
-from cardsift.sources.tables import read_table, read_table_stream
+from cardsift.sources.tables import read_table_stream
 from cardsift.streaming import monitors
 from cardsift.streaming.alerts import start_alerts
 from cardsift.streaming.drift import start_drift_monitor
@@ -87,6 +87,6 @@ def stream_alerts(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review the stored log, late rows included, for every spell in which a rule was breached."""
-    log = distinct_log_rows(read_table(spark, data_dir, "request_log"))
+    log = distinct_log_rows(table(spark, data_dir, "request_log"))
     panes = checkpointed(monitoring.panes(monitoring.request_counters(log)))
     return alerts.alert_episodes(alerts.alert_states(alerts.breaches(panes)))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.jobs.prepare import prepare_lines, prepare_table
-from cardsift.queries.shared import history, numbered_flags
+from cardsift.queries.shared import history, numbered_flags, table
 from cardsift.settings import SelectionSettings, Settings
-from cardsift.sources.tables import read_table
+from cardsift.sources.tables import Work
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Prepare the CSV exports; give each labelled line's split, outcome and, if kept, features."""
-    lines = read_table(spark, data_dir, "export_lines", spread=True)
+    lines = table(spark, data_dir, "export_lines", Work.HEAVY)
     done = prepare_lines(lines, Settings(), output)
     keys, features = [*done.prepared.keys, "outcome"], done.prepared.features
     rows = numbered_flags(done.outcomes(), keys, features.flags, features.names)

@@ -7,6 +7,7 @@ from cardsift.jobs.explore import explore
 from cardsift.operators import correlation, distributions, profiling
 from cardsift.queries.shared import history
 from cardsift.schema import INPUTS, LABEL, MEASURES
+from cardsift.sources.tables import Work
 
 # The percentiles that fences, bins and profiles rest on.
 PERCENTS = (1, 20, 25, 40, 50, 60, 75, 80, 95, 99)
@@ -14,12 +15,12 @@ PERCENTS = (1, 20, 25, 40, 50, 60, 75, 80, 95, 99)
 
 def explore_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the tables behind every exploratory chart, and return the one-row overview."""
-    return explore(history(spark, data_dir), output)
+    return explore(history(spark, data_dir, Work.LIGHT), output)
 
 
 def dashboard_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the data dashboard's summaries and samples, and return its figures."""
-    return export_dashboard(history(spark, data_dir), output)
+    return export_dashboard(history(spark, data_dir, Work.LIGHT), output)
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,54 +37,54 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the inputs and the label."""
-    return profiling.describe(history(spark, data_dir), (*INPUTS, LABEL))
+    return profiling.describe(history(spark, data_dir, Work.LIGHT), (*INPUTS, LABEL))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct values of every column."""
-    past = history(spark, data_dir, spread=True)
+    past = history(spark, data_dir, Work.HEAVY)
     return profiling.distinct_counts(past, profiling.data_columns(past))
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every column, per day and (as day -1) overall."""
-    past = history(spark, data_dir)
+    past = history(spark, data_dir, Work.HEAVY)
     return profiling.distinct_counts_approx(past, profiling.data_columns(past))
 
 
 def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of every input from one scan, within a rank error of 0.1%."""
-    return profiling.quantiles_approx(history(spark, data_dir), INPUTS, PERCENTS)
+    return profiling.quantiles_approx(history(spark, data_dir, Work.HEAVY), INPUTS, PERCENTS)
 
 
 def shape_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis of every input."""
-    return profiling.shape_moments(history(spark, data_dir), INPUTS)
+    return profiling.shape_moments(history(spark, data_dir, Work.LIGHT), INPUTS)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input in 40 equal-width bins."""
-    return distributions.histograms(history(spark, data_dir), INPUTS)
+    return distributions.histograms(history(spark, data_dir, Work.LIGHT), INPUTS)
 
 
 def histograms_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of every input among frauds and among legitimate rows."""
-    return distributions.histograms_by_class(history(spark, data_dir), INPUTS)
+    return distributions.histograms_by_class(history(spark, data_dir, Work.LIGHT), INPUTS)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics and outlier counts of every input, overall and by class."""
-    return distributions.box_stats(history(spark, data_dir), INPUTS)
+    return distributions.box_stats(history(spark, data_dir, Work.LIGHT), INPUTS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of inputs, over the rows that have both."""
-    return correlation.correlation_matrix(history(spark, data_dir), INPUTS)
+    return correlation.correlation_matrix(history(spark, data_dir, Work.LIGHT), INPUTS)
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 inputs that correlate most strongly with fraud."""
-    return correlation.label_correlations(history(spark, data_dir), INPUTS)
+    return correlation.label_correlations(history(spark, data_dir, Work.LIGHT), INPUTS)
 
 
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +99,9 @@ def hourly_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skew_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skew of the 15 most skewed measures, before and after the power transform."""
-    return distributions.skew_comparison(history(spark, data_dir), MEASURES)
+    return distributions.skew_comparison(history(spark, data_dir, Work.LIGHT), MEASURES)
 
 
 def transform_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the six most skewed measures, before and after the power transform."""
-    return distributions.transform_comparison(history(spark, data_dir), MEASURES)
+    return distributions.transform_comparison(history(spark, data_dir, Work.LIGHT), MEASURES)

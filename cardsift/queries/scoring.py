@@ -10,21 +10,21 @@ from cardsift.operators.scoring import DECISION, STAMP
 from cardsift.plans.concurrency import map_together, run_together
 from cardsift.plans.staging import checkpointed
 from cardsift.queries.ingestion import distinct_requests
-from cardsift.queries.shared import history, new_transactions
+from cardsift.queries.shared import history, new_transactions, table
 from cardsift.schema import ID
 from cardsift.sources.folders import new_run
 from cardsift.sources.models import ModelRegistry, load_model
-from cardsift.sources.tables import read_table
+from cardsift.sources.tables import Work
 
 
 def score_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the new transactions with the current model; invalid ones are quarantined."""
-    scored = score.score_table(new_transactions(spark, data_dir, spread=True), data_dir, output)
+    scored = score.score_table(new_transactions(spark, data_dir, Work.HEAVY), data_dir, output)
     return scored.select(ID, "valid", *DECISION, *STAMP)
 
 
 def _scored_uploads(spark: SparkSession, data_dir: str) -> score.ScoredUploads:
-    lines = read_table(spark, data_dir, "upload_lines", spread=True)
+    lines = table(spark, data_dir, "upload_lines", Work.HEAVY)
     return score.score_upload_lines(lines, load_model(spark, data_dir))
 
 
@@ -65,7 +65,7 @@ def backtest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = registry.bundle_ids()
     clean, models = run_together(
         spark,
-        lambda: checkpointed(clean_transactions(history(spark, data_dir))),
+        lambda: checkpointed(clean_transactions(history(spark, data_dir, Work.LIGHT))),
         lambda: map_together(spark, lambda bundle_id: registry.load(bundle_id=bundle_id), ids),
     )
     return experiments.backtest(clean, dict(zip(ids, models)))

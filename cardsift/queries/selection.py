@@ -10,6 +10,7 @@ from cardsift.queries.shared import engineered_history, history
 from cardsift.schema import ID, INPUTS, LABEL
 from cardsift.settings import SelectionSettings
 from cardsift.sources.folders import new_run
+from cardsift.sources.tables import Work
 
 _LIMITS = SelectionSettings()
 
@@ -62,7 +63,7 @@ def select_by_importance(spark: SparkSession, data_dir: str, output: str | None
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw input's mutual information with fraud."""
-    past = history(spark, data_dir, spread=True)
+    past = history(spark, data_dir, Work.HEAVY)
     return information.mutual_information(past, INPUTS).drop("position")
 
 

@@ -10,22 +10,29 @@ from cardsift.operators.feature_set import FeatureSet
 from cardsift.operators.outliers import OutlierFlags
 from cardsift.plans.staging import checkpointed
 from cardsift.schema import ID, LABEL
-from cardsift.sources.tables import read_table
+from cardsift.session import SQL_DEFAULTS, set_defaults
+from cardsift.sources.tables import Work, read_table
 
 
-def history(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str, work: Work | None = None) -> DataFrame:
+    """A query's input. The session also gets the `SQL_DEFAULTS` that it has no value for."""
+    set_defaults(spark, SQL_DEFAULTS)
+    return read_table(spark, data_dir, name, work)
+
+
+def history(spark: SparkSession, data_dir: str, work: Work | None = None) -> DataFrame:
     """The labelled transactions."""
-    return read_table(spark, data_dir, "card_txns", spread)
+    return table(spark, data_dir, "card_txns", work)
 
 
-def new_transactions(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def new_transactions(spark: SparkSession, data_dir: str, work: Work | None = None) -> DataFrame:
     """Later transactions, which have no labels."""
-    return read_table(spark, data_dir, "new_txns", spread)
+    return table(spark, data_dir, "new_txns", work)
 
 
 def engineered_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSet]:
     """The clean history's id, label and default features, fitted on those same rows."""
-    clean = checkpointed(clean_transactions(history(spark, data_dir)))
+    clean = checkpointed(clean_transactions(history(spark, data_dir, Work.LIGHT)))
     features = FeatureSet.fit(clean)
     return features.transform(clean, keep=[ID, LABEL]), features
 

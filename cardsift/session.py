@@ -1,21 +1,36 @@
-"""A Spark session configured for these jobs. The library also works in any other session."""
+"""Spark settings that suit these jobs. Results are the same in any other session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+# The JVM never compiles a method of over 8,000 bytes, and one generated for 46 columns can be
+# that long. Beyond this limit Spark generates short methods instead, which run several times faster.
+SQL_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column triples the time to build a wide plan.
+    # Recording the Python call site of every Column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Folds, trials and micro-batches repeat more plans than the default 100 entries hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def get_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+def get_session(
+    master: str | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return the running session or start one; `spark-submit` supplies the master if omitted."""
-    builder = SparkSession.builder.appName("cardsift").config(map={**_DEFAULTS, **(options or {})})
+    settings = {**_STARTUP_DEFAULTS, **SQL_DEFAULTS, **(options or {})}
+    builder = SparkSession.builder.appName("cardsift").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has not chosen, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

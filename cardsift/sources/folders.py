@@ -45,6 +45,10 @@ class Folder:
         system, path = self._locate()
         return system.exists(path)
 
+    def is_local(self) -> bool:
+        system, _ = self._locate()
+        return system.getUri().getScheme() == "file"
+
     def file_bytes(self) -> int | None:
         """The size of the file at this path; None for a folder."""
         system, path = self._locate()

@@ -1,4 +1,9 @@
-"""JSON scoring requests: one record at the single endpoint, a list of them at the batch one."""
+"""JSON scoring requests: one record at the single endpoint, a list of them at the batch one.
+
+Most bodies hold nothing but plain numbers and are parsed once, straight into doubles. The rest
+are parsed again with every value as text, so that a quoted number is still read and a bad field
+spoils neither its record nor its request.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,79 +11,100 @@ from pyspark.sql import functions as F
 from cardsift.functions import sql, text
 from cardsift.schema import BATCH_ENDPOINT, EXTERNAL_NAMES, INPUTS, SINGLE_ENDPOINT
 
-# Values are read as text, so that one bad field spoils neither its record nor its request.
-RECORD_SCHEMA = ", ".join(f"{EXTERNAL_NAMES[name]} string" for name in INPUTS)
-
+_FIELDS = [EXTERNAL_NAMES[name] for name in INPUTS]
+_NUMBERS = ", ".join(f"{field} double" for field in _FIELDS)
+_TEXTS = ", ".join(f"{field} string" for field in _FIELDS)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_WRAPPER_SCHEMA = "items array<struct<transactions string, seal string>>, corrupt string"
 _STRING_OPENING_WITH_BRACKET = r'"(?:[\[{]|\\u00[57][bB])'
 
 
-def _parse_envelope(body: Column) -> Column:
-    """Parse the body as the first item of a list whose second item is a seal.
+def _parse_sealed(body: str, fields: str) -> Column:
+    """Parse a body as the first item of a list whose second item is a seal.
 
     Spark's parser ignores whatever follows the first JSON value. The seal, a hash of the body,
     arrives intact in second place only if the body is exactly one value.
     """
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":'), F.xxhash64(body), F.lit("}]}"))
-    return F.from_json(wrapped, _WRAPPER_SCHEMA, {**_STRICT, "columnNameOfCorruptRecord": "corrupt"})
+    opening, middle, closing = map(F.lit, ('{"items":[', ',{"seal":"', '"}]}'))
+    return F.from_json(
+        F.concat(opening, body, middle, F.xxhash64(body), closing),
+        f"items array<struct<{fields}, seal string>>, corrupt string",
+        {**_STRICT, "columnNameOfCorruptRecord": "corrupt"},
+    )
 
 
-def _read_values(record: Column) -> Column:
-    """The record's 30 inputs as an array; only a finite JSON number, bare or quoted, counts."""
+def _unseal(parsed: str, body: str) -> Column:
+    """The body's object, or null unless the body is exactly one object that fits the fields."""
+    return F.expr(f"""if(
+        {parsed}.corrupt is null and size({parsed}.items) = 2
+            and get({parsed}.items, 1).seal = string(xxhash64({body})),
+        get({parsed}.items, 0), null)""")
 
-    def value(field: Column) -> Column:
-        number = text.number(field, text.JSON_NUMBER)
-        return F.when(F.abs(number) < float("inf"), number)
 
-    return F.transform(record, value)
+def _by_endpoint(single: Column, batch: Column) -> Column:
+    endpoint = F.col("endpoint")
+    return F.when(endpoint == SINGLE_ENDPOINT, single).when(endpoint == BATCH_ENDPOINT, batch)
 
 
-def flatten_requests(requests: DataFrame, max_records: int | None = None) -> DataFrame:
-    """One row per record, with `item_no` from 0 and the 30 inputs, null where unusable.
+def _with_plain_records(requests: DataFrame) -> DataFrame:
+    """Add `plain`, the body's object if all its inputs are bare numbers, and its `numbers`."""
+    record = F.col("plain").dropFields("transactions", "seal")
+    numbers = _by_endpoint(F.array(record), F.col("plain.transactions"))
+    fields = f"{_NUMBERS}, transactions array<struct<{_NUMBERS}>>"
+    return (
+        requests.withColumn("parsed", _parse_sealed("body", fields))
+        .withColumn("plain", _unseal("parsed", "body"))
+        .withColumn("numbers", F.when(F.isnotnull("plain"), numbers))
+    )
 
-    A request that is turned away whole gives one row with `item_no` -1 and a `rejection`:
-    'unknown_endpoint', 'bad_body', 'empty_batch' or, above `max_records`, 'batch_too_large'.
-    Columns other than `body` are kept. Works on batches and streams, without a shuffle.
-    """
+
+def _with_record_texts(requests: DataFrame) -> DataFrame:
+    """Add `texts`, the JSON of each record, for the bodies that are not plain."""
     # Read as text, a string and the object or list it spells look alike. No string that matters
     # starts with a bracket, so blanking that bracket tells them apart.
-    body = F.regexp_replace(F.ltrim("body", F.lit(" \t\r\n")), _STRING_OPENING_WITH_BRACKET, '"_')
-    is_one_object = F.expr("""envelope.corrupt is null and size(envelope.items) = 2
-        and get(envelope.items, 0) is not null
-        and get(envelope.items, 1).seal = string(xxhash64(body))""")
-    listed = F.expr("get(envelope.items, 0).transactions")
-    endpoint = F.col("endpoint")
-    records = F.when(endpoint == SINGLE_ENDPOINT, F.array("body")).when(
-        listed.startswith("["), F.from_json(listed, "array<string>", _STRICT)
+    body = F.regexp_replace(F.btrim("body", F.lit(" \t\r\n")), _STRING_OPENING_WITH_BRACKET, '"_')
+    listed = F.col("loose.transactions")
+    items = F.when(listed.startswith("["), F.from_json(listed, "array<string>", _STRICT))
+    return (
+        requests.withColumn("body", F.when(F.isnull("plain"), body))
+        .withColumn("parsed", _parse_sealed("body", "transactions string"))
+        .withColumn("loose", _unseal("parsed", "body"))
+        .withColumn("texts", F.when(F.isnotnull("loose"), _by_endpoint(F.array("body"), items)))
     )
+
+
+def flatten_requests(requests: DataFrame, max_records: int | None = None) -> DataFrame:
+    """One row per record, with `item_no` from 0 and the 30 inputs.
+
+    An input is null unless it is a finite JSON number, bare or quoted. A request that is turned
+    away whole gives one row with `item_no` -1 and a `rejection`: 'unknown_endpoint', 'bad_body',
+    'empty_batch' or, above `max_records`, 'batch_too_large'. Columns other than `body` are
+    kept. Works on batches and streams, without a shuffle.
+    """
+    n_records = F.coalesce(F.array_size("numbers"), F.array_size("texts"))
     rejection = (
-        F.when(~endpoint.isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), "unknown_endpoint")
-        .when(F.isnull("records"), "bad_body")
-        .when(F.size("records") == 0, "empty_batch")
-        .when(F.size("records") > F.lit(max_records), "batch_too_large")
+        F.when(~F.col("endpoint").isin(SINGLE_ENDPOINT, BATCH_ENDPOINT), "unknown_endpoint")
+        .when(n_records.isNull(), "bad_body")
+        .when(n_records == 0, "empty_batch")
+        .when(n_records > F.lit(max_records), "batch_too_large")
+    )
+    records = "arrays_zip(coalesce(numbers, array()), coalesce(texts, array()))"
+    as_text = F.col("record.1")
+    fields = F.when(as_text.startswith("{"), F.from_json(as_text, _TEXTS, _STRICT))
+    read = F.transform(
+        F.expr(sql.array(f"fields.{field}" for field in _FIELDS)),
+        lambda field: text.number(field, text.JSON_NUMBER),
     )
-    record = F.col("record")
-    fields = F.expr(sql.array(f"fields.{EXTERNAL_NAMES[name]}" for name in INPUTS))
-    kept = [sql.quote(name) for name in requests.columns if name != "body"]
+    inputs = [
+        f"coalesce(record.`0`.{field}, read[{index}]) as {name}"
+        for index, (name, field) in enumerate(zip(INPUTS, _FIELDS))
+    ]
+    kept = [*(sql.quote(name) for name in requests.columns if name != "body"), "rejection"]
     return (
-        requests.withColumn("body", body)
-        .withColumn("envelope", _parse_envelope(F.col("body")))
-        .withColumn("records", F.when(is_one_object, records))
+        _with_record_texts(_with_plain_records(requests))
         .withColumn("rejection", rejection)
-        .selectExpr(
-            *kept,
-            "rejection",
-            "posexplode_outer(if(rejection is null, records, null)) as (item_no, record)",
-        )
-        .withColumn(
-            "fields", F.when(record.startswith("{"), F.from_json(record, RECORD_SCHEMA, _STRICT))
-        )
-        .withColumn("inputs", _read_values(fields))
-        .selectExpr(
-            *kept,
-            "coalesce(item_no, -1) as item_no",
-            "rejection",
-            *[f"inputs[{index}] as {name}" for index, name in enumerate(INPUTS)],
-        )
+        .selectExpr(*kept, f"posexplode_outer(if(rejection is null, {records}, null)) (at, record)")
+        .withColumn("fields", fields)
+        .withColumn("read", F.when(F.isnotnull("fields"), read))
+        .selectExpr(*kept, "coalesce(at, -1) as item_no", *inputs)
+        .selectExpr(*kept, "item_no", *[f"{sql.finite(name)} as {name}" for name in INPUTS])
     )

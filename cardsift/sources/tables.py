@@ -1,5 +1,7 @@
 """Parquet tables named `<name>.parquet` in a folder, read as a batch or as a stream."""
 
+from enum import IntEnum
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.schema import ID, INPUTS
@@ -18,30 +20,44 @@ STREAM_SCHEMAS = {
 }
 
 _ROW_GROUP_BYTES = 128 * 2**20
-_MIN_BYTES_PER_TASK = 256 * 2**10
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+class Work(IntEnum):
+    """How costly the work per row is, as the file bytes that are worth a task of their own."""
+
+    LIGHT = 4 * 2**20
+    HEAVY = 256 * 2**10
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, work: Work | None = None
+) -> DataFrame:
     """Read a table.
 
-    Parquet splits only between row groups, so a lone small file keeps a single core busy. For
-    work that is costly per row, `spread` deals such a file out; larger tables stay unshuffled.
+    Parquet splits only between row groups, so a lone small file keeps a single core busy. Given
+    the `work` ahead, such a file is dealt out by its id column. Larger tables stay unshuffled.
     """
     location = Folder(spark, str(data_dir)) / f"{name}.parquet"
     df = spark.read.parquet(location.path)
-    size = location.file_bytes() if spread else None
+    size = location.file_bytes() if work else None
     if size is None:
         return df
-    n_tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-    return df.repartition(n_tasks) if n_tasks > 1 + 2 * (size // _ROW_GROUP_BYTES) else df
+    n_tasks = min(spark.sparkContext.defaultParallelism, size // work)
+    worthwhile = n_tasks > 1 + 2 * (size // _ROW_GROUP_BYTES)
+    return df.repartition(n_tasks, df.columns[0]) if worthwhile else df
 
 
-def read_table_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def follow_folder(
+    spark: SparkSession, path: str, kind: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a table as its files arrive, oldest first, with its declared schema."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    """Stream a folder's Parquet files as they arrive, oldest first, with the schema of `kind`."""
+    reader = spark.readStream.schema(STREAM_SCHEMAS[kind])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(path))
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow a table. Files that are already there form one batch, so their order is immaterial."""
     # The file source insists on a folder unless the path is a pattern; this one fits either.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return follow_folder(spark, f"{data_dir}/{{{name}.parquet}}", name)

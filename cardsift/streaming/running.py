@@ -8,20 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cardsift.session import set_defaults
 from cardsift.sources.folders import Folder
 from cardsift.streaming.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 # Applied to each query unless the session says otherwise. Request ids outgrow the heap, so
 # state lives in RocksDB. No query here waits for the watermark to emit rows, so batches
 # without data would have nothing to write.
 _QUERY_DEFAULTS = {
-    _STATE_STORE: _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": (
+        f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a local disk, Spark's default checkpoint writer starts several processes for every file.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 _STARTING = threading.Lock()
 
 
@@ -49,17 +57,16 @@ def start(writer: DataStreamWriter, checkpoint: Folder, interval_s: int | None)
     It triggers every `interval_s` seconds, or with None works off what has arrived and ends.
     """
     every = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
-    conf = checkpoint.spark.conf
+    spark = checkpoint.spark
+    defaults = _QUERY_DEFAULTS | (_LOCAL_DEFAULTS if checkpoint.is_local() else {})
     # A query copies the session's settings as it starts, so the defaults need not stay behind.
     with _STARTING:
-        unset = [key for key in _QUERY_DEFAULTS if conf.get(key, None) is None]
+        applied = set_defaults(spark, defaults)
         try:
-            for key in unset:
-                conf.set(key, _QUERY_DEFAULTS[key])
             return writer.option("checkpointLocation", checkpoint.path).trigger(**every).start()
         finally:
-            for key in unset:
-                conf.unset(key)
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def keep_current(
