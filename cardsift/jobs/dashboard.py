@@ -10,7 +10,7 @@ from cardsift.operators.balancing import ClassSizes, balance_summary, class_size
 from cardsift.operators.cleaning import clean_transactions
 from cardsift.operators.correlation import correlation_matrix
 from cardsift.operators.features import log_amount
-from cardsift.operators.splitting import split_sizes
+from cardsift.operators.splitting import CUT_ORDER, split_sizes
 from cardsift.plans.concurrency import map_together
 from cardsift.plans.staging import checkpointed, local_table
 from cardsift.schema import AMOUNT, ID, INPUTS, LABEL
@@ -55,7 +55,7 @@ def _publish_cleaned(df: DataFrame, run: Folder, settings: Settings) -> None:
     """A sample of the clean rows, and the splits and balancing that their class sizes dictate."""
     clean = checkpointed(clean_transactions(df))
     parts = split_sizes(dict(enumerate(class_sizes(clean))), settings.split)
-    splits = dict(zip(("test", "val", "train"), map(ClassSizes, parts[0], parts[1])))
+    splits = dict(zip(CUT_ORDER, map(ClassSizes, parts[0], parts[1])))
     summary = balance_summary(run.spark, splits, shortfall(splits["train"], settings.balance))
     run.write_reports(
         {

@@ -86,7 +86,8 @@ class FeatureSet:
     @property
     def imputes(self) -> bool:
         """Whether rows with missing inputs can be transformed."""
-        return any(isinstance(stage, SimpleImputer) for stage in self.stages)
+        imputers = (stage for stage in self.stages if isinstance(stage, SimpleImputer))
+        return any(TIME in imputer.fills for imputer in imputers)
 
     @property
     def flags(self) -> OutlierFlags:
@@ -139,5 +140,8 @@ def _derivation(rows: DataFrame, options: FeatureSettings) -> list[Stage]:
         stages.append(PowerTransform.fit(derived, measured))
     stages += map_together(rows.sparkSession, partial(fit_encoder, rows), options.categories)
     derived = _apply(stages, rows)
+    if two_valued := [stage.column for stage in stages if isinstance(stage, BinaryEncoder)]:
+        # Null and unseen values have no code, and a model cannot take a gap.
+        stages.append(SimpleImputer.fit(derived, two_valued, "mean"))
     scaled = [name for name in options.scale_columns if name in derived.columns]
     return [*stages, Scaler.fit(derived, scaled, options.scaler)]

@@ -3,6 +3,9 @@
 One scan evaluates several candidate powers for every column at once. The likelihood is concave
 in the power, so the best candidate's neighbours bracket the optimum, and a parabola through the
 nearest three proposes the next candidates. About four scans settle a typical column.
+
+A column that varies little around a large value can have an optimum at which its values
+overflow. It gets the most likely power that keeps their variance finite.
 """
 
 from __future__ import annotations

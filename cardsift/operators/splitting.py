@@ -6,8 +6,9 @@ no row is shuffled and a class that holds nearly all rows is no hot key.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from cardsift.plans.order_statistics import OrderStatistics
 from cardsift.schema import FOLD, ID, LABEL, SPLIT
 from cardsift.settings import DEFAULT_SEED, SplitSettings
 
+CUT_ORDER = ("test", "val", "train")
+
 Sizes = Mapping[int, int]
 PartSizes = dict[int, list[int]]
 
@@ -34,7 +37,7 @@ def _apportion(quota: int, sizes: Sizes) -> dict[int, int]:
 
 
 def split_sizes(sizes: Sizes, settings: SplitSettings = SplitSettings()) -> PartSizes:
-    """Each class's [test, val, train] rows. Test is cut first; both quotas are rounded up."""
+    """Each class's rows per split, in `CUT_ORDER`. Both held-out quotas are rounded up."""
     test_share, val_share = Fraction(str(settings.test_share)), Fraction(str(settings.val_share))
     test = _apportion(math.ceil(sum(sizes.values()) * test_share), sizes)
     rest = {label: size - test[label] for label, size in sizes.items()}
@@ -52,22 +55,22 @@ def fold_sizes(sizes: Sizes, n_folds: int) -> PartSizes:
     return parts
 
 
-def _part_number(
-    df: DataFrame, stratum: Column, key: Column, plan: Callable[[Sizes], PartSizes]
+def _part_of(
+    df: DataFrame, stratum: Column, key: Column, names: Sequence, plan: Callable[[Sizes], PartSizes]
 ) -> Column:
-    """Each row's part, from 0, when each stratum is cut in `key` order into the planned sizes."""
+    """The name of each row's part, when each stratum is cut in `key` order into planned sizes."""
     order = OrderStatistics(df.select(stratum.cast("int").alias("position"), key.alias("value")))
-    starts = {
-        label: [rank for rank in accumulate(parts[:-1]) if rank < order.sizes[label]]
+    last_ranks = {
+        label: {name: end - 1 for name, end in zip(names, accumulate(parts[:-1])) if end}
         for label, parts in plan(order.sizes).items()
     }
-    first_keys = order.values_at(starts)
-    passed = [
-        ((stratum == label) & (key >= first_keys[label, rank])).cast("int")
-        for label, ranks in starts.items()
-        for rank in ranks
+    last_keys = order.values_at({label: ranks.values() for label, ranks in last_ranks.items()})
+    cases = [
+        F.when((stratum == label) & (key <= last_keys[label, rank]), name)
+        for label, ranks in last_ranks.items()
+        for name, rank in ranks.items()
     ]
-    return sum(passed, F.lit(0))
+    return F.coalesce(*cases, F.lit(names[-1]))
 
 
 def assign_splits(
@@ -80,8 +83,8 @@ def assign_splits(
     labelled = df.where(is_labelled())
     stratum = F.col(LABEL) if settings.stratify else F.lit(0)
     key = draws.shuffle_key("split", seed, id_column)
-    part = _part_number(labelled, stratum, key, lambda sizes: split_sizes(sizes, settings))
-    return labelled.withColumn(SPLIT, F.lit(["test", "val", "train"])[part])
+    plan = partial(split_sizes, settings=settings)
+    return labelled.withColumn(SPLIT, _part_of(labelled, stratum, key, CUT_ORDER, plan))
 
 
 def assign_folds(
@@ -90,8 +93,8 @@ def assign_folds(
     """The labelled rows with a `fold_no` from 1. Sizes differ by at most 1, also per class."""
     labelled = df.where(is_labelled())
     key = draws.shuffle_key("fold", seed, id_column)
-    part = _part_number(labelled, F.col(LABEL), key, lambda sizes: fold_sizes(sizes, n_folds))
-    return labelled.withColumn(FOLD, part + 1)
+    numbers, plan = range(1, n_folds + 1), partial(fold_sizes, n_folds=n_folds)
+    return labelled.withColumn(FOLD, _part_of(labelled, F.col(LABEL), key, numbers, plan))
 
 
 def rows_of(df: DataFrame, *splits: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.jobs.ingest import ingest_lines
 from cardsift.operators.coercion import infer_file_types
 from cardsift.operators.validation import is_valid
-from cardsift.queries.shared import table
+from cardsift.queries.shared import distinct_requests, table
 from cardsift.schema import INPUTS
 from cardsift.sources import uploads
 from cardsift.sources.requests import flatten_requests
@@ -18,11 +18,6 @@ def ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return ingest_lines(lines, output).drop("line_text")
 
 
-def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The captured requests, each once however often it was delivered."""
-    return table(spark, data_dir, "score_requests").distinct()
-
-
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every readable request as a typed row, and whether it is valid."""
     records = flatten_requests(distinct_requests(spark, data_dir)).where("item_no >= 0")

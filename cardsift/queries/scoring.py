@@ -9,8 +9,7 @@ from cardsift.operators.ensemble import split_importance
 from cardsift.operators.scoring import DECISION, STAMP
 from cardsift.plans.concurrency import map_together, run_together
 from cardsift.plans.staging import checkpointed
-from cardsift.queries.ingestion import distinct_requests
-from cardsift.queries.shared import history, new_transactions, table
+from cardsift.queries.shared import distinct_requests, history, new_transactions, table
 from cardsift.schema import ID
 from cardsift.sources.folders import new_run
 from cardsift.sources.models import ModelRegistry, load_model

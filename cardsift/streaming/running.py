@@ -41,9 +41,12 @@ class Running:
     read: Callable[[], DataFrame]
 
     def wait(self) -> DataFrame:
-        """Block until the queries end, and return the table."""
-        for query in self.queries:
-            query.awaitTermination()
+        """Block until the queries end and return the table. If one fails, all are stopped."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
         return self.read()
 
     def stop(self) -> None:

@@ -1,6 +1,7 @@
 """Streams that score requests as they arrive, and count what happened to them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsift.operators import serving
 from cardsift.sources.folders import Folder
@@ -15,15 +16,18 @@ def start_scoring(
 ) -> Running:
     """Score each distinct request once, however late, with the model that is current at start.
 
-    The log is written exactly once by Spark's file sink, partitioned by status: `status=scored`
-    holds the predictions, and the other two folders are the quarantine, with reasons.
+    Spark's file sink writes the log exactly once. `destination=scored` holds the predictions,
+    and `destination=quarantine` the rejected requests and invalid records, with reasons.
     """
     spark, path = requests.sparkSession, (output / PREDICTION_LOG).path
     model = load_model(spark, model_location)
     log = serving.score_requests(requests.dropDuplicates(["request_id"]), model)
-    writer = log.writeStream.format("parquet").partitionBy("status").option("path", path)
-    query = start(writer, output / "checkpoint", interval_s)
-    return Running([query], lambda: spark.read.schema(log.schema).parquet(path).select(*log.columns))
+    routed = log.withColumn("destination", F.expr("if(status = 'scored', status, 'quarantine')"))
+    writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", path)
+    return Running(
+        [start(writer, output / "checkpoint", interval_s)],
+        lambda: spark.read.schema(log.schema).parquet(path).drop("destination"),
+    )
 
 
 def start_scoring_with_counts(
@@ -32,7 +36,8 @@ def start_scoring_with_counts(
     """Score, and keep per-minute counts by following the written log, so the two always agree."""
     scoring = start_scoring(requests, model_location, output, interval_s)
     written = scoring.wait() if interval_s is None else scoring.read()
-    log = output.spark.readStream.schema(written.schema).parquet((output / PREDICTION_LOG).path)
-    minutes = serving.counts_per_minute(log)
+    # A stream fixes its columns at the start, when the partition folders may not exist yet.
+    reader = output.spark.readStream.schema(written.schema).option("recursiveFileLookup", True)
+    minutes = serving.counts_per_minute(reader.parquet((output / PREDICTION_LOG).path))
     counting = keep_current(minutes, ["minute_start"], output / "minutes", interval_s)
     return Running([*scoring.queries, *counting.queries], counting.read)

@@ -80,6 +80,13 @@ def assert_most_likely(values: np.ndarray, power: float) -> None:
         assert near > far
 
 
+def assert_stopped_only_by_overflow(values: np.ndarray, power: float) -> None:
+    """Such a likelihood is so flat that smaller steps drown in rounding."""
+    with np.errstate(over="ignore"):
+        below, at, above = (brute_force.log_likelihood(values, power + d) for d in (-0.1, 0, 0.1))
+    assert below < at and above == -np.inf
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_powers_maximise_the_likelihood(request, spark, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
@@ -91,9 +98,12 @@ def test_powers_maximise_the_likelihood(request, spark, tmp_path, tables):
     for row in report:
         before = values[row.feature]
         after = brute_force.yeo_johnson(before, row.fitted_power)
-        assert_most_likely(before, row.fitted_power)
+        if before.min() < 1e5:
+            assert_most_likely(before, row.fitted_power)
+        else:
+            assert_stopped_only_by_overflow(before, row.fitted_power)
         assert row.log_likelihood == pytest.approx(brute_force.log_likelihood(before, row.fitted_power))
-        assert (row.n_values, row.skew_after) == pytest.approx((len(before), pd.Series(after).skew()))
+        assert (row.n_values, row.skew_after) == pytest.approx((len(before), pd.Series(after / after.std()).skew()))
         np.testing.assert_allclose(np.sort(written[row.feature].dropna()), np.sort(after))
 
 

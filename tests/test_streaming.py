@@ -31,10 +31,11 @@ def two_state_partitions(spark):
 
 
 def pieces(data_dir: str, name: str, n_pieces: int, shuffled: bool = False) -> list[pa.Table]:
-    """The table in pieces, each of which delivers some rows of the first piece again."""
+    """The table in pieces. Requests can be delivered twice, so each piece repeats a few."""
     table = pq.read_table(f"{data_dir}/{name}.parquet")
     order = np.random.default_rng(0).permutation(len(table)) if shuffled else np.arange(len(table))
-    return [table.take(np.r_[rows, order[:5]]) for rows in np.array_split(order, n_pieces)]
+    again = order[: 5 if "request_id" in table.column_names else 0]
+    return [table.take(np.r_[rows, again]) for rows in np.array_split(order, n_pieces)]
 
 
 def deliver(piece: pa.Table, folder: Path) -> None:
