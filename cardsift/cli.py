@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from cardsift.jobs import dashboard, explore, ingest, prepare, score, train
 from cardsift.session import get_session
-from cardsift.settings import Settings
+from cardsift.settings import Settings, StreamSettings
 from cardsift.sources.folders import Folder
 from cardsift.sources.models import load_model
 from cardsift.sources.tables import follow_folder
@@ -39,6 +39,8 @@ _OPTIONS = {
     "history": {"required": True, "help": "Parquet table that drift is measured against"},
     "metric": {"choices": _MONITORS, "default": "dashboard"},
     "every": {"type": int, "help": "seconds between batches (default: catch up and stop)"},
+    "files-per-batch": {"type": int, "help": "most files in one batch (default: all new ones)"},
+    "forget-ids-after": {"type": int, "help": "seconds to remember a request id (default: always)"},
     "no-smoke-test": {"action": "store_true"},
 }
 
@@ -99,22 +101,27 @@ def _score_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     score.score_upload_folder(spark, args.input, args.models, args.output)
 
 
+def _stream(
+    spark: SparkSession, args: argparse.Namespace, kind: str, start: Callable, *inputs: object
+) -> None:
+    arriving = follow_folder(spark, args.input, kind, args.files_per_batch)
+    settings = StreamSettings(args.every, vars(args).get("forget_ids_after"))
+    start(arriving, *inputs, Folder(spark, args.output), settings).wait()
+
+
 def _score_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score the requests that arrive in a Parquet folder, and count them per minute."""
-    requests, output = follow_folder(spark, args.input, "score_requests"), Folder(spark, args.output)
-    scoring.start_scoring_with_counts(requests, args.models, output, args.every).wait()
+    _stream(spark, args, "score_requests", scoring.start_scoring_with_counts, args.models)
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a metric, the dashboard or the alerts current from a Parquet folder of log rows."""
-    log = follow_folder(spark, args.input, "request_log")
-    _MONITORS[args.metric](log, Folder(spark, args.output), args.every).wait()
+    _stream(spark, args, "request_log", _MONITORS[args.metric])
 
 
 def _watch_drift(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the daily drift of the transactions that arrive in a Parquet folder current."""
-    arriving, past = follow_folder(spark, args.input, "new_txns"), spark.read.parquet(args.history)
-    drift.start_drift_monitor(arriving, past, Folder(spark, args.output), args.every).wait()
+    _stream(spark, args, "new_txns", drift.start_drift_monitor, spark.read.parquet(args.history))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,9 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     add("score", _score, "models")
     add("score-features", _score_features, "models", "version", needs_output=False)
     add("score-uploads", _score_uploads, "models")
-    add("score-requests", _score_requests, "models", "every")
-    add("monitor", _monitor, "metric", "every")
-    add("watch-drift", _watch_drift, "history", "every")
+    add("score-requests", _score_requests, "models", "every", "files-per-batch", "forget-ids-after")
+    add("monitor", _monitor, "metric", "every", "files-per-batch", "forget-ids-after")
+    add("watch-drift", _watch_drift, "history", "every", "files-per-batch")
     return parser
 
 

@@ -5,9 +5,9 @@ A Column tree costs several calls into the JVM per node, which adds up to second
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
@@ -33,6 +33,12 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def stack(rows: Sequence[Sequence[str]], *names: str) -> str:
+    """A generator that turns each input row into the given rows of expressions."""
+    cells = ", ".join(cell for row in rows for cell in row)
+    return f"stack({len(rows)}, {cells}) as ({', '.join(names)})"
+
+
 def is_finite(name: str) -> str:
     """False, never null, for a null, NaN or infinite value."""
     return f"({quote(name)} is not null and abs(double({quote(name)})) < double('inf'))"
@@ -49,6 +55,11 @@ def present(field: StructField) -> str:
     return finite(field.name) if floating else quote(field.name)
 
 
+def named(formulas: Mapping[str, str]) -> list[Column]:
+    """A column for each formula, under its name."""
+    return [F.expr(f"{formula} as {quote(name)}") for name, formula in formulas.items()]
+
+
 def with_formulas(df: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace columns in one projection."""
     if not formulas:

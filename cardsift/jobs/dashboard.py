@@ -5,55 +5,72 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions import sql
 from cardsift.operators import profiling
 from cardsift.operators.balancing import ClassSizes, balance_summary, class_sizes, shortfall
 from cardsift.operators.cleaning import clean_transactions
+from cardsift.operators.column_profile import ColumnProfile
 from cardsift.operators.correlation import correlation_matrix
 from cardsift.operators.features import log_amount
 from cardsift.operators.splitting import CUT_ORDER, split_sizes
-from cardsift.plans.concurrency import map_together
+from cardsift.plans.concurrency import map_together, run_together
 from cardsift.plans.staging import checkpointed, local_table
 from cardsift.schema import AMOUNT, ID, INPUTS, LABEL
 from cardsift.settings import Settings
-from cardsift.sources.folders import Folder, new_run
+from cardsift.sources.folders import Folder, new_run, stored
 
 ROW_SAMPLE = 5_000
 AMOUNT_SAMPLE = 10_000
 
 
-def export_dashboard(df: DataFrame, output: str | None, settings: Settings = Settings()) -> DataFrame:
+def export_dashboard(
+    df: DataFrame, output: str | None, settings: Settings = Settings()
+) -> DataFrame:
     """Publish a new export in place of the last, and return its figures as (report, item, value).
 
     Summaries cover all rows; the samples only feed scatter plots.
     """
-    spark = df.sparkSession
-    amounts = df.select(ID, AMOUNT, F.expr(log_amount()).alias("log_amount"), LABEL)
+    with new_run(df.sparkSession, output) as run:
+        summaries, *_ = run_together(
+            run.spark,
+            lambda: _publish_summaries(df, run),
+            lambda: _publish_cleaned(df, run, settings),
+            lambda: _publish_samples(df, run, settings.seed),
+        )
+    return _figures(summaries)
+
+
+def _publish_summaries(df: DataFrame, run: Folder) -> dict[str, DataFrame]:
     reports = {
         "overview.json": lambda: profiling.overview(df),
         "hourly.csv": lambda: profiling.hourly_profile(df),
         "correlation_matrix.csv": lambda: correlation_matrix(df, INPUTS),
         "classes.json": lambda: profiling.class_distribution(df),
         "missing.json": lambda: profiling.missing_profile(df, profiling.data_columns(df)),
-        "skewness.json": lambda: profiling.shape_moments(df, INPUTS),
-        "raw_sample.csv": lambda: profiling.sample_rows(df, ROW_SAMPLE, settings.seed),
-        "amount_sample.csv": lambda: profiling.sample_rows(amounts, AMOUNT_SAMPLE, settings.seed),
+        "skewness.json": ColumnProfile(df, INPUTS).shape_moments,
     }
-    with new_run(spark, output) as run:
 
-        def publish(name: str | None) -> DataFrame | None:
-            if name is None:
-                return _publish_cleaned(df, run, settings)
-            report = checkpointed(reports[name]())
-            run.write_reports({name: report.coalesce(1)})
-            return report
+    def publish(name: str) -> DataFrame:
+        report = checkpointed(reports[name]().coalesce(1))
+        run.write_reports({name: report})
+        return report
 
-        _, *published = map_together(spark, publish, [None, *reports])
-    return _figures(dict(zip(reports, published)))
+    return dict(zip(reports, map_together(run.spark, publish, reports)))
+
+
+def _publish_samples(df: DataFrame, run: Folder, seed: int) -> None:
+    amounts = df.select(ID, AMOUNT, F.expr(log_amount()).alias("log_amount"), LABEL)
+    run.write_reports(
+        {
+            "raw_sample.csv": profiling.sample_rows(df, ROW_SAMPLE, seed),
+            "amount_sample.csv": profiling.sample_rows(amounts, AMOUNT_SAMPLE, seed),
+        }
+    )
 
 
 def _publish_cleaned(df: DataFrame, run: Folder, settings: Settings) -> None:
     """A sample of the clean rows, and the splits and balancing that their class sizes dictate."""
-    clean = checkpointed(clean_transactions(df))
+    clean = stored(clean_transactions(df))
     parts = split_sizes(dict(enumerate(class_sizes(clean))), settings.split)
     splits = dict(zip(CUT_ORDER, map(ClassSizes, parts[0], parts[1])))
     summary = balance_summary(run.spark, splits, shortfall(splits["train"], settings.balance))
@@ -66,12 +83,14 @@ def _publish_cleaned(df: DataFrame, run: Folder, settings: Settings) -> None:
     )
 
 
-def _figures(published: dict[str, DataFrame]) -> DataFrame:
-    overview, missing = published["overview.json"], published["missing.json"]
-    hours = local_table(overview.sparkSession, zip(range(24)), "hour_of_day int")
-    hourly = hours.join(published["hourly.csv"], "hour_of_day", "left")
-    inputs = F.lit(list(INPUTS))
-    in_order = F.array_position(inputs, F.col("feature_a")) < F.array_position(inputs, F.col("feature_b"))
+def _figures(summaries: dict[str, DataFrame]) -> DataFrame:
+    overview, missing = summaries["overview.json"], summaries["missing.json"]
+    hours = local_table(overview.sparkSession, [(hour,) for hour in range(24)], "hour_of_day int")
+    hourly = hours.join(summaries["hourly.csv"], "hour_of_day", "left")
+    inputs = sql.array(map(sql.string, INPUTS))
+    pairs = summaries["correlation_matrix.csv"].where(
+        f"array_position({inputs}, feature_a) < array_position({inputs}, feature_b)"
+    )
     totals = """stack(6,
         'overview', 'rows', double(n_rows),
         'overview', 'missing_cells', double(missing_cells),
@@ -84,9 +103,7 @@ def _figures(published: dict[str, DataFrame]) -> DataFrame:
         missing.selectExpr("'overview'", "'columns_with_missing'", "max(columns_affected)"),
         missing.selectExpr("'missing_pct'", "column_name", "missing_pct"),
         hourly.selectExpr("'hour_count'", "string(hour_of_day)", "coalesce(n_rows, 0)"),
-        published["skewness.json"].selectExpr("'skewness'", "feature", "skewness"),
-        published["correlation_matrix.csv"]
-        .where(in_order)
-        .selectExpr("'correlation'", "concat(feature_a, '|', feature_b)", "correlation"),
+        summaries["skewness.json"].selectExpr("'skewness'", "feature", "skewness"),
+        pairs.selectExpr("'correlation'", "concat(feature_a, '|', feature_b)", "correlation"),
     ]
     return reduce(DataFrame.union, parts).toDF("report", "item", "value")

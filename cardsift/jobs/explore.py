@@ -1,38 +1,64 @@
 """Profiling a labelled table: the tables behind every chart of an exploratory analysis."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 
-from cardsift.operators import correlation, distributions, profiling
+from cardsift.operators import profiling
+from cardsift.operators.column_profile import ALL_ROWS, CLASSES, ColumnProfile
+from cardsift.operators.correlation import correlation_matrix
+from cardsift.operators.distributions import amount_distribution
 from cardsift.operators.validation import validation_report
-from cardsift.plans.concurrency import map_together
+from cardsift.plans.concurrency import map_together, run_together
 from cardsift.schema import ID, INPUTS, LABEL
 from cardsift.sources.folders import Folder, new_run
 
 
-def write_profile(df: DataFrame, folder: Folder, id_column: str = ID) -> dict[str, DataFrame]:
-    """Write one Parquet table per report, and return them by name."""
+def explore(df: DataFrame, output: str | None, id_column: str = ID) -> DataFrame:
+    """Publish the whole profile and return its overview."""
+    with new_run(df.sparkSession, output) as run:
+        write_profile(df, run, id_column)
+    return run.read_table("overview")
+
+
+def write_profile(df: DataFrame, folder: Folder, id_column: str = ID, raw: bool = True) -> None:
+    """Write one Parquet table per report.
+
+    Distinct counts and rule violations, which check a table as delivered, are for `raw` ones only.
+    """
     columns = profiling.data_columns(df, id_column)
     reports = {
-        "box_stats": lambda: distributions.box_stats(df, INPUTS),
-        "column_statistics": lambda: profiling.describe(df, (*INPUTS, LABEL)),
-        "distinct_counts": lambda: profiling.distinct_counts(df, columns),
         "overview": lambda: profiling.overview(df, id_column),
-        "correlation_matrix": lambda: correlation.correlation_matrix(df, INPUTS),
-        "histograms": lambda: distributions.histograms(df, INPUTS),
-        "histograms_by_class": lambda: distributions.histograms_by_class(df, INPUTS),
+        "correlation_matrix": lambda: correlation_matrix(df, INPUTS),
         "hourly_profile": lambda: profiling.hourly_profile(df),
-        "amount_distribution": lambda: distributions.amount_distribution(df),
-        "label_correlations": lambda: correlation.label_correlations(df, INPUTS),
-        "shape_moments": lambda: profiling.shape_moments(df, INPUTS),
-        "validation_report": lambda: validation_report(df, id_column),
+        "amount_distribution": lambda: amount_distribution(df),
         "missing_profile": lambda: profiling.missing_profile(df, columns),
         "class_distribution": lambda: profiling.class_distribution(df),
     }
-    written = map_together(folder.spark, lambda name: folder.write_table(name, reports[name]()), reports)
-    return dict(zip(reports, written))
+    if raw:
+        reports["distinct_counts"] = lambda: profiling.distinct_counts(df, columns)
+        reports["validation_report"] = lambda: validation_report(df, id_column)
+    run_together(folder.spark, lambda: _write_inputs(df, folder), lambda: _write(reports, folder))
 
 
-def explore(df: DataFrame, output: str | None, id_column: str = ID) -> DataFrame:
-    """Publish the whole profile and return its overview."""
-    with new_run(df.sparkSession, output) as run:
-        return write_profile(df, run, id_column)["overview"]
+def _write_inputs(df: DataFrame, folder: Folder) -> None:
+    """The per-input reports, overall and by class, which share their summaries and quartiles."""
+    inputs = ColumnProfile(df, INPUTS, (ALL_ROWS, *CLASSES))
+    _, label = run_together(folder.spark, inputs.measure, ColumnProfile(df, [LABEL]).describe)
+    reports = {
+        "histograms": inputs.histograms,
+        "box_stats": inputs.box_stats,
+        "column_statistics": lambda: inputs.describe().union(label),
+        "shape_moments": inputs.shape_moments,
+        "label_correlations": inputs.label_correlations,
+    }
+    _write(reports, folder)
+
+
+def _write(reports: Mapping[str, Callable[[], DataFrame]], folder: Folder) -> None:
+    """Build and write reports side by side. Their size is fixed, so each gets one file."""
+
+    def write(name: str) -> None:
+        folder.write_table(name, reports[name]().coalesce(1))
+
+    map_together(folder.spark, write, reports)

@@ -5,7 +5,6 @@ names, and summaries. A run from CSV files also holds the `raw` snapshot and `tr
 """
 
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from cardsift.operators.preparation import Prepared, Splits, derive_features, sp
 from cardsift.operators.selection import Selection, select_features
 from cardsift.operators.validation import is_valid
 from cardsift.plans.concurrency import run_together
-from cardsift.plans.staging import checkpointed
 from cardsift.schema import ID, SPLIT
 from cardsift.settings import Settings
 from cardsift.sources.folders import Folder, new_run
@@ -46,7 +44,8 @@ class Preparation:
         reason = F.when(is_valid(cleaning.missing != "drop"), surplus).otherwise("invalid")
         assigned = self.splits.assigned.select(*self.prepared.keys, reason.alias("outcome"))
         dropped = assigned.join(kept, self.prepared.id_column, "left_anti")
-        return dropped.unionByName(kept.withColumn("outcome", F.lit("kept")), allowMissingColumns=True)
+        marked = kept.withColumn("outcome", F.lit("kept"))
+        return dropped.unionByName(marked, allowMissingColumns=True)
 
 
 def prepare_table(
@@ -54,24 +53,28 @@ def prepare_table(
 ) -> Preparation:
     """Prepare a typed snapshot."""
     with new_run(raw.sparkSession, output) as run:
-        splits = split_and_clean(raw, settings, id_column, partial(run.write_table, "train_clean"))
-        return Preparation(raw, splits, *_write_features(splits, settings, run, id_column), settings)
+        splits = split_and_clean(raw, settings, id_column, run)
+        prepared, selection = _write_features(splits, settings, run, id_column)
+    return Preparation(raw, splits, prepared, selection, settings)
 
 
 def prepare_lines(lines: DataFrame, settings: Settings, output: str | None) -> Preparation:
     """Prepare the numbered lines of labelled CSV exports."""
     with new_run(lines.sparkSession, output) as run:
         raw = write_snapshot(lines, run)
-        splits = split_and_clean(raw, settings, LINE_ID, partial(run.write_table, "train_clean"))
-        written, _ = run_together(
+        splits = split_and_clean(raw, settings, LINE_ID, run)
+        train = splits.train.drop(SPLIT)
+        (prepared, selection), _ = run_together(
             run.spark,
             lambda: _write_features(splits, settings, run, LINE_ID),
-            lambda: write_profile(splits.train.drop(SPLIT), run / "train_profile", LINE_ID),
+            lambda: write_profile(train, run / "train_profile", LINE_ID, raw=False),
         )
-        return Preparation(raw, splits, *written, settings)
+    return Preparation(raw, splits, prepared, selection, settings)
 
 
-def prepare_folder(spark: SparkSession, csv_folder: str, settings: Settings, output: str) -> Preparation:
+def prepare_folder(
+    spark: SparkSession, csv_folder: str, settings: Settings, output: str
+) -> Preparation:
     """Prepare a folder of labelled header CSV files."""
     return prepare_lines(read_lines(spark, csv_folder), settings, output)
 
@@ -81,7 +84,7 @@ def _write_features(
 ) -> tuple[Prepared, Selection | None]:
     prepared, selection = derive_features(splits, settings, id_column), None
     if settings.selection.method != "none":
-        train, names = checkpointed(prepared.train), prepared.features.names
+        train, names = prepared.train, prepared.features.names
         selection = select_features(train, names, settings.selection, settings.seed, id_column)
         prepared = prepared.keeping(selection.names)
         run.write_reports({"selection.json": selection.table(run.spark).coalesce(1)})
@@ -90,6 +93,7 @@ def _write_features(
     names = prepared.features.names
     sampler = Oversampler(prepared.train, names, settings.balance, settings.seed, id_column)
     balanced = run.write_table("train_balanced", sampler.balanced())
-    run.write_reports({"split_balance.json": summarise_balance(prepared.rows, balanced).coalesce(1)})
+    summary = summarise_balance(prepared.rows, balanced)
+    run.write_reports({"split_balance.json": summary.coalesce(1)})
     run.write_document("settings.json", asdict(settings))
     return prepared, selection

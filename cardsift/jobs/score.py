@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.columns import require_columns
-from cardsift.operators.scoring import DECISION, FraudModel, scoring_summary
+from cardsift.operators.scoring import DECISION, STAMP, FraudModel, scoring_summary
 from cardsift.plans.concurrency import run_together
 from cardsift.plans.staging import checkpointed
 from cardsift.schema import ID
 from cardsift.sources import uploads
-from cardsift.sources.folders import CSV_OPTIONS, new_run
+from cardsift.sources.folders import CSV_OPTIONS, new_run, stored
 from cardsift.sources.lines import read_lines
 from cardsift.sources.models import load_model
 
@@ -41,7 +41,11 @@ def score_table(
 
 
 def score_feature_csv(
-    spark: SparkSession, csv_path: str, model: FraudModel, output: str | None = None, id_column: str = ID
+    spark: SparkSession,
+    csv_path: str,
+    model: FraudModel,
+    output: str | None = None,
+    id_column: str = ID,
 ) -> DataFrame:
     """Score header CSV files of rows that are already engineered, matching columns by name.
 
@@ -55,7 +59,7 @@ def score_feature_csv(
     logger.info("Scored %d rows and flagged %d", summary.total, summary.fraud_count)
     if output is not None:
         with new_run(spark, output) as run:
-            run.write_reports({"predictions.csv": scored.select(id_column, "probability", "prediction")})
+            run.write_reports({"predictions.csv": scored.drop(*STAMP)})
             run.write_document("summary.json", summary.asDict())
     return scored
 
@@ -77,23 +81,27 @@ def score_upload_lines(lines: DataFrame, model: FraudModel) -> ScoredUploads:
     """Mark each record 'scored', 'invalid' or, if its file is refused, 'missing_columns'."""
     layouts = uploads.file_layouts(lines)
     scored = model.score(uploads.parse_upload_lines(lines, layouts), [*lines.columns, "problem"])
-    status = "case when problem = 'missing_columns' then problem when valid then 'scored' else 'invalid' end"
-    reasons = "if(problem is null, errors, array(problem))"
-    results = scored.selectExpr(*lines.columns, f"{status} as status", f"{reasons} as reasons", *DECISION)
-    return ScoredUploads(checkpointed(results), layouts)
+    results = scored.selectExpr(
+        *lines.columns,
+        "if(problem = 'missing_columns', problem, if(valid, 'scored', 'invalid')) as status",
+        "if(problem is null, errors, array(problem)) as reasons",
+        *DECISION,
+    )
+    return ScoredUploads(stored(results), layouts)
 
 
 def publish_uploads(scored: ScoredUploads, output: str | None) -> None:
     """Hand each file back with its decisions appended, beside a quarantine and a summary."""
     lines, layouts = scored
     accepted, invalid = (lines.where(F.col("status") == status) for status in ("scored", "invalid"))
+    reports = {"quarantine.parquet": invalid.drop(*DECISION), "files.json": scored.file_summary()}
+    if "file_path" in lines.columns:
+        reports["file_paths.json"] = lines.select("file_id", "file_path").distinct()
     with new_run(lines.sparkSession, output) as run:
-        reports = {"quarantine.parquet": invalid.drop(*DECISION), "files.json": scored.file_summary()}
-        if "file_path" in lines.columns:
-            reports["file_paths.json"] = lines.select("file_id", "file_path").distinct()
+        target = (run / "scored").path
         run_together(
             run.spark,
-            lambda: uploads.write_annotated_files(accepted, layouts, DECISION, (run / "scored").path),
+            lambda: uploads.write_annotated_files(accepted, layouts, DECISION, target),
             lambda: run.write_reports(reports),
         )
 

@@ -1,6 +1,6 @@
-"""Offsetting class imbalance with synthetic frauds: SMOTE (Chawla et al. 2002) and ADASYN (He et al. 2008).
+"""Synthetic frauds by SMOTE (Chawla et al. 2002) and ADASYN (He et al. 2008).
 
-These are functions and not stages, because they must never run on held-out rows.
+Oversampling is not a stage of the feature set, because it must never run on held-out rows.
 """
 
 import math
@@ -107,14 +107,15 @@ class Oversampler:
         quotas = sql.array(f"{round(Fraction(self._wanted * n, total))}L" for n in counts)
 
         # One base can be owed most of the rows, so quotas are dealt out in chunks.
-        chunk = DRAWS_PER_CHUNK
+        chunk_starts = f"sequence(1L, quota, {DRAWS_PER_CHUNK}L)"
+        chunk = f"sequence(start, least(quota, start + {DRAWS_PER_CHUNK - 1}))"
         drawn = (
             surrounded.withColumn("quota", F.expr(f"{quotas}[legit_neighbours]"))
             .where("quota > 0")
             .join(bases, "base_id")
-            .withColumn("start", F.expr(f"explode(sequence(1L, quota, {chunk}L))"))
+            .withColumn("start", F.expr(f"explode({chunk_starts})"))
             .repartition(self._n_tasks(), "base_id", "start")
-            .withColumn("draw_no", F.expr(f"explode(sequence(start, least(quota, start + {chunk - 1})))"))
+            .withColumn("draw_no", F.expr(f"explode({chunk})"))
         )
         return self._interpolate(drawn, "legit_neighbours")
 

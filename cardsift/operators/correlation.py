@@ -5,7 +5,11 @@ Instead each task reduces its rows to centred co-moments with matrix products, a
 those per pair (Chan, Golub and LeVeque 1979).
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql
-from cardsift.operators.validation import is_labelled
-from cardsift.plans.long_form import melt, name_at, rank_columns
+from cardsift.plans.long_form import name_at
 from cardsift.plans.staging import local_table
-from cardsift.schema import LABEL
 
 
 class _CoMoments(NamedTuple):
@@ -29,15 +31,16 @@ class _CoMoments(NamedTuple):
     products: np.ndarray
 
     @classmethod
-    def of_complete(cls, rows: np.ndarray) -> "_CoMoments":
+    def of_complete(cls, rows: np.ndarray) -> _CoMoments:
         # Measured from a real value, a constant column is exactly zero and stays so.
         mean = rows[0] + (rows - rows[0]).mean(axis=0)
         products = (rows - mean).T @ (rows - mean)
         ones = np.ones_like(products)
-        return cls(len(rows) * ones, mean[:, None] * ones, np.diag(products)[:, None] * ones, products)
+        squares = np.diag(products)[:, None] * ones
+        return cls(len(rows) * ones, mean[:, None] * ones, squares, products)
 
     @classmethod
-    def of_gappy(cls, rows: np.ndarray) -> "_CoMoments":
+    def of_gappy(cls, rows: np.ndarray) -> _CoMoments:
         n, mean, squares, products = np.zeros((4, rows.shape[1], rows.shape[1]))
         known = np.isfinite(rows)
         filled = np.where(known, rows, 0.0)
@@ -52,7 +55,7 @@ class _CoMoments(NamedTuple):
             products[a] = (centred * (filled - mean[:, a])).sum(axis=0)
         return cls(n, mean, squares, products)
 
-    def merge(self, other: "_CoMoments") -> "_CoMoments":
+    def merge(self, other: _CoMoments) -> _CoMoments:
         n = self.n + other.n
         shift, share = other.mean - self.mean, other.n / np.maximum(n, 1)
         return _CoMoments(
@@ -63,17 +66,21 @@ class _CoMoments(NamedTuple):
         )
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per pair of columns that this partition has values for."""
-    total = None
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[_CoMoments]:
     for batch in batches:
         rows = np.column_stack([np.asarray(column) for column in batch.columns])
         complete = np.isfinite(rows).all(axis=1)
-        for chosen, measure in ((complete, _CoMoments.of_complete), (~complete, _CoMoments.of_gappy)):
-            if chosen.any():
-                part = measure(rows[chosen])
-                total = part if total is None else total.merge(part)
-    if total is not None:
+        if complete.any():
+            yield _CoMoments.of_complete(rows[complete])
+        if not complete.all():
+            yield _CoMoments.of_gappy(rows[~complete])
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per pair of columns that this partition has values for."""
+    parts = _measure(batches)
+    if first := next(parts, None):
+        total = reduce(_CoMoments.merge, parts, first)
         a, b = total.n.nonzero()
         yield pa.record_batch(
             {
@@ -116,8 +123,7 @@ def pair_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n"), F.expr(correlation).alias("r"))
     )
-    positions = range(len(columns))
-    pairs = local_table(df.sparkSession, [(a, b) for a in positions for b in positions], "a int, b int")
+    pairs = local_table(df.sparkSession, product(range(len(columns)), repeat=2), "a int, b int")
     return pairs.join(F.broadcast(merged), ["a", "b"], "left").selectExpr(
         "a", "b", "coalesce(n, 0) as n_rows", "if(a = b or abs(r) > 1, signum(r), r) as correlation"
     )
@@ -131,24 +137,3 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         "n_rows",
         "correlation",
     )
-
-
-def label_correlations(df: DataFrame, columns: Sequence[str], top: int = 20) -> DataFrame:
-    """The `top` columns by the magnitude of their correlation with the label, where defined."""
-    # `corr` raises on a constant column under ANSI mode, so its parts are divided here.
-    spread = f"stddev_pop(value) * stddev_pop({LABEL})"
-    defined = (
-        melt(df.where(is_labelled()), columns, keep=[LABEL])
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr(f"try_divide(covar_pop(value, {LABEL}), {spread}) as correlation"),
-            F.expr(f"min(value) < max(value) and min({LABEL}) < max({LABEL}) as varies"),
-        )
-        .where("varies")
-    )
-    return (
-        rank_columns(defined, F.abs("correlation"))
-        .where(F.col("rank_no") <= top)
-        .select(name_at(columns).alias("feature"), "rank_no", "n_rows", "correlation")
-    )

@@ -1,153 +1,48 @@
-"""The tables behind histograms, box plots and before-and-after comparisons."""
+"""How the logarithm and the power transform change the shape of skewed columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions import sql, statistics
-from cardsift.functions.bins import EqualBins
+from cardsift.functions import sql
+from cardsift.operators.column_profile import ColumnProfile
 from cardsift.operators.features import log_amount
-from cardsift.operators.outliers import iqr_fence
 from cardsift.operators.power import SKEW_LIMIT, PowerTransform
-from cardsift.operators.profiling import column_skewness
-from cardsift.operators.validation import is_labelled
-from cardsift.plans.long_form import melt, name_at
-from cardsift.plans.order_statistics import OrderStatistics
 from cardsift.plans.staging import local_table
-from cardsift.schema import AMOUNT, LABEL
+from cardsift.schema import AMOUNT
 
-ROW_GROUPS = ("legit", "fraud", "all")
-
-_BINS = ("bin_no", "bin_lo", "bin_hi", "n_rows")
-
-
-def _histograms(values: DataFrame, keys: Sequence[str], n_bins: int) -> DataFrame:
-    """Equal-width bins over each series' own range, empty ones included, in two scans.
-
-    `keys` are column positions, classes or stages, so the table of ranges is always small.
-    Also gives density, mean and skewness; Catalyst drops whichever the caller does not select.
-    """
-    bins = EqualBins("lo", "hi", n_bins)
-    padding = "if(min(value) = max(value), 0.5D, 0D)"
-    facts = {
-        "lo": f"min(value) - {padding}",
-        "hi": f"max(value) + {padding}",
-        "n_values": "count(*)",
-        "mean": statistics.mean("value"),
-        "skewness": statistics.skewness("value"),
-    }
-    series = values.groupBy(*keys).agg(*[F.expr(f"{facts[name]} as {name}") for name in facts])
-    carried = [F.first(name).alias(name) for name in facts]
-    return (
-        values.join(F.broadcast(series), list(keys))
-        .groupBy(*keys, F.expr(bins.number_of("value")).alias("bin"))
-        .agg(F.count("*").alias("n"), *carried)
-        .groupBy(*keys)
-        .agg(F.expr("map_from_entries(collect_list(struct(bin, n))) as counts"), *carried)
-        .selectExpr("*", f"explode(sequence(0, {n_bins - 1})) as bin_no")
-        .selectExpr(
-            "*",
-            f"{bins.edge('bin_no')} as bin_lo",
-            f"{bins.edge('bin_no + 1')} as bin_hi",
-            "coalesce(counts[bin_no], 0) as n_rows",
-            f"try_divide(coalesce(counts[bin_no], 0), n_values * {bins.width}) as density",
-        )
-    )
-
-
-def histograms(df: DataFrame, columns: Sequence[str], n_bins: int = 40) -> DataFrame:
-    """A histogram of each column."""
-    counted = _histograms(melt(df, columns), ["position"], n_bins)
-    return counted.select(name_at(columns).alias("feature"), *_BINS)
-
-
-def histograms_by_class(df: DataFrame, columns: Sequence[str], n_bins: int = 40) -> DataFrame:
-    """A histogram of each column and class, with densities so that the classes compare."""
-    values = melt(df.where(is_labelled()), columns, keep=[LABEL])
-    counted = _histograms(values, ["position", LABEL], n_bins)
-    return counted.select(name_at(columns).alias("feature"), LABEL, *_BINS, "density")
+_BIN = ("bin_lo", "bin_hi", "n_rows")
 
 
 def amount_distribution(df: DataFrame, n_bins: int = 60) -> DataFrame:
     """Histogram, mean and skewness of the amounts on the 'raw' and the 'log' scale."""
     scales = df.selectExpr(f"{AMOUNT} as raw", f"{log_amount()} as log")
-    counted = _histograms(melt(scales, scales.columns), ["position"], n_bins)
-    return counted.select(name_at(scales.columns).alias("scale_name"), *_BINS, "mean", "skewness")
-
-
-def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of each column, overall and per class."""
-    n_groups, overall = len(ROW_GROUPS), ROW_GROUPS.index("all")
-    groups = f"array(if({LABEL} in (0, 1), {LABEL}, null), {overall})"
-    values = (
-        melt(df, columns, keep=[LABEL])
-        .selectExpr("position", "value", f"explode({groups}) as group")
-        .where("group is not null")
-        .selectExpr(f"int(position * {n_groups} + group) as position", "value")
-    )
-
-    rows = []
-    for position, (q25, q50, q75) in OrderStatistics(values).quantiles((0.25, 0.5, 0.75)).items():
-        column, group = divmod(position, n_groups)
-        names = (columns[column], ROW_GROUPS[group])
-        rows.append((position, *names, q25, q50, q75, *iqr_fence(q25, q75)))
-    boxes = local_table(
-        df.sparkSession,
-        rows,
-        "position int, feature string, row_group string,"
-        " q25 double, q50 double, q75 double, lo double, hi double",
-    )
-    tallies = (
-        values.join(F.broadcast(boxes), "position")
-        .withColumn("inside", F.expr("if(value >= lo and value <= hi, value, null)"))
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.expr(statistics.mean("value")).alias("mean"),
-            F.min("inside").alias("whisker_lo"),
-            F.max("inside").alias("whisker_hi"),
-            F.expr("count(*) - count(inside) as n_outliers"),
-        )
-    )
-    return tallies.join(F.broadcast(boxes), "position").selectExpr(
-        "feature",
-        "row_group",
-        "n_values",
-        "mean",
-        "q25",
-        "q50",
-        "q75",
-        "q75 - q25 as iqr",
-        "whisker_lo",
-        "whisker_hi",
-        "n_outliers",
-        "n_outliers / n_values as outlier_share",
-    )
+    bins = ColumnProfile(scales, scales.columns).histograms(n_bins)
+    return bins.selectExpr("feature as scale_name", "bin_no", *_BIN, "mean", "skewness")
 
 
 def _most_skewed(df: DataFrame, columns: Sequence[str], top: int) -> dict[str, float]:
     """The `top` greatest magnitudes of skewness, ties to the earlier column."""
-    sizes = [(name, abs(skew)) for name, skew in column_skewness(df, columns).items()]
+    sizes = [(name, abs(skew)) for name, skew in ColumnProfile(df, columns).skewness().items()]
     return dict(sorted(sizes, key=lambda entry: -entry[1])[:top])
 
 
-def _power_for(df: DataFrame, skews: dict[str, float]) -> PowerTransform:
+def _power_for(df: DataFrame, skews: Mapping[str, float]) -> PowerTransform:
     return PowerTransform.fit_all(df, [name for name in skews if skews[name] > SKEW_LIMIT])
 
 
 def skew_comparison(df: DataFrame, columns: Sequence[str], top: int = 15) -> DataFrame:
     """The most skewed columns, before and after the power transform."""
     before = _most_skewed(df, columns, top)
-    after = dict(_power_for(df, before).report(df).select("feature", "skew_after").collect())
+    stage = _power_for(df, before)
+    after = ColumnProfile(stage.transform(df), list(stage.powers)).skewness()
     rows = [
         (name, rank, skew, name in after, abs(after.get(name, skew)))
         for rank, (name, skew) in enumerate(before.items(), start=1)
     ]
-    schema = (
-        "feature string, rank_no int, abs_skew_before double,"
-        " transformed boolean, abs_skew_after double"
-    )
+    schema = """feature string, rank_no int, abs_skew_before double,
+        transformed boolean, abs_skew_after double"""
     return local_table(df.sparkSession, rows, schema)
 
 
@@ -155,15 +50,17 @@ def transform_comparison(
     df: DataFrame, columns: Sequence[str], top: int = 6, n_bins: int = 50
 ) -> DataFrame:
     """Histograms of the most skewed columns, 'before' and 'after' the power transform."""
-    powers = _power_for(df, _most_skewed(df, columns, top)).powers
-    power = f"double({sql.array(map(sql.double, powers.values()))}[position])"
-    stages = f"array(value, {statistics.yeo_johnson('value', power)})"
-    values = melt(df, list(powers)).selectExpr("position", f"posexplode({stages}) as (step, value)")
-    return _histograms(values, ["position", "step"], n_bins).select(
-        name_at(list(powers)).alias("feature"),
-        name_at(("before", "after"), "step").alias("stage"),
-        "bin_no",
-        F.expr(power).alias("fitted_power"),
-        *_BINS[1:],
-        "skewness",
+    fitted = _power_for(df, _most_skewed(df, columns, top))
+    both = sql.with_formulas(df, {f"{name}_after": fitted.formula(name) for name in fitted.powers})
+    stages = [
+        (column, name, stage, power)
+        for name, power in fitted.powers.items()
+        for stage, column in (("before", name), ("after", f"{name}_after"))
+    ]
+    schema = "feature string, original string, stage string, fitted_power double"
+    return (
+        ColumnProfile(both, [column for column, *_ in stages])
+        .histograms(n_bins)
+        .join(F.broadcast(local_table(df.sparkSession, stages, schema)), "feature")
+        .selectExpr("original as feature", "stage", "bin_no", "fitted_power", *_BIN, "skewness")
     )

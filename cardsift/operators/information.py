@@ -170,9 +170,9 @@ def mutual_information(
     # From here on there are a few rows per run, not per value.
     column = Window.partitionBy("position")
     outlines = checkpointed(
-        runs.drop("points").withColumns(
-            {"run_no": F.row_number().over(column.orderBy("start")), "n_runs": F.count("*").over(column)}
-        )
+        runs.drop("points")
+        .withColumn("run_no", F.row_number().over(column.orderBy("start")))
+        .withColumn("n_runs", F.count("*").over(column))
     )
     starts = outlines.select("position", "run_no", "start")
     k = f"if(label = 0, {k_of.get(0, 0)}, {k_of.get(1, 0)})"

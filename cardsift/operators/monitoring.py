@@ -5,7 +5,7 @@ histogram buckets. Every metric is a formula over such sums, so windows, partial
 streaming state all stay a few dozen numbers wide.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,8 @@ CHECK_SECONDS = 30
 RATE_SECONDS = 60
 WINDOW_SECONDS = 300
 
+LOG_COLUMNS = ("request_id", "ts", "endpoint", "status_code", "latency_s", "n_scored", "n_flagged")
+
 _SCORING = f"(status_code = 200 and endpoint in ('{SINGLE_ENDPOINT}', '{BATCH_ENDPOINT}'))"
 
 
@@ -40,6 +42,14 @@ class Histogram(NamedTuple):
         total = {f"{self.metric}_sum": f"coalesce({self.observed}, 0D)"}
         return dict(zip(self.buckets, within)) | total
 
+    def rows(self) -> list[tuple[str, ...]]:
+        """SQL for each bucket's metric, number, bound and count, and the sum of observations."""
+        numbered = enumerate(zip((*self.bounds, None), self.buckets), start=1)
+        return [
+            (sql.string(self.metric), str(number), sql.double(bound), bucket, f"{self.metric}_sum")
+            for number, (bound, bucket) in numbered
+        ]
+
     def quantile(self, share: float) -> str:
         return statistics.bucket_quantile(share, self.bounds, self.buckets)
 
@@ -76,20 +86,16 @@ QUANTILES = {
     "batch_p99": BATCH_SIZE.quantile(0.99),
 }
 
-_BY_LABEL = "'fraud', n_flagged, 'legitimate', n_scored - n_flagged"
-
-
-def _named(formulas: Mapping[str, str]) -> list[str]:
-    return [f"{formula} as {name}" for name, formula in formulas.items()]
+_BY_LABEL = [("'fraud'", "n_flagged"), ("'legitimate'", "n_scored - n_flagged")]
 
 
 def _sums() -> list[Column]:
-    return [F.expr(f"coalesce(sum({name}), 0) as {name}") for name in COUNTERS]
+    return sql.named({name: f"coalesce(sum({name}), 0)" for name in COUNTERS})
 
 
 def request_counters(log: DataFrame) -> DataFrame:
     """`ts` and the `COUNTERS` of each request. The log must be free of repeats."""
-    return log.selectExpr("ts", *_named(COUNTERS))
+    return log.select("ts", *sql.named(COUNTERS))
 
 
 def panes(counters: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def trailing(counters: DataFrame, seconds: int, *extra: Column) -> DataFrame:
 
 def prediction_totals(counters: DataFrame) -> DataFrame:
     """Predictions so far: 'fraud', 'legitimate' and 'all'."""
-    rows = f"stack(3, {_BY_LABEL}, 'all', n_scored) as (prediction_label, n_predictions)"
+    rows = sql.stack([*_BY_LABEL, ("'all'", "n_scored")], "prediction_label", "n_predictions")
     return counters.agg(*_sums()).selectExpr(rows)
 
 
@@ -118,7 +124,7 @@ def prediction_rate(counters: DataFrame) -> DataFrame:
     """Fraud and legitimate predictions per second over the last minute."""
     return (
         trailing(counters.where("n_scoring > 0"), RATE_SECONDS)
-        .selectExpr("check_at", f"stack(2, {_BY_LABEL}) as (prediction_label, n_predictions)")
+        .selectExpr("check_at", sql.stack(_BY_LABEL, "prediction_label", "n_predictions"))
         .withColumn("per_second", F.col("n_predictions") / RATE_SECONDS)
     )
 
@@ -140,42 +146,38 @@ def error_rate(counters: DataFrame) -> DataFrame:
 def window_quantiles(counters: DataFrame) -> DataFrame:
     """Latency and batch-size quantiles over the last five minutes."""
     observed = counters.where(f"{LATENCY.buckets[-1]} + {BATCH_SIZE.buckets[-1]} > 0")
-    return trailing(observed, WINDOW_SECONDS).selectExpr("check_at", *_named(QUANTILES))
+    return trailing(observed, WINDOW_SECONDS).select("check_at", *sql.named(QUANTILES))
 
 
 def bucket_histograms(counters: DataFrame) -> DataFrame:
     """Both cumulative histograms so far, one row per bucket; the last has no upper bound."""
-    rows = [
-        f"'{histogram.metric}', {number}, {sql.double(bound)}, {bucket}, {histogram.metric}_sum"
-        for histogram in (LATENCY, BATCH_SIZE)
-        for number, (bound, bucket) in enumerate(zip((*histogram.bounds, None), histogram.buckets), 1)
-    ]
-    names = "metric, bucket_no, upper_bound, cumulative_count, value_sum"
-    return counters.agg(*_sums()).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as ({names})")
+    names = ("metric", "bucket_no", "upper_bound", "cumulative_count", "value_sum")
+    return counters.agg(*_sums()).selectExpr(sql.stack(LATENCY.rows() + BATCH_SIZE.rows(), *names))
 
 
-def dashboard(stored_panes: DataFrame, scored_before: int = 0, flagged_before: int = 0) -> DataFrame:
+def dashboard(
+    stored_panes: DataFrame, scored_before: int = 0, flagged_before: int = 0
+) -> DataFrame:
     """All panels at every check, from a batch of panes and the totals that precede them."""
 
-    def recent(counter: str, seconds: int, name: str) -> Column:
-        return F.expr(f"sum(if(ts >= window.end - interval {seconds} seconds, {counter}, 0)) {name}")
+    def last(seconds: int, counter: str) -> str:
+        return f"sum(if(ts >= window.end - interval {seconds} seconds, {counter}, 0))"
 
-    checks = trailing(
-        stored_panes,
-        WINDOW_SECONDS,
-        recent("n_scored", CHECK_SECONDS, "new_scored"),
-        recent("n_flagged", CHECK_SECONDS, "new_flagged"),
-        recent("n_flagged", RATE_SECONDS, "minute_fraud"),
-        recent("n_scored - n_flagged", RATE_SECONDS, "minute_legitimate"),
-    )
+    recent = {
+        "new_scored": last(CHECK_SECONDS, "n_scored"),
+        "new_flagged": last(CHECK_SECONDS, "n_flagged"),
+        "minute_fraud": last(RATE_SECONDS, "n_flagged"),
+        "minute_legitimate": last(RATE_SECONDS, "n_scored - n_flagged"),
+    }
+    checks = trailing(stored_panes, WINDOW_SECONDS, *sql.named(recent))
     totals = {"scored": "new_scored", "flagged": "new_flagged"}
-    return running_totals(checks, [], ["check_at"], totals).selectExpr(
-        "check_at",
-        f"{scored_before}L + scored as total_predictions",
-        f"{flagged_before}L + flagged as total_fraud",
-        f"minute_fraud / {RATE_SECONDS} as fraud_per_s",
-        f"minute_legitimate / {RATE_SECONDS} as legitimate_per_s",
-        f"{FLAGGED_SHARE} as flagged_share",
-        f"{ERROR_RATE} as error_rate",
-        *_named(QUANTILES),
-    )
+    panels = {
+        "total_predictions": f"{scored_before}L + scored",
+        "total_fraud": f"{flagged_before}L + flagged",
+        "fraud_per_s": f"minute_fraud / {RATE_SECONDS}",
+        "legitimate_per_s": f"minute_legitimate / {RATE_SECONDS}",
+        "flagged_share": FLAGGED_SHARE,
+        "error_rate": ERROR_RATE,
+        **QUANTILES,
+    }
+    return running_totals(checks, [], ["check_at"], totals).select("check_at", *sql.named(panels))

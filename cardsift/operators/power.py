@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql, statistics
-from cardsift.operators.profiling import column_skewness
+from cardsift.operators.column_profile import ColumnProfile
 from cardsift.operators.stage import Stage
 from cardsift.plans.long_form import melt, name_at
 from cardsift.plans.staging import local_table
@@ -93,7 +93,7 @@ class PowerTransform(Stage):
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> PowerTransform:
-        skews = column_skewness(df, columns)
+        skews = ColumnProfile(df, columns).skewness()
         return cls.fit_all(df, [name for name in skews if abs(skews[name]) > SKEW_LIMIT])
 
     @classmethod
@@ -131,9 +131,9 @@ class PowerTransform(Stage):
             "skew_after",
         )
 
+    def formula(self, name: str) -> str:
+        """SQL for one transformed column."""
+        return statistics.yeo_johnson(sql.finite(name), sql.double(self.powers[name]))
+
     def _transform(self, df: DataFrame) -> DataFrame:
-        transformed = {
-            name: statistics.yeo_johnson(sql.finite(name), sql.double(power))
-            for name, power in self.powers.items()
-        }
-        return sql.with_formulas(df, transformed)
+        return sql.with_formulas(df, {name: self.formula(name) for name in self.powers})

@@ -1,4 +1,4 @@
-"""What a table holds: gaps, distinct values, column statistics and the class balance.
+"""What a table holds: gaps, distinct values, class balance, activity by hour, and samples.
 
 Every profile covers all rows. Null, NaN and infinite values are missing; empty text is a value.
 """
@@ -15,7 +15,6 @@ from cardsift.operators.balancing import class_sizes
 from cardsift.operators.cleaning import duplicate_groups
 from cardsift.operators.columns import numeric_columns
 from cardsift.plans.long_form import for_every_column, melt, name_at
-from cardsift.plans.moments import moments_table
 from cardsift.plans.order_statistics import column_quantiles
 from cardsift.plans.sampling import draw_rows
 from cardsift.plans.staging import local_table
@@ -76,7 +75,8 @@ def overview(
 def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Missing values per column, banded as 'high' above 30% and 'medium' above 5%."""
     counts = sql.array(f"coalesce(sum({gap}), 0)" for gap in _gaps(df, columns))
-    band = "case when missing_pct > 30 then 'high' when missing_pct > 5 then 'medium' else 'low' end"
+    share = F.col("missing_pct")
+    band = F.when(share > 30, "high").when(share > 5, "medium").otherwise("low")
     return (
         df.selectExpr("count(*) as n_rows", f"{counts} as counts")
         .selectExpr("*", "posexplode(counts) as (position, n_missing)")
@@ -85,7 +85,7 @@ def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             name_at(columns).alias("column_name"),
             "n_missing",
             "missing_pct",
-            F.expr(band).alias("band"),
+            band.alias("band"),
             F.expr("aggregate(counts, 0L, (total, n) -> total + n) as total_missing"),
             F.expr("size(array_remove(counts, 0L)) as columns_affected"),
         )
@@ -108,9 +108,9 @@ def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     by_type = defaultdict(list)
     for position, name in enumerate(columns):
         field = df.schema[name]
-        by_type[field.dataType].append(f"struct({position} as position, {sql.present(field)} as value)")
+        by_type[field.dataType].append(f"struct({position}, {sql.present(field)} as value)")
     counted = [
-        df.selectExpr(f"inline({sql.array(cells)})")
+        df.selectExpr(f"inline({sql.array(cells)}) as (position, value)")
         .where("value is not null")
         .groupBy("position")
         .agg(F.count("*").alias("n_values"), F.count_distinct("value").alias("n_distinct"))
@@ -128,14 +128,17 @@ def distinct_counts_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = [sql.present(df.schema[name]) for name in columns]
     digests = df.selectExpr(
         f"{clock.day_number(TIME)} as day",
-        *[f"if({value} is null, null, xxhash64({value})) as c{at}" for at, value in enumerate(values)],
+        *[f"nvl2({value}, xxhash64({value}), null) as c{at}" for at, value in enumerate(values)],
     )
     sketches = sql.array(
         f"struct(count(c{at}) as n, hll_sketch_agg(c{at}, {_SKETCH_BITS}) as sketch)"
         for at in range(len(columns))
     )
+    # A row of nulls counts for nothing, but gives even an empty table its overall figures.
+    blank = local_table(df.sparkSession, [(None,)], "day long")
     return (
-        digests.groupBy("day")
+        digests.unionByName(blank, allowMissingColumns=True)
+        .groupBy("day")
         .agg(F.expr(sketches).alias("cells"))
         .selectExpr("day", "posexplode(cells) as (position, cell)")
         .withColumn("day_no", F.expr(f"explode(array(day, {ALL_DAYS}))"))
@@ -148,27 +151,6 @@ def distinct_counts_approx(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    found = column_quantiles(df, columns, (0.25, 0.5, 0.75))
-    quartiles = local_table(
-        df.sparkSession,
-        [(position, name, *found[name]) for position, name in enumerate(columns)],
-        "position int, column_name string, q25 double, q50 double, q75 double",
-    )
-    return quartiles.join(F.broadcast(moments_table(df, columns)), "position", "left").selectExpr(
-        "column_name",
-        "coalesce(n_values, 0) as n_values",
-        "mean",
-        "sqrt(try_divide(variance * n_values, n_values - 1)) as std",
-        "min_value",
-        "q25",
-        "q50",
-        "q75",
-        "max_value",
-    )
-
-
 def quantiles_approx(
     df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
@@ -186,30 +168,6 @@ def quantiles_approx(
     )
 
 
-def _shapes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return (
-        melt(df, columns)
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.expr(statistics.skewness("value")).alias("skewness"),
-            F.expr(statistics.kurtosis("value")).alias("kurtosis"),
-        )
-    )
-
-
-def shape_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bias-corrected skewness and excess kurtosis of each column."""
-    named = for_every_column(_shapes(df, columns), columns, "feature")
-    return named.selectExpr("feature", "coalesce(n_values, 0) as n_values", "skewness", "kurtosis")
-
-
-def column_skewness(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The skewness of each column that has one, in column order."""
-    found = _shapes(df, columns).select("position", "skewness").dropna().collect()
-    return {columns[position]: skewness for position, skewness in sorted(found)}
-
-
 def class_distribution(df: DataFrame) -> DataFrame:
     """Each class's size and share, the imbalance, and the training weights that offset it."""
     sizes = class_sizes(df)

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift.functions import sql
 from cardsift.plans.running_totals import running_totals
 from cardsift.plans.staging import checkpointed
 from cardsift.schema import LABEL
 
 CELLS_PER_LOG_ODDS = 256
+CLASS_COUNTS = {"frauds": f"count_if({LABEL} = 1)", "legits": f"count_if({LABEL} = 0)"}
 
-_CLASS_COUNTS = (f"count_if({LABEL} = 1) as frauds", f"count_if({LABEL} = 0) as legits")
 _TOTALS = ("sum(frauds + legits) as n_rows", "sum(frauds) as n_fraud")
 _PAIRS = "(double(sum(frauds)) * sum(legits))"
 _ROC_AREA = f"try_divide(sum(legits * (tp - frauds / 2)), {_PAIRS})"
@@ -26,7 +27,7 @@ def _average(precision: str) -> str:
 
 
 def _score_counts(scores: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
-    return scores.groupBy(*keys, score).agg(*map(F.expr, _CLASS_COUNTS))
+    return scores.groupBy(*keys, score).agg(*sql.named(CLASS_COUNTS))
 
 
 def _exact(counts: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
@@ -61,7 +62,7 @@ def ranking_metrics_approx(
     cells = (
         scores.groupBy(*keys, cell, F.expr("probability = 1"))
         .agg(
-            *map(F.expr, _CLASS_COUNTS),
+            *sql.named(CLASS_COUNTS),
             F.max("probability").alias("top"),
             F.expr("min(probability) = max(probability) as tied"),
         )

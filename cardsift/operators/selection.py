@@ -90,9 +90,13 @@ def _forest_rows(df: DataFrame, features: Sequence[str], id_column: str, n_trees
 
 
 def by_elimination(
-    df: DataFrame, features: Sequence[str], n_features: int, seed: int = DEFAULT_SEED, id_column: str = ID
+    df: DataFrame,
+    features: Sequence[str],
+    n_features: int,
+    seed: int = DEFAULT_SEED,
+    id_column: str = ID,
 ) -> dict[str, Elimination]:
-    """Refit a forest and drop its weakest features, the later on ties, until `n_features` remain."""
+    """Refit a forest and drop its weakest features, the later on ties, down to `n_features`."""
     rows = _forest_rows(df, features, id_column, ELIMINATION_FOREST["n_trees"])
     importance = forest_importance(rows, features, **ELIMINATION_FOREST, seed=seed)
     dropped_in, round_no = {}, 0
@@ -109,7 +113,11 @@ def by_elimination(
 
 
 def by_importance(
-    df: DataFrame, features: Sequence[str], n_features: int, seed: int = DEFAULT_SEED, id_column: str = ID
+    df: DataFrame,
+    features: Sequence[str],
+    n_features: int,
+    seed: int = DEFAULT_SEED,
+    id_column: str = ID,
 ) -> dict[str, Importance]:
     """Keep the `n_features` that one deep forest finds most important, the earlier on ties."""
     rows = _forest_rows(df, features, id_column, DEEP_FOREST["n_trees"])
@@ -167,7 +175,11 @@ def select_features(
 
 
 def rank_by_information(
-    df: DataFrame, features: Sequence[str], top: int = 20, seed: int = DEFAULT_SEED, id_column: str = ID
+    df: DataFrame,
+    features: Sequence[str],
+    top: int = 20,
+    seed: int = DEFAULT_SEED,
+    id_column: str = ID,
 ) -> DataFrame:
     """Original and engineered features, ranked by their mutual information with the label."""
     engineered = F.col("feature").rlike("|".join(ENGINEERED_MARKS))

@@ -17,8 +17,8 @@ def score_requests(requests: DataFrame, model: FraudModel) -> DataFrame:
     """
     records = flatten_requests(requests, MAX_BATCH_RECORDS)
     scored = model.score(records, keep=["request_id", "item_no", "received_at", "rejection"])
-    status = "case when rejection is not null then 'rejected' when valid then 'scored' else 'invalid' end"
-    return scored.withColumn("status", F.expr(status)).selectExpr(
+    status = F.when(F.isnotnull("rejection"), "rejected").when(F.col("valid"), "scored")
+    return scored.withColumn("status", status.otherwise("invalid")).selectExpr(
         "request_id",
         "item_no",
         "received_at",

@@ -36,6 +36,8 @@ def lay_out(
     The keys are all columns but the features. A tree takes one job per level, so small sets get
     few partitions, and the number grows until tasks reach their full size.
     """
+    if n_rows == 0:
+        raise ValueError("There are no training rows to fit on")
     n_tasks = max(1, math.cbrt(n_rows * trees_at_once / _SMALL_TASK_ROWS), n_rows / _MAX_TASK_ROWS)
     key = F.xxhash64(*[sql.quote(name) for name in df.columns if name not in features])
     return checkpointed(df.repartition(math.ceil(n_tasks), key).sortWithinPartitions(key))
@@ -58,8 +60,6 @@ def fit_boosted_trees(
     seed: int = DEFAULT_SEED,
 ) -> GBTClassificationModel:
     """Fit on rows from `lay_out`, whose class sizes give the weight of a fraud."""
-    if not sum(sizes):
-        raise ValueError("There are no training rows to fit on")
     fraud_weight = sizes.fraud_weight if settings.class_weights else 1.0
     weight = F.when(F.col(LABEL) == 1, fraud_weight).otherwise(1.0).alias("weight")
     learner = GBTClassifier(

@@ -21,6 +21,8 @@ BLOCK_ROWS = 32_768
 _SAMPLE_PER_CELL = 24
 _REFINEMENTS = 5
 _MARGIN = 1e-4
+_MEMBERS_PER_STEP = 4096
+_BLOCK_PAIRS_PER_TASK = 64
 
 # From query vectors and their radii to a query-by-cell matrix of the cells to search.
 Route = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -134,7 +136,8 @@ class Cells:
             for cell, n_visits in visits.groupBy("cell").count().collect()
         ]
         layout = local_table(spark, blocks, "cell int, query_blocks int, member_blocks int")
-        n_tasks = max(spark.sparkContext.defaultParallelism, sum(q * m for _, q, m in blocks) // 64)
+        n_pairs = sum(query_blocks * member_blocks for _, query_blocks, member_blocks in blocks)
+        n_tasks = max(spark.sparkContext.defaultParallelism, n_pairs // _BLOCK_PAIRS_PER_TASK)
         keys = ["cell", "query_block", "member_block"]
 
         def side(points: DataFrame, own: str, other: str):
@@ -149,7 +152,8 @@ class Cells:
 
         def match(asking: pa.Table, members: pa.Table) -> pa.Table:
             points, radius = Points.from_arrow(asking), np.asarray(asking["radius"])
-            found = distances.closest_matches(points, members.to_batches(4096), k, skip_self, radius)
+            batches = members.to_batches(_MEMBERS_PER_STEP)
+            found = distances.closest_matches(points, batches, k, skip_self, radius)
             return pa.Table.from_batches([found])
 
         return (

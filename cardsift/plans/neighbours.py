@@ -63,7 +63,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool =
 
 
 def nearest_approx(
-    queries: DataFrame, candidates: DataFrame, k: int, recall: float = 0.92, seed: int = DEFAULT_SEED
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    recall: float = 0.92,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Like `nearest`, but searching only the cells of each query's closest centres.
 

@@ -23,7 +23,8 @@ def validate_rows(spark: SparkSession, data_dir: str, output: str | None = None)
     """Name everything wrong with each new transaction; write valid and rejected rows apart."""
     checked = validation.validate_rows(new_transactions(spark, data_dir, Work.LIGHT))
     with new_run(spark, output) as run:
-        return run.write_table("rows", checked, partition_by=["valid"]).select(ID, "valid", "errors")
+        written = run.write_table("rows", checked, partition_by=["valid"])
+    return written.select(ID, "valid", "errors")
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,9 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate(
     spark: SparkSession, data_dir: str, output: str | None = None, strategy: str = "keep_first"
 ) -> DataFrame:
-    """List each group of equal transactions, and write its first or last copy."""
-    rows, summary = history(spark, data_dir, Work.LIGHT), [f"first_{ID}", f"last_{ID}", "copies"]
+    """List each group of equal transactions; write its first or last copy beside that summary."""
+    rows = history(spark, data_dir, Work.LIGHT)
+    summary = [f"first_{ID}", f"last_{ID}", "copies"]
     groups = cleaning.duplicate_groups(rows).withColumn(ID, F.col(cleaning.retained_id(strategy)))
     with new_run(spark, output) as run:
         return run.write_table("retained", groups.select(*rows.columns, *summary)).select(*summary)
@@ -43,8 +45,9 @@ def deduplicate(
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the history's complete, in-range, labelled rows without repeats."""
+    clean = cleaning.clean_transactions(history(spark, data_dir, Work.LIGHT))
     with new_run(spark, output) as run:
-        return run.write_table("clean", cleaning.clean_transactions(history(spark, data_dir, Work.LIGHT)))
+        return run.write_table("clean", clean)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:

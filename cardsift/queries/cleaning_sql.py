@@ -29,8 +29,10 @@ RULE_VIOLATIONS = f"""
 WITH melted AS {cells("card_txns", _LABELLED_INPUTS)},
 checks AS (
     SELECT txn_id, feature, 'missing' AS rule_name, x IS NULL AS broken FROM melted
-    UNION ALL SELECT txn_id, feature, 'negative', x < 0 FROM melted WHERE feature IN ('time_s', 'amount')
-    UNION ALL SELECT txn_id, feature, 'not_binary', x NOT IN (0, 1) FROM melted WHERE feature = 'fraud')
+    UNION ALL SELECT txn_id, feature, 'negative', x < 0 FROM melted
+        WHERE feature IN ('time_s', 'amount')
+    UNION ALL SELECT txn_id, feature, 'not_binary', x NOT IN (0, 1) FROM melted
+        WHERE feature = 'fraud')
 SELECT feature AS column_name, rule_name, count(*) FILTER (broken) AS n_violations,
     100 * n_violations / count(*) AS violation_pct, min(txn_id) FILTER (broken) AS first_txn_id,
     n_violations = 0 AS passed
@@ -49,7 +51,8 @@ unique_rows AS (
     FROM card_txns GROUP BY ALL),
 faults AS (
     SELECT count(*) FILTER (x IS NULL) AS gaps, count(*) FILTER (
-        feature IN ('time_s', 'amount') AND x < 0 OR feature = 'fraud' AND x NOT IN (0, 1)) AS strays
+        feature IN ('time_s', 'amount') AND x < 0
+            OR feature = 'fraud' AND x NOT IN (0, 1)) AS strays
     FROM {cells("unique_rows", _LABELLED_INPUTS)} GROUP BY txn_id)
 SELECT 1 AS step_no, 'duplicates' AS step_name, (SELECT count(*) FROM card_txns) AS rows_in,
     count(*) AS rows_out, 0::BIGINT AS n_cells FROM faults
@@ -62,7 +65,8 @@ UNION ALL SELECT 4, 'outliers', count(*), count(*),
 
 SIMPLE_FILLS = f"""
 WITH past AS (SELECT * FROM {cells("card_txns", INPUTS)} WHERE x IS NOT NULL),
-centres AS (SELECT feature, avg(x) AS by_mean, {quantile("0.5")} AS by_median FROM past GROUP BY ALL),
+centres AS (SELECT feature, avg(x) AS by_mean, {quantile("0.5")} AS by_median FROM past
+    GROUP BY ALL),
 modes AS (
     SELECT feature, first(x ORDER BY n DESC, x) AS by_mode
     FROM (SELECT feature, x, count(*) AS n FROM past GROUP BY ALL) GROUP BY ALL)
@@ -70,7 +74,8 @@ SELECT txn_id, feature, by_mean, by_median, by_mode FROM {cells("new_txns", INPU
 LEFT JOIN centres USING (feature) LEFT JOIN modes USING (feature) WHERE x IS NULL"""
 
 NEIGHBOUR_FILLS = f"""
-WITH past AS (SELECT txn_id AS donor, feature, x AS y FROM {cells("card_txns", MEASURES)} WHERE x IS NOT NULL),
+WITH past AS (SELECT txn_id AS donor, feature, x AS y FROM {cells("card_txns", MEASURES)}
+    WHERE x IS NOT NULL),
 recent AS {cells("new_txns", MEASURES)},
 gaps AS (SELECT txn_id, feature FROM recent WHERE x IS NULL),
 distances AS (
@@ -97,7 +102,8 @@ SELECT feature, fence_method, lo, hi, count(x) AS n_values,
     count(*) FILTER (x < lo) AS n_below, count(*) FILTER (x > hi) AS n_above
 FROM fences JOIN {cells("card_txns", MEASURES)} USING (feature) GROUP BY ALL"""
 
-OUTLIER_FLAGS = f"SELECT txn_id, {FLAGGED_COLUMNS}, {FLAGS} FROM new_txns, {flagged_fences('card_txns')}"
+OUTLIER_FLAGS = f"""
+SELECT txn_id, {FLAGGED_COLUMNS}, {FLAGS} FROM new_txns, {flagged_fences("card_txns")}"""
 
 CLIPPED_ROWS = f"""
 SELECT txn_id, {each("max(clipped) FILTER (feature = '{c}') AS {c}", MEASURES)},
@@ -108,5 +114,6 @@ GROUP BY txn_id"""
 
 ROWS_WITHOUT_OUTLIERS = f"""
 SELECT txn_id, fraud FROM card_txns WHERE txn_id NOT IN (
-    SELECT txn_id FROM {cells("card_txns", MEASURES)} JOIN {zscore_fences("card_txns")} USING (feature)
+    SELECT txn_id FROM {cells("card_txns", MEASURES)}
+        JOIN {zscore_fences("card_txns")} USING (feature)
     WHERE x < lo OR x > hi)"""

@@ -14,7 +14,8 @@ def ranking(scores: str, keys: str, score: str = "probability") -> str:
             avg(precision_here) FILTER (fraud = 1) AS auprc,
             (sum(mid_rank) FILTER (fraud = 1) - n_fraud * (n_fraud + 1) / 2)
                 / nullif(n_fraud * (n_rows - n_fraud), 0) AS roc_auc
-        FROM (SELECT *, avg(fraud) OVER (PARTITION BY {keys} ORDER BY {score} DESC) AS precision_here,
+        FROM (SELECT *, avg(fraud) OVER (PARTITION BY {keys} ORDER BY {score} DESC)
+            AS precision_here,
                 (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank
             FROM {scores} WINDOW rising AS (PARTITION BY {keys} ORDER BY {score}))
         GROUP BY {keys})"""
@@ -49,7 +50,8 @@ classes AS (
     SELECT run_name, range::VARCHAR AS entry, threshold,
         coalesce(avg((fraud = range)::INT) FILTER (predicted = range), 0) AS precision_score,
         coalesce(avg((predicted = range)::INT) FILTER (fraud = range), 0) AS recall_score,
-        {_ratio("2 * precision_score * recall_score", "precision_score + recall_score")} AS f1_score,
+        {_ratio("2 * precision_score * recall_score", "precision_score + recall_score")}
+            AS f1_score,
         count(*) FILTER (fraud = range) AS support, avg((fraud = predicted)::INT) AS accuracy
     FROM tested, range(2) GROUP BY run_name, range, threshold)"""
 

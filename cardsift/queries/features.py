@@ -15,11 +15,10 @@ from cardsift.operators.stage import save_stages
 from cardsift.operators.validation import is_labelled, is_valid
 from cardsift.plans.concurrency import map_together
 from cardsift.plans.moments import column_moments
-from cardsift.plans.staging import checkpointed
 from cardsift.queries.shared import engineered_history, history, new_transactions, numbered_flags
 from cardsift.schema import AMOUNT, CATEGORIES, ID, INPUTS, LABEL, MEASURES, TIME
 from cardsift.settings import CleaningSettings, FeatureSettings, Settings
-from cardsift.sources.folders import new_run
+from cardsift.sources.folders import new_run, stored
 from cardsift.sources.models import ModelRegistry
 from cardsift.sources.tables import Work
 
@@ -105,9 +104,8 @@ def scale_amounts(spark: SparkSession, data_dir: str, output: str | None = None)
     with new_run(spark, output) as run:
         for method, scaler in zip(SCALERS, scalers):
             save_stages([amounts, scaler], run / method)
-    cells = ", ".join(f"'{name}', {', '.join(s.formula(name) for s in scalers)}" for name in columns)
-    rows = f"stack({len(columns)}, {cells}) as (feature, {', '.join(SCALERS)})"
-    return amounts.transform(new).selectExpr(ID, rows)
+    rows = [[sql.string(name), *(scaler.formula(name) for scaler in scalers)] for name in columns]
+    return amounts.transform(new).selectExpr(ID, sql.stack(rows, "feature", *SCALERS))
 
 
 def engineer_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -128,7 +126,7 @@ def engineer_features_all_options(
     """
     in_range = is_valid(allow_missing=True)
     usable = history(spark, data_dir, Work.LIGHT).where(is_labelled() & in_range)
-    train = checkpointed(drop_repeats(usable, (*INPUTS, *CATEGORIES, LABEL)))
+    train = stored(drop_repeats(usable, (*INPUTS, *CATEGORIES, LABEL)))
     fitted = FeatureSet.fit(train, FOR_LINEAR_MODELS)
     with new_run(spark, output) as run:
         fitted.save(run)

@@ -33,7 +33,8 @@ FROM judged"""
 UPLOAD_FIELDS = rf"""
 stripped AS (
     SELECT * REPLACE (regexp_replace(CASE WHEN line_no = 1
-        THEN regexp_replace(line_text, '^\x{{FEFF}}', '') ELSE line_text END, '\r$', '') AS line_text)
+        THEN regexp_replace(line_text, '^\x{{FEFF}}', '') ELSE line_text END, '\r$',
+            '') AS line_text)
     FROM upload_lines),
 split AS (
     SELECT line_id, file_id, line_no,
@@ -55,7 +56,8 @@ typed AS (
 SELECT file_id, column_no, column_name, count(f) AS n_values, count(f) - count(x) AS n_not_numeric,
     CASE WHEN count(f) = 0 THEN 'empty' WHEN count(x) < count(f) THEN 'string'
         WHEN count(try_cast(whole AS INT)) = count(f) THEN 'int'
-        WHEN count(try_cast(whole AS BIGINT)) = count(f) THEN 'bigint' ELSE 'double' END AS inferred_type
+        WHEN count(try_cast(whole AS BIGINT)) = count(f) THEN 'bigint'
+            ELSE 'double' END AS inferred_type
 FROM (SELECT file_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name
     FROM headers)
 LEFT JOIN typed USING (file_id, column_no) GROUP BY ALL"""

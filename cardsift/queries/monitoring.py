@@ -16,12 +16,15 @@ from cardsift.sources.tables import read_table_stream
 from cardsift.streaming import monitors
 from cardsift.streaming.alerts import start_alerts
 from cardsift.streaming.drift import start_drift_monitor
-from cardsift.streaming.running import Running, distinct_log_rows
+from cardsift.streaming.running import Running
 from cardsift.streaming.scoring import start_scoring, start_scoring_with_counts
 
 
 def _follow_log(
-    start: Callable[[DataFrame, Folder], Running], spark: SparkSession, data_dir: str, output: str | None
+    start: Callable[[DataFrame, Folder], Running],
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
 ) -> DataFrame:
     log = read_table_stream(spark, data_dir, "request_log")
     return start(log, output_folder(spark, output)).wait()
@@ -33,39 +36,53 @@ def stream_score(spark: SparkSession, data_dir: str, output: str | None = None)
     return start_scoring(requests, data_dir, output_folder(spark, output)).wait().drop("reasons")
 
 
-def stream_score_and_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_and_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score the requests and count, per minute, what was rejected, scored and flagged."""
     requests = read_table_stream(spark, data_dir, "score_requests")
     return start_scoring_with_counts(requests, data_dir, output_folder(spark, output)).wait()
 
 
-def stream_drift_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_drift_monitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each day's drift of the arriving transactions, against the history's decile bins."""
     arriving, past = read_table_stream(spark, data_dir, "new_txns"), history(spark, data_dir)
     return start_drift_monitor(arriving, past, output_folder(spark, output)).wait()
 
 
-def stream_prediction_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_prediction_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Running totals of predictions, overall and by outcome."""
     return _follow_log(monitors.PREDICTION_TOTALS.start, spark, data_dir, output)
 
 
-def stream_prediction_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_prediction_rate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fraud and legitimate predictions per second over a sliding minute."""
     return _follow_log(monitors.PREDICTION_RATE.start, spark, data_dir, output)
 
 
-def stream_flagged_share(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_flagged_share(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The share of scored transactions flagged as fraud over a sliding five minutes."""
     return _follow_log(monitors.FLAGGED_SHARE.start, spark, data_dir, output)
 
 
-def stream_bucket_histograms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_bucket_histograms(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cumulative histograms of prediction latency and batch size."""
     return _follow_log(monitors.BUCKET_HISTOGRAMS.start, spark, data_dir, output)
 
 
-def stream_window_quantiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_window_quantiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Latency and batch-size quantiles over a sliding five minutes."""
     return _follow_log(monitors.WINDOW_QUANTILES.start, spark, data_dir, output)
 
@@ -87,6 +104,6 @@ def stream_alerts(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review the stored log, late rows included, for every spell in which a rule was breached."""
-    log = distinct_log_rows(table(spark, data_dir, "request_log"))
+    log = table(spark, data_dir, "request_log").select(*monitoring.LOG_COLUMNS).distinct()
     panes = checkpointed(monitoring.panes(monitoring.request_counters(log)))
     return alerts.alert_episodes(alerts.alert_states(alerts.breaches(panes)))

@@ -9,14 +9,16 @@ PREDICTION_LOG = f"""
 WITH RECURSIVE {SCORED_RECORDS},
 accepted AS (SELECT request_id FROM envelopes WHERE len(items) BETWEEN 1 AND 1000)
 SELECT request_id, coalesce(item_no, -1) AS item_no, received_at,
-    CASE WHEN item_no IS NULL THEN 'rejected' WHEN p IS NULL THEN 'invalid' ELSE 'scored' END AS status,
+    CASE WHEN item_no IS NULL THEN 'rejected' WHEN p IS NULL THEN 'invalid'
+        ELSE 'scored' END AS status,
     probability, prediction, is_fraud, threshold, model_version
 FROM envelopes LEFT JOIN (FROM records JOIN accepted USING (request_id)) USING (request_id)
 LEFT JOIN scores USING (request_id, item_no)"""
 
 COUNTS_PER_MINUTE = f"""
 SELECT date_trunc('minute', received_at) AS minute_start, count(DISTINCT request_id) AS n_requests,
-    count(*) FILTER (status = 'rejected') AS n_rejected, count(*) FILTER (status = 'invalid') AS n_invalid,
+    count(*) FILTER (status = 'rejected') AS n_rejected,
+        count(*) FILTER (status = 'invalid') AS n_invalid,
     count(prediction) AS n_scored, count(*) FILTER (is_fraud) AS n_flagged,
     avg(prediction) AS flagged_share
 FROM ({PREDICTION_LOG}) GROUP BY ALL"""
@@ -30,7 +32,8 @@ deciles AS (
 pooled AS (
     SELECT day_no, feature, x, false AS is_new FROM past, (SELECT DISTINCT day_no FROM daily)
     UNION ALL SELECT day_no, feature, x, true FROM daily),
-binned AS (SELECT *, len([e FOR e IN edges IF e <= x]) AS bin FROM pooled JOIN deciles USING (feature))
+binned AS (
+    SELECT *, len([e FOR e IN edges IF e <= x]) AS bin FROM pooled JOIN deciles USING (feature))
 SELECT day_no, feature, n_new, psi, {PSI_BAND}
 FROM {stability("binned", "day_no, feature")} WHERE psi IS NOT NULL"""
 
@@ -40,32 +43,41 @@ def _log(counted: str) -> str:
     return f"""
     log AS (
         SELECT request_id, ts, endpoint, status_code,
-            coalesce(status_code = 200 AND endpoint IN ('/predict', '/predict/batch'), false) AS scoring,
-            coalesce(n_scored, 0) * scoring::INT AS scored, coalesce(n_flagged, 0) * scoring::INT AS flagged,
+            coalesce(status_code = 200 AND endpoint IN ('/predict', '/predict/batch'), false)
+                AS scoring,
+            coalesce(n_scored, 0) * scoring::INT AS scored,
+                coalesce(n_flagged, 0) * scoring::INT AS flagged,
             CASE WHEN scoring THEN {finite("latency_s")} END AS latency,
             CASE WHEN scoring AND endpoint = '/predict/batch' THEN n_scored END AS batch_size
         FROM (SELECT DISTINCT * FROM request_log) WHERE {counted}),
     windows AS (
-        SELECT *, to_timestamp((epoch_us(ts) // 30000000 + range) * 30) AS check_at, range * 30 AS age
+        SELECT *, to_timestamp((epoch_us(ts) // 30000000 + range) * 30) AS check_at,
+            range * 30 AS age
         FROM log, range(1, 21)),
     buckets AS (
-        SELECT metric, generate_subscripts(bounds, 1)::INT AS bucket_no, unnest(bounds) AS upper_bound
+        SELECT metric, generate_subscripts(bounds, 1)::INT AS bucket_no,
+            unnest(bounds) AS upper_bound
         FROM (VALUES ('latency', [0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1, NULL]::DOUBLE[]),
             ('batch_size', [1, 5, 10, 50, 100, 500, 1000, NULL])) listed(metric, bounds)),
     observed AS (
-        SELECT check_at, age, unnest(['latency', 'batch_size']) AS metric, unnest([latency, batch_size]) AS x
+        SELECT check_at, age, unnest(['latency', 'batch_size']) AS metric,
+            unnest([latency, batch_size]) AS x
         FROM windows),
     filled AS (
         SELECT *, max(reached) OVER (PARTITION BY check_at, metric) AS n,
-            lag(reached, 1, 0) OVER rising AS earlier, lag(upper_bound, 1, 0) OVER rising AS lower_bound
+            lag(reached, 1, 0) OVER rising AS earlier,
+                lag(upper_bound, 1, 0) OVER rising AS lower_bound
         FROM (SELECT check_at, metric, bucket_no, upper_bound,
                 count(*) FILTER (upper_bound IS NULL OR x <= upper_bound) AS reached
-            FROM observed JOIN buckets USING (metric) WHERE age <= 300 AND x IS NOT NULL GROUP BY ALL)
+            FROM observed JOIN buckets USING (metric) WHERE age <= 300 AND x IS NOT NULL
+                GROUP BY ALL)
         WINDOW rising AS (PARTITION BY check_at, metric ORDER BY bucket_no)),
     quantiles AS (
         SELECT check_at, metric, q, lower_bound + coalesce(
-            (upper_bound - lower_bound) * (q * n - earlier)::DOUBLE / (reached - earlier), 0) AS value
-        FROM filled, (VALUES (0.5), (0.95), (0.99)) shares(q) WHERE earlier < q * n AND reached >= q * n),
+            (upper_bound - lower_bound) * (q * n - earlier)::DOUBLE / (reached - earlier),
+                0) AS value
+        FROM filled, (VALUES (0.5), (0.95), (0.99)) shares(q)
+            WHERE earlier < q * n AND reached >= q * n),
     percentiles AS (
         SELECT check_at, max(value) FILTER (metric = 'latency' AND q = 0.5) AS latency_p50,
             max(value) FILTER (metric = 'latency' AND q = 0.95) AS latency_p95,
@@ -75,17 +87,21 @@ def _log(counted: str) -> str:
         FROM quantiles GROUP BY check_at),
     errors AS (
         SELECT check_at, count(*) AS n_requests,
-            count(*) FILTER (status_code BETWEEN 500 AND 599) AS n_errors, n_errors / n_requests AS error_rate
+            count(*) FILTER (status_code BETWEEN 500 AND 599) AS n_errors,
+                n_errors / n_requests AS error_rate
         FROM windows WHERE age <= 300 GROUP BY check_at),
     breaches AS (
-        SELECT 'high_latency' AS rule_name, 'warning' AS severity, INTERVAL 5 MINUTES AS hold, check_at,
+        SELECT 'high_latency' AS rule_name, 'warning' AS severity, INTERVAL 5 MINUTES AS hold,
+            check_at,
             latency_p99 AS value FROM percentiles WHERE latency_p99 > 0.5
         UNION ALL SELECT 'high_error_rate', 'critical', INTERVAL 5 MINUTES, check_at, error_rate
             FROM errors WHERE error_rate > 0.01
         UNION ALL SELECT 'fraud_rate_spike', 'warning', INTERVAL 10 MINUTES, check_at,
-            sum(flagged) / nullif(sum(scored), 0) AS share FROM windows GROUP BY check_at HAVING share > 0.2),
+            sum(flagged) / nullif(sum(scored), 0) AS share FROM windows GROUP BY check_at
+                HAVING share > 0.2),
     spells AS (
-        SELECT *, epoch(check_at) - 30 * row_number() OVER (PARTITION BY rule_name ORDER BY check_at) AS spell
+        SELECT *, epoch(check_at) - 30 * row_number()
+            OVER (PARTITION BY rule_name ORDER BY check_at) AS spell
         FROM breaches)"""
 
 

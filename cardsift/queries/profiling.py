@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.jobs.dashboard import export_dashboard
 from cardsift.jobs.explore import explore
 from cardsift.operators import correlation, distributions, profiling
+from cardsift.operators.column_profile import ALL_ROWS, CLASSES, ColumnProfile
 from cardsift.queries.shared import history
 from cardsift.schema import INPUTS, LABEL, MEASURES
 from cardsift.sources.tables import Work
@@ -12,6 +13,12 @@ from cardsift.sources.tables import Work
 # The percentiles that fences, bins and profiles rest on.
 PERCENTS = (1, 20, 25, 40, 50, 60, 75, 80, 95, 99)
 
+_BIN = ("bin_no", "bin_lo", "bin_hi", "n_rows")
+
+
+def _inputs(spark: SparkSession, data_dir: str, *groups: str) -> ColumnProfile:
+    return ColumnProfile(history(spark, data_dir, Work.LIGHT), INPUTS, groups)
+
 
 def explore_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the tables behind every exploratory chart, and return the one-row overview."""
@@ -37,7 +44,7 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of the inputs and the label."""
-    return profiling.describe(history(spark, data_dir, Work.LIGHT), (*INPUTS, LABEL))
+    return ColumnProfile(history(spark, data_dir, Work.LIGHT), (*INPUTS, LABEL)).describe()
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,22 +66,23 @@ def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias-corrected skewness and excess kurtosis of every input."""
-    return profiling.shape_moments(history(spark, data_dir, Work.LIGHT), INPUTS)
+    return _inputs(spark, data_dir, ALL_ROWS).shape_moments()
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input in 40 equal-width bins."""
-    return distributions.histograms(history(spark, data_dir, Work.LIGHT), INPUTS)
+    return _inputs(spark, data_dir, ALL_ROWS).histograms().select("feature", *_BIN)
 
 
 def histograms_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density of every input among frauds and among legitimate rows."""
-    return distributions.histograms_by_class(history(spark, data_dir, Work.LIGHT), INPUTS)
+    bins = _inputs(spark, data_dir, *CLASSES).histograms()
+    return bins.selectExpr("feature", f"int(row_group = 'fraud') as {LABEL}", *_BIN, "density")
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics and outlier counts of every input, overall and by class."""
-    return distributions.box_stats(history(spark, data_dir, Work.LIGHT), INPUTS)
+    return _inputs(spark, data_dir, ALL_ROWS, *CLASSES).box_stats()
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +92,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 inputs that correlate most strongly with fraud."""
-    return correlation.label_correlations(history(spark, data_dir, Work.LIGHT), INPUTS)
+    return _inputs(spark, data_dir, *CLASSES).label_correlations()
 
 
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def _shapes(values: str) -> str:
             CASE WHEN n < 3 THEN NULL WHEN constant THEN 0
                 ELSE m3 / pow(m2, 1.5) * sqrt(n * (n - 1)) / (n - 2) END AS skewness,
             CASE WHEN n < 4 THEN NULL WHEN constant THEN 0
-                ELSE ((n + 1) * (m4 / m2 / m2 - 3) + 6) * (n - 1) / (n - 2) / (n - 3) END AS kurtosis
+                ELSE ((n + 1) * (m4 / m2 / m2 - 3) + 6) * (n - 1) / (n - 2) / (n - 3) END
+                    AS kurtosis
         FROM (SELECT feature, count(x) AS n, avg(x) AS mean, min(x) = max(x) AS constant,
                 avg(pow(d, 2)) AS m2, avg(pow(d, 3)) AS m3, avg(pow(d, 4)) AS m4
             FROM (SELECT *, x - favg(x) OVER (PARTITION BY feature) AS d FROM {values})
@@ -33,7 +34,8 @@ def _histograms(values: str, keys: str, n_bins: int) -> str:
                 max(x) + 0.5 * (min(x) = max(x))::INT AS hi
             FROM {values} WHERE x IS NOT NULL GROUP BY ALL),
         bins AS (
-            SELECT *, range::INT AS bin_no, (hi - lo) / {n_bins} AS width, lo + range * width AS bin_lo,
+            SELECT *, range::INT AS bin_no, (hi - lo) / {n_bins} AS width,
+                lo + range * width AS bin_lo,
                 CASE WHEN range = {n_bins - 1} THEN hi ELSE lo + (range + 1) * width END AS bin_hi
             FROM ranges, range({n_bins}))
         SELECT {keys}, bin_no, bin_lo, bin_hi,
@@ -59,7 +61,8 @@ FROM card_txns"""
 
 MISSING_VALUES = f"""
 SELECT column_name, n_missing, coalesce(100 * n_missing / nullif(n, 0), 0) AS missing_pct,
-    CASE WHEN missing_pct > 30 THEN 'high' WHEN missing_pct > 5 THEN 'medium' ELSE 'low' END AS band,
+    CASE WHEN missing_pct > 30 THEN 'high' WHEN missing_pct > 5 THEN 'medium'
+        ELSE 'low' END AS band,
     sum(n_missing) OVER ()::BIGINT AS total_missing,
     count(*) FILTER (n_missing > 0) OVER ()::INT AS columns_affected
 FROM ({_per_column("count(*) AS n, count(*) - count({x}) AS n_missing")})"""
@@ -82,17 +85,20 @@ SHAPE_MOMENTS = f"SELECT * EXCLUDE (mean) FROM {_shapes(_CELLS)}"
 
 HISTOGRAMS = f"SELECT * EXCLUDE (density) FROM {_histograms(_CELLS, 'feature', 40)}"
 
-CLASS_HISTOGRAMS = f"SELECT * FROM {_histograms(_CELLS, 'feature, fraud', 40)} WHERE fraud IN (0, 1)"
+CLASS_HISTOGRAMS = f"""
+SELECT * FROM {_histograms(_CELLS, "feature, fraud", 40)} WHERE fraud IN (0, 1)"""
 
 BOX_STATISTICS = f"""
 WITH grouped AS (
-    SELECT feature, x, unnest(['all', CASE fraud WHEN 0 THEN 'legit' WHEN 1 THEN 'fraud' END]) AS row_group
+    SELECT feature, x, unnest(['all', CASE fraud WHEN 0 THEN 'legit'
+        WHEN 1 THEN 'fraud' END]) AS row_group
     FROM {_CELLS} WHERE x IS NOT NULL),
 boxes AS (
     SELECT feature, row_group, count(*) AS n_values, avg(x) AS mean, {quantile("0.25")} AS q25,
         {quantile("0.5")} AS q50, {quantile("0.75")} AS q75, q75 - q25 AS iqr
     FROM grouped GROUP BY feature, row_group)
-SELECT * EXCLUDE (x, inside), min(x) FILTER (inside) AS whisker_lo, max(x) FILTER (inside) AS whisker_hi,
+SELECT * EXCLUDE (x, inside), min(x) FILTER (inside) AS whisker_lo,
+    max(x) FILTER (inside) AS whisker_hi,
     count(*) FILTER (NOT inside) AS n_outliers, avg((NOT inside)::INT) AS outlier_share
 FROM (SELECT *, x BETWEEN q25 - 1.5 * iqr AND q75 + 1.5 * iqr AS inside
     FROM boxes JOIN grouped USING (feature, row_group))
@@ -140,5 +146,6 @@ UNION ALL SELECT 'class_pct', range::VARCHAR, 100 * count(*) FILTER (fraud = ran
 UNION ALL SELECT 'hour_count', range::VARCHAR, count(*) FILTER ({_HOUR} = range)
     FROM range(24), card_txns GROUP BY range
 UNION ALL SELECT 'skewness', feature, skewness FROM ({SHAPE_MOMENTS})
-UNION ALL SELECT 'correlation', feature_a || '|' || feature_b, correlation FROM ({CORRELATIONS}), inputs
+UNION ALL SELECT 'correlation', feature_a || '|' || feature_b, correlation
+    FROM ({CORRELATIONS}), inputs
     WHERE list_position(names, feature_a) < list_position(names, feature_b)"""

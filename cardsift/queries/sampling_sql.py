@@ -17,7 +17,8 @@ FROM pairs QUALIFY neighbour_rank <= 5"""
 
 CLASS_SIZES = """
 SELECT fraud, n_rows, 100 * n_rows / sum(n_rows) OVER () AS pct,
-    CASE WHEN count(*) OVER () = 2 THEN max(n_rows) OVER () / min(n_rows) OVER () END AS imbalance_ratio,
+    CASE WHEN count(*) OVER () = 2 THEN max(n_rows) OVER () / min(n_rows) OVER () END
+        AS imbalance_ratio,
     max(n_rows) FILTER (fraud = 0) OVER () / n_rows AS class_weight
 FROM (SELECT fraud, count(*) AS n_rows FROM card_txns WHERE fraud IN (0, 1) GROUP BY fraud)"""
 

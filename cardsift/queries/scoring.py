@@ -11,7 +11,7 @@ from cardsift.plans.concurrency import map_together, run_together
 from cardsift.plans.staging import checkpointed
 from cardsift.queries.shared import distinct_requests, history, new_transactions, table
 from cardsift.schema import ID
-from cardsift.sources.folders import new_run
+from cardsift.sources.folders import new_run, stored
 from cardsift.sources.models import ModelRegistry, load_model
 from cardsift.sources.tables import Work
 
@@ -64,7 +64,7 @@ def backtest_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = registry.bundle_ids()
     clean, models = run_together(
         spark,
-        lambda: checkpointed(clean_transactions(history(spark, data_dir, Work.LIGHT))),
+        lambda: stored(clean_transactions(history(spark, data_dir, Work.LIGHT))),
         lambda: map_together(spark, lambda bundle_id: registry.load(bundle_id=bundle_id), ids),
     )
     return experiments.backtest(clean, dict(zip(ids, models)))

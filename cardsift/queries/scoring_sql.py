@@ -31,12 +31,14 @@ FROM records LEFT JOIN scores USING (line_id)"""
 UPLOAD_TOTALS = f"""
 WITH RECURSIVE {_SCORED_LINES}
 SELECT file_id,
-    [name FOR name IN {_REQUIRED} IF NOT coalesce(list_contains(names, name), false)] AS missing_columns,
+    [name FOR name IN {_REQUIRED} IF NOT coalesce(list_contains(names, name), false)]
+        AS missing_columns,
     count(p) AS total, count(*) FILTER (is_fraud) AS fraud_count, avg(prediction) AS fraud_rate
 FROM upload_lines LEFT JOIN headers USING (file_id) LEFT JOIN scores USING (line_id)
 GROUP BY file_id, names"""
 
-SCORED_RECORDS = f"""{REQUEST_RECORDS}, {tree_walk("records", "request_id, item_no", NEWEST_BUNDLE)}"""
+SCORED_RECORDS = f"""{REQUEST_RECORDS},
+{tree_walk("records", "request_id, item_no", NEWEST_BUNDLE)}"""
 
 RESPONSES = f"""
 WITH RECURSIVE {SCORED_RECORDS}
@@ -45,7 +47,8 @@ SELECT request_id,
         WHEN items IS NULL THEN 'bad_body' WHEN len(items) = 0 THEN 'empty_batch'
         WHEN len(items) > 1000 THEN 'batch_too_large'
         WHEN n_valid = len(items) THEN 'scored' ELSE 'invalid_record' END AS outcome,
-    CASE outcome WHEN 'unknown_endpoint' THEN 404 WHEN 'scored' THEN 200 ELSE 422 END AS status_code,
+    CASE outcome WHEN 'unknown_endpoint' THEN 404 WHEN 'scored' THEN 200
+        ELSE 422 END AS status_code,
     CASE WHEN outcome = 'scored' THEN n_valid::INT END AS total,
     CASE WHEN outcome = 'scored' THEN n_flagged::INT END AS fraud_count,
     fraud_count / total AS fraud_rate
@@ -66,7 +69,8 @@ BACKTEST = f"""
 WITH RECURSIVE {CLEAN}, {tree_walk("clean", "txn_id, fraud", "true")},
 stops AS (
     SELECT DISTINCT bundle_id, tree_no AS n_trees FROM model_trees
-    QUALIFY tree_no = 1 OR tree_no % 50 = 0 OR tree_no = max(tree_no) OVER (PARTITION BY bundle_id)),
+    QUALIFY tree_no = 1 OR tree_no % 50 = 0
+        OR tree_no = max(tree_no) OVER (PARTITION BY bundle_id)),
 staged AS (
     SELECT bundle_id, n_trees, model_version, txn_id, fraud,
         any_value(base_margin) + sum(leaf ORDER BY tree_no) AS margin

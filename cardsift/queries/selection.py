@@ -52,13 +52,16 @@ def select_recursive(spark: SparkSession, data_dir: str, output: str | None = No
     return selection.feature_table(spark, verdicts, schema)
 
 
-def select_by_importance(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def select_by_importance(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Select the 20 features that a deep forest relies on most; save them in rank order."""
     rows, features = engineered_history(spark, data_dir)
     verdicts = selection.by_importance(rows, features.names, _LIMITS.n_features)
     ranked = sorted(verdicts, key=lambda name: verdicts[name].rank_no)
     _write_names(spark, ranked[: _LIMITS.n_features], output)
-    return selection.feature_table(spark, verdicts, "importance double, rank_no int, selected boolean")
+    schema = "importance double, rank_no int, selected boolean"
+    return selection.feature_table(spark, verdicts, schema)
 
 
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from cardsift.functions import sql
 from cardsift.operators.cleaning import clean_transactions
 from cardsift.operators.feature_set import FeatureSet
 from cardsift.operators.outliers import OutlierFlags
-from cardsift.plans.staging import checkpointed
 from cardsift.schema import ID, LABEL
 from cardsift.session import SQL_DEFAULTS, set_defaults
+from cardsift.sources.folders import stored
 from cardsift.sources.tables import Work, read_table
 
 
@@ -37,7 +37,7 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engineered_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSet]:
     """The clean history's id, label and default features, fitted on those same rows."""
-    clean = checkpointed(clean_transactions(history(spark, data_dir, Work.LIGHT)))
+    clean = stored(clean_transactions(history(spark, data_dir, Work.LIGHT)))
     features = FeatureSet.fit(clean)
     return features.transform(clean, keep=[ID, LABEL]), features
 

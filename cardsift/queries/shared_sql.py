@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from cardsift.schema import COMPONENTS, INPUTS, MEASURES
 
 DATA_COLUMNS = (*INPUTS, "merchant_id", "channel", "card_type", "fraud")
-VALID = f"coalesce({' AND '.join(f'isfinite({c})' for c in INPUTS)} AND time_s >= 0 AND amount >= 0, false)"
+_ALL_FINITE = " AND ".join(f"isfinite({column})" for column in INPUTS)
+VALID = f"coalesce({_ALL_FINITE} AND time_s >= 0 AND amount >= 0, false)"
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 TIME_NAMES = (
     "hour_of_day", "day_of_week", "is_night", "is_weekend", "is_business_hr", "hour_sin", "hour_cos"
@@ -51,7 +52,8 @@ def zscore_fences(table: str) -> str:
 
 def flagged_fences(table: str) -> str:
     """The five fences that most values of the table are beyond, with those counts, as lists."""
-    return f"""(SELECT list({{feature: feature, lo: lo, hi: hi}} ORDER BY n DESC, position)[:5] AS fences,
+    return f"""(SELECT list({{feature: feature, lo: lo, hi: hi}} ORDER BY n DESC, position)[:5]
+        AS fences,
             list(n ORDER BY n DESC)[:5] AS outliers
         FROM (SELECT feature, position, lo, hi, count(*) FILTER (x < lo OR x > hi) AS n
             FROM {cells(table, MEASURES)} JOIN {zscore_fences(table)} USING (feature, position)
@@ -61,7 +63,8 @@ def flagged_fences(table: str) -> str:
 def _flag(number: int) -> str:
     fence = f"fences[{number}]"
     value = f"""CASE {fence}.feature {each("WHEN '{c}' THEN {c}", INPUTS, " ")} END"""
-    return f"coalesce({finite(value)} NOT BETWEEN {fence}.lo AND {fence}.hi, false)::INT AS outlier_{number}"
+    outside = f"{finite(value)} NOT BETWEEN {fence}.lo AND {fence}.hi"
+    return f"coalesce({outside}, false)::INT AS outlier_{number}"
 
 
 FLAGGED_COLUMNS = "array_to_string([fence.feature FOR fence IN fences], ',') AS outlier_columns"
@@ -172,7 +175,8 @@ PSI_BAND = """CASE WHEN psi >= 0.2 THEN 'high' WHEN psi >= 0.1 THEN 'mild'
 def stability(binned: str, keys: str) -> str:
     """n_reference, n_new and psi per group, from one (keys, is_new, bin) row per value."""
     return f"""(SELECT {keys}, sum(n_old)::BIGINT AS n_reference, sum(n)::BIGINT AS n_new,
-            CASE WHEN n_reference > 0 AND n_new > 0 THEN round(sum((q - p) * ln(q / p)), 6) END AS psi
+            CASE WHEN n_reference > 0 AND n_new > 0 THEN round(sum((q - p) * ln(q / p)), 6) END
+                AS psi
         FROM (SELECT *, greatest(n_old / (sum(n_old) OVER series + 1e-8), 1e-8) AS p,
                 greatest(n / (sum(n) OVER series + 1e-8), 1e-8) AS q
             FROM (SELECT {keys}, bin, count(x) FILTER (NOT is_new) AS n_old,

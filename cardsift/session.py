@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # The JVM never compiles a method of over 8,000 bytes, and one generated for 46 columns can be
-# that long. Beyond this limit Spark generates short methods instead, which run several times faster.
+# that long. Beyond this limit Spark generates short methods, which run several times faster.
 SQL_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,4 +1,4 @@
-"""Settings of the preparation and training jobs, with the production defaults."""
+"""Settings of the jobs, with the production defaults."""
 
 from __future__ import annotations
 
@@ -129,6 +129,18 @@ class ReleaseSettings:
     drift_warning: float = 0.2
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """A stream triggers every `interval_s` seconds, or works off what has arrived and ends.
+
+    Streams that count late requests remember every request id, unless `forget_ids_after_s`
+    says how long a copy can take to arrive.
+    """
+
+    interval_s: int | None = None
+    forget_ids_after_s: int | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that preparation and training can be told."""

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardsift.functions import sql
 from cardsift.plans.concurrency import map_together
@@ -57,13 +58,13 @@ class Folder:
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the written table, so later steps do not recompute `df`."""
-        path = (self / name).path
-        df.write.partitionBy(*partition_by).parquet(path)
-        written = self.spark.read.schema(df.schema).parquet(path)
+        df.write.partitionBy(*partition_by).parquet((self / name).path)
+        written = self.read_table(name, df.schema)
         return written.selectExpr(*map(sql.quote, df.columns)) if partition_by else written
 
-    def read_table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet((self / name).path)
+    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet((self / name).path)
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> None:
         """Write several tables at once, each in the format that its name ends with."""
@@ -128,6 +129,11 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return folder
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a wide table once into scratch space. Unlike a checkpoint, it is read by column."""
+    return scratch_folder(df.sparkSession).write_table("rows", df)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> Folder:
     """The folder that the caller named, or scratch space."""
     return scratch_folder(spark) if output is None else Folder(spark, str(output))

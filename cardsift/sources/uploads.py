@@ -65,8 +65,11 @@ def parse_upload_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """
     places = layouts.select("file_id", "n_fields", "places")
     size = places.count() * _BYTES_PER_LAYOUT
-    problem = F.expr("""case when array_contains(places, 0) then 'missing_columns'
-        when fields is null then 'bad_quoting' when size(fields) != n_fields then 'field_count' end""")
+    problem = (
+        F.when(F.array_contains("places", 0), "missing_columns")
+        .when(F.isnull("fields"), "bad_quoting")
+        .when(F.size("fields") != F.col("n_fields"), "field_count")
+    )
 
     def value_at(place: Column) -> Column:
         return text.number(F.trim(F.try_element_at("fields", place)))

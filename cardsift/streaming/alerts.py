@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.operators import alerts
+from cardsift.settings import StreamSettings
 from cardsift.sources.folders import Folder
+from cardsift.streaming.deliveries import MAX_DELAY_S, timely_requests
 from cardsift.streaming.keyed_table import KeyedTable
-from cardsift.streaming.monitors import MAX_DELAY_S, follow_panes
+from cardsift.streaming.monitors import follow_panes
 from cardsift.streaming.running import Running
 
 _STATE_SCHEMA = """rule_name string, check_at timestamp, severity string, value double,
@@ -36,12 +38,15 @@ def _states_after(check: int | None, panes: DataFrame, written: DataFrame) -> Da
     return alerts.alert_states(later, held=written.where(F.col("check_at") == _instant(check)))
 
 
-def start_alerts(log: DataFrame, output: Folder, interval_s: int | None = None) -> Running:
+def start_alerts(
+    log: DataFrame, output: Folder, settings: StreamSettings = StreamSettings()
+) -> Running:
     """Write the states of closed checks. Running holds are read back, so they outlive a restart.
 
     Reading the result adds the checks that are still open, as they stand.
     """
-    closed = KeyedTable(output / "table", StructType.fromDDL(_STATE_SCHEMA), ["rule_name", "check_at"])
+    schema = StructType.fromDDL(_STATE_SCHEMA)
+    closed = KeyedTable(output / "table", schema, ["rule_name", "check_at"])
 
     def close_checks(panes: KeyedTable, batch_id: int) -> None:
         before = _closed_until(panes.read(batch_id - 1)) if batch_id else None
@@ -50,7 +55,7 @@ def start_alerts(log: DataFrame, output: Folder, interval_s: int | None = None)
             states = _states_after(before, panes.read(batch_id), closed.read(batch_id - 1))
             closed.upsert(states.where(F.col("check_at") <= _instant(now)), batch_id)
 
-    following = follow_panes(log, output, MAX_DELAY_S, interval_s, close_checks)
+    following = follow_panes(timely_requests(log), output, settings, close_checks)
 
     def read() -> DataFrame:
         written = closed.read()

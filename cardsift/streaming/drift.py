@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardsift.operators.drift import DecileBaseline, with_day
 from cardsift.schema import MEASURES
+from cardsift.settings import StreamSettings
 from cardsift.sources.folders import Folder
 from cardsift.streaming.running import Running, keep_current
 
@@ -22,8 +23,11 @@ def _stored_baseline(history: DataFrame, output: Folder) -> DecileBaseline:
 
 
 def start_drift_monitor(
-    transactions: DataFrame, history: DataFrame, output: Folder, interval_s: int | None = None
+    transactions: DataFrame,
+    history: DataFrame,
+    output: Folder,
+    settings: StreamSettings = StreamSettings(),
 ) -> Running:
     """Keep the PSI of every day and measure current. The state is ten counts for each."""
     report = _stored_baseline(history, output).psi_by_group(with_day(transactions), "day_no")
-    return keep_current(report, ["day_no", "feature"], output, interval_s)
+    return keep_current(report, ["day_no", "feature"], output, settings)

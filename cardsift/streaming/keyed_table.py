@@ -56,7 +56,9 @@ class KeyedTable:
         parts = self._changes | self._snapshots
         paths = [(parts[number] / "rows").path for number in parts if first <= number <= last]
         spark, schema = self._folder.spark, f"{self._schema.toNullable().toDDL()}, batch_id long"
-        return spark.read.schema(schema).parquet(*paths) if paths else local_table(spark, [], schema)
+        if not paths:
+            return local_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("*"), "batch_id").alias("row")

@@ -8,55 +8,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsift.operators import monitoring
+from cardsift.settings import StreamSettings
 from cardsift.sources.folders import Folder
+from cardsift.streaming.deliveries import each_request_once, timely_requests
 from cardsift.streaming.keyed_table import KeyedTable
-from cardsift.streaming.running import Running, distinct_log_rows, keep_current, start
+from cardsift.streaming.running import Running, keep_current, start
 
-MAX_DELAY_S = 600
-
-_DASHBOARD_SCHEMA = ", ".join(
-    [
-        "check_at timestamp, total_predictions long, total_fraud long, fraud_per_s double",
-        "legitimate_per_s double, flagged_share double, error_rate double",
-        *(f"{name} double" for name in monitoring.QUANTILES),
-    ]
-)
+_DASHBOARD_SCHEMA = f"""check_at timestamp, total_predictions long, total_fraud long,
+    fraud_per_s double, legitimate_per_s double, flagged_share double, error_rate double,
+    {", ".join(f"{name} double" for name in monitoring.QUANTILES)}"""
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A metric over request counters, the key of its rows, and how late a request may be."""
+    """A metric over request counters, the key of its rows, and whether late requests count."""
 
     metric: Callable[[DataFrame], DataFrame]
     keys: Sequence[str]
-    max_delay_s: int | None
+    counts_late: bool = False
 
-    def start(self, log: DataFrame, output: Folder, interval_s: int | None = None) -> Running:
-        counters = monitoring.request_counters(distinct_log_rows(log, self.max_delay_s))
-        return keep_current(self.metric(counters), self.keys, output, interval_s)
+    def start(
+        self, log: DataFrame, output: Folder, settings: StreamSettings = StreamSettings()
+    ) -> Running:
+        """Keep the metric's table under `output` current."""
+        if self.counts_late:
+            requests = each_request_once(log, settings.forget_ids_after_s)
+        else:
+            requests = timely_requests(log)
+        values = self.metric(monitoring.request_counters(requests))
+        return keep_current(values, self.keys, output, settings)
 
 
-PREDICTION_TOTALS = Monitor(monitoring.prediction_totals, ["prediction_label"], None)
-BUCKET_HISTOGRAMS = Monitor(monitoring.bucket_histograms, ["metric", "bucket_no"], None)
-PREDICTION_RATE = Monitor(monitoring.prediction_rate, ["check_at", "prediction_label"], MAX_DELAY_S)
-FLAGGED_SHARE = Monitor(monitoring.flagged_share, ["check_at"], MAX_DELAY_S)
-ERROR_RATE = Monitor(monitoring.error_rate, ["check_at"], MAX_DELAY_S)
-WINDOW_QUANTILES = Monitor(monitoring.window_quantiles, ["check_at"], MAX_DELAY_S)
+PREDICTION_TOTALS = Monitor(monitoring.prediction_totals, ["prediction_label"], counts_late=True)
+BUCKET_HISTOGRAMS = Monitor(monitoring.bucket_histograms, ["metric", "bucket_no"], counts_late=True)
+PREDICTION_RATE = Monitor(monitoring.prediction_rate, ["check_at", "prediction_label"])
+FLAGGED_SHARE = Monitor(monitoring.flagged_share, ["check_at"])
+ERROR_RATE = Monitor(monitoring.error_rate, ["check_at"])
+WINDOW_QUANTILES = Monitor(monitoring.window_quantiles, ["check_at"])
 
 
 def follow_panes(
-    log: DataFrame,
+    requests: DataFrame,
     output: Folder,
-    max_delay_s: int | None,
-    interval_s: int | None,
+    settings: StreamSettings,
     after_batch: Callable[[KeyedTable, int], None],
 ) -> Running:
-    """Keep a table of the log's panes current, and hand it to `after_batch` as it changes.
+    """Keep the panes of distinct requests in a table, and hand it to `after_batch` as it changes.
 
     Running totals and alert holds span many windows, which a streaming aggregate cannot do. They
     are derived from the stored panes, whose number does not depend on the traffic.
     """
-    panes = monitoring.panes(monitoring.request_counters(distinct_log_rows(log, max_delay_s)))
+    panes = monitoring.panes(monitoring.request_counters(requests))
     table = KeyedTable(output / "panes", panes.schema, ["ts"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
@@ -64,11 +66,11 @@ def follow_panes(
         after_batch(table, batch_id)
 
     writer = panes.writeStream.outputMode("update").foreachBatch(store)
-    return Running([start(writer, output / "checkpoint", interval_s)], table.read)
+    return Running([start(writer, output / "checkpoint", settings)], table.read)
 
 
 def start_dashboard(
-    log: DataFrame, output: Folder, interval_s: int | None = None, max_delay_s: int | None = None
+    log: DataFrame, output: Folder, settings: StreamSettings = StreamSettings()
 ) -> Running:
     """Keep one row of all panels per check. A late request rewrites every check after it."""
     checks = KeyedTable(output / "table", StructType.fromDDL(_DASHBOARD_SCHEMA), ["check_at"])
@@ -77,10 +79,11 @@ def start_dashboard(
         earliest = panes.changed_in(batch_id).agg(F.min(F.unix_seconds("ts"))).first()[0]
         if earliest is None or checks.has_batch(batch_id):
             return
-        stored = panes.read(batch_id)
+        current = panes.read(batch_id)
         in_reach = F.col("ts") > F.timestamp_seconds(F.lit(earliest - monitoring.WINDOW_SECONDS))
-        before = stored.where(~in_reach).selectExpr("sum(n_scored)", "sum(n_flagged)").first()
-        rows = monitoring.dashboard(stored.where(in_reach), *(total or 0 for total in before))
+        before = current.where(~in_reach).selectExpr("sum(n_scored)", "sum(n_flagged)").first()
+        rows = monitoring.dashboard(current.where(in_reach), *(total or 0 for total in before))
         checks.upsert(rows.where(F.unix_seconds("check_at") > earliest), batch_id)
 
-    return Running(follow_panes(log, output, max_delay_s, interval_s, refresh).queries, checks.read)
+    requests = each_request_once(log, settings.forget_ids_after_s)
+    return Running(follow_panes(requests, output, settings, refresh).queries, checks.read)

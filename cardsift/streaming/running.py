@@ -1,14 +1,14 @@
-"""Starting streaming queries, and removing repeated deliveries from their input."""
+"""Starting streaming queries, and waiting for the tables that they maintain."""
 
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsift.session import set_defaults
+from cardsift.settings import StreamSettings
 from cardsift.sources.folders import Folder
 from cardsift.streaming.keyed_table import KeyedTable
 
@@ -54,43 +54,28 @@ class Running:
             query.stop()
 
 
-def start(writer: DataStreamWriter, checkpoint: Folder, interval_s: int | None) -> StreamingQuery:
-    """Start a query, or resume it from its checkpoint.
-
-    It triggers every `interval_s` seconds, or with None works off what has arrived and ends.
-    """
-    every = {"availableNow": True} if interval_s is None else {"processingTime": f"{interval_s} seconds"}
+def start(writer: DataStreamWriter, checkpoint: Folder, settings: StreamSettings) -> StreamingQuery:
+    """Start a query, or resume it from its checkpoint."""
+    if settings.interval_s is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{settings.interval_s} seconds")
     spark = checkpoint.spark
     defaults = _QUERY_DEFAULTS | (_LOCAL_DEFAULTS if checkpoint.is_local() else {})
     # A query copies the session's settings as it starts, so the defaults need not stay behind.
     with _STARTING:
         applied = set_defaults(spark, defaults)
         try:
-            return writer.option("checkpointLocation", checkpoint.path).trigger(**every).start()
+            return writer.option("checkpointLocation", checkpoint.path).start()
         finally:
             for key in applied:
                 spark.conf.unset(key)
 
 
 def keep_current(
-    aggregate: DataFrame, keys: Sequence[str], output: Folder, interval_s: int | None
+    aggregate: DataFrame, keys: Sequence[str], output: Folder, settings: StreamSettings
 ) -> Running:
     """Upsert every change of a streaming aggregate into a table under `output`."""
     table = KeyedTable(output / "table", aggregate.schema, keys)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return Running([start(writer, output / "checkpoint", interval_s)], table.read)
-
-
-def distinct_log_rows(log: DataFrame, max_delay_s: int | None = None) -> DataFrame:
-    """Each logged request once, as a batch or a stream.
-
-    With `max_delay_s`, only rows logged that soon after their `ts` count, and a stream that
-    arrives in `logged_at` order forgets older requests and windows. Without it every row counts
-    however late, which means remembering every id.
-    """
-    if max_delay_s is None:
-        return log.dropDuplicates(["request_id"])
-    delay = F.unix_micros("logged_at") - F.unix_micros("ts")
-    timely = log.where(delay.between(0, max_delay_s * 1_000_000))
-    # Spark drops rows on the watermark too, so it trails the limit by a second.
-    return timely.withWatermark("ts", f"{max_delay_s + 1} seconds").dropDuplicates(["request_id", "ts"])
+    return Running([start(writer, output / "checkpoint", settings)], table.read)

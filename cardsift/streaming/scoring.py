@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.operators import serving
+from cardsift.settings import StreamSettings
 from cardsift.sources.folders import Folder
 from cardsift.sources.models import load_model
+from cardsift.streaming.deliveries import each_request_once
 from cardsift.streaming.running import Running, keep_current, start
 
 PREDICTION_LOG = "prediction_log"
 
 
 def start_scoring(
-    requests: DataFrame, model_location: str, output: Folder, interval_s: int | None = None
+    requests: DataFrame,
+    model_location: str,
+    output: Folder,
+    settings: StreamSettings = StreamSettings(),
 ) -> Running:
     """Score each distinct request once, however late, with the model that is current at start.
 
@@ -21,23 +26,26 @@ def start_scoring(
     """
     spark, path = requests.sparkSession, (output / PREDICTION_LOG).path
     model = load_model(spark, model_location)
-    log = serving.score_requests(requests.dropDuplicates(["request_id"]), model)
+    log = serving.score_requests(each_request_once(requests, settings.forget_ids_after_s), model)
     routed = log.withColumn("destination", F.expr("if(status = 'scored', status, 'quarantine')"))
     writer = routed.writeStream.format("parquet").partitionBy("destination").option("path", path)
     return Running(
-        [start(writer, output / "checkpoint", interval_s)],
+        [start(writer, output / "checkpoint", settings)],
         lambda: spark.read.schema(log.schema).parquet(path).drop("destination"),
     )
 
 
 def start_scoring_with_counts(
-    requests: DataFrame, model_location: str, output: Folder, interval_s: int | None = None
+    requests: DataFrame,
+    model_location: str,
+    output: Folder,
+    settings: StreamSettings = StreamSettings(),
 ) -> Running:
     """Score, and keep per-minute counts by following the written log, so the two always agree."""
-    scoring = start_scoring(requests, model_location, output, interval_s)
-    written = scoring.wait() if interval_s is None else scoring.read()
+    scoring = start_scoring(requests, model_location, output, settings)
+    written = scoring.wait() if settings.interval_s is None else scoring.read()
     # A stream fixes its columns at the start, when the partition folders may not exist yet.
     reader = output.spark.readStream.schema(written.schema).option("recursiveFileLookup", True)
     minutes = serving.counts_per_minute(reader.parquet((output / PREDICTION_LOG).path))
-    counting = keep_current(minutes, ["minute_start"], output / "minutes", interval_s)
+    counting = keep_current(minutes, ["minute_start"], output / "minutes", settings)
     return Running([*scoring.queries, *counting.queries], counting.read)

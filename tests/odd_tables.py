@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Every value, the broken text included, is made up for the tests."""
+"""Small tables of awkward rows. Every value, the broken text included, is made up for the tests."""
 
 import json
 import math
@@ -24,7 +24,9 @@ _TYPES = {
 
 
 def to_table(rows: list[dict]) -> pa.Table:
-    return pa.table({name: pa.array([row[name] for row in rows], _TYPES.get(name)) for name in rows[0]})
+    return pa.table(
+        {name: pa.array([row[name] for row in rows], _TYPES.get(name)) for name in rows[0]}
+    )
 
 
 def inputs(draw: random.Random, fraud: int = 0) -> dict[str, float]:
@@ -43,7 +45,9 @@ def transactions(draw: random.Random, n_rows: int, labelled: bool) -> list[dict]
         row |= {"v2": 0.1, "v3": -2 * row["v1"], "v5": float(index % 11), "v6": 1e6 + row["v6"]}
         row["merchant_id"] = draw.choice([None, 7, 7, 2**53 + draw.randrange(40)])
         row["channel"] = draw.choice([None, "store", "online", "online" if labelled else "phone"])
-        row["card_type"] = draw.choice([None, "", "debit", "Debit", "debit ", "é`.'\\${x}", "𝒳", "ｘ"])
+        row["card_type"] = draw.choice(
+            [None, "", "debit", "Debit", "debit ", "é`.'\\${x}", "𝒳", "ｘ"]
+        )
         rows.append(row | ({"fraud": fraud} if labelled else {}))
     for index, gap in enumerate(GAPS * 4):
         rows[index][draw.choice(INPUTS)] = gap
@@ -71,32 +75,46 @@ def csv_line(values: dict, columns: list[str] = HEADER, **replaced: str) -> str:
     return ",".join(fields.get(column, "x") for column in columns)
 
 
-_ODD_FIELDS = (
-    "", "NA", "NaN", "null", "NULL", "nan", "inf", "Infinity", "1e999", "-1e999", "1d", "0x1p3", "$5",
-    " 1.5 ", '"2.5"', '" 3 "', ' "4"', "\t5", "+.5", "5.", "1E-3", ".", "1 2", '"1,5"', "١٢", '1"', '"1',
-    "-0.0", "-3", "1\r", "N A",
-)
+_MISSING = ("", "NA", "NaN", "null")
+_NEARLY_NUMBERS = ("NULL", "nan", "N A", "inf", "Infinity", "1e999", "-1e999", "1d", "0x1p3", "$5")
+_SPELLINGS = (" 1.5 ", "\t5", "1\r", "+.5", "5.", "1E-3", ".", "1 2", "١٢", "-0.0", "-3")
+_QUOTINGS = ('"2.5"', '" 3 "', ' "4"', '"1,5"', '1"', '"1')
+_ODD_FIELDS = (*_MISSING, *_NEARLY_NUMBERS, *_SPELLINGS, *_QUOTINGS)
 
 
 def export_files(draw: random.Random) -> list[list[str | None]]:
     header = ",".join(f'"{name}"' for name in (*HEADER, "Class"))
     good = [csv_line(inputs(draw, n % 4 == 0)) + f',"{int(n % 4 == 0)}"' for n in range(80)]
     odd = [csv_line(inputs(draw), Amount=field) + ",0" for field in _ODD_FIELDS]
-    labels = [f"{csv_line(inputs(draw))},{x}" for x in ("", "NA", "2", "0.0", "1e0", "-0", "yes", "0.5")]
-    shapes = [None, "", " \t\r", good[0] + "\r", good[0] + "\r\r", good[1] + ",1", good[2][:90], header]
-    return [["\N{BYTE ORDER MARK}" + header + "\r", *good[:50], *odd], [header], [None, *labels, *shapes, *good[45:]]]
+    labels = [
+        f"{csv_line(inputs(draw))},{x}" for x in ("", "NA", "2", "0.0", "1e0", "-0", "yes", "0.5")
+    ]
+    shapes = [
+        None, "", " \t\r", good[0] + "\r", good[0] + "\r\r", good[1] + ",1", good[2][:90], header
+    ]
+    return [
+        ["\N{BYTE ORDER MARK}" + header + "\r", *good[:50], *odd],
+        [header],
+        [None, *labels, *shapes, *good[45:]],
+    ]
 
 
 def upload_files(draw: random.Random) -> list[list[str | None]]:
     noted = ["note", *reversed(HEADER), "V1", "row", "ref", "blank"]
-    notes = ('"a, b"', '"say ""hi"""', '""', 'a"b', '"open', '"a"b', "naïve", '"' + 'x,""' * 9000 + '"')
+    notes = (
+        '"a, b"', '"say ""hi"""', '""', 'a"b', '"open', '"a"b', "naïve", '"' + 'x,""' * 9000 + '"'
+    )
 
     def noted_line(note: str, row: str = "1", ref: str = "2") -> str:
         return csv_line(inputs(draw), noted[:-4], note=note) + f",ignored,{row},{ref}, NA "
 
     plain = [csv_line(inputs(draw, n % 2)) for n in range(6)]
     return [
-        [",".join(HEADER), *plain, *(csv_line(inputs(draw), Amount=field) for field in _ODD_FIELDS)],
+        [
+            ",".join(HEADER),
+            *plain,
+            *(csv_line(inputs(draw), Amount=field) for field in _ODD_FIELDS),
+        ],
         [
             '\N{BYTE ORDER MARK}"' + '","'.join(noted) + '"\r',
             *map(noted_line, notes),
@@ -124,26 +142,40 @@ def numbered_lines(files: list[list[str | None]]) -> list[dict]:
 def score_requests(draw: random.Random) -> list[dict]:
     def record(extra: str = "") -> str:
         values = inputs(draw, draw.randrange(2))
-        return json.dumps({EXTERNAL_NAMES[name]: values[name] for name in INPUTS})[:-1] + extra + "}"
+        document = json.dumps({EXTERNAL_NAMES[name]: values[name] for name in INPUTS})
+        return document[:-1] + extra + "}"
 
     def batch(*items: str) -> str:
         return '{"transactions": [' + ", ".join(items) + "]}"
 
-    amounts = (
-        "null", "true", "[1]", '{"a": 1}', '""', '"x"', '"1.5"', '" 1.5"', '"+1"', '"01"', '"NaN"', '"1e2"',
-        r'"\u0031"', "1e999", "-1", "-0.0", "12345678901234567890123", "NaN", "Infinity", "01", "1.", "'1'",
-    )
+    other_types = ("null", "true", "[1]", '{"a": 1}')
+    strings = ('""', '"x"', '"1.5"', '" 1.5"', '"+1"', '"01"', '"NaN"', '"1e2"', r'"\u0031"')
+    numbers = ("1e999", "-1", "-0.0", "12345678901234567890123")
+    not_json = ("NaN", "Infinity", "01", "1.", "'1'")
+    amounts = (*other_types, *strings, *numbers, *not_json)
     singles = [record(f', "Amount": {amount}') for amount in amounts]
-    singles += [record(', "amount": -1, "seal": [1], "corrupt": 1, "transactions": 5, "x": {"V1": null}')]
+    singles += [
+        record(', "amount": -1, "seal": [1], "corrupt": 1, "transactions": 5, "x": {"V1": null}')
+    ]
     singles += [f" \n{record()}\t", record() + " x", record() + record(), f"{record()}, {record()}"]
     singles += [record() + "]}", record(","), record()[:-9], f"[{record()}]", json.dumps(record())]
     singles += [None, "", "null", "5", "{}", batch(record()), record()]
     batches = [batch(record(), record(f', "Amount": {amount}')) for amount in amounts]
-    batches += [batch(record(), item, record()) for item in ("null", "5", "[]", json.dumps(record()))]
-    batches += [batch(), batch(*[record()] * 1000), batch(*[record()] * 1001), batch(f"[{record()}]")]
-    batches += [f'{{"transactions": {listed}}}' for listed in ("null", record(), json.dumps("[{}]"))]
-    batches += [record(), batch(record()).replace("transactions", "Transactions"), batch(record()) + "}"]
-    calls = [("/predict", body) for body in singles] + [("/predict/batch", body) for body in batches]
+    batches += [
+        batch(record(), item, record()) for item in ("null", "5", "[]", json.dumps(record()))
+    ]
+    batches += [
+        batch(), batch(*[record()] * 1000), batch(*[record()] * 1001), batch(f"[{record()}]")
+    ]
+    batches += [
+        f'{{"transactions": {listed}}}' for listed in ("null", record(), json.dumps("[{}]"))
+    ]
+    batches += [
+        record(), batch(record()).replace("transactions", "Transactions"), batch(record()) + "}"
+    ]
+    calls = [("/predict", body) for body in singles] + [
+        ("/predict/batch", body) for body in batches
+    ]
     rows = [
         {
             "request_id": request_id,
@@ -185,18 +217,24 @@ def request_log(draw: random.Random) -> list[dict]:
 def holdout_scores(draw: random.Random) -> list[dict]:
     on_grid = [0.01 + step * ((0.99 - 0.01) / 199) for step in range(199)]
     edges = [0.0, -0.0, 0.5, 0.99, 1.0, *on_grid, *(math.nextafter(p, 0) for p in on_grid)]
-    scores = [("edges", split, p, int(draw.random() < p)) for p in edges for split in ("val", "test")]
+    scores = [
+        ("edges", split, p, int(draw.random() < p)) for p in edges for split in ("val", "test")
+    ]
     scores += [("edges", "val", p, 1) for p in (*GAPS, -1.0, 1.5)]
     scores += [("unusable", "val", 0.5, label) for label in (None, 2)]
     scores += [("tied", split, 0.3, n % 2) for n in range(9) for split in ("val", "test", "Test")]
-    scores += [("no frauds", "val", 0.2, 0), ("only frauds", "test", 0.5, 1), ("Edges", "train", 0.9, 0)]
+    scores += [
+        ("no frauds", "val", 0.2, 0), ("only frauds", "test", 0.5, 1), ("Edges", "train", 0.9, 0)
+    ]
     names = ("run_name", "split_name", "probability", "fraud")
     return [{"score_id": index, **dict(zip(names, score))} for index, score in enumerate(scores)]
 
 
 def model_tables(draw: random.Random) -> tuple[list[dict], list[dict]]:
     """Two bundles. Some splits name features that no input gives, or sit exactly on a value."""
-    features = ["v4", "v14", "amount", "amount_bin", "time_s_is_outlier", "is_night", "time_s", "V4"]
+    features = [
+        "v4", "v14", "amount", "amount_bin", "time_s_is_outlier", "is_night", "time_s", "V4"
+    ]
     blank = dict.fromkeys(("feature", "cut", "left_pos", "right_pos", "leaf", "gain"))
 
     def tree(n_splits: int) -> list[dict]:

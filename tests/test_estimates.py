@@ -25,7 +25,8 @@ def data_dir(request):
 
 
 def test_approximate_quantiles_keep_their_rank_error(spark, data_dir):
-    rows, estimates = stored(data_dir, "card_txns"), profiling.quantiles_approx(spark, data_dir).collect()
+    rows = stored(data_dir, "card_txns")
+    estimates = profiling.quantiles_approx(spark, data_dir).collect()
     assert len(estimates) == 300
     for feature, pct, n_values, estimate in estimates:
         values = np.sort(brute_force.finite_values(rows[feature]))
@@ -98,15 +99,22 @@ def test_ranking_metrics_hold_for_crowded_and_tied_scores(spark, many_partitions
     draw = np.random.default_rng(4)
     labels = (draw.random(3000) < 0.05).astype(int)
     signal = 1 / (1 + np.exp(-draw.normal(2.0 * labels)))
-    runs = {"tiny": signal**40, "tied": signal.round(1), "narrow": 0.5 + signal * 1e-9, "plain": signal}
-    table = pd.DataFrame(runs).assign(fraud=labels).melt("fraud", var_name="run", value_name="probability")
+    runs = {
+        "tiny": signal**40, "tied": signal.round(1), "narrow": 0.5 + signal * 1e-9, "plain": signal
+    }
+    table = pd.DataFrame(runs).assign(fraud=labels).melt(
+        "fraud", var_name="run", value_name="probability"
+    )
     scores = frame(spark, **table)
-    for measure, errors in ((ranking_metrics, (1e-12, 1e-12)), (ranking_metrics_approx, (0.01, 0.002))):
+    for measure, errors in (
+        (ranking_metrics, (1e-12, 1e-12)), (ranking_metrics_approx, (0.01, 0.002))
+    ):
         found = measure(scores, ["run"]).collect()
         assert len(found) == len(runs)
         for row in found:
-            assert abs(row.auprc - brute_force.average_precision(labels, runs[row.run])) <= errors[0]
-            assert abs(row.roc_auc - brute_force.roc_area(labels, runs[row.run])) <= errors[1]
+            given = runs[row.run]
+            assert abs(row.auprc - brute_force.average_precision(labels, given)) <= errors[0]
+            assert abs(row.roc_auc - brute_force.roc_area(labels, given)) <= errors[1]
 
 
 def test_approximate_ranking_is_null_where_the_exact_one_is(spark, data_dir):
@@ -123,7 +131,9 @@ def test_class_report_of_a_known_confusion_matrix(spark):
     scores = spark.range(1).selectExpr("'run' as run_name", "'test' as split_name", cells)
     report = Evaluation(scores.selectExpr("*", "explode(sequence(1, n))")).classification_report()
     by_entry = {row.entry: row for row in report.collect()}
-    assert by_entry["1"][3:] == pytest.approx((0.965517, 0.756757, 0.848485, 74, 0.999532), abs=1e-6)
+    assert by_entry["1"][3:] == pytest.approx(
+        (0.965517, 0.756757, 0.848485, 74, 0.999532), abs=1e-6
+    )
     assert by_entry["macro avg"].f1_score == pytest.approx(0.924125, abs=1e-6)
     assert by_entry["weighted avg"].f1_score == pytest.approx(0.999504, abs=1e-6)
 

@@ -8,7 +8,7 @@ import pytest
 
 from cardsift.operators.cleaning import drop_repeats
 from cardsift.operators.coercion import TypeCoercion
-from cardsift.operators.columns import align_features
+from cardsift.operators.columns import align_features, text_columns
 from cardsift.operators.feature_set import FeatureSet
 from cardsift.operators.features import AmountFeatures, TimeFeatures
 from cardsift.operators.power import PowerTransform
@@ -36,7 +36,8 @@ def test_tied_amounts_merge_bins_and_no_amounts_leave_nulls(spark):
     assert AmountFeatures.fit(frame(spark, amount=[1.0] * 5 + [2.0] * 2 + [3.0] * 4)).edges == [2.0]
     unfitted = AmountFeatures.fit(frame(spark, amount=[None]))
     row = unfitted.transform(frame(spark, amount=[4.0])).first()
-    assert (row.amount_sqrt, row.amount_zscore, row.amount_bin, row.is_high_value) == (2, None, None, None)
+    assert row.amount_sqrt == 2
+    assert (row.amount_zscore, row.amount_bin, row.is_high_value) == (None, None, None)
 
 
 def test_the_second_before_the_origin_is_late_on_day_six(spark):
@@ -61,13 +62,19 @@ def test_absent_inputs_are_named(spark):
 
 
 def test_coercion_finds_the_narrowest_type(spark):
-    df = frame(spark, a=[" 1", "NA"], b=["1", "2e0"], c=["1", "x"], d=[1, 2**31], e=[1, 2], f=["", None])
+    df = frame(
+        spark, a=[" 1", "NA"], b=["1", "2e0"], c=["1", "x"], d=[1, 2**31], e=[1, 2], f=["", None]
+    )
     coerced = TypeCoercion.fit(df, exclude=["txn_id"]).transform(df)
-    assert [kind for _, kind in coerced.dtypes] == "bigint int double string bigint int string".split()
+    kinds = [kind for _, kind in coerced.dtypes]
+    assert kinds == ["bigint", "int", "double", "string", "bigint", "int", "string"]
+    assert text_columns(coerced) == ["c", "f"]
     assert [(row.a, row.b) for row in coerced.collect()] == [(1, 1.0), (None, 2.0)]
 
 
-@pytest.mark.parametrize(("strategy", "kept"), [("drop", "ac"), ("keep_first", "ac"), ("keep_last", "bd")])
+@pytest.mark.parametrize(
+    ("strategy", "kept"), [("drop", "ac"), ("keep_first", "ac"), ("keep_last", "bd")]
+)
 def test_a_repeat_keeps_its_other_columns(spark, strategy, kept):
     df = frame(spark, v1=[0.0, -0.0, None, float("nan")], note=list("abcd"))
     assert sorted(row.note for row in drop_repeats(df, ["v1"], strategy).collect()) == list(kept)
@@ -93,7 +100,9 @@ def test_powers_maximise_the_likelihood(request, spark, tmp_path, tables):
     rows = stored(data_dir, "card_txns")
     values = {name: brute_force.finite_values(rows[name]) for name in MEASURES}
     report = features.power_transform(spark, data_dir, str(tmp_path)).collect()
-    assert {row.feature for row in report} == {n for n in values if abs(pd.Series(values[n]).skew()) > 1}
+    assert {row.feature for row in report} == {
+        n for n in values if abs(pd.Series(values[n]).skew()) > 1
+    }
     written = current_run(spark, tmp_path).read_table("transformed").toPandas()
     for row in report:
         before = values[row.feature]
@@ -102,8 +111,12 @@ def test_powers_maximise_the_likelihood(request, spark, tmp_path, tables):
             assert_most_likely(before, row.fitted_power)
         else:
             assert_stopped_only_by_overflow(before, row.fitted_power)
-        assert row.log_likelihood == pytest.approx(brute_force.log_likelihood(before, row.fitted_power))
-        assert (row.n_values, row.skew_after) == pytest.approx((len(before), pd.Series(after / after.std()).skew()))
+        assert row.log_likelihood == pytest.approx(
+            brute_force.log_likelihood(before, row.fitted_power)
+        )
+        assert (row.n_values, row.skew_after) == pytest.approx(
+            (len(before), pd.Series(after / after.std()).skew())
+        )
         np.testing.assert_allclose(np.sort(written[row.feature].dropna()), np.sort(after))
 
 
@@ -163,7 +176,9 @@ def test_other_cleaning_options_fill_gaps_and_tame_outliers(spark, tmp_path, cle
     assert (table.split_name != "train").sum() == 36
 
     prepared.features.save(Folder(spark, str(tmp_path)))
-    again = FeatureSet.load(Folder(spark, str(tmp_path))).transform(from_rows(spark, rows), ["txn_id"])
+    again = FeatureSet.load(Folder(spark, str(tmp_path))).transform(
+        from_rows(spark, rows), ["txn_id"]
+    )
     again = again.toPandas().set_index("txn_id").loc[table.index]
     np.testing.assert_allclose(again, table[again.columns])
 
@@ -171,7 +186,8 @@ def test_other_cleaning_options_fill_gaps_and_tame_outliers(spark, tmp_path, cle
 def test_feature_groups_can_be_switched_off(spark):
     options = FeatureSettings(time=False, amount=False, drop_columns=["v1", "absent"])
     settings = Settings(cleaning=CleaningSettings(outliers="none"), features=options)
-    assert FeatureSet.fit(from_rows(spark, labelled_rows(20)), settings).names == ["time_s", *MEASURES[1:]]
+    fitted = FeatureSet.fit(from_rows(spark, labelled_rows(20)), settings)
+    assert fitted.names == ["time_s", *MEASURES[1:]]
 
 
 def test_held_out_rows_change_no_fitted_statistic(spark):

@@ -58,10 +58,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"a": [f"line {n}\rstill" if n % 9 else "" for n in range(3000)], "b c": ["only"]}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        lines = read_lines(spark, write_files(tmp_path / "in", **files)).orderBy("line_id").collect()
+        lines = read_lines(spark, write_files(tmp_path / "in", **files))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert [(line.file_id, line.line_no, line.line_text) for line in lines] == [
+    assert [(line.file_id, line.line_no, line.line_text) for line in sorted(lines.collect())] == [
         (file_id, line_no, text)
         for file_id, file in enumerate(files.values(), start=1)
         for line_no, text in enumerate(file, start=1)
@@ -91,12 +91,15 @@ def test_given_its_splits_preparation_is_determined(request, spark, tmp_path, ta
                 WHEN split_name = 'train' AND line_id > min(line_id) OVER copies THEN 'repeat'
                 ELSE 'kept' END AS outcome
             FROM ({INGESTED_LINES}) LEFT JOIN '{tmp_path}/splits.parquet' USING (line_id)
-            WHERE fraud IN (0, 1) WINDOW copies AS (PARTITION BY split_name, fraud, {", ".join(INPUTS)})),
+            WHERE fraud IN (0, 1)
+                WINDOW copies AS (PARTITION BY split_name, fraud, {", ".join(INPUTS)})),
         kept AS MATERIALIZED (FROM judged WHERE outcome = 'kept'),
         train AS (FROM kept WHERE split_name = 'train'),
         derived AS (
-            SELECT line_id, {shared_sql.FEATURES} FROM kept t, {shared_sql.fitted_statistics("train")})
-        FROM (SELECT line_id, fraud, split_name, outcome FROM judged) LEFT JOIN derived USING (line_id)"""
+            SELECT line_id, {shared_sql.FEATURES}
+                FROM kept t, {shared_sql.fitted_statistics("train")})
+        FROM (SELECT line_id, fraud, split_name, outcome FROM judged)
+            LEFT JOIN derived USING (line_id)"""
     assert_same_rows(actual, run_sql(expected, data_dir))
 
     run = current_run(spark, tmp_path / "out")
@@ -168,7 +171,9 @@ def test_scoring_again_doubles_nothing_and_keeps_the_rejected_rows(spark, odd_di
     scores = current_run(spark, tmp_path) / "scores"
     (rejected,) = scores.read_table("destination=quarantine").collect()
     assert scores.read_table("destination=scored").count() == 4
-    assert (rejected.errors, rejected.rejected_row.amount) == (["v2:missing", "amount:negative"], -3)
+    assert (rejected.errors, rejected.rejected_row.amount) == (
+        ["v2:missing", "amount:negative"], -3
+    )
 
 
 def test_engineered_files_are_matched_to_the_model_by_name(spark, odd_dir, tmp_path):
@@ -184,7 +189,9 @@ def test_engineered_files_are_matched_to_the_model_by_name(spark, odd_dir, tmp_p
 
 def test_uploads_come_back_in_their_own_layout(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(uploads, "LINES_PER_PART", 4)
-    values, turned = [inputs(random.Random(n), n % 2) for n in range(6)], ["note", *reversed(HEADER)]
+    values, turned = [inputs(random.Random(n), n % 2) for n in range(6)], [
+        "note", *reversed(HEADER)
+    ]
     folder = write_files(
         tmp_path / "in",
         a=[",".join(HEADER), *map(csv_line, values), "1,2"],
@@ -195,12 +202,19 @@ def test_uploads_come_back_in_their_own_layout(spark, odd_dir, tmp_path, monkeyp
 
     run = Path(current_run(spark, tmp_path / "out").path)
     plain, noted = (
-        pd.concat(map(pd.read_csv, sorted(run.glob(f"scored/file_id={n}/*/part-*")))) for n in (1, 2)
+        pd.concat(map(pd.read_csv, sorted(run.glob(f"scored/file_id={n}/*/part-*"))))
+        for n in (1, 2)
     )
     assert noted.columns.tolist() == [*turned, "probability", "prediction", "is_fraud"]
-    assert noted.Time.tolist() == [row["time_s"] for row in values] and set(noted.note) == {'x, "y"'}
+    assert noted.Time.tolist() == [row["time_s"] for row in values]
+    assert set(noted.note) == {'x, "y"'}
     assert noted.probability.tolist() == plain.probability.tolist()
-    assert pd.read_parquet(run / "quarantine.parquet").reasons.map(list).tolist() == [["field_count"]]
-    lines = [line for part in run.glob("files.json/part-*") for line in part.read_text().splitlines()]
-    files = sorted((f["file_id"], f["total"], len(f["missing_columns"])) for f in map(json.loads, lines))
+    quarantine = pd.read_parquet(run / "quarantine.parquet")
+    assert quarantine.reasons.map(list).tolist() == [["field_count"]]
+    lines = [
+        line for part in run.glob("files.json/part-*") for line in part.read_text().splitlines()
+    ]
+    files = sorted(
+        (f["file_id"], f["total"], len(f["missing_columns"])) for f in map(json.loads, lines)
+    )
     assert files == [(1, 6, 0), (2, 6, 0), (3, 0, 28)]

@@ -55,7 +55,10 @@ def test_search_with_gaps_only_matches_rows_that_have_the_needed_value(spark, ei
     matches = neighbours.nearest(queries, neighbours.as_points(df, AXES, "txn_id"), 4, False)
     found, donors = by_query(matches, "id"), ~np.isnan(vectors[:, 0])
     for query in ids[~donors]:
-        wanted = [other for _, other in brute_force.nearest(vectors[query], ids[donors], vectors[donors], 4)]
+        wanted = [
+            other
+            for _, other in brute_force.nearest(vectors[query], ids[donors], vectors[donors], 4)
+        ]
         assert (query in found) == bool(wanted)
         if wanted:
             assert found[query].neighbour_id.tolist() == wanted
@@ -86,7 +89,9 @@ def test_one_task_ranks_like_a_direct_search_at_any_magnitude(vectors, scale):
     block = pa.record_batch({"id": ids, "tag": flat, "needs": flat - 1, "vector": list(vectors)})
     queries, everywhere = distances.Points.from_arrow(block[:6]), np.full(6, np.inf)
     found = distances.closest_matches(queries, [block[50:], block[:50]], 3, False, everywhere)
-    wanted = [other for row in vectors[:6] for _, other in brute_force.nearest(row, ids, vectors, 3)]
+    wanted = [
+        other for row in vectors[:6] for _, other in brute_force.nearest(row, ids, vectors, 3)
+    ]
     assert found["neighbour_id"].to_pylist() == wanted
 
 

@@ -66,12 +66,15 @@ def test_draws_follow_the_seed_and_not_the_layout(spark, capsys):
 
 @pytest.mark.parametrize(("labels", "names"), [([1], ["test"]), ([0, 1, 2, None], ["test", "val"])])
 def test_tiny_tables_fill_test_first(spark, labels, names):
-    assert sorted(row.split_name for row in assign_splits(frame(spark, fraud=labels)).collect()) == names
+    split = assign_splits(frame(spark, fraud=labels))
+    assert sorted(row.split_name for row in split.collect()) == names
 
 
 def test_unstratified_split_with_other_shares(spark):
     split = assign_splits(frame(spark, fraud=[0, 1] * 50), SplitSettings(0.2, 0.1, stratify=False))
-    assert dict(split.groupBy("split_name").count().collect()) == {"test": 20, "val": 10, "train": 70}
+    assert dict(split.groupBy("split_name").count().collect()) == {
+        "test": 20, "val": 10, "train": 70
+    }
 
 
 def test_samples_have_their_exact_size(spark, sample_dir):
@@ -120,9 +123,14 @@ def test_adasyn_follows_the_legitimate_surroundings(spark, small_dir, monkeypatc
     frauds = rows.query("fraud == 1")
     around = {base: int((rows.fraud[nearest_ids(rows, base)] == 0).sum()) for base in frauds.index}
     per_legit = Fraction(len(rows) - 2 * len(frauds), sum(around.values()))
-    wanted = [(base, n + 1, legit) for base, legit in around.items() for n in range(round(legit * per_legit))]
+    wanted = [
+        (base, n + 1, legit)
+        for base, legit in around.items()
+        for n in range(round(legit * per_legit))
+    ]
     synthetic = sampling.adasyn_oversample(spark, small_dir).toPandas()
-    assert sorted(zip(synthetic.base_id, synthetic.draw_no, synthetic.legit_neighbours)) == sorted(wanted)
+    drawn = zip(synthetic.base_id, synthetic.draw_no, synthetic.legit_neighbours)
+    assert sorted(drawn) == sorted(wanted)
     assert_between_neighbouring_frauds(synthetic, frauds)
 
 

@@ -17,13 +17,15 @@ def test_elimination_drops_five_at_a_time_down_to_twenty(spark, small_dir, tmp_p
     assert result.dropped_in_round.value_counts().sort_index().tolist() == [5, 5, 5, 5, 5, 1]
     assert SIGNAL <= set(kept.feature) and kept.importance.sum() == pytest.approx(1)
     assert (result.importance.notna() == result.selected).all()
-    assert current_run(spark, tmp_path).read_document("selected_features.json") == kept.feature.tolist()
+    saved = current_run(spark, tmp_path).read_document("selected_features.json")
+    assert saved == kept.feature.tolist()
 
 
 def test_a_deep_forest_ranks_the_signal_first(spark, small_dir, tmp_path):
     result = selection.select_by_importance(spark, small_dir, str(tmp_path)).toPandas()
     ranked = result.sort_values("rank_no")
-    assert ranked.rank_no.tolist() == list(range(1, 47)) and ranked.importance.is_monotonic_decreasing
+    assert ranked.rank_no.tolist() == list(range(1, 47))
+    assert ranked.importance.is_monotonic_decreasing
     assert SIGNAL <= set(ranked.feature[:6]) and ranked.importance.sum() == pytest.approx(1)
     saved = current_run(spark, tmp_path).read_document("selected_features.json")
     assert saved == ranked.feature[ranked.selected].tolist()

@@ -37,7 +37,9 @@ def test_quantile_at_a_whole_position_is_that_very_value(spark):
 def test_ranks_tell_apart_longs_that_are_one_double(spark, monkeypatch):
     monkeypatch.setattr(order_statistics, "CELLS_PER_PASS", 8)
     values = [-(2**63), *range(2**62, 2**62 + 100), 2**63 - 1]
-    order = OrderStatistics(local_table(spark, [(0, v) for v in values], "position int, value long"))
+    order = OrderStatistics(
+        local_table(spark, [(0, v) for v in values], "position int, value long")
+    )
     assert order.values_at({0: [0, 37, 101]}) == {(0, rank): values[rank] for rank in (0, 37, 101)}
 
 
@@ -61,4 +63,5 @@ def test_large_lookup_spreads_hot_keys_and_keeps_every_row(spark, capsys, how):
     table = spark.range(1, 1000).selectExpr("id as key", "id * 2 as twice")
     joined = lookup.join_lookup(rows, table, ["key"], lookup.BROADCAST_BYTES + 1, how)
     assert "_salt" in physical_plan(joined, capsys)
-    assert joined.orderBy("txn_id").collect() == rows.join(table, "key", how).orderBy("txn_id").collect()
+    plain = rows.join(table, "key", how)
+    assert joined.orderBy("txn_id").collect() == plain.orderBy("txn_id").collect()

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from cardsift.plans.staging import local_table
 from cardsift.queries import monitoring, monitoring_sql
+from cardsift.settings import StreamSettings
 from cardsift.sources.folders import Folder
 from cardsift.sources.models import ModelNotFound
 from cardsift.sources.tables import follow_folder
@@ -60,7 +61,9 @@ def deliver(piece: pa.Table, folder: Path) -> None:
         (monitoring.stream_drift_monitor, "DECILE_DRIFT", "new_txns", True),
     ],
 )
-def test_restarts_lose_and_double_nothing(spark, odd_dir, tmp_path, query, expected, name, any_order):
+def test_restarts_lose_and_double_nothing(
+    spark, odd_dir, tmp_path, query, expected, name, any_order
+):
     arriving = tmp_path / "tables"
     shutil.copytree(odd_dir, arriving, ignore=shutil.ignore_patterns(f"{name}.parquet"))
     for piece in pieces(odd_dir, name, 3, any_order):
@@ -80,6 +83,15 @@ def test_timely_monitors_forget_old_state_without_dropping_a_row(spark, odd_dir,
         assert sum(batch.stateOperators[operator].numRowsRemoved for batch in progress) > 0
 
 
+def test_forgetting_ids_by_arrival_time_drops_no_late_request(spark, odd_dir, tmp_path):
+    for piece in pieces(odd_dir, "request_log", 4, shuffled=True):
+        deliver(piece, tmp_path / "log")
+    log = follow_folder(spark, tmp_path / "log", "request_log", files_per_batch=1)
+    output, settings = Folder(spark, str(tmp_path / "out")), StreamSettings(forget_ids_after_s=900)
+    checks = monitors.start_dashboard(log, output, settings).wait()
+    assert_same_rows(checks.toArrow(), run_sql(monitoring_sql.DASHBOARD, odd_dir))
+
+
 def test_alerts_survive_a_crash_and_write_no_check_twice(spark, odd_dir, tmp_path, monkeypatch):
     for piece in pieces(odd_dir, "request_log", 5):
         deliver(piece, tmp_path / "log")
@@ -108,7 +120,8 @@ def test_continuous_scoring_feeds_the_counts(spark, odd_dir, tmp_path):
     first, second = pieces(odd_dir, "score_requests", 2)
     deliver(first, tmp_path / "in")
     requests = follow_folder(spark, tmp_path / "in", "score_requests")
-    running = start_scoring_with_counts(requests, odd_dir, Folder(spark, str(tmp_path / "out")), 1)
+    output, settings = Folder(spark, str(tmp_path / "out")), StreamSettings(interval_s=1)
+    running = start_scoring_with_counts(requests, odd_dir, output, settings)
     try:
         deliver(second, tmp_path / "spare")
         (tmp_path / "in" / "1.parquet").hardlink_to(tmp_path / "spare" / "0.parquet")
