@@ -43,7 +43,7 @@ def infer_types(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def infer_file_types(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """The type of every header column, judged by the file's records with as many fields.
+    """The type of every header column, from the file's records with as many fields.
 
     Records are aggregated before they meet their header, so a huge file is no hot join key.
     """

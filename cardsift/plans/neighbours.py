@@ -6,7 +6,9 @@ per query, never the pairs it compared.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,14 @@ from pyspark.sql import functions as F
 from cardsift.functions import sql
 from cardsift.plans import cells, distances
 from cardsift.plans.distances import Points
+from cardsift.plans.lookup import join_lookup
 from cardsift.plans.sampling import draw_rows
-from cardsift.plans.staging import local_table
+from cardsift.plans.staging import checkpointed, local_table
 from cardsift.settings import DEFAULT_SEED
 
 MAX_BROADCAST_VALUES = 4_000_000
 CALIBRATION_QUERIES = 256
+MOSTLY_DISTINCT = 0.75
 
 
 def as_points(
@@ -45,21 +49,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool =
 
     Returns id, needs, neighbour_id, neighbour_tag, distance, needed_value and neighbour_rank.
     """
-    n_values = queries.agg(F.sum(F.size("vector"))).first()[0] or 0
-    if n_values <= MAX_BROADCAST_VALUES:
-        return _best(_scan(Points.from_arrow(queries.toArrow()), candidates, k, skip_self), k)
-    n_candidates = candidates.count()
-    if n_candidates == 0:
-        return _best(_no_matches(queries), k)
-
-    # The closest cell gives a radius that holds k candidates; every cell within it is searched.
-    index = cells.Cells(candidates, n_candidates, cells.BLOCK_ROWS, k, DEFAULT_SEED)
-    nearby = index.search(_unbounded(queries), index.closest_cells(1), skip_self)
-    radii = _best(nearby, k).where(f"neighbour_rank = {k}").select("id", "needs", "distance")
-    bounded = queries.join(radii, ["id", "needs"], "left").select(
-        *queries.columns, F.coalesce("distance", F.lit(math.inf)).alias("radius")
-    )
-    return _best(index.search(bounded, index.cells_in_reach(), skip_self), k)
+    return _search_once_per_point(partial(_exact, candidates), queries, k, skip_self)
 
 
 def nearest_approx(
@@ -69,30 +59,85 @@ def nearest_approx(
     recall: float = 0.92,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Like `nearest`, but searching only the cells of each query's closest centres.
+    """Like `nearest` for points without gaps, but searching only each query's closest cells.
 
     How many cells is measured, not guessed: a sample of the queries is searched exactly, and
     the count is the least that would have found the share `recall` of their true neighbours.
     """
-    n_queries, n_candidates = queries.count(), candidates.count()
-    if n_queries == 0 or n_candidates == 0:
+    search = partial(_approximate, candidates, recall, seed)
+    return _search_once_per_point(search, queries, k, skip_self=True)
+
+
+class _Queries(NamedTuple):
+    """Query points with their measured number and width."""
+
+    points: DataFrame
+    count: int
+    width: int
+
+
+def _search_once_per_point(
+    search: Callable[[_Queries, int, bool], DataFrame], queries: DataFrame, k: int, skip_self: bool
+) -> DataFrame:
+    """Run a search. Where many queries are copies of each other, they share one result."""
+    point = ["needs", "vector"]
+    n_queries, n_points, width = queries.agg(
+        F.count("*"), F.approx_count_distinct(F.xxhash64(*point)), F.max(F.size("vector"))
+    ).first()
+    if n_queries == 0:
         return _best(_no_matches(queries), k)
+    if n_points > MOSTLY_DISTINCT * n_queries:
+        return _best(search(_Queries(queries, n_queries, width), k, skip_self), k)
+
+    firsts = queries.groupBy(*point).agg(F.min("id").alias("id"), F.min("tag").alias("tag"))
+    firsts = checkpointed(firsts)
+    distinct = _Queries(firsts, firsts.count(), width)
+    # Each copy may find itself among the shared matches, so there is one to spare.
+    matches = _best(search(distinct, k + 1, False), k + 1)
+    shared = matches.join(firsts, ["id", "needs"]).drop("id", "tag")
+    copies = join_lookup(queries, shared, point, distinct.count * (k + 1) * 8 * (width + 8))
+    others = copies.where("id != neighbour_id") if skip_self else copies
+    return _best(others.select(*matches.columns), k)
+
+
+def _exact(candidates: DataFrame, queries: _Queries, k: int, skip_self: bool) -> DataFrame:
+    points = queries.points
+    if queries.count * queries.width <= MAX_BROADCAST_VALUES:
+        return _scan(Points.from_arrow(points.toArrow()), candidates, k, skip_self)
+    n_candidates = candidates.count()
+    if n_candidates == 0:
+        return _no_matches(points)
+
+    # The closest cell gives a radius that holds k candidates; every cell within it is searched.
+    index = cells.Cells(candidates, n_candidates, cells.BLOCK_ROWS, k, DEFAULT_SEED)
+    nearby = index.search(_unbounded(points), index.closest_cells(1), skip_self)
+    radii = _best(nearby, k).where(f"neighbour_rank = {k}").select("id", "needs", "distance")
+    bounded = points.join(radii, ["id", "needs"], "left").select(
+        *points.columns, F.coalesce("distance", F.lit(math.inf)).alias("radius")
+    )
+    return index.search(bounded, index.cells_in_reach(), skip_self)
+
+
+def _approximate(
+    candidates: DataFrame, recall: float, seed: int, queries: _Queries, k: int, skip_self: bool
+) -> DataFrame:
+    n_candidates = candidates.count()
+    if n_candidates == 0:
+        return _no_matches(candidates)
 
     index = cells.Cells(candidates, n_candidates, math.sqrt(n_candidates), k, seed)
-    sample = draw_rows(queries, n_queries, CALIBRATION_QUERIES, "calibration", seed, "id")
+    sample = draw_rows(queries.points, queries.count, CALIBRATION_QUERIES, "probes", seed, "id")
     probes = Points.from_arrow(sample.toArrow().sort_by("id"))
     by_cell = index.members.withColumn("tag", F.col("cell"))
-    truth = _best(_scan(probes, by_cell, k, skip_self=True), k).toArrow()
+    truth = _best(_scan(probes, by_cell, k, skip_self), k).where("id != neighbour_id").toArrow()
     places = cells.centres_by_distance(probes.vector, index.centres).argsort(axis=1)
     needed = places[np.searchsorted(probes.id, truth["id"]), np.asarray(truth["neighbour_tag"])]
-    n_probes = int(np.quantile(needed, recall, method="higher")) + 1 if len(needed) else 1
-    return _best(index.search(_unbounded(queries), index.closest_cells(n_probes), True), k)
+    n_cells = int(np.quantile(needed, recall, method="higher")) + 1 if len(needed) else 1
+    return index.search(_unbounded(queries.points), index.closest_cells(n_cells), skip_self)
 
 
 def _scan(queries: Points, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:
     """Each partition's best matches for a block of queries whose size has been checked."""
-    if len(queries.id) == 0:
-        return _no_matches(candidates)
     shared = candidates.sparkSession.sparkContext.broadcast(tuple(queries))
 
     def match(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

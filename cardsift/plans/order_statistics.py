@@ -2,9 +2,10 @@
 
 Spark's exact `percentile` holds every distinct value of a column in one task. Here a first scan
 counts values in logarithmic cells, which tells the cell that holds each wanted rank. Each later
-scan cuts only those cells into `CELLS_PER_PASS` smaller ones, until a cell holds a single value.
-A million values take two scans and a trillion take four. Ties collapse in the partial
-aggregate, so a value that fills a third of the column costs nothing extra.
+scan cuts only those cells into `CELLS_PER_PASS` smaller ones, until they hold at most
+`MAX_FETCHED` values, which a last scan fetches. A million values take two scans and a trillion
+take four. Ties collapse in the partial aggregate, so a value that fills a third of the column
+costs nothing extra.
 """
 
 import math
@@ -14,6 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from cardsift.plans.staging import local_table
 
 CELLS_PER_DOUBLING = 8
 CELLS_PER_PASS = 65_536
+MAX_FETCHED = 250_000
 
 
 class _Cell(NamedTuple):
@@ -80,6 +83,8 @@ class OrderStatistics:
                     open_cells[cell].append(rank)
             if not open_cells:
                 return found
+            if sum(cell.size for cell in open_cells) <= MAX_FETCHED:
+                return found | self._fetch(open_cells)
             cells = self._subdivide(open_cells)
 
     def quantiles(self, shares: Sequence[float]) -> dict[int, list[float]]:
@@ -98,20 +103,34 @@ class OrderStatistics:
 
         return {key: [interpolate(key, place) for place in at] for key, at in places.items()}
 
-    def _subdivide(self, open_cells: Mapping[_Cell, list[int]]) -> dict[int, list[_Cell]]:
-        """One scan that cuts up the given cells and returns the parts around their ranks."""
+    def _inside(self, open_cells: Mapping[_Cell, list[int]]) -> DataFrame:
+        """The values in the given cells, each with its cell's bounds and range of wanted ranks."""
         kind = self._values.schema["value"].dataType.simpleString()
-        parents = local_table(
+        cells = local_table(
             self._values.sparkSession,
             [(*cell, min(ranks), max(ranks)) for cell, ranks in open_cells.items()],
             f"position int, start long, n long, low {kind}, high {kind}, first long, last long",
         )
-        part = f"floor((value - low) / (high - low) * {CELLS_PER_PASS})"
+        joined = self._values.join(F.broadcast(cells), "position")
+        return joined.where("value >= low and value <= high")
+
+    def _fetch(self, open_cells: Mapping[_Cell, list[int]]) -> dict[tuple[int, int], float]:
+        """One scan that reads the few values in the given cells and picks out their ranks."""
+        fetched = self._inside(open_cells).select("position", "value").toArrow()
+        values = np.asarray(fetched["value"])[np.lexsort((fetched["value"], fetched["position"]))]
+        found, offset = {}, 0
+        for cell in sorted(open_cells):
+            for rank in open_cells[cell]:
+                found[cell.position, rank] = values[offset + rank - cell.before].item()
+            offset += cell.size
+        return found
+
+    def _subdivide(self, open_cells: Mapping[_Cell, list[int]]) -> dict[int, list[_Cell]]:
+        """One scan that cuts up the given cells and returns the parts around their ranks."""
         rising = Window.partitionBy("position", "start").orderBy("lo")
         parts = (
-            self._values.join(F.broadcast(parents), "position")
-            .where("value >= low and value <= high")
-            .withColumn("part", F.expr(f"if(n <= {CELLS_PER_PASS}, value, {part})"))
+            self._inside(open_cells)
+            .withColumn("part", F.expr(f"floor((value - low) / (high - low) * {CELLS_PER_PASS})"))
             .groupBy("position", "start", "first", "last", "part")
             .agg(*map(F.expr, ("min(value) as lo", "max(value) as hi", "count(*) as size")))
             .withColumn("before", F.expr("start - size") + F.sum("size").over(rising))

@@ -1,4 +1,4 @@
-"""Judging earlier training runs by their held-out scores, and new data by its drift."""
+"""Assessing earlier training runs by their held-out scores, and new data by its drift."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -20,7 +20,7 @@ WITH split AS (
     SELECT line_id, file_id, line_no,
         [trim(f, ' "') FOR f IN string_split(regexp_replace(line_text, '\r$', ''), ',')] AS fields
     FROM export_lines WHERE line_no <> 1 AND {_HAS_CONTENT}),
-judged AS (
+checked AS (
     SELECT *, [{number("f")} FOR f IN fields] AS xs,
         len([f FOR f IN fields IF f IN {_MISSING}]) AS n_missing,
         CASE WHEN len(fields) <> 31 OR list_count(xs) + n_missing <> 31 OR xs[31] NOT IN (0, 1)
@@ -28,7 +28,7 @@ judged AS (
         CASE WHEN status <> 'malformed' THEN xs END AS kept
     FROM split)
 SELECT line_id, file_id, line_no, status, {each("kept[{n}] AS {c}", INPUTS)}, kept[31]::INT AS fraud
-FROM judged"""
+FROM checked"""
 
 UPLOAD_FIELDS = rf"""
 stripped AS (

@@ -4,6 +4,8 @@ Each batch adds a folder with the rows it changed, and reading keeps every key's
 Now and then a batch writes a full snapshot instead, which bounds the folders that a read opens.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,6 +25,18 @@ class KeyedTable:
         self._folder, self._schema, self._keys = folder, schema, keys
         self._snapshots = dict(folder.complete_parts("snapshot"))
         self._changes = dict(folder.complete_parts("changes"))
+        if not folder.complete_parts("layout"):
+            with folder.new_part("layout", 0) as part:
+                part.write_document("layout.json", {"schema": schema.toDDL(), "keys": list(keys)})
+
+    @classmethod
+    def open(cls, folder: Folder) -> KeyedTable:
+        """The table as it stands, for a reader in another application."""
+        layouts = folder.complete_parts("layout")
+        if not layouts:
+            raise FileNotFoundError(f"{folder.path} holds no table")
+        layout = layouts[0][1].read_document("layout.json")
+        return cls(folder, StructType.fromDDL(layout["schema"]), layout["keys"])
 
     def has_batch(self, batch_id: int) -> bool:
         return batch_id in self._changes or batch_id in self._snapshots

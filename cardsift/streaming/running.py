@@ -24,12 +24,8 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-# On a local disk, Spark's default checkpoint writer starts several processes for every file.
-_LOCAL_DEFAULTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
-}
+_CHECKPOINT_WRITER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_WRITER = "checkpointing.FileSystemBasedCheckpointFileManager"
 _STARTING = threading.Lock()
 
 
@@ -61,7 +57,11 @@ def start(writer: DataStreamWriter, checkpoint: Folder, settings: StreamSettings
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_s} seconds")
     spark = checkpoint.spark
-    defaults = _QUERY_DEFAULTS | (_LOCAL_DEFAULTS if checkpoint.is_local() else {})
+    defaults = dict(_QUERY_DEFAULTS)
+    if checkpoint.is_local():
+        # There the default writer starts several processes per file, for 200 state stores.
+        defaults[_CHECKPOINT_WRITER] = f"{_STREAMING_PACKAGE}.{_PLAIN_WRITER}"
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so the defaults need not stay behind.
     with _STARTING:
         applied = set_defaults(spark, defaults)

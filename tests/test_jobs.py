@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,8 +13,9 @@ import pytest
 from cardsift.cli import main
 from cardsift.jobs import ingest, score, train
 from cardsift.operators.preparation import prepare
-from cardsift.queries import preparation, shared_sql, training
+from cardsift.queries import preparation, training
 from cardsift.queries.ingestion_sql import INGESTED_LINES
+from cardsift.queries.preparation_sql import PREPARED_LINES
 from cardsift.schema import INPUTS
 from cardsift.settings import Settings
 from cardsift.sources import uploads
@@ -85,22 +87,8 @@ def test_given_its_splits_preparation_is_determined(request, spark, tmp_path, ta
     data_dir = request.getfixturevalue(tables)
     actual = preparation.prepare_dataset(spark, data_dir, str(tmp_path / "out")).toArrow()
     pq.write_table(actual.select(["line_id", "split_name"]), tmp_path / "splits.parquet")
-    expected = f"""
-        WITH judged AS MATERIALIZED (
-            SELECT *, line_id AS txn_id, CASE WHEN NOT {shared_sql.VALID} THEN 'invalid'
-                WHEN split_name = 'train' AND line_id > min(line_id) OVER copies THEN 'repeat'
-                ELSE 'kept' END AS outcome
-            FROM ({INGESTED_LINES}) LEFT JOIN '{tmp_path}/splits.parquet' USING (line_id)
-            WHERE fraud IN (0, 1)
-                WINDOW copies AS (PARTITION BY split_name, fraud, {", ".join(INPUTS)})),
-        kept AS MATERIALIZED (FROM judged WHERE outcome = 'kept'),
-        train AS (FROM kept WHERE split_name = 'train'),
-        derived AS (
-            SELECT line_id, {shared_sql.FEATURES}
-                FROM kept t, {shared_sql.fitted_statistics("train")})
-        FROM (SELECT line_id, fraud, split_name, outcome FROM judged)
-            LEFT JOIN derived USING (line_id)"""
-    assert_same_rows(actual, run_sql(expected, data_dir))
+    shutil.copy(f"{data_dir}/export_lines.parquet", tmp_path)
+    assert_same_rows(actual, run_sql(PREPARED_LINES, tmp_path))
 
     run = current_run(spark, tmp_path / "out")
     balanced = run.read_table("train_balanced").toPandas()

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from cardsift.plans import cells, distances, neighbours
+from cardsift.plans import cells, distances, lookup, neighbours
 from cardsift.queries import sampling
 from cardsift.schema import COMPONENTS
 from tests import brute_force
@@ -16,9 +16,12 @@ from tests.frames import frame, stored
 AXES = ["a", "b", "c"]
 
 
-@pytest.fixture(params=["broadcast", "cells"])
-def either_search(request, monkeypatch):
-    if request.param == "cells":
+@pytest.fixture(params=["broadcast", "cells", "broadcast, shared", "cells, shared"])
+def any_search(request, monkeypatch):
+    """Both ways to search, with copies among the queries searched singly or together."""
+    monkeypatch.setattr(neighbours, "MOSTLY_DISTINCT", 2 if "shared" in request.param else 0)
+    if "cells" in request.param:
+        monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(neighbours, "MAX_BROADCAST_VALUES", 0)
         monkeypatch.setattr(cells, "BLOCK_ROWS", 25)
 
@@ -36,7 +39,7 @@ def by_query(found, key):
     return {query: rows for query, rows in ordered.groupby(key)}
 
 
-def test_exact_search_finds_the_true_neighbours(spark, either_search):
+def test_exact_search_finds_the_true_neighbours(spark, any_search):
     vectors, ids = clustered_points(300), np.arange(300)
     points = neighbours.as_points(frame(spark, **dict(zip(AXES, vectors.T))), AXES, "txn_id")
     found = by_query(neighbours.nearest(points, points, 5), "id")
@@ -46,7 +49,7 @@ def test_exact_search_finds_the_true_neighbours(spark, either_search):
         assert found[query].distance.tolist() == pytest.approx([apart for apart, _ in wanted])
 
 
-def test_search_with_gaps_only_matches_rows_that_have_the_needed_value(spark, either_search):
+def test_search_with_gaps_only_matches_rows_that_have_the_needed_value(spark, any_search):
     vectors, ids = clustered_points(200), np.arange(200)
     vectors[np.random.default_rng(2).random(vectors.shape) < 0.2] = np.nan
     vectors[5] = np.nan
@@ -65,7 +68,7 @@ def test_search_with_gaps_only_matches_rows_that_have_the_needed_value(spark, ei
             assert found[query].needed_value.tolist() == vectors[wanted, 0].tolist()
 
 
-def test_fewer_candidates_than_neighbours(spark, either_search):
+def test_fewer_candidates_than_neighbours(spark, any_search):
     points = neighbours.as_points(frame(spark, a=[0.0, 1.0, 3.0]), ["a"], "txn_id")
     assert neighbours.nearest(points, points, 5).count() == 6
     assert neighbours.nearest(points, points.limit(0), 5).count() == 0

@@ -11,8 +11,9 @@ from cardsift.plans.staging import local_table
 from tests.frames import frame, physical_plan
 
 
-@pytest.mark.parametrize("cells_per_pass", [4, 65_536])
-def test_quantiles_are_exact_for_any_shape(spark, monkeypatch, cells_per_pass):
+@pytest.mark.parametrize(("cells_per_pass", "max_fetched"), [(4, 100), (65_536, 0), (4, 250_000)])
+def test_quantiles_are_exact_for_any_shape(spark, monkeypatch, cells_per_pass, max_fetched):
+    monkeypatch.setattr(order_statistics, "MAX_FETCHED", max_fetched)
     monkeypatch.setattr(order_statistics, "CELLS_PER_PASS", cells_per_pass)
     draw = np.random.default_rng(0)
     columns = {
@@ -36,6 +37,7 @@ def test_quantile_at_a_whole_position_is_that_very_value(spark):
 
 def test_ranks_tell_apart_longs_that_are_one_double(spark, monkeypatch):
     monkeypatch.setattr(order_statistics, "CELLS_PER_PASS", 8)
+    monkeypatch.setattr(order_statistics, "MAX_FETCHED", 20)
     values = [-(2**63), *range(2**62, 2**62 + 100), 2**63 - 1]
     order = OrderStatistics(
         local_table(spark, [(0, v) for v in values], "position int, value long")

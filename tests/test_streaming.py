@@ -145,7 +145,7 @@ def test_snapshots_bound_what_a_keyed_table_reads(spark, tmp_path, monkeypatch):
     assert table.read().collect() == []
     for batch_id, rows in enumerate(batches):
         table.upsert(rows, batch_id)
-    reopened = KeyedTable(Folder(spark, str(tmp_path)), batches[0].schema, ["key"])
+    reopened = KeyedTable.open(Folder(spark, str(tmp_path)))
     assert dict(reopened.read().collect()) == {0: 4, 1: 1, 2: 2, 3: 3}
     assert dict(reopened.read(as_of=1).collect()) == {0: 0, 1: 1}
     assert reopened.changed_in(3).collect() == [(3, 3)]
