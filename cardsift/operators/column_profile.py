@@ -1,7 +1,7 @@
 """Statistics, histograms and box plots of numeric columns, from scans that they share."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import product
 from typing import NamedTuple
@@ -89,14 +89,15 @@ class ColumnProfile:
         """Find both now, side by side, so that reports built in parallel repeat neither."""
         run_together(self._spark, lambda: self.summaries, lambda: self.quartiles)
 
-    def skewness(self) -> dict[str, float]:
-        """The skewness of each column that has one, in column order."""
-        return {name: found.skewness for name, found in self._overall() if found.n_values >= 3}
+    def overall(self) -> dict[str, Summary]:
+        """Every column's summary over all rows, in column order."""
+        return {c: self.summaries.get(Series(c, ALL_ROWS), Summary()) for c in self._columns}
 
     def describe(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and quartiles of each column."""
+        self.measure()
         rows = []
-        for name, found in self._overall():
+        for name, found in self.overall().items():
             n = found.n_values
             std = math.sqrt(found.variance * n / (n - 1)) if n > 1 else None
             quartiles = self.quartiles.get(Series(name, ALL_ROWS), [None] * 3)
@@ -107,7 +108,9 @@ class ColumnProfile:
 
     def shape_moments(self) -> DataFrame:
         """Bias-corrected skewness and excess kurtosis of each column."""
-        rows = [(name, it.n_values, it.skewness, it.kurtosis) for name, it in self._overall()]
+        rows = [
+            (name, it.n_values, it.skewness, it.kurtosis) for name, it in self.overall().items()
+        ]
         schema = "feature string, n_values long, skewness double, kurtosis double"
         return local_table(self._spark, rows, schema)
 
@@ -191,10 +194,6 @@ class ColumnProfile:
             )
         )
 
-    def _overall(self) -> Iterator[tuple[str, Summary]]:
-        for name in self._columns:
-            yield name, self.summaries.get(Series(name, ALL_ROWS), Summary())
-
     def _per_series(self, rows: Sequence[tuple], schema: str) -> DataFrame:
         """A table from (series, *values) rows; there are at most three for each column."""
         placed = [(self._series.index(series), *series, *values) for series, *values in rows]

@@ -1,14 +1,14 @@
 """How the logarithm and the power transform change the shape of skewed columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql
-from cardsift.operators.column_profile import ColumnProfile
+from cardsift.operators.column_profile import ColumnProfile, Summary
 from cardsift.operators.features import log_amount
-from cardsift.operators.power import SKEW_LIMIT, PowerTransform
+from cardsift.operators.power import PowerTransform
 from cardsift.plans.staging import local_table
 from cardsift.schema import AMOUNT
 
@@ -22,24 +22,22 @@ def amount_distribution(df: DataFrame, n_bins: int = 60) -> DataFrame:
     return bins.selectExpr("feature as scale_name", "bin_no", *_BIN, "mean", "skewness")
 
 
-def _most_skewed(df: DataFrame, columns: Sequence[str], top: int) -> dict[str, float]:
-    """The `top` greatest magnitudes of skewness, ties to the earlier column."""
-    sizes = [(name, abs(skew)) for name, skew in ColumnProfile(df, columns).skewness().items()]
-    return dict(sorted(sizes, key=lambda entry: -entry[1])[:top])
-
-
-def _power_for(df: DataFrame, skews: Mapping[str, float]) -> PowerTransform:
-    return PowerTransform.fit_all(df, [name for name in skews if skews[name] > SKEW_LIMIT])
+def _most_skewed(df: DataFrame, columns: Sequence[str], top: int) -> dict[str, Summary]:
+    """The `top` columns by the magnitude of their skewness, ties to the earlier column."""
+    summaries = ColumnProfile(df, columns).overall()
+    defined = [name for name in columns if summaries[name].skewness is not None]
+    ranked = sorted(defined, key=lambda name: -abs(summaries[name].skewness))
+    return {name: summaries[name] for name in ranked[:top]}
 
 
 def skew_comparison(df: DataFrame, columns: Sequence[str], top: int = 15) -> DataFrame:
     """The most skewed columns, before and after the power transform."""
     before = _most_skewed(df, columns, top)
-    stage = _power_for(df, before)
-    after = ColumnProfile(stage.transform(df), list(stage.powers)).skewness()
+    stage = PowerTransform.from_summaries(df, before)
+    after = before | ColumnProfile(stage.transform(df), list(stage.powers)).overall()
     rows = [
-        (name, rank, skew, name in after, abs(after.get(name, skew)))
-        for rank, (name, skew) in enumerate(before.items(), start=1)
+        (name, rank, abs(before[name].skewness), name in stage.powers, abs(after[name].skewness))
+        for rank, name in enumerate(before, start=1)
     ]
     schema = """feature string, rank_no int, abs_skew_before double,
         transformed boolean, abs_skew_after double"""
@@ -50,7 +48,7 @@ def transform_comparison(
     df: DataFrame, columns: Sequence[str], top: int = 6, n_bins: int = 50
 ) -> DataFrame:
     """Histograms of the most skewed columns, 'before' and 'after' the power transform."""
-    fitted = _power_for(df, _most_skewed(df, columns, top))
+    fitted = PowerTransform.from_summaries(df, _most_skewed(df, columns, top))
     both = sql.with_formulas(df, {f"{name}_after": fitted.formula(name) for name in fitted.powers})
     stages = [
         (column, name, stage, power)

@@ -1,11 +1,11 @@
 """The Yeo-Johnson power transform, fitted by maximum likelihood over all rows.
 
-One scan evaluates several candidate powers for every column at once. The likelihood is concave
-in the power, so the best candidate's neighbours bracket the optimum, and a parabola through the
+One scan evaluates a few candidate powers for every column at once. The likelihood is concave in
+the power, so the best candidate's neighbours bracket the optimum, and a parabola through the
 nearest three proposes the next candidates. About four scans settle a typical column.
 
-A column that varies little around a large value can have an optimum at which its values
-overflow. It gets the most likely power that keeps their variance finite.
+A column that varies little around a large value can have an optimum at which its values would
+overflow or all round to one number. It gets the most likely power at which they do not.
 """
 
 from __future__ import annotations
@@ -18,71 +18,107 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql, statistics
-from cardsift.operators.column_profile import ColumnProfile
+from cardsift.operators.column_profile import ColumnProfile, Summary
 from cardsift.operators.stage import Stage
 from cardsift.plans.long_form import melt, name_at
 from cardsift.plans.staging import local_table
 
 SKEW_LIMIT = 1.0
 
+# The range of exponent * ln(1 + |x|) in which values stay distinct and their moments finite.
+USABLE_GROWTH = (-20, 160)
+
 # Powers are searched in whole ticks, and end within two ticks (0.00006) of the optimum.
-_TICKS_PER_UNIT = 2**15
+_TICK = 2.0**-15
 _FIRST_POWERS = (-1, 0, 0.5, 1, 1.5, 2, 3)
-_MAX_TICKS = 2**60
+_LEAST_LOG_SIZE = 1e-8
 
 
 def _fit_statistics(
-    df: DataFrame, columns: Sequence[str], powers: Iterable[tuple[int, float]]
+    df: DataFrame, origins: Mapping[str, float], powers: Iterable[tuple[int, float]]
 ) -> DataFrame:
-    """How well each (position, power) normalises its column."""
+    """How well each (position, power) normalises its column.
+
+    A column of one sign may be measured from its least magnitude, its origin. That rescales the
+    transformed values by a known factor, and keeps the digits that tell them apart.
+    """
     candidates = local_table(df.sparkSession, powers, "position int, power double")
-    jacobian = "(power - 1) * sum(sign * log_size)"
+    origin = f"double({sql.array(map(sql.double, origins.values()))}[position])"
+    log_size = f"log1p((abs(value) - {origin}) / (1 + {origin}))"
+    spread = f"ln(var_pop(after)) / 2 + log1p({origin})"
+    aggregates = {
+        "n_values": "count(*)",
+        "log_likelihood": f"(power - 1) * sum(sign * log_size) - count(*) * ({spread})",
+        "skew_before": statistics.skewness("value"),
+        "skew_after": statistics.skewness("after"),
+    }
     return (
-        melt(df, columns)
-        .selectExpr("*", "signum(value) as sign", "log1p(abs(value)) as log_size")
+        melt(df, list(origins))
+        .selectExpr("*", "signum(value) as sign", f"{log_size} as log_size")
         .join(F.broadcast(candidates), "position")
         .withColumn("after", F.expr(statistics.yeo_johnson_of_log("sign", "log_size", "power")))
         .groupBy("position", "power")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.expr(f"{jacobian} - count(*) / 2 * ln(var_pop(after))").alias("log_likelihood"),
-            F.expr(statistics.skewness("value")).alias("skew_before"),
-            F.expr(statistics.skewness("after")).alias("skew_after"),
-        )
+        .agg(*sql.named(aggregates))
     )
 
 
-def _next_ticks(likelihood: Mapping[int, float]) -> set[int]:
-    """The powers to try next, given those tried; none once the best is closely bracketed."""
-    tried = sorted(likelihood)
-    best = max(tried, key=likelihood.get)
-    at = tried.index(best)
-    if likelihood[best] == -math.inf or abs(best) > _MAX_TICKS // 64:
-        return set()
-    if at in (0, len(tried) - 1):
-        stride = best - tried[1 if at == 0 else -2]
-        return {best + stride * factor for factor in (1, 2, 4, 8, 16, 32)}
-
-    lo, hi = tried[at - 1], tried[at + 1]
-    farther = max(lo, hi, key=lambda tick: abs(tick - best))
-    if abs(farther - best) <= 2:
-        return set()
-    closest = sorted(tried, key=lambda tick: abs(tick - best))[:3]
-    peak = _vertex(likelihood, *sorted(closest))
-    if peak is None or not lo < peak < hi:
-        peak = _vertex(likelihood, lo, best, hi)
-    proposed = set() if peak is None else {peak - 2, peak, peak + 2}
-    # Halving the bracket as well guarantees progress where a parabola fits badly.
-    return {tick for tick in proposed | {(best + farther) // 2} if lo < tick < hi} - {best}
-
-
-def _vertex(likelihood: Mapping[int, float], left: int, middle: int, right: int) -> int | None:
-    """The peak of the parabola through three tried powers, if it has one."""
-    first = (likelihood[middle] - likelihood[left]) / (middle - left)
-    second = (likelihood[right] - likelihood[middle]) / (right - middle)
-    if not 0 < first - second < math.inf:
-        return None
-    return round((left + middle) / 2 + first / (first - second) * (right - left) / 2)
+class _Search:
+    """The powers tried for one column, in ticks, and the choice of the next ones."""
+
+    def __init__(self, column: Summary) -> None:
+        def exponent_at(growth: float, size: float) -> float:
+            return growth / max(math.log1p(max(size, 0)), _LEAST_LOG_SIZE)
+
+        # Positive values are raised to the power, and negative ones to 2 - power.
+        flat, steep = USABLE_GROWTH
+        least = max(exponent_at(flat, column.lo), 2 - exponent_at(steep, -column.lo))
+        greatest = min(exponent_at(steep, column.hi), 2 - exponent_at(flat, -column.hi))
+        self._least, self._greatest = math.ceil(least / _TICK), math.floor(greatest / _TICK)
+        self._likelihood: dict[int, float] = {}
+
+    @property
+    def best_power(self) -> float:
+        return max(self._likelihood, key=self._likelihood.get) * _TICK
+
+    def record(self, power: float, likelihood: float | None) -> None:
+        usable = likelihood is not None and math.isfinite(likelihood)
+        self._likelihood[round(power / _TICK)] = likelihood if usable else -math.inf
+
+    def next_powers(self) -> list[float]:
+        """What to try next; nothing once the best power is closely bracketed."""
+        ticks = self._proposals() if self._likelihood else {p / _TICK for p in _FIRST_POWERS}
+        allowed = {min(max(tick, self._least), self._greatest) for tick in ticks}
+        return [tick * _TICK for tick in allowed - self._likelihood.keys()]
+
+    def _proposals(self) -> set[int]:
+        tried = sorted(self._likelihood)
+        best = max(tried, key=self._likelihood.get)
+        at = tried.index(best)
+        if len(tried) == 1:
+            return {best - 2, best + 2}
+        if at in (0, len(tried) - 1):
+            stride = best - tried[1 if at == 0 else -2]
+            inwards = best + (2 if at == 0 else -2)
+            return {inwards, *(best + stride * factor for factor in (1, 2, 4, 8, 16, 32))}
+
+        lo, hi = tried[at - 1], tried[at + 1]
+        farther = max(lo, hi, key=lambda tick: abs(tick - best))
+        if abs(farther - best) <= 2:
+            return set()
+        peak = self._vertex(*sorted(sorted(tried, key=lambda tick: abs(tick - best))[:3]))
+        if peak is None or not lo < peak < hi:
+            peak = self._vertex(lo, best, hi)
+        proposed = set() if peak is None else {peak - 2, peak, peak + 2}
+        # Halving the bracket as well guarantees progress where a parabola fits badly.
+        return {tick for tick in proposed | {(best + farther) // 2} if lo < tick < hi}
+
+    def _vertex(self, left: int, middle: int, right: int) -> int | None:
+        """The peak of the parabola through three tried powers, if it has one."""
+        first = (self._likelihood[middle] - self._likelihood[left]) / (middle - left)
+        second = (self._likelihood[right] - self._likelihood[middle]) / (right - middle)
+        if not 0 < first - second < math.inf:
+            return None
+        return round((left + middle) / 2 + first / (first - second) * (right - left) / 2)
 
 
 @dataclass
@@ -90,40 +126,28 @@ class PowerTransform(Stage):
     """Transforms the columns whose skewness exceeds `SKEW_LIMIT` in magnitude, in place."""
 
     powers: dict[str, float]
+    origins: dict[str, float]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> PowerTransform:
-        skews = ColumnProfile(df, columns).skewness()
-        return cls.fit_all(df, [name for name in skews if abs(skews[name]) > SKEW_LIMIT])
+        return cls.from_summaries(df, ColumnProfile(df, columns).overall())
 
     @classmethod
-    def fit_all(cls, df: DataFrame, columns: Sequence[str]) -> PowerTransform:
-        """Fit the given columns whatever their skewness."""
-        likelihood = {name: {} for name in columns}
-        pending = dict.fromkeys(columns, {int(power * _TICKS_PER_UNIT) for power in _FIRST_POWERS})
-        while names := [name for name in pending if pending[name]]:
-            powers = [
-                (position, tick / _TICKS_PER_UNIT)
-                for position, name in enumerate(names)
-                for tick in pending[name]
-            ]
-            scan = _fit_statistics(df, names, powers).select("position", "power", "log_likelihood")
-            found = {(names[position], power): value for position, power, value in scan.collect()}
-            for name in names:
-                for tick in pending[name]:
-                    # An extreme power can overflow or flatten the column.
-                    value = found.get((name, tick / _TICKS_PER_UNIT))
-                    usable = value is not None and math.isfinite(value)
-                    likelihood[name][tick] = value if usable else -math.inf
-            pending = {name: _next_ticks(likelihood[name]) for name in names}
-        best = {name: max(tried, key=tried.get) for name, tried in likelihood.items()}
-        return cls({name: tick / _TICKS_PER_UNIT for name, tick in best.items()})
-
-    def report(self, df: DataFrame) -> DataFrame:
+    def from_summaries(cls, df: DataFrame, columns: Mapping[str, Summary]) -> PowerTransform:
+        """Fit columns that have already been summarised."""
+        skewed = {name: it for name, it in columns.items() if abs(it.skewness or 0) > SKEW_LIMIT}
+        origins = {name: max(it.lo, -it.hi, 0.0) for name, it in skewed.items()}
+        searches = [_Search(summary) for summary in skewed.values()]
+        while todo := [(at, p) for at, search in enumerate(searches) for p in search.next_powers()]:
+            scan = _fit_statistics(df, origins, todo).select("position", "power", "log_likelihood")
+            for position, power, likelihood in sorted(scan.collect()):
+                searches[position].record(power, likelihood)
+        return cls({name: search.best_power for name, search in zip(skewed, searches)}, origins)
+
+    def report(self, train: DataFrame) -> DataFrame:
         """Each column's power and log-likelihood, and its skewness before and after."""
-        columns = list(self.powers)
-        return _fit_statistics(df, columns, enumerate(self.powers.values())).select(
-            name_at(columns).alias("feature"),
+        return _fit_statistics(train, self.origins, enumerate(self.powers.values())).select(
+            name_at(list(self.powers)).alias("feature"),
             "n_values",
             "skew_before",
             F.col("power").alias("fitted_power"),

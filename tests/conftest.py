@@ -12,8 +12,6 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # No test runs a plan long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", options)

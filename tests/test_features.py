@@ -11,7 +11,7 @@ from cardsift.operators.coercion import TypeCoercion
 from cardsift.operators.columns import align_features, text_columns
 from cardsift.operators.feature_set import FeatureSet
 from cardsift.operators.features import AmountFeatures, TimeFeatures
-from cardsift.operators.power import PowerTransform
+from cardsift.operators.power import USABLE_GROWTH, PowerTransform
 from cardsift.operators.preparation import prepare
 from cardsift.operators.scaling import Scaler
 from cardsift.operators.validation import validate_rows
@@ -87,11 +87,10 @@ def assert_most_likely(values: np.ndarray, power: float) -> None:
         assert near > far
 
 
-def assert_stopped_only_by_overflow(values: np.ndarray, power: float) -> None:
-    """Such a likelihood is so flat that smaller steps drown in rounding."""
-    with np.errstate(over="ignore"):
-        below, at, above = (brute_force.log_likelihood(values, power + d) for d in (-0.1, 0, 0.1))
-    assert below < at and above == -np.inf
+def assert_greatest_usable(values: np.ndarray, power: float) -> None:
+    """The likelihood still rises, but a greater power would leave the usable range."""
+    assert brute_force.log_likelihood(values, power) < brute_force.log_likelihood(values, power + 1)
+    assert power == pytest.approx(USABLE_GROWTH[1] / np.log1p(values.max()), abs=1e-4)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -110,7 +109,7 @@ def test_powers_maximise_the_likelihood(request, spark, tmp_path, tables):
         if before.min() < 1e5:
             assert_most_likely(before, row.fitted_power)
         else:
-            assert_stopped_only_by_overflow(before, row.fitted_power)
+            assert_greatest_usable(before, row.fitted_power)
         assert row.log_likelihood == pytest.approx(
             brute_force.log_likelihood(before, row.fitted_power)
         )
@@ -128,6 +127,14 @@ def test_a_power_far_outside_the_first_guesses_is_found(spark):
     assert_most_likely(-small, powers["v2"])
 
 
+def test_values_far_from_zero_stay_finite_and_in_order(spark):
+    tail = np.sort(np.random.default_rng(0).exponential(1, 100))
+    df = frame(spark, v1=1000 + tail, v2=tail - 1000, v3=3 + tail)
+    stage = PowerTransform.fit(df, ["v1", "v2", "v3"])
+    assert_most_likely(3 + tail, stage.powers["v3"])
+    assert stage.transform(df).toPandas().diff()[1:].gt(0).all(axis=None)
+
+
 def test_comparisons_show_the_most_skewed_measures(spark, small_dir):
     rows = stored(small_dir, "card_txns")[list(MEASURES)].replace([np.inf, -np.inf], np.nan)
     skews = rows.skew().abs().nlargest(15)
