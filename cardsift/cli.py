@@ -7,10 +7,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from cardsift.jobs import dashboard, explore, ingest, prepare, score, train
+from cardsift.jobs import dashboard, explore, prepare, score, train
+from cardsift.jobs.ingest import ingest_folder, read_transactions
+from cardsift.queries.catalog import all_queries
 from cardsift.session import get_session
 from cardsift.settings import Settings, StreamSettings
-from cardsift.sources.folders import Folder
+from cardsift.sources.folders import Folder, new_run
 from cardsift.sources.models import load_model
 from cardsift.sources.tables import follow_folder
 from cardsift.streaming import alerts, drift, monitors, scoring
@@ -37,6 +39,7 @@ _OPTIONS = {
     "models": {"required": True, "help": "model store, or folder with the registry tables"},
     "version": {"help": "model version (default: the current one)"},
     "history": {"required": True, "help": "Parquet table that drift is measured against"},
+    "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
     "metric": {"choices": _MONITORS, "default": "dashboard"},
     "every": {"type": int, "help": "seconds between batches (default: catch up and stop)"},
     "files-per-batch": {"type": int, "help": "most files in one batch (default: all new ones)"},
@@ -47,17 +50,17 @@ _OPTIONS = {
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of labelled CSV files into a typed snapshot."""
-    ingest.ingest_folder(spark, args.input, args.output)
+    ingest_folder(spark, args.input, args.output)
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Profile a labelled Parquet table."""
-    explore.explore(spark.read.parquet(args.input), args.output).show(vertical=True)
+    """Profile a labelled table or snapshot."""
+    explore.explore(read_transactions(spark, args.input), args.output).show(vertical=True)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Export the data dashboard's files from a labelled Parquet table."""
-    dashboard.export_dashboard(spark.read.parquet(args.input), args.output, args.settings)
+    """Export the data dashboard's files from a labelled table or snapshot."""
+    dashboard.export_dashboard(read_transactions(spark, args.input), args.output, args.settings)
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,8 +69,8 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _prepare_table(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn a labelled Parquet table into model-ready splits."""
-    prepare.prepare_table(spark.read.parquet(args.input), args.settings, args.output)
+    """Turn a labelled table or snapshot into model-ready splits."""
+    prepare.prepare_table(read_transactions(spark, args.input), args.settings, args.output)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,7 +90,7 @@ def _train_from_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score a Parquet table of raw transactions."""
-    score.score_table(spark.read.parquet(args.input), args.models, args.output)
+    score.score_table(read_transactions(spark, args.input), args.models, args.output)
 
 
 def _score_features(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +124,18 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch_drift(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the daily drift of the transactions that arrive in a Parquet folder current."""
-    _stream(spark, args, "new_txns", drift.start_drift_monitor, spark.read.parquet(args.history))
+    history = read_transactions(spark, args.history)
+    _stream(spark, args, "new_txns", drift.start_drift_monitor, history)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and show its result or write it as Parquet."""
+    result = all_queries()[args.name](spark, args.input)
+    if args.output is None:
+        result.show(50, truncate=False)
+    else:
+        with new_run(spark, args.output) as run:
+            run.write_table(args.name, result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -149,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add("score-requests", _score_requests, "models", "every", "files-per-batch", "forget-ids-after")
     add("monitor", _monitor, "metric", "every", "files-per-batch", "forget-ids-after")
     add("watch-drift", _watch_drift, "history", "every", "files-per-batch")
+    add("query", _query, "name", needs_output=False)
     return parser
 
 

@@ -36,7 +36,7 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide(double({numerator}), {denominator}), 0D)"
 
 
-def digamma(value: str) -> str:
+def digamma(value: str | int) -> str:
     """The digamma function of a positive number, to about 1e-11.
 
     The recurrence moves the argument up by eight, where the asymptotic series is that accurate.

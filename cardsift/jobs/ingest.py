@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.sources.exports import parse_export_lines
-from cardsift.sources.folders import Folder, new_run
+from cardsift.schema import ID
+from cardsift.sources.exports import EXPORT_FIELDS, parse_export_lines
+from cardsift.sources.folders import Folder, current_run, new_run
 from cardsift.sources.lines import read_lines
 
 
@@ -33,3 +34,11 @@ def ingest_lines(lines: DataFrame, output: str | None) -> DataFrame:
 def ingest_folder(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Publish the snapshot of a folder of header CSV files."""
     return ingest_lines(read_lines(spark, csv_folder), output)
+
+
+def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of transactions, or the current snapshot under a job's output folder."""
+    if not Folder(spark, str(path)).complete_parts("run"):
+        return spark.read.parquet(str(path))
+    snapshot = current_run(spark, path).read_table("raw/destination=snapshot")
+    return snapshot.select(F.col("line_id").alias(ID), *EXPORT_FIELDS)

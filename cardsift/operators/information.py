@@ -9,6 +9,7 @@ Ties are broken by vanishingly small noise. Adding it to the value would lose it
 so a point is the complex number value + noise * i, which NumPy orders by value and then noise.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import chain
@@ -17,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsift.functions import draws, sql, statistics
 from cardsift.operators.balancing import class_sizes
 from cardsift.plans.long_form import for_every_column
+from cardsift.plans.running_totals import running_totals
 from cardsift.plans.staging import checkpointed
 from cardsift.schema import ID, LABEL
 from cardsift.settings import DEFAULT_SEED
@@ -32,16 +34,18 @@ NEIGHBOURS = 3
 BLOCK_ROWS = 1_000_000
 
 _PLACE = {"value": pa.float64(), "noise": pa.float64()}
+_END_ROW = {"label": pa.int32(), "n_after": pa.int64(), **_PLACE, "open": pa.bool_()}
 _RUN_SCHEMA = pa.schema(
     {
         "position": pa.int32(),
         "start": pa.struct(_PLACE),
         "points": pa.list_(pa.binary()),
+        "sizes": pa.list_(pa.int64()),
         "tally": pa.list_(pa.struct({"m": pa.int64(), "n_rows": pa.int64()})),
-        "ends": pa.list_(pa.struct({"label": pa.int32(), **_PLACE, "open": pa.bool_()})),
+        "ends": pa.list_(pa.struct(_END_ROW)),
     }
 )
-_POINT = ("position", "label", "value", "noise")
+_PROBE_KEY = ("position", "label", "rank")
 
 
 def _points(values: pa.Array, noises: pa.Array) -> np.ndarray:
@@ -95,11 +99,14 @@ def _summarise_runs(
                 around = sliding_window_view(own, 2 * NEIGHBOURS + 1)
                 m = k + _count_within(by_class[1 - label], around, k)
                 tally += zip(*np.unique(m, return_counts=True))
-            depth = np.minimum(np.arange(len(own)), np.arange(len(own))[::-1])
+            n_after = np.arange(len(own))[::-1]
+            depth = np.minimum(n_after, n_after[::-1])
             for at in np.flatnonzero(depth < 2 * NEIGHBOURS):
-                ends.append((label, own[at].real, own[at].imag, depth[at] < NEIGHBOURS))
+                ends.append(
+                    (label, n_after[at], own[at].real, own[at].imag, depth[at] < NEIGHBOURS)
+                )
         start, packed = (points[0].real, points[0].imag), [own.tobytes() for own in by_class]
-        fields = (run["position"][0].as_py(), start, packed, tally, ends)
+        fields = (run["position"][0].as_py(), start, packed, list(map(len, by_class)), tally, ends)
         yield pa.record_batch([[value] for value in fields], _RUN_SCHEMA)
 
 
@@ -112,32 +119,70 @@ def _count_in_run(probes: pa.Table, run: pa.Table, k_of: Mapping[int, int]) -> p
         others = np.frombuffer(run["points"][0][1 - label].as_py(), dtype=complex)
         mine = np.asarray(probes["label"]) == label
         counts[mine] = _count_within(others, around[mine], k)
-    return probes.select(_POINT).append_column("others", pa.array(counts))
+    return probes.select(_PROBE_KEY).append_column("others", pa.array(counts))
 
 
-def _probes(outlines: DataFrame) -> DataFrame:
-    """Each open end row with its same-class neighbours, once for every run it may reach into."""
-    line = Window.partitionBy("position", "label").orderBy("value", "noise")
+def _runs(points: DataFrame, k_of: Mapping[int, int]) -> DataFrame:
+    # All columns share one order: leading with the value lets Spark sort by its prefix alone.
+    ordered = points.repartitionByRange(*_PLACE).sortWithinPartitions(*_PLACE)
+    summarise = partial(_summarise_runs, k_of=k_of, block_rows=BLOCK_ROWS)
+    return checkpointed(ordered.mapInArrow(summarise, from_arrow_schema(_RUN_SCHEMA)))
+
 
-    def around(name: str, beyond: float) -> Column:
-        before = [F.lag(name, step, -beyond).over(line) for step in range(NEIGHBOURS, 0, -1)]
-        after = [F.lead(name, step, beyond).over(line) for step in range(1, NEIGHBOURS + 1)]
-        return F.array(*before, F.col(name), *after)
+def _outlines(runs: DataFrame) -> DataFrame:
+    """The runs without their points, numbered per column, with each class's rows up to there."""
+    sizes = runs.drop("points").selectExpr("*", "1 as one", "sizes[0] as n_0", "sizes[1] as n_1")
+    totals = {"run_no": "one", "reached_0": "n_0", "reached_1": "n_1"}
+    return checkpointed(running_totals(sizes, ["position"], ["start"], totals))
 
-    first_run = F.lag("run_no", NEIGHBOURS, 1).over(line)
-    last_run = F.coalesce(F.lead("run_no", NEIGHBOURS).over(line), "n_runs")
+
+def _probes(outlines: DataFrame) -> DataFrame:
+    """Each open end row with its same-class neighbours, once for every run it may reach into.
+
+    Every end row knows its rank in its class, and sends itself to the ranks around that.
+    """
+    offsets = range(-NEIGHBOURS, NEIGHBOURS + 1)
+    values = [f"nvl(near[{at}].value, {sql.double(math.copysign(math.inf, at))})" for at in offsets]
+    noises = [f"nvl(near[{at}].noise, 0D)" for at in offsets]
+    reach = f"nvl(near[{offsets[0]}].run_no, 1), nvl(near[{offsets[-1]}].run_no, n_runs)"
+    neighbour = "struct(offset, struct(value, noise, open, run_no))"
+    run_counts = outlines.groupBy("position").agg(F.count("*").alias("n_runs"))
     return (
-        outlines.selectExpr("position", "run_no", "n_runs", "inline(ends)")
-        .select(
-            *_POINT,
-            "open",
-            around("value", float("inf")).alias("values"),
-            around("noise", 0.0).alias("noises"),
-            F.sequence(first_run, last_run).alias("runs"),
+        outlines.selectExpr("position", "run_no", "reached_0", "reached_1", "inline(ends)")
+        .withColumn("offset", F.explode(F.lit(list(offsets))))
+        .withColumn("rank", F.expr("if(label = 0, reached_0, reached_1) - n_after - offset"))
+        .groupBy(*_PROBE_KEY)
+        .agg(F.expr(f"map_from_entries(collect_list({neighbour})) as near"))
+        .where("near[0].open")
+        .join(F.broadcast(run_counts), "position")
+        .selectExpr(
+            *_PROBE_KEY,
+            f"{sql.array(values)} as values",
+            f"{sql.array(noises)} as noises",
+            f"explode(sequence({reach})) as run_no",
+        )
+    )
+
+
+def _tally(points: DataFrame, k_of: Mapping[int, int]) -> DataFrame:
+    """(position, m, n_rows) entries that together cover every point."""
+    runs = _runs(points, k_of)
+    outlines = _outlines(runs)
+    contents = runs.selectExpr("position as run_position", "start as run_start", "points")
+    at_ends = (
+        _probes(outlines)
+        .join(outlines.select("position", "run_no", "start"), ["position", "run_no"])
+        .groupBy("position", "start")
+        .cogroup(contents.groupBy("run_position", "run_start"))
+        .applyInArrow(
+            lambda probes, run: _count_in_run(probes, run, k_of),
+            "position int, label int, rank long, others long",
         )
-        .where("open")
-        .select(*_POINT, "values", "noises", F.explode("runs").alias("run_no"))
+        .groupBy(*_PROBE_KEY)
+        .agg(F.expr(f"if(label = 0, {k_of.get(0, 0)}, {k_of.get(1, 0)}) + sum(others) as m"))
+        .selectExpr("position", "m", "1L as n_rows")
     )
+    return outlines.selectExpr("position", "inline(tally)").union(at_ends)
 
 
 def mutual_information(
@@ -150,10 +195,7 @@ def mutual_information(
     sizes = {label: size for label, size in enumerate(class_sizes(df)) if size > 1}
     k_of = {label: min(NEIGHBOURS, size - 1) for label, size in sizes.items()}
     values = sql.array(f"double({sql.quote(name)})" for name in columns)
-    # All columns share one order: leading with the value lets Spark sort by its prefix alone.
-    order = ("value", "noise")
-    summarise = partial(_summarise_runs, k_of=k_of, block_rows=BLOCK_ROWS)
-    runs = checkpointed(
+    points = (
         df.where(F.col(LABEL).isin(*sizes))
         .selectExpr(id_column, LABEL, f"posexplode({values}) as (position, value)")
         .select(
@@ -162,39 +204,9 @@ def mutual_information(
             F.expr(f"coalesce({sql.finite('value')}, 0D) as value"),
             draws.normal("ties", seed, id_column, "position").alias("noise"),
         )
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(summarise, from_arrow_schema(_RUN_SCHEMA))
-    )
-
-    # From here on there are a few rows per run, not per value.
-    column = Window.partitionBy("position")
-    outlines = checkpointed(
-        runs.drop("points")
-        .withColumn("run_no", F.row_number().over(column.orderBy("start")))
-        .withColumn("n_runs", F.count("*").over(column))
-    )
-    starts = outlines.select("position", "run_no", "start")
-    k = f"if(label = 0, {k_of.get(0, 0)}, {k_of.get(1, 0)})"
-    at_ends = (
-        _probes(outlines)
-        .join(starts, ["position", "run_no"])
-        .groupBy("position", "start")
-        .cogroup(runs.selectExpr("position as p", "start as s", "points").groupBy("p", "s"))
-        .applyInArrow(
-            lambda probes, run: _count_in_run(probes, run, k_of),
-            "position int, label int, value double, noise double, others long",
-        )
-        .groupBy(*_POINT)
-        .agg(F.expr(f"{k} + sum(others) as m"))
-        .selectExpr("position", "m", "1L as n_rows")
-    )
-    totals = (
-        outlines.selectExpr("position", "inline(tally)")
-        .union(at_ends)
-        .groupBy("position")
-        .agg(F.expr(f"sum(n_rows * {statistics.digamma('m')}) as total"))
     )
+    total = F.expr(f"sum(n_rows * {statistics.digamma('m')}) as total")
+    totals = _tally(points, k_of).groupBy("position").agg(total)
 
     n = sum(sizes.values())
     class_terms = "".join(

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardsift.plans import distances
@@ -140,7 +140,7 @@ class Cells:
         n_tasks = max(spark.sparkContext.defaultParallelism, n_pairs // _BLOCK_PAIRS_PER_TASK)
         keys = ["cell", "query_block", "member_block"]
 
-        def side(points: DataFrame, own: str, other: str):
+        def side(points: DataFrame, own: str, other: str) -> GroupedData:
             return (
                 points.join(F.broadcast(layout), "cell")
                 .withColumn(own, F.expr(f"pmod(hash(id), {own}s)"))

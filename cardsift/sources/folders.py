@@ -8,6 +8,7 @@ outputs in one step and a stopped run is never seen.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from cardsift.functions import sql
 from cardsift.plans.concurrency import map_together
 from cardsift.plans.staging import shared_folder
 
+logger = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 
 # RFC 4180 with a header, keeping the spaces around values.
@@ -146,6 +149,7 @@ def new_run(spark: SparkSession, output: str | None) -> Iterator[Folder]:
     last = max((number for number, _ in root.complete_parts("run")), default=0)
     with root.new_part("run", last + 1) as run:
         yield run
+    logger.info("Published %s", run.path)
 
 
 def current_run(spark: SparkSession, output: str) -> Folder:

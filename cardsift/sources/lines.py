@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsift.plans.lookup import join_lookup
 from cardsift.plans.running_totals import with_row_number
 from cardsift.plans.staging import checkpointed
+from cardsift.sources.folders import stored
 
 _LINE_BITS = 36
 _BYTES_PER_BLOCK_ENTRY = 256
@@ -19,7 +20,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     file's earlier blocks.
     """
     # Places come from the scan's own order, so they are pinned before they are counted.
-    scanned = checkpointed(
+    scanned = stored(
         spark.read.text(str(folder), lineSep="\n").select(
             "_metadata.file_path",
             F.col("_metadata.file_block_start").alias("block"),

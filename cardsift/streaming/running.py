@@ -59,7 +59,7 @@ def start(writer: DataStreamWriter, checkpoint: Folder, settings: StreamSettings
     spark = checkpoint.spark
     defaults = dict(_QUERY_DEFAULTS)
     if checkpoint.is_local():
-        # There the default writer starts several processes per file, for 200 state stores.
+        # On one machine, 200 state stores and a writer that forks for every file only cost time.
         defaults[_CHECKPOINT_WRITER] = f"{_STREAMING_PACKAGE}.{_PLAIN_WRITER}"
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so the defaults need not stay behind.

@@ -60,8 +60,17 @@ def test_correlations_are_pairwise_and_survive_large_offsets(spark):
     np.testing.assert_allclose(matrix, table.corr(), atol=1e-9)
 
 
+@pytest.fixture
+def short_runs(spark, many_partitions, monkeypatch):
+    """Cut every partition of sorted values into several blocks."""
+    monkeypatch.setattr(information, "BLOCK_ROWS", 60)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.mark.parametrize("n_frauds", [3, 60])
-def test_mutual_information_is_exact_across_runs_and_ties(spark, many_partitions, n_frauds):
+def test_mutual_information_is_exact_across_runs_and_ties(spark, short_runs, n_frauds):
     draw, labels = np.random.default_rng(3), (np.arange(400) < n_frauds).astype(int)
     columns = {
         "v1": draw.normal(2.0 * labels),

@@ -1,29 +1,20 @@
 """Rules that hold for all queries: sound plans, and sensible results when a table is bare."""
 
-import importlib
-import inspect
-import pkgutil
 import re
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-import cardsift.queries
 from cardsift.operators.column_profile import ColumnProfile
 from cardsift.queries import evaluation, features, profiling
+from cardsift.queries.catalog import all_queries
 from cardsift.schema import INPUTS
 from cardsift.sources.models import load_model
+from tests.background import in_background, selected_cases
 from tests.frames import physical_plan
 
-QUERIES = {
-    name: query
-    for found in pkgutil.iter_modules(cardsift.queries.__path__, "cardsift.queries.")
-    if not found.name.endswith(("_sql", "shared"))
-    for name, query in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-    if query.__module__ == found.name and not name.startswith("_")
-}
+QUERIES = all_queries()
 FIT_TREES = {
     *(name for name, query in QUERIES.items() if query.__module__.endswith("training")),
     *("select_recursive", "select_by_importance", "prepare_selected_dataset"),
@@ -67,11 +58,7 @@ def on_empty_tables(request, spark, small_dir, tmp_path_factory):
     def run(name):
         return QUERIES[name](spark, str(folder)).collect()
 
-    cases = [item for item in request.session.items if "on_empty_tables" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        names = [case.callspec.params["name"] for case in cases]
-        yield {name: pool.submit(run, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    yield from in_background(run, [case["name"] for case in selected_cases(request)])
 
 
 @pytest.mark.parametrize("name", QUERIES)

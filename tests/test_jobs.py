@@ -112,6 +112,30 @@ def test_from_csv_files_to_scores_on_the_command_line(spark, tmp_path):
     assert scored.where("prediction = fraud").count() >= 90
 
 
+def test_an_ingested_snapshot_feeds_the_profile_and_the_dashboard(spark, tmp_path):
+    snapshot, profile, board = (str(tmp_path / name) for name in ("snapshot", "profile", "board"))
+    assert main(["ingest", write_files(tmp_path / "in", all=export(100)), snapshot]) == 0
+    assert main(["explore", snapshot, profile]) == main(["dashboard", snapshot, board]) == 0
+
+    reports = current_run(spark, profile)
+    bins = reports.read_table("histograms").groupBy("row_group").sum("n_rows")
+    assert dict(bins.collect()) == {"all": 30 * 100, "legit": 30 * 80, "fraud": 30 * 20}
+    assert reports.read_table("column_statistics").count() == 31
+    strongest = reports.read_table("label_correlations").where("rank_no <= 2")
+    assert {row.feature for row in strongest.collect()} == {"v4", "v14"}
+
+    files = Path(current_run(spark, board).path)
+    for name in ("raw_sample", "clean_sample", "amount_sample"):
+        assert len(pd.read_csv(*files.glob(f"{name}.csv/part-*"))) == 100
+    balance = pd.read_json(*files.glob("balance.json/part-*"), lines=True)
+    assert balance.n_fraud.tolist() == [14, 56]
+
+
+def test_a_query_runs_by_name(spark, small_dir, capsys):
+    assert main(["query", small_dir, "--name=class_distribution"]) == 0
+    assert "imbalance_ratio" in capsys.readouterr().out
+
+
 def test_the_smoke_test_finds_the_stored_model_unchanged(spark, sample_dir):
     run = training.train_from_csv(spark, sample_dir, settings=Settings.from_toml(SMALL_RUN)).first()
     lines = run_sql(INGESTED_LINES, sample_dir).to_pandas()

@@ -3,31 +3,46 @@
 import pytest
 
 from cardsift.operators.selection import select_features
-from cardsift.queries import preparation, selection
+from cardsift.queries import selection
+from cardsift.queries.catalog import all_queries
 from cardsift.settings import SelectionSettings
 from cardsift.sources.folders import current_run
+from tests.background import in_background
 from tests.frames import from_rows, labelled_rows
 
 SIGNAL = {"v4", "v14"}
 
 
-def test_elimination_drops_five_at_a_time_down_to_twenty(spark, small_dir, tmp_path):
-    result = selection.select_recursive(spark, small_dir, str(tmp_path)).toPandas()
+@pytest.fixture(scope="module")
+def selected(spark, small_dir, tmp_path_factory):
+    """The result and the written run of each query that fits forests."""
+    root = tmp_path_factory.mktemp("selected")
+
+    def run(name):
+        result = all_queries()[name](spark, small_dir, str(root / name)).toPandas()
+        return result, current_run(spark, root / name)
+
+    names = ("prepare_selected_dataset", "select_recursive", "select_by_importance")
+    yield from in_background(run, names)
+
+
+def test_elimination_drops_five_at_a_time_down_to_twenty(selected):
+    result, run = selected["select_recursive"].result()
     kept = result[result.selected]
     assert result.dropped_in_round.value_counts().sort_index().tolist() == [5, 5, 5, 5, 5, 1]
     assert SIGNAL <= set(kept.feature) and kept.importance.sum() == pytest.approx(1)
     assert (result.importance.notna() == result.selected).all()
-    saved = current_run(spark, tmp_path).read_document("selected_features.json")
+    saved = run.read_document("selected_features.json")
     assert saved == kept.feature.tolist()
 
 
-def test_a_deep_forest_ranks_the_signal_first(spark, small_dir, tmp_path):
-    result = selection.select_by_importance(spark, small_dir, str(tmp_path)).toPandas()
+def test_a_deep_forest_ranks_the_signal_first(selected):
+    result, run = selected["select_by_importance"].result()
     ranked = result.sort_values("rank_no")
     assert ranked.rank_no.tolist() == list(range(1, 47))
     assert ranked.importance.is_monotonic_decreasing
     assert SIGNAL <= set(ranked.feature[:6]) and ranked.importance.sum() == pytest.approx(1)
-    saved = current_run(spark, tmp_path).read_document("selected_features.json")
+    saved = run.read_document("selected_features.json")
     assert saved == ranked.feature[ranked.selected].tolist()
 
 
@@ -45,14 +60,13 @@ def test_filters_drop_constants_and_copies(spark):
     assert outcomes == ["selected", "low_variance", "correlated", "selected"]
 
 
-def test_preparation_with_selection_gives_all_splits_the_same_columns(spark, small_dir, tmp_path):
-    result = preparation.prepare_selected_dataset(spark, small_dir, str(tmp_path)).toPandas()
+def test_preparation_with_selection_gives_all_splits_the_same_columns(selected):
+    result, run = selected["prepare_selected_dataset"].result()
     kept = result.query("outcome == 'selected'")
     assert len(result) == 46 and len(kept) == result.mi.count() == 20
     assert SIGNAL <= set(kept.feature) and not {"amount", "amount_zscore"} <= set(kept.feature)
     assert kept.importance.sum() == pytest.approx(1)
 
-    run = current_run(spark, tmp_path)
     assert run.read_document("feature_names.json") == kept.feature.tolist()
     assert run.read_table("features").columns == ["txn_id", "fraud", *kept.feature, "split_name"]
     assert run.read_table("train_balanced").selectExpr("avg(fraud)").first()[0] == 0.5

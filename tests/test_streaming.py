@@ -20,10 +20,11 @@ from cardsift.streaming import keyed_table, monitors
 from cardsift.streaming.alerts import start_alerts
 from cardsift.streaming.keyed_table import KeyedTable
 from cardsift.streaming.scoring import start_scoring, start_scoring_with_counts
+from tests.background import in_background, selected_cases
 from tests.comparison import assert_same_rows, run_sql
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def two_state_partitions(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
@@ -46,30 +47,41 @@ def deliver(piece: pa.Table, folder: Path) -> None:
     os.utime(folder / f"{number}.parquet", (1e9 + number, 1e9 + number))
 
 
-@pytest.mark.parametrize(
-    ("query", "expected", "name", "any_order"),
-    [
-        (monitoring.stream_dashboard, "DASHBOARD", "request_log", True),
-        (monitoring.stream_prediction_totals, "PREDICTION_TOTALS", "request_log", True),
-        (monitoring.stream_bucket_histograms, "BUCKET_COUNTS", "request_log", True),
-        (monitoring.stream_prediction_rate, "PREDICTION_RATE", "request_log", False),
-        (monitoring.stream_flagged_share, "FLAGGED_SHARE", "request_log", False),
-        (monitoring.stream_window_quantiles, "WINDOW_QUANTILES", "request_log", False),
-        (monitoring.stream_alerts, "ALERT_STATES", "request_log", False),
-        (monitoring.stream_score, "PREDICTION_LOG", "score_requests", True),
-        (monitoring.stream_score_and_monitor, "COUNTS_PER_MINUTE", "score_requests", True),
-        (monitoring.stream_drift_monitor, "DECILE_DRIFT", "new_txns", True),
-    ],
-)
-def test_restarts_lose_and_double_nothing(
-    spark, odd_dir, tmp_path, query, expected, name, any_order
-):
-    arriving = tmp_path / "tables"
-    shutil.copytree(odd_dir, arriving, ignore=shutil.ignore_patterns(f"{name}.parquet"))
-    for piece in pieces(odd_dir, name, 3, any_order):
-        deliver(piece, arriving / f"{name}.parquet")
-        result = query(spark, str(arriving), str(tmp_path / "out"))
-    assert_same_rows(result.toArrow(), run_sql(getattr(monitoring_sql, expected), odd_dir))
+# Each stream's final result in SQL, the table it follows, and whether that may come in any order.
+STREAMS = {
+    monitoring.stream_dashboard: (monitoring_sql.DASHBOARD, "request_log", True),
+    monitoring.stream_alerts: (monitoring_sql.ALERT_STATES, "request_log", False),
+    monitoring.stream_score: (monitoring_sql.PREDICTION_LOG, "score_requests", True),
+    monitoring.stream_score_and_monitor: (monitoring_sql.COUNTS_PER_MINUTE, "score_requests", True),
+    monitoring.stream_drift_monitor: (monitoring_sql.DECILE_DRIFT, "new_txns", True),
+    monitoring.stream_prediction_totals: (monitoring_sql.PREDICTION_TOTALS, "request_log", True),
+    monitoring.stream_bucket_histograms: (monitoring_sql.BUCKET_COUNTS, "request_log", True),
+    monitoring.stream_prediction_rate: (monitoring_sql.PREDICTION_RATE, "request_log", False),
+    monitoring.stream_flagged_share: (monitoring_sql.FLAGGED_SHARE, "request_log", False),
+    monitoring.stream_window_quantiles: (monitoring_sql.WINDOW_QUANTILES, "request_log", False),
+}
+
+
+@pytest.fixture(scope="module")
+def restarted(request, spark, odd_dir, tmp_path_factory):
+    """The streams' results after their input came in three pieces, with a restart before each."""
+    root = tmp_path_factory.mktemp("restarted")
+
+    def run(query):
+        _, name, any_order = STREAMS[query]
+        arriving, output = root / query.__name__ / "tables", root / query.__name__ / "out"
+        shutil.copytree(odd_dir, arriving, ignore=shutil.ignore_patterns(f"{name}.parquet"))
+        for piece in pieces(odd_dir, name, 3, any_order):
+            deliver(piece, arriving / f"{name}.parquet")
+            result = query(spark, str(arriving), str(output))
+        return result.toArrow()
+
+    yield from in_background(run, [case["query"] for case in selected_cases(request)])
+
+
+@pytest.mark.parametrize("query", STREAMS)
+def test_restarts_lose_and_double_nothing(restarted, odd_dir, query):
+    assert_same_rows(restarted[query].result(), run_sql(STREAMS[query][0], odd_dir))
 
 
 def test_timely_monitors_forget_old_state_without_dropping_a_row(spark, odd_dir, tmp_path):
