@@ -15,7 +15,7 @@ from cardsift.functions import draws, sql
 from cardsift.operators.columns import pick
 from cardsift.plans.concurrency import run_together
 from cardsift.plans.lookup import join_lookup
-from cardsift.plans.neighbours import as_points, nearest, nearest_approx
+from cardsift.plans.neighbours import as_points, gathered, nearest, nearest_approx
 from cardsift.plans.running_totals import with_row_number
 from cardsift.plans.staging import checkpointed, local_table
 from cardsift.schema import ID, LABEL, SPLIT
@@ -44,7 +44,7 @@ def class_sizes(df: DataFrame) -> ClassSizes:
     return ClassSizes(*df.selectExpr(*_CLASS_COUNTS).first())
 
 
-def class_sizes_by(df: DataFrame, part: str) -> dict:
+def class_sizes_by(df: DataFrame, part: str) -> dict[str | int, ClassSizes]:
     """The class sizes of each split or fold."""
     counted = df.groupBy(part).agg(*map(F.expr, _CLASS_COUNTS))
     return {row[0]: ClassSizes(*row[1:]) for row in counted.collect()}
@@ -74,7 +74,7 @@ class Oversampler:
         self._columns, self._settings, self._seed = columns, settings, seed
         self.sizes = class_sizes(rows)
         self._wanted = shortfall(self.sizes, settings)
-        self._frauds = checkpointed(self._points.where("tag = 1" if self._wanted else "false"))
+        self._frauds = gathered(self._points.where("tag = 1" if self._wanted else "false"))
         self._fraud_bytes = self.sizes.fraud * 8 * (len(columns) + 8)
 
     def smote(self) -> DataFrame:

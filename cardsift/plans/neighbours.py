@@ -44,6 +44,15 @@ def as_points(
     )
 
 
+def gathered(points: DataFrame) -> DataFrame:
+    """Store a thin slice of a table in full partitions.
+
+    Every partition of candidates answers every query, so nearly empty ones would multiply the
+    matches that are shuffled.
+    """
+    return checkpointed(points.hint("rebalance", "id"))
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, k: int, skip_self: bool = True) -> DataFrame:
     """The exact `k` nearest candidates of each query, ties going to the lower id.
 

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.operators.monitoring import LOG_COLUMNS
+
 MAX_DELAY_S = 600
 
 
@@ -42,6 +44,11 @@ def each_request_once(requests: DataFrame, forget_ids_after_s: int | None = None
     )
 
 
+def all_requests(log: DataFrame, forget_ids_after_s: int | None = None) -> DataFrame:
+    """Keep, once each, the requests of a log, however late they were logged."""
+    return each_request_once(log.select(*LOG_COLUMNS), forget_ids_after_s)
+
+
 def timely_requests(log: DataFrame) -> DataFrame:
     """Keep, once each, the requests that were logged within `MAX_DELAY_S` of their `ts`.
 
@@ -49,7 +56,7 @@ def timely_requests(log: DataFrame) -> DataFrame:
     """
     delay = F.unix_micros("logged_at") - F.unix_micros("ts")
     return (
-        _thinned(log.where(delay.between(0, MAX_DELAY_S * 1_000_000)))
+        _thinned(log.where(delay.between(0, MAX_DELAY_S * 1_000_000)).select(*LOG_COLUMNS))
         # Spark drops rows on the watermark too, so it trails the limit by a second.
         .withWatermark("ts", f"{MAX_DELAY_S + 1} seconds")
         .dropDuplicates(["request_id", "ts"])

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cardsift.operators import monitoring
 from cardsift.settings import StreamSettings
 from cardsift.sources.folders import Folder
-from cardsift.streaming.deliveries import each_request_once, timely_requests
+from cardsift.streaming.deliveries import all_requests, timely_requests
 from cardsift.streaming.keyed_table import KeyedTable
 from cardsift.streaming.running import Running, keep_current, start
 
@@ -32,7 +32,7 @@ class Monitor:
     ) -> Running:
         """Keep the metric's table under `output` current."""
         if self.counts_late:
-            requests = each_request_once(log, settings.forget_ids_after_s)
+            requests = all_requests(log, settings.forget_ids_after_s)
         else:
             requests = timely_requests(log)
         values = self.metric(monitoring.request_counters(requests))
@@ -85,5 +85,5 @@ def start_dashboard(
         rows = monitoring.dashboard(current.where(in_reach), *(total or 0 for total in before))
         checks.upsert(rows.where(F.unix_seconds("check_at") > earliest), batch_id)
 
-    requests = each_request_once(log, settings.forget_ids_after_s)
+    requests = all_requests(log, settings.forget_ids_after_s)
     return Running(follow_panes(requests, output, settings, refresh).queries, checks.read)

@@ -92,6 +92,7 @@ def export_files(draw: random.Random) -> list[list[str | None]]:
     shapes = [
         None, "", " \t\r", good[0] + "\r", good[0] + "\r\r", good[1] + ",1", good[2][:90], header
     ]
+    shapes += ["," * 30, "#" + good[3]]
     return [
         ["\N{BYTE ORDER MARK}" + header + "\r", *good[:50], *odd],
         [header],

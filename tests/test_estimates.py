@@ -19,11 +19,6 @@ from tests import brute_force
 from tests.frames import frame, stored
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_approximate_quantiles_keep_their_rank_error(spark, data_dir):
     rows = stored(data_dir, "card_txns")
     estimates = profiling.quantiles_approx(spark, data_dir).collect()

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cardsift.operators.column_profile import ColumnProfile
+from cardsift.operators.preparation import prepare
+from cardsift.operators.splitting import rows_of
 from cardsift.queries import evaluation, features, profiling
 from cardsift.queries.catalog import all_queries
 from cardsift.schema import INPUTS
@@ -85,6 +87,12 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir, capsys):
     assert read_columns(profiling.hourly_fraud_profile) == ["time_s", "amount", "fraud"]
 
 
+def test_one_split_is_read_without_the_others(spark, small_dir, capsys):
+    prepared = prepare(spark.read.parquet(f"{small_dir}/card_txns.parquet"))
+    for split in ("train", "val"):
+        assert physical_plan(rows_of(prepared.rows, split), capsys).count("FileScan") == 1
+
+
 def test_no_window_of_the_ranking_holds_a_whole_run(spark, small_dir, capsys):
     plan = physical_plan(evaluation.ranking_metrics(spark, small_dir), capsys)
     by_score = re.findall(r"windowspecdefinition\(([^()]*)probability", plan)

@@ -93,9 +93,7 @@ def assert_greatest_usable(values: np.ndarray, power: float) -> None:
     assert power == pytest.approx(USABLE_GROWTH[1] / np.log1p(values.max()), abs=1e-4)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_powers_maximise_the_likelihood(request, spark, tmp_path, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_powers_maximise_the_likelihood(spark, tmp_path, data_dir):
     rows = stored(data_dir, "card_txns")
     values = {name: brute_force.finite_values(rows[name]) for name in MEASURES}
     report = features.power_transform(spark, data_dir, str(tmp_path)).collect()

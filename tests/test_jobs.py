@@ -82,9 +82,7 @@ def test_ingestion_quarantines_bad_lines_and_repeats_exactly(spark, tmp_path):
     assert (Path(bad.file_path).name, bad.line_no, bad.line_text) == ("day2.csv", 4, "made-up junk")
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_given_its_splits_preparation_is_determined(request, spark, tmp_path, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_given_its_splits_preparation_is_determined(spark, tmp_path, data_dir):
     actual = preparation.prepare_dataset(spark, data_dir, str(tmp_path / "out")).toArrow()
     pq.write_table(actual.select(["line_id", "split_name"]), tmp_path / "splits.parquet")
     shutil.copy(f"{data_dir}/export_lines.parquet", tmp_path)

@@ -98,9 +98,7 @@ def test_one_task_ranks_like_a_direct_search_at_any_magnitude(vectors, scale):
     assert found["neighbour_id"].to_pylist() == wanted
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_approximate_neighbours_are_mostly_the_true_ones(request, spark, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir):
     rows = stored(data_dir, "card_txns").set_index("txn_id").query("fraud in (0, 1)")
     vectors = rows[list(COMPONENTS)].loc[lambda table: np.isfinite(table).all(axis=1)]
     found = by_query(sampling.fraud_neighbours_approx(spark, data_dir), "txn_id")

@@ -18,7 +18,7 @@ from cardsift.schema import COMPONENTS, INPUTS
 from cardsift.settings import BalanceSettings, SplitSettings
 from cardsift.sources.folders import current_run
 from tests import brute_force
-from tests.frames import frame, physical_plan, stored
+from tests.frames import frame, from_rows, labelled_rows, physical_plan, stored
 
 V = list(COMPONENTS)
 
@@ -77,9 +77,9 @@ def test_unstratified_split_with_other_shares(spark):
     }
 
 
-def test_samples_have_their_exact_size(spark, sample_dir):
-    rows = stored(sample_dir, "card_txns").set_index("txn_id")
-    for size, drawn in sampling.sample_rows(spark, sample_dir).toPandas().groupby("sample_size"):
+def test_samples_have_their_exact_size(spark, data_dir):
+    rows = stored(data_dir, "card_txns").set_index("txn_id")
+    for size, drawn in sampling.sample_rows(spark, data_dir).toPandas().groupby("sample_size"):
         assert sorted(drawn.draw_no) == list(range(1, min(size, len(rows)) + 1))
         assert drawn.txn_id.is_unique
         gaps = ~np.isfinite(rows.loc[drawn.txn_id, list(INPUTS)].to_numpy())
@@ -104,10 +104,22 @@ def assert_between_neighbouring_frauds(synthetic: pd.DataFrame, frauds: pd.DataF
     assert synthetic.u.between(0, 1, "left").all() and abs(synthetic.u.mean() - 0.5) < 0.03
 
 
-def test_smote_makes_the_classes_equal(spark, sample_dir, tmp_path):
-    rows = placeable(sample_dir)
+@pytest.fixture(scope="module")
+def rare_odd_dir(odd_dir, tmp_path_factory):
+    """The odd history, where most frauds are copies of one, among many more legitimate rows."""
+    odd, folder = stored(odd_dir, "card_txns"), tmp_path_factory.mktemp("rare")
+    legit = pd.DataFrame(labelled_rows(1500)).assign(fraud=0)
+    legit = legit.assign(txn_id=legit.txn_id + 10_000, v6=legit.v6 + 1e6)
+    pd.concat([odd, legit]).astype({"fraud": "Int32"}).to_parquet(folder / "card_txns.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "rare_odd_dir"])
+def test_smote_makes_the_classes_equal(request, spark, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = placeable(data_dir)
     frauds = rows.query("fraud == 1")
-    synthetic = sampling.smote_oversample(spark, sample_dir, str(tmp_path)).toPandas()
+    synthetic = sampling.smote_oversample(spark, data_dir, str(tmp_path)).toPandas()
     assert sorted(synthetic.synthetic_no) == list(range(1, len(rows) - 2 * len(frauds) + 1))
     assert_between_neighbouring_frauds(synthetic, frauds)
     per_base = synthetic.base_id.value_counts().reindex(frauds.index, fill_value=0)
@@ -116,10 +128,12 @@ def test_smote_makes_the_classes_equal(spark, sample_dir, tmp_path):
     assert set(balancing.class_sizes(written)) == {len(rows) - len(frauds)}
 
 
-def test_adasyn_follows_the_legitimate_surroundings(spark, small_dir, monkeypatch):
+@pytest.mark.parametrize("tables", ["small_dir", "rare_odd_dir"])
+def test_adasyn_follows_the_legitimate_surroundings(request, spark, monkeypatch, tables):
+    data_dir = request.getfixturevalue(tables)
     monkeypatch.setattr(balancing, "DRAWS_PER_CHUNK", 3)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    rows = placeable(small_dir)
+    rows = placeable(data_dir)
     frauds = rows.query("fraud == 1")
     around = {base: int((rows.fraud[nearest_ids(rows, base)] == 0).sum()) for base in frauds.index}
     per_legit = Fraction(len(rows) - 2 * len(frauds), sum(around.values()))
@@ -128,7 +142,7 @@ def test_adasyn_follows_the_legitimate_surroundings(spark, small_dir, monkeypatc
         for base, legit in around.items()
         for n in range(round(legit * per_legit))
     ]
-    synthetic = sampling.adasyn_oversample(spark, small_dir).toPandas()
+    synthetic = sampling.adasyn_oversample(spark, data_dir).toPandas()
     drawn = zip(synthetic.base_id, synthetic.draw_no, synthetic.legit_neighbours)
     assert sorted(drawn) == sorted(wanted)
     assert_between_neighbouring_frauds(synthetic, frauds)
@@ -141,6 +155,11 @@ def test_smote_does_not_depend_on_layout_or_join_strategy(spark, monkeypatch):
     assert sorted(Oversampler(rows.repartition(5), ["v1"]).smote().collect()) == first
 
 
+def test_approximate_neighbours_also_balance_the_classes(spark):
+    rows, rough = from_rows(spark, labelled_rows(200)), BalanceSettings(exact_neighbours=False)
+    assert balancing.class_sizes(Oversampler(rows, V, rough).balanced()) == (160, 160)
+
+
 @pytest.mark.parametrize("strategy", ["smote", "adasyn", "none"])
 def test_too_few_frauds_are_left_as_they_are(spark, strategy):
     rows = frame(spark, v1=[float(n) for n in range(20)], fraud=[1] * 5 + [0] * 15)
