@@ -2,7 +2,8 @@
 
 A job never overwrites. Each run writes a new `run-<number>-<id>` folder under its output and
 marks it complete last. Readers take the newest complete run, so a rerun replaces the earlier
-outputs in one step and a stopped run is never seen.
+outputs in one step and a stopped run is never seen. Runs that overlap in time do not harm each
+other, but which of them counts as the newer is arbitrary.
 """
 
 from __future__ import annotations

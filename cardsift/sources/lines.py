@@ -9,7 +9,7 @@ from cardsift.plans.staging import checkpointed
 from cardsift.sources.folders import stored
 
 _LINE_BITS = 36
-_BYTES_PER_BLOCK_ENTRY = 256
+_BYTES_PER_BLOCK = 64
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("last_line", F.sum("n_lines").over(earlier))
     )
     files = with_row_number(blocks.select("file_path").distinct(), ["file_path"], "file_id")
-    size = blocks.count() * _BYTES_PER_BLOCK_ENTRY
+    size = blocks.agg(F.sum(F.octet_length("file_path") + _BYTES_PER_BLOCK)).first()[0] or 0
     return (
         join_lookup(scanned, blocks.join(files, "file_path"), ["file_path", "block"], size)
         .withColumn("line_no", F.expr("last_line - (last_place - place)"))

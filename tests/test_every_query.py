@@ -106,6 +106,7 @@ def test_profiling_takes_no_more_jobs_for_more_columns(spark, small_dir):
         context.setLocalProperty("spark.jobGroup.id", group := f"profile of {len(columns)}")
         ColumnProfile(rows, columns).box_stats().collect()
         context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
         return len(context.statusTracker().getJobIdsForGroup(group))
 
     assert count_jobs(INPUTS) == count_jobs(INPUTS[:3])

@@ -1,5 +1,7 @@
 """Exact ranks, running totals and lookup joins, forced through their large-data paths."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from cardsift.plans import lookup, order_statistics
 from cardsift.plans.order_statistics import OrderStatistics, column_quantiles
 from cardsift.plans.running_totals import running_totals, with_row_number
-from cardsift.plans.staging import local_table
+from cardsift.plans.staging import local_table, shared_folder
 from tests.frames import frame, physical_plan
 
 
@@ -67,3 +69,20 @@ def test_large_lookup_spreads_hot_keys_and_keeps_every_row(spark, capsys, how):
     assert "_salt" in physical_plan(joined, capsys)
     plain = rows.join(table, "key", how)
     assert joined.orderBy("txn_id").collect() == plain.orderBy("txn_id").collect()
+
+
+def session_on(master: str, checkpoint_dir: str | None) -> Mock:
+    session = Mock()
+    session.conf.get.return_value = checkpoint_dir
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    configured = session_on("yarn", "hdfs:///checkpoints")
+    assert shared_folder(configured) == "hdfs:///checkpoints"
+    configured.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///checkpoints")
+    assert "cardsift-" in shared_folder(session_on("local[2]", None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_on("yarn", None))
