@@ -30,7 +30,8 @@ def score_table(
     spark = transactions.sparkSession
     model = load_model(spark, model_location)
     with_raw = transactions.withColumn("rejected_row", F.struct("*"))
-    routed = model.score(with_raw, keep=[id_column, "rejected_row"]).withColumns(
+    scored = model.score(with_raw, keep=[id_column, "rejected_row"], impute_by=id_column)
+    routed = scored.withColumns(
         {
             "rejected_row": F.expr("if(valid, null, rejected_row)"),
             "destination": F.expr("if(valid, 'scored', 'quarantine')"),

@@ -99,6 +99,16 @@ class FeatureSet:
         """The same stages with fewer outputs; Catalyst prunes the work behind the others."""
         return replace(self, names=list(names))
 
+    def keyed_by(self, id_column: str | None) -> FeatureSet:
+        """The stages for rows with another id column. Without one, no neighbours fill gaps."""
+        stages = []
+        for stage in self.stages:
+            if not isinstance(stage, NeighbourImputer):
+                stages.append(stage)
+            elif id_column is not None:
+                stages.append(replace(stage, id_column=id_column))
+        return replace(self, stages=stages)
+
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns, which no stage may touch, and then the features in order."""
         require_columns(df, INPUTS)

@@ -89,8 +89,9 @@ class NeighbourImputer(Stage):
         columns = list(self.means)
         gaps = missing_cells(df, columns)
         queries = checkpointed(as_points(gaps, columns, self.id_column, needs="position"))
+        comparable = queries.where("array_max(vector) is not null")
         found = (
-            nearest(queries, self.donors, self.k, skip_self=False)
+            nearest(comparable, self.donors, self.k, skip_self=False)
             .groupBy("id", "needs")
             .agg(F.avg("needed_value").alias("donated"), F.count("*").alias("n_donors"))
         )

@@ -28,15 +28,21 @@ class FraudModel:
     version: str | None = None
     metrics: Mapping[str, float | None] = field(default_factory=dict)
 
-    def score(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def score(
+        self, df: DataFrame, keep: Sequence[str] = (), impute_by: str | None = None
+    ) -> DataFrame:
         """Validate raw rows, derive their features and decide; works on batches and streams.
 
         Returns `keep`, `errors`, `valid`, the `DECISION` (null for invalid rows) and the
         `STAMP`. The probability is rounded to six decimals after the decision is made.
+
+        A missing input makes a row invalid, unless the model was trained with imputation and
+        `impute_by` names the id column of a batch.
         """
         require_columns(df, INPUTS)
-        checked = df.withColumn("errors", input_errors(allow_missing=self.features.imputes))
-        derived = self.features.transform(checked, keep=[*keep, "errors"])
+        errors = input_errors(allow_missing=impute_by is not None and self.features.imputes)
+        features = self.features.keyed_by(impute_by)
+        derived = features.transform(df.withColumn("errors", errors), keep=[*keep, "errors"])
         scored = self.score_features(derived, keep=[*keep, "errors"])
         return scored.withColumn("valid", F.size("errors") == 0).selectExpr(
             *map(sql.quote, keep),

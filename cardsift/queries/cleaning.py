@@ -98,7 +98,7 @@ def outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cap the measures of new transactions at the history's interquartile fences."""
-    fences = outliers.fit_fences(history(spark, data_dir), MEASURES, "iqr")
+    fences = outliers.fit_fences(history(spark, data_dir, Work.LIGHT), MEASURES, "iqr")
     n_clipped = outliers.outliers_per_row(fences).alias("n_clipped")
     counted = new_transactions(spark, data_dir).select(ID, *MEASURES, n_clipped)
     return outliers.OutlierClip(fences).transform(counted)

@@ -10,6 +10,7 @@ from cardsift.plans.staging import checkpointed
 from cardsift.queries.shared import history, new_transactions, table
 from cardsift.schema import MEASURES, SPLIT
 from cardsift.sources.folders import new_run
+from cardsift.sources.tables import Work
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +55,8 @@ def evaluate_and_gate(spark: SparkSession, data_dir: str, output: str | None = N
 
 def psi_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each measure's drift from the history to the new transactions; also written as JSON."""
-    report = drift.psi_report(history(spark, data_dir), new_transactions(spark, data_dir), MEASURES)
-    report = checkpointed(report)
+    past, new = history(spark, data_dir, Work.LIGHT), new_transactions(spark, data_dir, Work.LIGHT)
+    report = checkpointed(drift.psi_report(past, new, MEASURES))
     with new_run(spark, output) as run:
         run.write_reports({"psi.json": report.coalesce(1)})
     return report
@@ -63,6 +64,6 @@ def psi_report(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def drifted_features_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of new transactions, the measures that drifted beyond the warning limit."""
-    days = drift.with_day(new_transactions(spark, data_dir))
-    report = drift.psi_by_group(history(spark, data_dir), days, MEASURES, "day_no")
+    past, new = history(spark, data_dir, Work.LIGHT), new_transactions(spark, data_dir, Work.LIGHT)
+    report = drift.psi_by_group(past, drift.with_day(new), MEASURES, "day_no")
     return report.where(F.col("psi") > drift.HIGH_DRIFT).drop("band")

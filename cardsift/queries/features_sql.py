@@ -20,8 +20,8 @@ TIME_FEATURES = f"SELECT txn_id, {shared_sql.TIME_FEATURES} FROM card_txns"
 AMOUNT_FEATURES = f"""
 SELECT txn_id, {_LOG_AMOUNT} AS log_amount, {_ZSCORE} AS amount_zscore,
     CASE WHEN isfinite(amount) THEN sqrt(greatest(amount, 0)) END AS amount_sqrt,
-    CASE WHEN isfinite(amount) THEN len([e FOR e IN amount_edges IF e < amount])::INT END
-        AS amount_bin,
+    CASE WHEN isfinite(amount + amount_mean)
+        THEN len([e FOR e IN amount_edges IF e < amount])::INT END AS amount_bin,
     ({finite("amount")} > amount_p95)::INT AS is_high_value
 FROM new_txns, {amount_statistics("card_txns")}"""
 

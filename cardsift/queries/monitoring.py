@@ -12,7 +12,7 @@ from cardsift.operators import alerts, monitoring
 from cardsift.plans.staging import checkpointed
 from cardsift.queries.shared import history, table
 from cardsift.sources.folders import Folder, output_folder
-from cardsift.sources.tables import read_table_stream
+from cardsift.sources.tables import Work, read_table_stream
 from cardsift.streaming import monitors
 from cardsift.streaming.alerts import start_alerts
 from cardsift.streaming.drift import start_drift_monitor
@@ -48,7 +48,8 @@ def stream_drift_monitor(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each day's drift of the arriving transactions, against the history's decile bins."""
-    arriving, past = read_table_stream(spark, data_dir, "new_txns"), history(spark, data_dir)
+    past = history(spark, data_dir, Work.LIGHT)
+    arriving = read_table_stream(spark, data_dir, "new_txns")
     return start_drift_monitor(arriving, past, output_folder(spark, output)).wait()
 
 

@@ -23,4 +23,5 @@ def prepare_selected_dataset(
 ) -> DataFrame:
     """Prepare the history with its 20 best features, and say what became of each of the 46."""
     settings = Settings(selection=SelectionSettings(method="rfe"))
-    return prepare_table(history(spark, data_dir), settings, output).selection.table(spark)
+    done = prepare_table(history(spark, data_dir, Work.LIGHT), settings, output)
+    return done.selection.table(spark)

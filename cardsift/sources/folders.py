@@ -114,7 +114,7 @@ class Folder:
         system.mkdirs(path)
         try:
             yield part
-        except Exception:
+        except BaseException:
             system.delete(path, True)
             raise
         part.write_document(COMPLETE_MARKER, {kind: number})

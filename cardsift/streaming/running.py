@@ -39,8 +39,9 @@ class Running:
     def wait(self) -> DataFrame:
         """Block until the queries end and return the table. If one fails, all are stopped."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
+            waiting = self.queries
+            while waiting:
+                waiting = [query for query in waiting if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.read()

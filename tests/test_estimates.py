@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from cardsift.functions import draws
 from cardsift.operators import information
 from cardsift.operators.correlation import correlation_matrix
-from cardsift.operators.drift import psi_report
+from cardsift.operators.drift import psi_by_group, psi_report
 from cardsift.operators.evaluation import Evaluation
 from cardsift.operators.ranking import ranking_metrics, ranking_metrics_approx
+from cardsift.plans import lookup
 from cardsift.queries import evaluation, profiling, selection
 from cardsift.schema import INPUTS
 from tests import brute_force
@@ -142,6 +143,17 @@ def test_class_report_of_a_known_confusion_matrix(spark):
     assert by_entry["weighted avg"].f1_score == pytest.approx(0.999504, abs=1e-6)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_drift_by_group_equals_each_group_alone(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    draw, days = np.random.default_rng(5), np.arange(600) % 3
+    before = frame(spark, v1=draw.integers(0, 11, 500).astype(float))
+    after = frame(spark, v1=draw.integers(-5 * days, 11 + 5 * days).astype(float), day=days)
+    found = psi_by_group(before, after, ["v1"], "day").orderBy("day").collect()
+    alone = [psi_report(before, after.where(f"day = {day}"), ["v1"]).first() for day in range(3)]
+    assert [row.psi for row in found] == [row.psi for row in alone]
+
+
 def test_drift_of_identical_disjoint_constant_and_absent_values(spark):
     same = np.random.default_rng(0).normal(size=500)
     before = frame(spark, v1=same, v2=[0.0] * 500, v3=[1.0] * 500, v4=same)

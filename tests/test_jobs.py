@@ -12,6 +12,7 @@ import pytest
 
 from cardsift.cli import main
 from cardsift.jobs import ingest, score, train
+from cardsift.operators.feature_set import FeatureSet
 from cardsift.operators.preparation import prepare
 from cardsift.queries import preparation, training
 from cardsift.queries.ingestion_sql import INGESTED_LINES
@@ -186,6 +187,22 @@ def test_scoring_again_doubles_nothing_and_keeps_the_rejected_rows(spark, odd_di
     )
 
 
+def test_an_imputing_model_fills_table_gaps_but_not_unreadable_lines(spark, odd_dir, tmp_path):
+    rows, store = labelled_rows(30), str(tmp_path / "models")
+    donors = from_rows(spark, rows).withColumnRenamed("txn_id", "line_id")
+    features = FeatureSet.fit(donors, Settings.from_toml("[cleaning]\nmissing = 'knn'"), "line_id")
+    ModelStore(spark, store).publish(replace(load_model(spark, odd_dir), features=features))
+
+    with_gap = from_rows(spark, [rows[0] | {"v4": None}])
+    assert score.score_table(with_gap, store, tmp_path / "table").first().probability is not None
+    header = ",".join(HEADER)
+    folder = write_files(
+        tmp_path / "in", a=[header, csv_line(inputs(random.Random(0))), "1", header]
+    )
+    lines = score.score_upload_folder(spark, folder, store, tmp_path / "uploads").lines
+    assert [line.status for line in sorted(lines.collect())] == ["scored", "invalid", "invalid"]
+
+
 def test_engineered_files_are_matched_to_the_model_by_name(spark, odd_dir, tmp_path):
     model, rows = load_model(spark, odd_dir), from_rows(spark, labelled_rows(30))
     engineered = model.features.transform(rows, ["txn_id"]).toPandas()
