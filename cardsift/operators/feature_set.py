@@ -53,7 +53,7 @@ class FeatureSet:
     ) -> FeatureSet:
         """Fit each stage on the output of those before it. The defaults give 46 features.
 
-        `train` is scanned once or twice per stage, so it should be a stored table.
+        Every fitted stage scans `train`, some several times, so it should be a stored table.
         """
         options = settings.features
         require_columns(train, (id_column, *INPUTS, *options.categories))
