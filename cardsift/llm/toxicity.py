@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A logistic model scores each sentence from its words, and noisy-or combines the scores:
-P(document) = 1 - prod(1 - P(sentence)). Training needs only labels of whole documents, yet the
-sentence scores then point at the offending passages.
+A logistic model scores each sentence from its terms, which are its words and their stems. Noisy-or
+combines the scores: P(document) = 1 - prod(1 - P(sentence)). Training needs only labels of whole
+documents, yet the sentence scores then point at the offending passages.
 """
 
 from __future__ import annotations
@@ -13,31 +13,32 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.llm.batches import bounds_of, lists, map_texts, structs
 from cardsift.llm.characters import Characters
 from cardsift.llm.rows import binary_labels
 from cardsift.plans.sampling import draw_rows
+from cardsift.settings import DEFAULT_SEED
 from cardsift.sources.folders import stored
 
 MAX_TRAINING_DOCUMENTS = 20_000
-MAX_WORDS = 4096
+MAX_TERMS = 4096
+STEM_LENGTHS = (4, 6)
 THRESHOLD = 0.5
 
 _MAX_LOGIT = 16.0
 _STEPS = 400
-# A strong L1 penalty chooses the words, and a weak one then lets their weights reach full size.
+# A strong L1 penalty chooses the terms, and a weak one then lets their weights reach full size.
 _PENALTIES = (0.5, 0.02)
-_VERDICT_TYPE = "score double, sentences array<struct<start: long, end: long, score: double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Ascending word hashes, their weights, and the log-odds of a sentence with none of them."""
+    """Hashes of terms, their weights, and the log-odds of a sentence with none of them."""
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -48,12 +49,12 @@ class ToxicityModel:
         labels: DataFrame,
         label_column: str = "toxic",
         max_documents: int = MAX_TRAINING_DOCUMENTS,
-        max_words: int = MAX_WORDS,
-        seed: int = 42,
+        max_terms: int = MAX_TERMS,
+        seed: int = DEFAULT_SEED,
     ) -> ToxicityModel:
         """Learn from the whole texts of a uniform sample of up to `max_documents` labelled ids.
 
-        Spark counts the sample's words by class and keeps the `max_words` most typical of toxic
+        Spark counts the sample's terms by class and keeps the `max_terms` most typical of toxic
         documents; only where those occur is collected for the optimiser. Labels other than 0 and 1
         and null ids are ignored. A repeated id counts once, with its least text, and as toxic if
         any label says so. Without toxic examples the model scores everything near 0.
@@ -66,12 +67,12 @@ class ToxicityModel:
             .groupBy("doc_id", "label")
             .agg(F.min("text").alias("text"))
         )
-        words = _telling_words(sample, max_words)
-        bag_type = "n_sentences long, sentence array<int>, word array<int>"
-        bag = map_texts(partial(_bags, words=words), bag_type).alias("bag")
+        terms = _telling_terms(sample, max_terms)
+        bag_type = "n_sentences long, sentence array<int>, term array<int>"
+        bag = map_texts(partial(_bags, terms=terms), bag_type).alias("bag")
         rows = sample.select("doc_id", "label", bag).select("doc_id", "label", "bag.*")
-        weights, bias = _maximise_likelihood(rows.toArrow().sort_by("doc_id"), len(words))
-        return cls(words[weights > 0], weights[weights > 0], bias)
+        weights, bias = _maximise_likelihood(rows.toArrow().sort_by("doc_id"), len(terms))
+        return cls(terms[weights > 0], weights[weights > 0], bias)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """(doc_id, score, predicted, sentences) for every row, null and repeated ids included.
@@ -80,8 +81,7 @@ class ToxicityModel:
         those that reach it alone, or else of the highest ones, ties included. A null text or one
         without words scores 0. Texts of any length are read to their end.
         """
-        verdict = map_texts(partial(self._judge, threshold=threshold), _VERDICT_TYPE)
-        return docs.select("doc_id", verdict.alias("verdict")).select(
+        return docs.select("doc_id", self._verdict(threshold).alias("verdict")).select(
             "doc_id",
             "verdict.score",
             (F.col("verdict.score") >= threshold).cast("int").alias("predicted"),
@@ -90,12 +90,15 @@ class ToxicityModel:
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that `score` puts below `threshold`, with all their columns."""
-        verdict = map_texts(partial(self._judge, threshold=threshold), _VERDICT_TYPE)
-        return docs.where(verdict["score"] < threshold)
+        return docs.where(self._verdict(threshold)["score"] < threshold)
+
+    def _verdict(self, threshold: float) -> Column:
+        result = "score double, sentences array<struct<start: long, end: long, score: double>>"
+        return map_texts(partial(self._judge, threshold=threshold), result)
 
     def _judge(self, texts: list[bytes], threshold: float) -> pa.Array:
-        found = _Sentences(texts, self.words)
-        evidence = np.bincount(found.hit_sentence, self.weights[found.hit_word], len(found.owners))
+        found = _Sentences(texts, self.terms)
+        evidence = np.bincount(found.hit_sentence, self.weights[found.hit_term], len(found.owners))
         hazards = np.logaddexp(0, self.bias + evidence)
         scores = -np.expm1(-np.bincount(found.owners, hazards, len(texts)).astype(float))
         own, highest = -np.expm1(-hazards), np.zeros(len(texts))
@@ -107,9 +110,9 @@ class ToxicityModel:
 
 
 class _Sentences:
-    """The sentences that have words, and the distinct pairs of a sentence and a listed word."""
+    """The sentences that have words, and the distinct pairs of a sentence and a listed term."""
 
-    def __init__(self, texts: list[bytes], words: np.ndarray):
+    def __init__(self, texts: list[bytes], terms: np.ndarray):
         characters = Characters(texts)
         starts, ends = characters.words()
         breaks = characters.sentence_ends()
@@ -120,51 +123,60 @@ class _Sentences:
         self.starts = starts[first_word] - characters.bounds[self.owners]
         self.ends = breaks[has_words] - characters.bounds[self.owners]
 
-        listed = pc.index_in(characters.hashes(starts, ends), pa.array(words))
-        hits = np.flatnonzero(listed.is_valid())
-        sentence = np.searchsorted(first_word, hits, side="right") - 1
-        pairs = np.unique(sentence * len(words) + listed.drop_null().to_numpy())
-        self.hit_sentence, self.hit_word = np.divmod(pairs, max(1, len(words)))
+        by_word = _terms(characters, starts, ends)
+        listed = pc.index_in(by_word.ravel(), pa.array(terms))
+        hit_words = np.flatnonzero(listed.is_valid()) // by_word.shape[1]
+        sentences = np.searchsorted(first_word, hit_words, side="right") - 1
+        pairs = np.unique(sentences * len(terms) + listed.drop_null().to_numpy())
+        self.hit_sentence, self.hit_term = np.divmod(pairs, max(1, len(terms)))
+
+
+def _terms(characters: Characters, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row for each word: its hash, and those of the stems that its inflected forms share."""
+    cuts = np.column_stack([ends, *[np.minimum(starts + size, ends) for size in STEM_LENGTHS]])
+    return characters.hashes(starts[:, None], cuts)
 
 
-def _distinct_words(texts: list[bytes]) -> pa.Array:
+def _distinct_terms(texts: list[bytes]) -> pa.Array:
     characters = Characters(texts)
     starts, ends = characters.words()
     cuts = np.searchsorted(starts, characters.bounds[1:-1])
-    by_text = np.split(characters.hashes(starts, ends), cuts)
-    return pa.array([np.unique(hashes) for hashes in by_text], pa.list_(pa.int64()))
+    by_text = [pc.unique(own.ravel()) for own in np.split(_terms(characters, starts, ends), cuts)]
+    return pa.ListArray.from_arrays(bounds_of(list(map(len, by_text))), pa.concat_arrays(by_text))
 
 
-def _telling_words(sample: DataFrame, max_words: int) -> np.ndarray:
-    """Of the words at least twice as common in toxic documents, those with the most evidence."""
+def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
+    """Of the terms at least twice as common in toxic documents, those with the most evidence."""
     n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     counts = (
-        sample.select("label", F.explode(map_texts(_distinct_words, "array<long>")).alias("word"))
-        .groupBy("word")
+        sample.select("label", map_texts(_distinct_terms, "array<long>").alias("terms"))
+        .select("label", F.explode_outer("terms").alias("term"))
+        .where("term is not null")
+        .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
     )
     toxic, clean = F.col("toxic"), F.col("all") - F.col("toxic")
     expected = F.col("all") * (n_toxic / max(1, n_toxic + n_clean))
     evidence = toxic * F.log(toxic / expected) - (toxic - expected)
     telling = counts.where((toxic >= 2) & (toxic * n_clean >= 2 * clean * n_toxic))
-    chosen = telling.orderBy(evidence.desc(), "word").limit(max_words).collect()
-    return np.sort(np.array([row.word for row in chosen], np.int64))
+    chosen = telling.orderBy(evidence.desc(), "term").limit(max_terms).collect()
+    return np.array([row.term for row in chosen], np.int64)
 
 
-def _bags(texts: list[bytes], words: np.ndarray) -> pa.Array:
-    found = _Sentences(texts, words)
+def _bags(texts: list[bytes], terms: np.ndarray) -> pa.Array:
+    found = _Sentences(texts, terms)
     n_sentences = np.bincount(found.owners, minlength=len(texts))
     owners = found.owners[found.hit_sentence]
     within_text = found.hit_sentence - bounds_of(n_sentences)[owners]
     return structs(
         n_sentences=n_sentences,
         sentence=lists(within_text.astype(np.int32), owners, len(texts)),
-        word=lists(found.hit_word.astype(np.int32), owners, len(texts)),
+        term=lists(found.hit_term.astype(np.int32), owners, len(texts)),
     )
 
 
 class _NoisyOrLoss:
-    """The negative log-likelihood of the labels. Sentences without listed words are a count."""
+    """The negative log-likelihood of the labels. Sentences without listed terms are a count."""
 
     def __init__(self, bags: pa.Table):
         self.is_toxic = bags["label"].to_numpy() == 1
@@ -173,30 +185,30 @@ class _NoisyOrLoss:
         bag = np.repeat(np.arange(len(bags)), sentences.value_lengths().to_numpy())
         numbers = bounds_of(self.n_sentences)[bag] + sentences.flatten().to_numpy()
         _, first, self.hit_sentence = np.unique(numbers, return_index=True, return_inverse=True)
-        self.hit_word = bags["word"].combine_chunks().flatten().to_numpy().astype(np.intp)
+        self.hit_term = bags["term"].combine_chunks().flatten().to_numpy().astype(np.intp)
         self.bag = bag[first]
         self.n_plain = self.n_sentences - np.bincount(self.bag, minlength=len(bags))
 
     def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
         """The derivatives by each weight, and last by the bias."""
-        logits = bias + np.bincount(self.hit_sentence, weights[self.hit_word], len(self.bag))
+        logits = bias + np.bincount(self.hit_sentence, weights[self.hit_term], len(self.bag))
         hazards, plain_hazard = np.logaddexp(0, logits), np.logaddexp(0, bias)
         total = self.n_plain * plain_hazard + np.bincount(self.bag, hazards, len(self.n_plain))
         by_total = np.where(self.is_toxic, -1 / np.expm1(total.clip(1e-12, 50)), 1)
         by_logit = by_total[self.bag] * -np.expm1(-hazards)
         by_bias = by_logit.sum() + (by_total * self.n_plain).sum() * -np.expm1(-plain_hazard)
-        by_weight = np.bincount(self.hit_word, by_logit[self.hit_sentence], len(weights))
+        by_weight = np.bincount(self.hit_term, by_logit[self.hit_sentence], len(weights))
         return np.append(by_weight, by_bias)
 
 
-def _maximise_likelihood(bags: pa.Table, n_words: int) -> tuple[np.ndarray, float]:
-    """Non-negative word weights and the bias, by projected Adam steps on all bags at once."""
+def _maximise_likelihood(bags: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
+    """Non-negative weights and the bias, by projected Adam steps on all bags at once."""
     if not bags["label"].to_numpy().any():
-        return np.zeros(n_words), -_MAX_LOGIT
+        return np.zeros(n_terms), -_MAX_LOGIT
     loss = _NoisyOrLoss(bags)
     base_rate = loss.is_toxic.sum() / (loss.n_sentences.sum() + 1)
-    point = np.append(np.zeros(n_words), np.log(base_rate))
-    is_weight = np.arange(n_words + 1) < n_words
+    point = np.append(np.zeros(n_terms), np.log(base_rate))
+    is_weight = np.arange(n_terms + 1) < n_terms
     lowest, highest = np.where(is_weight, 0, -_MAX_LOGIT), np.where(is_weight, 2 * _MAX_LOGIT, 0)
     for penalty in _PENALTIES:
         mean, square = np.zeros((2, len(point)))
