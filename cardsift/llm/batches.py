@@ -47,16 +47,19 @@ def binaries(data: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
 
 
 def map_texts(
-    kernel: Callable[[list[bytes]], pa.Array], result_type: str, text: Column | str = "text"
+    kernel: Callable[[list[bytes]], pa.Array],
+    result_type: str,
+    text: Column | str = "text",
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply `kernel`, which returns one value for each UTF-8 text. Null arrives as empty.
 
-    Texts are never cut, so memory follows `SLICE_BYTES` or the longest text.
+    Texts are never cut, so memory follows `slice_bytes` or the longest text.
     """
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
-        parts = slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        parts = slices(pc.binary_length(texts).to_numpy(), slice_bytes)
         return pa.concat_arrays([kernel(texts[part].to_pylist()) for part in parts])
 
     return over_texts(F.coalesce(text, F.lit("")).cast("binary"))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -20,6 +21,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 
+_SLICE_BYTES = 2**23
+# Latin, Greek and Cyrillic, whose letters are normalised one by one.
+_SIMPLE_SCRIPTS = range(0x500)
 _TRAILING_PUNCTUATION = b".,;:!?\"')]*#$%&"
 _PROBE = "It's a Test,  isn't it?!\n\tTOKENS (re-joined) cost $12.50; \"naïve\" Cafés... end###"
 
@@ -33,7 +37,8 @@ def tokenize(docs: DataFrame, end_id: int, vocabulary: str | None = None) -> Dat
     """
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    return docs.select("doc_id", map_texts(_Encoder(definition, end_id), "binary").alias("ids"))
+    ids = map_texts(_Encoder(definition, end_id), "binary", slice_bytes=_SLICE_BYTES)
+    return docs.select("doc_id", ids.alias("ids"))
 
 
 class WordCache(dict):
@@ -45,32 +50,42 @@ class WordCache(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = _model_spelling(tokenizer)
+        self._letters = set(map(chr, self._spelling))
 
     def is_exact(self) -> bool:
-        return self.encode(_PROBE.encode()) == self.encode_uncached(_PROBE.encode())
+        return self.encode([_PROBE.encode()]) == self.encode_whole([_PROBE.encode()])
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def encode(self, texts: list[bytes]) -> pa.BinaryArray:
+        """Arrow splits and joins the words, so Python sees only the distinct ones."""
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        coded = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = pa.array(map(self.__getitem__, coded.dictionary.to_numpy(False)), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
 
-    def encode_uncached(self, text: bytes) -> bytes:
-        decoded = text.decode(errors="replace")
-        return _packed(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+    def encode_whole(self, texts: list[bytes]) -> pa.BinaryArray:
+        return pa.array(map(self._by_library, texts), pa.binary())
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():
-            ids = _packed([token.id for token in self._model.tokenize(word.decode())])
-        elif word.isalpha():
-            ids = self[word.lower()]
-        elif (stem := word.rstrip(_TRAILING_PUNCTUATION)) != word and stem[-1:].isalpha():
+        stem = word.rstrip(_TRAILING_PUNCTUATION).lower()
+        letters = stem.decode(errors="replace")
+        if not letters or not self._letters.issuperset(letters):
+            ids = self._by_library(word)
+        elif stem != word:
             ids = self[stem] + self[word[len(stem) :]]
         else:
-            ids = self.encode_uncached(word)
+            tokens = self._model.tokenize(letters.translate(self._spelling))
+            ids = _packed([token.id for token in tokens])
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) <= CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
+    def _by_library(self, text: bytes) -> bytes:
+        decoded = text.decode(errors="replace")
+        return _packed(self._tokenizer.encode(decoded, add_special_tokens=False).ids)
+
 
 class _Encoder:
     """Loads the tokenizer when a task first needs it."""
@@ -84,8 +99,17 @@ class _Encoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
             cache = WordCache(tokenizer)
-            self._encode = cache.encode if cache.is_exact() else cache.encode_uncached
-        return pa.array([self._encode(text) + self._end for text in texts], pa.binary())
+            self._encode = cache.encode if cache.is_exact() else cache.encode_whole
+        return pc.binary_join_element_wise(self._encode(texts), self._end, b"")
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each simple letter reaches the model, so that words of them can skip the steps before."""
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    pieces = {code: split(normalize(chr(code))) for code in _SIMPLE_SCRIPTS if chr(code).isalpha()}
+    return {code: own[0][0] for code, own in pieces.items() if len(own) == 1}
 
 
 def _packed(ids: Sequence[int]) -> bytes:
