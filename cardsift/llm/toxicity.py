@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
 A logistic model scores each sentence from its terms, which are its words and their stems. Noisy-or
-combines the scores: P(document) = 1 - prod(1 - P(sentence)). Training needs only labels of whole
-documents, yet the sentence scores then point at the offending passages.
+combines the scores: P(document) = 1 - (1 - leak) * prod(1 - P(sentence)). The leak stands for
+toxicity that no known term explains; charged per document and not per sentence, it keeps length
+alone from condemning a text. Training needs only labels of whole documents, yet the sentence scores
+then point at the offending passages.
 """
 
 from __future__ import annotations
@@ -30,17 +32,21 @@ THRESHOLD = 0.5
 
 _MAX_LOGIT = 16.0
 _STEPS = 400
-# A strong L1 penalty chooses the terms, and a weak one then lets their weights reach full size.
-_PENALTIES = (0.5, 0.02)
+# L1 penalties in turn: to let rare terms in, to weed them out, and to let the rest reach full size.
+_PENALTIES = (0.1, 0.35, 0.02)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashes of terms, their weights, and the log-odds of a sentence with none of them."""
+    """A sentence's log-odds are `bias` plus the weights of its terms, which are known by hash.
+
+    Only their excess over the bias counts, so a sentence without such terms has probability 0.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
     @classmethod
     def fit(
@@ -57,7 +63,7 @@ class ToxicityModel:
         Spark counts the sample's terms by class and keeps the `max_terms` most typical of toxic
         documents; only where those occur is collected for the optimiser. Labels other than 0 and 1
         and null ids are ignored. A repeated id counts once, with its least text, and as toxic if
-        any label says so. Without toxic examples the model scores everything near 0.
+        any label says so. Without toxic examples the model scores everything 0.
         """
         known = binary_labels(labels, label_column)
         drawn = draw_rows(known, known.count(), max_documents, "toxicity", seed, "doc_id")
@@ -71,15 +77,15 @@ class ToxicityModel:
         bag_type = "n_sentences long, sentence array<int>, term array<int>"
         bag = map_texts(partial(_bags, terms=terms), bag_type).alias("bag")
         rows = sample.select("doc_id", "label", bag).select("doc_id", "label", "bag.*")
-        weights, bias = _maximise_likelihood(rows.toArrow().sort_by("doc_id"), len(terms))
-        return cls(terms[weights > 0], weights[weights > 0], bias)
+        weights, bias, leak = _maximise_likelihood(rows.toArrow().sort_by("doc_id"), len(terms))
+        return cls(terms[weights > 0], weights[weights > 0], bias, leak)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """(doc_id, score, predicted, sentences) for every row, null and repeated ids included.
 
         For a document at or over `threshold`, `sentences` holds the code-point spans and scores of
-        those that reach it alone, or else of the highest ones, ties included. A null text or one
-        without words scores 0. Texts of any length are read to their end.
+        those that reach it alone, or else of the highest ones, ties included. A null or empty text
+        scores the `leak`. Texts of any length are read to their end.
         """
         return docs.select("doc_id", self._verdict(threshold).alias("verdict")).select(
             "doc_id",
@@ -99,8 +105,8 @@ class ToxicityModel:
     def _judge(self, texts: list[bytes], threshold: float) -> pa.Array:
         found = _Sentences(texts, self.terms)
         evidence = np.bincount(found.hit_sentence, self.weights[found.hit_term], len(found.owners))
-        hazards = np.logaddexp(0, self.bias + evidence)
-        scores = -np.expm1(-np.bincount(found.owners, hazards, len(texts)).astype(float))
+        hazards = np.logaddexp(0, self.bias + evidence) - np.logaddexp(0, self.bias)
+        scores = -np.expm1(np.log1p(-self.leak) - np.bincount(found.owners, hazards, len(texts)))
         own, highest = -np.expm1(-hazards), np.zeros(len(texts))
         np.maximum.at(highest, found.owners, own)
         bar = np.where(scores >= threshold, np.minimum(highest, threshold), np.inf)
@@ -176,7 +182,7 @@ def _bags(texts: list[bytes], terms: np.ndarray) -> pa.Array:
 
 
 class _NoisyOrLoss:
-    """The negative log-likelihood of the labels. Sentences without listed terms are a count."""
+    """The negative log-likelihood of the labels; the leak is the bias over an average bag."""
 
     def __init__(self, bags: pa.Table):
         self.is_toxic = bags["label"].to_numpy() == 1
@@ -187,7 +193,7 @@ class _NoisyOrLoss:
         _, first, self.hit_sentence = np.unique(numbers, return_index=True, return_inverse=True)
         self.hit_term = bags["term"].combine_chunks().flatten().to_numpy().astype(np.intp)
         self.bag = bag[first]
-        self.n_plain = self.n_sentences - np.bincount(self.bag, minlength=len(bags))
+        self.n_plain = self.n_sentences.mean() - np.bincount(self.bag, minlength=len(bags))
 
     def gradient(self, weights: np.ndarray, bias: float) -> np.ndarray:
         """The derivatives by each weight, and last by the bias."""
@@ -201,10 +207,10 @@ class _NoisyOrLoss:
         return np.append(by_weight, by_bias)
 
 
-def _maximise_likelihood(bags: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
-    """Non-negative weights and the bias, by projected Adam steps on all bags at once."""
+def _maximise_likelihood(bags: pa.Table, n_terms: int) -> tuple[np.ndarray, float, float]:
+    """Non-negative weights, the bias and the leak, by projected Adam steps on all bags at once."""
     if not bags["label"].to_numpy().any():
-        return np.zeros(n_terms), -_MAX_LOGIT
+        return np.zeros(n_terms), -_MAX_LOGIT, 0.0
     loss = _NoisyOrLoss(bags)
     base_rate = loss.is_toxic.sum() / (loss.n_sentences.sum() + 1)
     point = np.append(np.zeros(n_terms), np.log(base_rate))
@@ -219,4 +225,5 @@ def _maximise_likelihood(bags: pa.Table, n_terms: int) -> tuple[np.ndarray, floa
             rate = 0.3 * (1 - step / _STEPS)
             point = np.clip(point - rate * mean / np.sqrt(square + 1e-12), lowest, highest)
         highest[is_weight & (point < 1)] = 0
-    return point[:-1], float(point[-1])
+    leak = -np.expm1(-loss.n_sentences.mean() * np.logaddexp(0, point[-1]))
+    return point[:-1], float(point[-1]), float(leak)
