@@ -1,6 +1,7 @@
 """Run the jobs from a shell or through `spark-submit`."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -40,6 +41,11 @@ _OPTIONS = {
     "version": {"help": "model version (default: the current one)"},
     "history": {"required": True, "help": "Parquet table that drift is measured against"},
     "name": {"required": True, "choices": sorted(all_queries()), "metavar": "QUERY"},
+    "quick": {"action": "store_true", "help": "train with few trees and trials"},
+    "override": {
+        "type": lambda path: Path(path).read_text(),
+        "help": "TOML file that overrides the query's own settings",
+    },
     "metric": {"choices": _MONITORS, "default": "dashboard"},
     "every": {"type": int, "help": "seconds between batches (default: catch up and stop)"},
     "files-per-batch": {"type": int, "help": "most files in one batch (default: all new ones)"},
@@ -130,7 +136,13 @@ def _watch_drift(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables, and show its result or write it as Parquet."""
-    result = all_queries()[args.name](spark, args.input)
+    query, options = all_queries(args.quick)[args.name], {}
+    if args.override is not None:
+        own = inspect.signature(query).parameters.get("settings")
+        if own is None:
+            raise SystemExit(f"{args.name} takes no settings" + " with --quick" * args.quick)
+        options["settings"] = own.default.overridden(args.override)
+    result = query(spark, args.input, **options)
     if args.output is None:
         result.show(50, truncate=False)
     else:
@@ -163,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add("score-requests", _score_requests, "models", "every", "files-per-batch", "forget-ids-after")
     add("monitor", _monitor, "metric", "every", "files-per-batch", "forget-ids-after")
     add("watch-drift", _watch_drift, "history", "every", "files-per-batch")
-    add("query", _query, "name", needs_output=False)
+    add("query", _query, "name", "quick", "override", needs_output=False)
     return parser
 
 

@@ -111,7 +111,7 @@ class TreeEnsemble:
     def probability(self, available: Collection[str]) -> Column:
         """The probability of fraud after all trees."""
         last = max((tree.tree_no for tree in self.trees), default=0)
-        return 1 / (1 + F.exp(-self.margins(available, [last])[0]))
+        return probability_of(self.margins(available, [last])[0])
 
     def checkpoints(self, interval: int) -> list[int]:
         """The tree numbers that are 1, a multiple of `interval` or the last."""
@@ -119,6 +119,11 @@ class TreeEnsemble:
         return [n for n in numbers if n in (1, numbers[-1]) or n % interval == 0]
 
 
+def probability_of(margin: Column) -> Column:
+    """The probability that log-odds stand for."""
+    return 1 / (1 + F.exp(-margin))
+
+
 def split_importance(trees: DataFrame, key: str, top: int = 20) -> DataFrame:
     """How often and how usefully each model, named by `key`, splits on each feature it uses."""
     by_gain = Window.partitionBy(key).orderBy(F.desc("mean_gain"), "feature")

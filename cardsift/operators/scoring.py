@@ -20,13 +20,18 @@ STAMP = ("threshold", "model_version")
 
 @dataclass(frozen=True)
 class FraudModel:
-    """Everything needed to turn a raw transaction into a decision."""
+    """Everything needed to turn a raw transaction into a decision.
+
+    `trained_on` lists the columns that the trees were fitted on, where an older release has other
+    ones than `features` derives.
+    """
 
     features: FeatureSet
     trees: TreeEnsemble
     threshold: float = DEFAULT_THRESHOLD
     version: str | None = None
     metrics: Mapping[str, float | None] = field(default_factory=dict)
+    trained_on: Sequence[str] | None = None
 
     def score(
         self, df: DataFrame, keep: Sequence[str] = (), impute_by: str | None = None

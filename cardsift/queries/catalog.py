@@ -4,19 +4,26 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 import cardsift.queries
+from cardsift.queries import quick_training
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every query module."""
+def all_queries(quick: bool = False) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of every query module; if `quick`, those that train small models."""
     queries = {}
     for found in pkgutil.iter_modules(cardsift.queries.__path__, "cardsift.queries."):
-        if not found.name.endswith(("_sql", ".shared", ".catalog")):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_"):
-                    queries[name] = function
-    return queries
+        if not found.name.endswith(("_sql", ".shared", ".catalog", ".quick_training")):
+            queries |= _defined_in(importlib.import_module(found.name))
+    return queries | _defined_in(quick_training) if quick else queries
+
+
+def _defined_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -159,9 +159,12 @@ class Settings:
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """Override the defaults with a TOML document that has one table per group."""
-        defaults = cls()
+        return cls().overridden(text)
+
+    def overridden(self, toml: str) -> Settings:
+        """These settings, but for those that the TOML document gives."""
         overrides = {}
-        for name, value in tomllib.loads(text).items():
-            group = getattr(defaults, name, None)
+        for name, value in tomllib.loads(toml).items():
+            group = getattr(self, name, None)
             overrides[name] = replace(group, **value) if is_dataclass(group) else value
-        return replace(defaults, **overrides)
+        return replace(self, **overrides)

@@ -32,7 +32,11 @@ def _threshold(stored: float | None) -> float:
 
 
 class ModelStore:
-    """Every released version in a folder of its own; the newest is the current model."""
+    """Every released version in a folder of its own; the newest is the current model.
+
+    Models that have not passed the release gate lie beside them as candidates, which `load` never
+    returns.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._root = Folder(spark, str(path))
@@ -44,39 +48,35 @@ class ModelStore:
 
     def publish(self, model: FraudModel) -> FraudModel:
         """Store the model as the next version, make it current, and return it with that version."""
-        version = FIRST_VERSION
-        if released := list(self.versions()):
-            series, _, last = released[-1].rpartition(".")
-            version = f"{series}.{int(last) + 1}"
-        spark = self._root.spark
-        with new_run(spark, self._root.path) as run:
-            model.features.save(run)
-            run.write_table("trees", model.trees.to_table(spark).coalesce(1))
-            run.write_document(
-                "model.json",
-                {
-                    "version": version,
-                    "released_at": datetime.now(UTC).isoformat(timespec="seconds"),
-                    "threshold": model.threshold,
-                    "base_margin": model.trees.base_margin,
-                    "metrics": model.metrics,
-                },
-            )
-        return replace(model, version=version)
+        released = replace(model, version=self._next_version())
+        with new_run(self._root.spark, self._root.path) as run:
+            _write(released, run)
+        return released
 
     def load(self, version: str | None = None) -> FraudModel:
         """The given version, by default the current one."""
-        run = _pick(self.versions(), version, self._root.path)
-        facts = run.read_document("model.json")
-        if not (run / "trees").exists():
-            raise ModelNotFound(f"{run.path} has no trees")
-        return FraudModel(
-            features=FeatureSet.load(run),
-            trees=TreeEnsemble.from_table(run.read_table("trees"), facts["base_margin"]),
-            threshold=_threshold(facts.get("threshold")),
-            version=facts["version"],
-            metrics=facts.get("metrics", {}),
-        )
+        return _read(_pick(self.versions(), version, self._root.path))
+
+    def save_candidate(self, model: FraudModel) -> FraudModel:
+        """Store the model under the version that a release would get, without releasing it."""
+        candidate = replace(model, version=self._next_version())
+        last = max((number for number, _ in self._root.complete_parts("candidate")), default=0)
+        with self._root.new_part("candidate", last + 1) as part:
+            _write(candidate, part)
+        return candidate
+
+    def load_candidate(self) -> FraudModel:
+        """The newest candidate."""
+        candidates = self._root.complete_parts("candidate")
+        if not candidates:
+            raise ModelNotFound(f"{self._root.path} holds no candidate")
+        return _read(candidates[-1][1])
+
+    def _next_version(self) -> str:
+        if not (released := list(self.versions())):
+            return FIRST_VERSION
+        series, _, last = released[-1].rpartition(".")
+        return f"{series}.{int(last) + 1}"
 
 
 class ModelRegistry:
@@ -103,6 +103,7 @@ class ModelRegistry:
             trees=TreeEnsemble.from_table(trees, bundle.base_margin),
             threshold=_threshold(bundle.threshold),
             version=bundle.model_version,
+            trained_on=bundle.feature_names,
         )
 
     def load_features(self, version: str | None = None) -> FeatureSet:
@@ -128,6 +129,36 @@ def load_model(spark: SparkSession, location: str, version: str | None = None) -
     return ModelStore(spark, location).load(version)
 
 
+def _write(model: FraudModel, folder: Folder) -> None:
+    model.features.save(folder)
+    folder.write_table("trees", model.trees.to_table(folder.spark).coalesce(1))
+    folder.write_document(
+        "model.json",
+        {
+            "version": model.version,
+            "stored_at": datetime.now(UTC).isoformat(timespec="seconds"),
+            "threshold": model.threshold,
+            "base_margin": model.trees.base_margin,
+            "metrics": model.metrics,
+            "trained_on": model.trained_on,
+        },
+    )
+
+
+def _read(folder: Folder) -> FraudModel:
+    facts = folder.read_document("model.json")
+    if not (folder / "trees").exists():
+        raise ModelNotFound(f"{folder.path} has no trees")
+    return FraudModel(
+        features=FeatureSet.load(folder),
+        trees=TreeEnsemble.from_table(folder.read_table("trees"), facts["base_margin"]),
+        threshold=_threshold(facts.get("threshold")),
+        version=facts["version"],
+        metrics=facts.get("metrics", {}),
+        trained_on=facts.get("trained_on"),
+    )
+
+
 def _pick(versions: dict[str, Folder], version: str | None, location: str) -> Folder:
     if not versions:
         raise ModelNotFound(f"{location} holds no model; train and release one first")
