@@ -99,6 +99,11 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     score.score_table(read_transactions(spark, args.input), args.models, args.output)
 
 
+def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each feature's share of the scores of a Parquet table of raw transactions."""
+    score.explain_table(read_transactions(spark, args.input), args.models, args.output)
+
+
 def _score_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score CSV files of rows that are already engineered."""
     model = load_model(spark, args.models, args.version)
@@ -170,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     add("train", _train, "settings", "models")
     add("train-from-csv", _train_from_csv, "settings", "no-smoke-test")
     add("score", _score, "models")
+    add("explain", _explain, "models")
     add("score-features", _score_features, "models", "version", needs_output=False)
     add("score-uploads", _score_uploads, "models")
     add("score-requests", _score_requests, "models", "every", "files-per-batch", "forget-ids-after")

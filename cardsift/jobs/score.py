@@ -7,17 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.columns import require_columns
+from cardsift.operators.explanation import explain
 from cardsift.operators.scoring import DECISION, STAMP, FraudModel, scoring_summary
+from cardsift.operators.validation import is_valid
 from cardsift.plans.concurrency import run_together
-from cardsift.plans.staging import checkpointed
-from cardsift.schema import ID
+from cardsift.schema import ID, INPUTS
 from cardsift.sources import uploads
-from cardsift.sources.folders import CSV_OPTIONS, new_run, stored
+from cardsift.sources.feature_files import parse_feature_lines
+from cardsift.sources.folders import new_run, stored
 from cardsift.sources.lines import read_lines
 from cardsift.sources.models import load_model
 
 logger = logging.getLogger(__name__)
 
+_PREDICTION = ("probability", "prediction")
+
 
 def score_table(
     transactions: DataFrame, model_location: str, output: str | None, id_column: str = ID
@@ -48,23 +52,62 @@ def score_feature_csv(
     output: str | None = None,
     id_column: str = ID,
 ) -> DataFrame:
-    """Score header CSV files of rows that are already engineered, matching columns by name.
+    """Score header CSV files of rows that are already engineered, each by its own header.
 
-    The files must share one header. With an `output`, predictions are also written as CSV.
+    Returns every record with its place, id, `missing_features` and `status`. That is 'scored',
+    'undecided' if the trees need one of its missing features, or 'unreadable'; `reasons` explains
+    the last two. An `output` gets the predictions as CSV, the other records, and a summary.
     """
-    rows = spark.read.csv(str(csv_path), enforceSchema=False, **CSV_OPTIONS)
-    require_columns(rows, [id_column])
-    rows = rows.withColumn(id_column, F.col(id_column).cast("long"))
-    scored = checkpointed(model.score_features(rows, keep=[id_column]))
-    summary = scoring_summary(scored).first()
-    logger.info("Scored %d rows and flagged %d", summary.total, summary.fraud_count)
+    lines = read_lines(spark, csv_path)
+    features = list(dict.fromkeys([*model.features.names, *model.trees.split_features]))
+    records = parse_feature_lines(lines, features, id_column)
+    keep = ["file_path", "line_no", "line_text", id_column, "missing_features", "errors"]
+    status = F.when(F.size("errors") > 0, "unreadable").when(F.isnull("probability"), "undecided")
+    scored = stored(
+        model.score_features(records, keep)
+        .withColumn("status", status.otherwise("scored"))
+        .selectExpr(
+            "file_path",
+            "line_no",
+            "if(status = 'scored', null, line_text) as line_text",
+            id_column,
+            "status",
+            "missing_features",
+            """if(status = 'undecided',
+                transform(missing_features, name -> name || ':missing'), errors) as reasons""",
+            *[f"if(status = 'scored', {name}, null) as {name}" for name in _PREDICTION],
+            *STAMP,
+        )
+    )
+    set_aside = F.expr("count_if(status != 'scored') as set_aside")
+    summary = scoring_summary(scored, extra=[set_aside]).first().asDict()
+    logger.info("Scored %(total)d rows, flagged %(fraud_count)d, set aside %(set_aside)d", summary)
     if output is not None:
+        is_scored = F.col("status") == "scored"
         with new_run(spark, output) as run:
-            run.write_reports({"predictions.csv": scored.drop(*STAMP)})
-            run.write_document("summary.json", summary.asDict())
+            run.write_reports(
+                {
+                    "predictions.csv": scored.where(is_scored).select(id_column, *_PREDICTION),
+                    "quarantine.parquet": scored.where(~is_scored).drop(*_PREDICTION),
+                }
+            )
+            run.write_document("summary.json", summary)
     return scored
 
 
+def explain_table(
+    transactions: DataFrame, model_location: str, output: str | None, id_column: str = ID
+) -> DataFrame:
+    """Write how much each feature drove the current model's score of each valid transaction."""
+    spark = transactions.sparkSession
+    model = load_model(spark, model_location)
+    require_columns(transactions, (id_column, *INPUTS))
+    rows = model.features.keyed_by(None).transform(transactions.where(is_valid()), [id_column])
+    explained = explain(rows, model, [id_column]).withColumn("model_version", F.lit(model.version))
+    with new_run(spark, output) as run:
+        return run.write_table("explanations", explained)
+
+
 class ScoredUploads(NamedTuple):
     """Every record with its `status`, `reasons` and decision, and the layout of every file."""
 

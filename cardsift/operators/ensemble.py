@@ -31,7 +31,10 @@ class Tree(NamedTuple):
 
 
 class _Walk(NamedTuple):
-    """A tree as arrays. Node i's children are `child[2i]` (right) and `child[2i + 1]` (left)."""
+    """A tree as arrays, with one more leaf, worth NaN, for rows that lack a value which it needs.
+
+    Node i leads to `child[3i]` for a missing value, `child[3i + 1]` (left) or `child[3i + 2]`.
+    """
 
     column: np.ndarray
     cut: np.ndarray
@@ -41,27 +44,27 @@ class _Walk(NamedTuple):
 
     @classmethod
     def of(cls, tree: Tree, columns: dict[str, int]) -> _Walk:
-        depths, children = [0] * len(tree.nodes), []
+        depths, children, undecided = [0] * len(tree.nodes), [], len(tree.nodes)
         for position, node in enumerate(tree.nodes):
             if node["feature"] is None:
-                children += [position, position]
+                children += [position] * 3
             else:
-                children += [node["right_pos"], node["left_pos"]]
+                children += [undecided, node["left_pos"], node["right_pos"]]
                 for child in children[-2:]:
                     depths[child] = max(depths[child], depths[position] + 1)
         return cls(
-            np.array([columns.get(node["feature"], 0) for node in tree.nodes]),
-            np.array([node["cut"] or 0.0 for node in tree.nodes]),
-            np.array(children),
-            np.array([node["leaf"] or 0.0 for node in tree.nodes]),
+            np.array([*(columns.get(node["feature"], 0) for node in tree.nodes), 0]),
+            np.array([*(node["cut"] or 0.0 for node in tree.nodes), 0.0]),
+            np.array(children + [undecided] * 3),
+            np.array([*(node["leaf"] or 0.0 for node in tree.nodes), np.nan]),
             max(depths),
         )
 
     def leaves(self, values: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
         at = np.zeros(len(row_starts), dtype=np.intp)
         for _ in range(self.depth):
-            goes_left = values.take(row_starts + self.column.take(at)) < self.cut.take(at)
-            at = self.child.take(2 * at + goes_left)
+            value, cut = values.take(row_starts + self.column.take(at)), self.cut.take(at)
+            at = self.child.take(3 * at + ((value < cut) + np.uint8(2) * (value >= cut)))
         return self.leaf.take(at)
 
 
@@ -81,12 +84,18 @@ class TreeEnsemble:
     def to_table(self, spark: SparkSession) -> DataFrame:
         return local_table(spark, self.trees, TREE_SCHEMA)
 
+    @property
+    def split_features(self) -> list[str]:
+        """The features that any tree splits on, in order of their names."""
+        return sorted({node["feature"] for tree in self.trees for node in tree.nodes} - {None})
+
     def margins(self, available: Collection[str], stops: Sequence[int]) -> Column:
         """An array of the log-odds after the trees numbered up to each of the rising `stops`.
 
         Features are matched to the `available` columns by exact name; any other counts as 0.
+        Trees have no branch for a null or NaN, so a row that reaches a split on one gets null.
         """
-        used = sorted({node["feature"] for tree in self.trees for node in tree.nodes} - {None})
+        used = self.split_features
         columns = {name: index for index, name in enumerate(used)}
         walks = [(tree.tree_no, _Walk.of(tree, columns)) for tree in self.trees]
         stages = [
@@ -103,15 +112,15 @@ class TreeEnsemble:
                 for walk in stage:
                     margin += walk.leaves(values, row_starts)
                 staged[:, index] = margin
-            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(stages), staged.ravel())
+            margins = pa.array(staged.ravel(), from_pandas=True)
+            return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(stages), margins)
 
-        inputs = sql.array(sql.quote(name) if name in available else "0D" for name in used)
-        return tree_margins(F.expr(f"cast({inputs} as array<double>)"))
+        return tree_margins(feature_values(used, available))
 
-    def probability(self, available: Collection[str]) -> Column:
-        """The probability of fraud after all trees."""
+    def margin(self, available: Collection[str]) -> Column:
+        """The log-odds of fraud after all trees."""
         last = max((tree.tree_no for tree in self.trees), default=0)
-        return probability_of(self.margins(available, [last])[0])
+        return self.margins(available, [last])[0]
 
     def checkpoints(self, interval: int) -> list[int]:
         """The tree numbers that are 1, a multiple of `interval` or the last."""
@@ -119,6 +128,12 @@ class TreeEnsemble:
         return [n for n in numbers if n in (1, numbers[-1]) or n % interval == 0]
 
 
+def feature_values(features: Sequence[str], available: Collection[str]) -> Column:
+    """The features as an array of doubles, with 0 for those that are not `available`."""
+    values = sql.array(sql.quote(name) if name in available else "0D" for name in features)
+    return F.expr(f"cast({values} as array<double>)")
+
+
 def probability_of(margin: Column) -> Column:
     """The probability that log-odds stand for."""
     return 1 / (1 + F.exp(-margin))

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql
 from cardsift.operators.columns import require_columns
-from cardsift.operators.ensemble import TreeEnsemble
+from cardsift.operators.ensemble import TreeEnsemble, probability_of
 from cardsift.operators.feature_set import FeatureSet
 from cardsift.operators.validation import input_errors
 from cardsift.schema import INPUTS
@@ -62,9 +62,10 @@ class FraudModel:
     def score_features(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Score rows that already hold the features, in any column order; an absent one is 0.
 
-        Returns `keep`, the unrounded `probability`, `prediction` and the `STAMP`.
+        Returns `keep`, the unrounded `probability`, `prediction` and the `STAMP`. A row whose way
+        through the trees depends on a missing value has no probability and no prediction.
         """
-        probability = self.trees.probability(available=set(df.columns) - set(keep))
+        probability = probability_of(self.trees.margin(available=set(df.columns) - set(keep)))
         threshold = sql.double(self.threshold)
         return df.withColumn("probability", probability).selectExpr(
             *map(sql.quote, keep),
@@ -75,10 +76,13 @@ class FraudModel:
         )
 
 
-def scoring_summary(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def scoring_summary(
+    scored: DataFrame, keys: Sequence[str] = (), extra: Sequence[Column] = ()
+) -> DataFrame:
     """The number of scored rows per group, and the number and share of them that are flagged."""
     return scored.groupBy(*keys).agg(
         F.count("prediction").alias("total"),
         F.expr("count_if(prediction = 1) as fraud_count"),
         F.avg("prediction").alias("fraud_rate"),
+        *extra,
     )

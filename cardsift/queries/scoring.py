@@ -22,6 +22,12 @@ def score_transactions(spark: SparkSession, data_dir: str, output: str | None =
     return scored.select(ID, "valid", *DECISION, *STAMP)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each feature's exact share of each valid new transaction's log-odds, to justify a flag."""
+    explained = score.explain_table(new_transactions(spark, data_dir, Work.HEAVY), data_dir, output)
+    return explained.drop("model_version")
+
+
 def _scored_uploads(spark: SparkSession, data_dir: str) -> score.ScoredUploads:
     lines = table(spark, data_dir, "upload_lines", Work.HEAVY)
     return score.score_upload_lines(lines, load_model(spark, data_dir))

@@ -16,9 +16,9 @@ from cardsift.schema import EXTERNAL_NAMES, INPUTS
 
 LINES_PER_PART = 1_000_000
 
-_REQUIRED = sql.array(sql.string(EXTERNAL_NAMES[name]) for name in INPUTS)
+_REQUIRED = tuple(EXTERNAL_NAMES[name] for name in INPUTS)
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_BYTES_PER_LAYOUT = 200
+_BYTES_PER_LAYOUT = 80
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -45,39 +45,50 @@ def read_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """Each file's header, the `places` (from 1) of the 30 inputs, and its `missing_columns`."""
+def file_layouts(lines: DataFrame, columns: Sequence[str] = _REQUIRED) -> DataFrame:
+    """Each file's header, the `places` of `columns` in it, and its `missing_columns`.
+
+    Names match exactly, also in case. Places count from 1, and that of an absent column is 0.
+    """
+    wanted = sql.array(map(sql.string, columns))
     return checkpointed(
         read_headers(lines).selectExpr(
             "file_id",
             "header",
             "size(names) as n_fields",
-            f"transform({_REQUIRED}, name -> int(array_position(names, name))) as places",
-            f"array_except({_REQUIRED}, names) as missing_columns",
+            f"transform({wanted}, name -> int(array_position(names, name))) as places",
+            f"array_except({wanted}, names) as missing_columns",
         )
     )
 
 
+def placed_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The records with their file's `places`, and a `problem`: 'bad_quoting' or 'field_count'."""
+    places = layouts.select("file_id", "n_fields", "places")
+    size = places.agg(F.sum(_BYTES_PER_LAYOUT + 4 * F.size("places"))).first()[0] or 0
+    problem = F.when(F.isnull("fields"), "bad_quoting").when(
+        F.size("fields") != F.col("n_fields"), "field_count"
+    )
+    records = join_lookup(read_records(lines), places, ["file_id"], size)
+    return records.withColumn("problem", problem)
+
+
+def field_at(place: Column) -> Column:
+    """A field of one of the `placed_records`, without the spaces around it; null at place 0."""
+    return F.trim(F.get("fields", place - 1))
+
+
 def parse_upload_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Add the 30 inputs to every record, null where they cannot be read.
 
     `problem` says why a whole line cannot: 'missing_columns', 'bad_quoting' or 'field_count'.
     """
-    places = layouts.select("file_id", "n_fields", "places")
-    size = places.count() * _BYTES_PER_LAYOUT
-    problem = (
-        F.when(F.array_contains("places", 0), "missing_columns")
-        .when(F.isnull("fields"), "bad_quoting")
-        .when(F.size("fields") != F.col("n_fields"), "field_count")
-    )
-
-    def value_at(place: Column) -> Column:
-        return text.number(F.trim(F.try_element_at("fields", place)))
-
+    problem = F.when(F.array_contains("places", 0), "missing_columns").otherwise(F.col("problem"))
+    inputs = F.transform("places", lambda place: text.number(field_at(place)))
     return (
-        join_lookup(read_records(lines), places, ["file_id"], size)
+        placed_records(lines, layouts)
         .withColumn("problem", problem)
-        .withColumn("inputs", F.when(F.isnull("problem"), F.transform("places", value_at)))
+        .withColumn("inputs", F.when(F.isnull("problem"), inputs))
         .selectExpr(
             *map(sql.quote, lines.columns),
             "problem",
