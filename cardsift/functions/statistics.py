@@ -52,13 +52,13 @@ def digamma(value: str | int) -> str:
 
 def yeo_johnson(value: str, power: str) -> str:
     """The Yeo-Johnson transform (Yeo and Johnson 2000), not standardised."""
-    return yeo_johnson_of_log(f"signum({value})", f"log1p(abs({value}))", power)
+    exponent = f"if({value} < 0, 2 - {power}, {power})"
+    return f"signum({value}) * {box_cox_of_log(f'log1p(abs({value}))', exponent)}"
 
 
-def yeo_johnson_of_log(sign: str, log_size: str, power: str) -> str:
-    """The same, from a value's sign and ln(1 + |value|), which all powers share."""
-    exponent = f"if({sign} < 0, 2 - {power}, {power})"
-    return f"{sign} * if({exponent} = 0, {log_size}, expm1({exponent} * {log_size}) / {exponent})"
+def box_cox_of_log(logarithm: str, exponent: str) -> str:
+    """(x^exponent - 1) / exponent from ln(x), which is also its value at exponent 0."""
+    return f"if({exponent} = 0, {logarithm}, expm1({exponent} * {logarithm}) / {exponent})"
 
 
 def stability_index(baseline_counts: str, counts: str) -> str:

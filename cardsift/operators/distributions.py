@@ -55,10 +55,13 @@ def transform_comparison(
         for name, power in fitted.powers.items()
         for stage, column in (("before", name), ("after", f"{name}_after"))
     ]
+    bins = ColumnProfile(both, [column for column, *_ in stages]).histograms(n_bins)
+    for name in fitted.rescaled:
+        is_own = f"feature = {sql.string(f'{name}_after')}"
+        edges = {edge: f"if({is_own}, {fitted.unscaled(name, edge)}, {edge})" for edge in _BIN[:2]}
+        bins = sql.with_formulas(bins, edges)
     schema = "feature string, original string, stage string, fitted_power double"
-    return (
-        ColumnProfile(both, [column for column, *_ in stages])
-        .histograms(n_bins)
-        .join(F.broadcast(local_table(df.sparkSession, stages, schema)), "feature")
-        .selectExpr("original as feature", "stage", "bin_no", "fitted_power", *_BIN, "skewness")
+    named = bins.join(F.broadcast(local_table(df.sparkSession, stages, schema)), "feature")
+    return named.selectExpr(
+        "original as feature", "stage", "bin_no", "fitted_power", *_BIN, "skewness"
     )

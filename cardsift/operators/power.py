@@ -1,19 +1,22 @@
 """The Yeo-Johnson power transform, fitted by maximum likelihood over all rows.
 
 One scan evaluates a few candidate powers for every column at once. The likelihood is concave in
-the power, so the best candidate's neighbours bracket the optimum, and a parabola through the
-nearest three proposes the next candidates. About four scans settle a typical column.
+the power, so the signs of its derivative bracket the optimum, and a secant proposes the next
+candidates. About four scans settle a typical column.
 
 A column that varies little around a large value can have an optimum at which its values would
-overflow or all round to one number. It gets the most likely power at which they do not.
+overflow or round to the same number. The search therefore works on `_Anchored` values, which have
+the same shape at any power and always fit a double.
 """
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,110 +26,148 @@ from cardsift.operators.stage import Stage
 from cardsift.plans.long_form import melt, name_at
 from cardsift.plans.staging import local_table
 
-SKEW_LIMIT = 1.0
+logger = logging.getLogger(__name__)
 
-# The range of exponent * ln(1 + |x|) in which values stay distinct and their moments finite.
-USABLE_GROWTH = (-20, 160)
+SKEW_LIMIT = 1.0
 
 # Powers are searched in whole ticks, and end within two ticks (0.00006) of the optimum.
 _TICK = 2.0**-15
 _FIRST_POWERS = (-1, 0, 0.5, 1, 1.5, 2, 3)
-_LEAST_LOG_SIZE = 1e-8
+# Transformed values are of use while their moments are finite and seven digits tell them apart.
+_LARGEST_VALUE = 1e70
+_LEAST_RELATIVE_RANGE = 1e-9
 
 
-def _fit_statistics(
-    df: DataFrame, origins: Mapping[str, float], powers: Iterable[tuple[int, float]]
-) -> DataFrame:
-    """How well each (position, power) normalises its column.
+def _anchor(column: Summary, power: float) -> float:
+    """The end of the column's range at which the transform is steepest."""
+    return column.hi if power > 1 else column.lo
+
+
+class _Anchored(NamedTuple):
+    """SQL for the transform, shifted and scaled to be 0 with slope 1 at an anchor.
 
-    A column of one sign may be measured from its least magnitude, its origin. That rescales the
-    transformed values by a known factor, and keeps the digits that tell them apart.
+    `log_slope` is the logarithm of its slope, and the other two are derivatives by the power.
     """
-    candidates = local_table(df.sparkSession, powers, "position int, power double")
-    origin = f"double({sql.array(map(sql.double, origins.values()))}[position])"
-    log_size = f"log1p((abs(value) - {origin}) / (1 + {origin}))"
-    spread = f"ln(var_pop(after)) / 2 + log1p({origin})"
+
+    after: str
+    after_by_power: str
+    log_slope: str
+    log_slope_by_power: str
+
+    @classmethod
+    def of(cls, value: str, power: str, anchor: str) -> _Anchored:
+        side, size = f"if({anchor} < 0, -1D, 1D)", f"abs({anchor})"
+        exponent, reached = f"if({anchor} < 0, 2 - {power}, {power})", f"({side} * {value})"
+        # In logarithms, the way from the anchor to the value: on its side of zero, and beyond.
+        own = f"if({reached} < 0, 0D, {reached})"
+        near = f"""if(2 * {own} > {size},
+            log1p(({own} - {size}) / (1 + {size})), log1p({own}) - log1p({size}))"""
+        far, mirrored = f"if({reached} < 0, log1p(-{reached}), 0D)", f"(2 - {exponent})"
+
+        def total(within: str, beyond: str) -> str:
+            damped = f"pow(1 + {size}, 1 - {exponent}) * ({beyond})"
+            return f"((1 + {size}) * {within} + if({reached} < 0, {damped}, 0D))"
+
+        rest = statistics.box_cox_of_log(far, mirrored)
+        rest_by_power = f"log1p({size}) * {rest} + {_by_exponent(far, mirrored)}"
+        return cls(
+            after=f"{side} * {total(statistics.box_cox_of_log(near, exponent), f'-{rest}')}",
+            after_by_power=total(_by_exponent(near, exponent), rest_by_power),
+            log_slope=f"({exponent} - 1) * ({near} - {far})",
+            log_slope_by_power=f"{side} * ({near} - {far})",
+        )
+
+
+def _by_exponent(logarithm: str, exponent: str) -> str:
+    """The derivative of `statistics.box_cox_of_log` by its exponent."""
+    growth = f"({exponent} * {logarithm})"
+    return f"""if(abs({growth}) < 1e-8, {logarithm} * {logarithm} / 2,
+        ({growth} * exp({growth}) - expm1({growth})) / ({exponent} * {exponent}))"""
+
+
+def _fit_statistics(
+    df: DataFrame, columns: Sequence[str], candidates: Iterable[tuple[int, float, float]]
+) -> DataFrame:
+    """How well each (position, power, anchor) normalises its column."""
+    listed = local_table(df.sparkSession, candidates, "position int, power double, anchor double")
+    formulas = _Anchored.of("value", "power", "anchor")._asdict()
     aggregates = {
         "n_values": "count(*)",
-        "log_likelihood": f"(power - 1) * sum(sign * log_size) - count(*) * ({spread})",
+        "log_likelihood": "sum(log_slope) - count(*) * ln(var_pop(after)) / 2",
+        "derivative": """sum(log_slope_by_power)
+            - count(*) * try_divide(covar_pop(after, after_by_power), var_pop(after))""",
         "skew_before": statistics.skewness("value"),
         "skew_after": statistics.skewness("after"),
     }
     return (
-        melt(df, list(origins))
-        .selectExpr("*", "signum(value) as sign", f"{log_size} as log_size")
-        .join(F.broadcast(candidates), "position")
-        .withColumn("after", F.expr(statistics.yeo_johnson_of_log("sign", "log_size", "power")))
+        melt(df, columns)
+        .join(F.broadcast(listed), "position")
+        .select("*", *sql.named(formulas))
         .groupBy("position", "power")
         .agg(*sql.named(aggregates))
     )
 
 
+def _fits_doubles(column: Summary, power: float) -> bool:
+    ends = np.array([column.lo, column.hi])
+    exponents, log_sizes = np.where(ends < 0, 2 - power, power), np.log1p(np.abs(ends))
+    with np.errstate(all="ignore"):
+        sizes = np.where(exponents == 0, log_sizes, np.expm1(exponents * log_sizes) / exponents)
+    lo, hi = np.sign(ends) * sizes
+    return sizes.max() < _LARGEST_VALUE and hi - lo > _LEAST_RELATIVE_RANGE * sizes.max()
+
+
 class _Search:
     """The powers tried for one column, in ticks, and the choice of the next ones."""
 
-    def __init__(self, column: Summary) -> None:
-        def exponent_at(growth: float, size: float) -> float:
-            return growth / max(math.log1p(max(size, 0)), _LEAST_LOG_SIZE)
-
-        # Positive values are raised to the power, and negative ones to 2 - power.
-        flat, steep = USABLE_GROWTH
-        least = max(exponent_at(flat, column.lo), 2 - exponent_at(steep, -column.lo))
-        greatest = min(exponent_at(steep, column.hi), 2 - exponent_at(flat, -column.hi))
-        self._least, self._greatest = math.ceil(least / _TICK), math.floor(greatest / _TICK)
-        self._likelihood: dict[int, float] = {}
+    def __init__(self) -> None:
+        self._derivative: dict[int, float] = {}
 
     @property
     def best_power(self) -> float:
-        return max(self._likelihood, key=self._likelihood.get) * _TICK
+        return min(self._bracket(), key=lambda tick: abs(self._derivative[tick])) * _TICK
 
-    def record(self, power: float, likelihood: float | None) -> None:
-        usable = likelihood is not None and math.isfinite(likelihood)
-        self._likelihood[round(power / _TICK)] = likelihood if usable else -math.inf
+    def record(self, power: float, derivative: float | None) -> None:
+        """Where the values have collapsed, the way leads back to 1, which changes nothing."""
+        is_usable = derivative is not None and np.isfinite(derivative)
+        self._derivative[round(power / _TICK)] = derivative if is_usable else 1 - power
 
     def next_powers(self) -> list[float]:
         """What to try next; nothing once the best power is closely bracketed."""
-        ticks = self._proposals() if self._likelihood else {p / _TICK for p in _FIRST_POWERS}
-        allowed = {min(max(tick, self._least), self._greatest) for tick in ticks}
-        return [tick * _TICK for tick in allowed - self._likelihood.keys()]
+        powers = {tick * _TICK for tick in self._proposals()} if self._derivative else _FIRST_POWERS
+        return [float(power) for power in powers if round(power / _TICK) not in self._derivative]
+
+    def _bracket(self) -> tuple[int | None, int | None]:
+        """The last power at which the likelihood rises, and the next one that was tried."""
+        lo = max((tick for tick, rise in self._derivative.items() if rise > 0), default=None)
+        return lo, min((tick for tick in self._derivative if lo is None or tick > lo), default=None)
 
     def _proposals(self) -> set[int]:
-        tried = sorted(self._likelihood)
-        best = max(tried, key=self._likelihood.get)
-        at = tried.index(best)
-        if len(tried) == 1:
-            return {best - 2, best + 2}
-        if at in (0, len(tried) - 1):
-            stride = best - tried[1 if at == 0 else -2]
-            inwards = best + (2 if at == 0 else -2)
-            return {inwards, *(best + stride * factor for factor in (1, 2, 4, 8, 16, 32))}
-
-        lo, hi = tried[at - 1], tried[at + 1]
-        farther = max(lo, hi, key=lambda tick: abs(tick - best))
-        if abs(farther - best) <= 2:
+        lo, hi = self._bracket()
+        if lo is None or hi is None:
+            return {(hi if lo is None else lo) * factor for factor in (2, 4, 8, 16, 32, 64)}
+        if hi - lo <= 2:
             return set()
-        peak = self._vertex(*sorted(sorted(tried, key=lambda tick: abs(tick - best))[:3]))
-        if peak is None or not lo < peak < hi:
-            peak = self._vertex(lo, best, hi)
-        proposed = set() if peak is None else {peak - 2, peak, peak + 2}
-        # Halving the bracket as well guarantees progress where a parabola fits badly.
-        return {tick for tick in proposed | {(best + farther) // 2} if lo < tick < hi}
-
-    def _vertex(self, left: int, middle: int, right: int) -> int | None:
-        """The peak of the parabola through three tried powers, if it has one."""
-        first = (self._likelihood[middle] - self._likelihood[left]) / (middle - left)
-        second = (self._likelihood[right] - self._likelihood[middle]) / (right - middle)
-        if not 0 < first - second < math.inf:
-            return None
-        return round((left + middle) / 2 + first / (first - second) * (right - left) / 2)
+        # Halving the bracket as well guarantees progress where the secant fits badly.
+        proposed = {(lo + hi) // 2}
+        (a, rise_a), (b, rise_b) = sorted(self._derivative.items(), key=lambda it: abs(it[1]))[:2]
+        if rise_a != rise_b:
+            root = round(a + (b - a) * rise_a / (rise_a - rise_b))
+            proposed |= {root - 1, root + 1}
+        return {tick for tick in proposed if lo < tick < hi}
 
 
 @dataclass
 class PowerTransform(Stage):
-    """Transforms the columns whose skewness exceeds `SKEW_LIMIT` in magnitude, in place."""
+    """Transforms the columns whose skewness exceeds `SKEW_LIMIT` in magnitude, in place.
+
+    Doubles cannot hold the transformed values of the `rescaled` columns. Those keep their power,
+    order and shape, but are shifted and scaled to be 0 with slope 1 at their anchor.
+    """
 
     powers: dict[str, float]
-    origins: dict[str, float]
+    anchors: dict[str, float]
+    rescaled: list[str]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> PowerTransform:
@@ -136,17 +177,23 @@ class PowerTransform(Stage):
     def from_summaries(cls, df: DataFrame, columns: Mapping[str, Summary]) -> PowerTransform:
         """Fit columns that have already been summarised."""
         skewed = {name: it for name, it in columns.items() if abs(it.skewness or 0) > SKEW_LIMIT}
-        origins = {name: max(it.lo, -it.hi, 0.0) for name, it in skewed.items()}
-        searches = [_Search(summary) for summary in skewed.values()]
+        summaries, searches = list(skewed.values()), [_Search() for _ in skewed]
         while todo := [(at, p) for at, search in enumerate(searches) for p in search.next_powers()]:
-            scan = _fit_statistics(df, origins, todo).select("position", "power", "log_likelihood")
-            for position, power, likelihood in sorted(scan.collect()):
-                searches[position].record(power, likelihood)
-        return cls({name: search.best_power for name, search in zip(skewed, searches)}, origins)
+            candidates = [(at, power, _anchor(summaries[at], power)) for at, power in todo]
+            scan = _fit_statistics(df, list(skewed), candidates)
+            for at, *tried in sorted(scan.select("position", "power", "derivative").collect()):
+                searches[at].record(*tried)
+
+        powers = {name: search.best_power for name, search in zip(skewed, searches)}
+        rescaled = [name for name in skewed if not _fits_doubles(skewed[name], powers[name])]
+        for name in rescaled:
+            logger.warning("Doubles cannot hold %s at power %s; it is rescaled", name, powers[name])
+        return cls(powers, {name: _anchor(skewed[name], powers[name]) for name in skewed}, rescaled)
 
     def report(self, train: DataFrame) -> DataFrame:
         """Each column's power and log-likelihood, and its skewness before and after."""
-        return _fit_statistics(train, self.origins, enumerate(self.powers.values())).select(
+        fitted = zip(range(len(self.powers)), self.powers.values(), self.anchors.values())
+        return _fit_statistics(train, list(self.powers), fitted).select(
             name_at(list(self.powers)).alias("feature"),
             "n_values",
             "skew_before",
@@ -157,7 +204,18 @@ class PowerTransform(Stage):
 
     def formula(self, name: str) -> str:
         """SQL for one transformed column."""
-        return statistics.yeo_johnson(sql.finite(name), sql.double(self.powers[name]))
+        value, power = sql.finite(name), sql.double(self.powers[name])
+        if name in self.rescaled:
+            return _Anchored.of(value, power, sql.double(self.anchors[name])).after
+        return statistics.yeo_johnson(value, power)
+
+    def unscaled(self, name: str, transformed: str) -> str:
+        """SQL that takes a value of `formula` to the plain transform's scale, rounding and all."""
+        if name not in self.rescaled:
+            return transformed
+        power, anchor = sql.double(self.powers[name]), sql.double(self.anchors[name])
+        slope = f"pow(1 + abs({anchor}), signum({anchor}) * ({power} - 1))"
+        return f"{statistics.yeo_johnson(anchor, power)} + {slope} * {transformed}"
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return sql.with_formulas(df, {name: self.formula(name) for name in self.powers})

@@ -1,10 +1,13 @@
 """Slow, direct versions of the statistics, written from their definitions."""
 
 import math
+from decimal import MAX_EMAX, MIN_EMIN, Context, Decimal, localcontext
 
 import numpy as np
 import pandas as pd
 
+_WIDE = Context(prec=34, Emin=MIN_EMIN, Emax=MAX_EMAX)
+
 
 def finite_values(column: pd.Series) -> np.ndarray:
     values = column.to_numpy(float, na_value=np.nan)
@@ -62,6 +65,24 @@ def yeo_johnson(values: np.ndarray, power: float) -> np.ndarray:
     return side(np.maximum(values, 0), power) - side(np.maximum(-values, 0), 2 - power)
 
 
-def log_likelihood(values: np.ndarray, power: float) -> float:
-    jacobian = (power - 1) * np.sum(np.sign(values) * np.log1p(np.abs(values)))
-    return jacobian - len(values) / 2 * math.log(yeo_johnson(values, power).var())
+def centred_yeo_johnson(values: np.ndarray, power: float) -> np.ndarray:
+    """The transform less its mean, in decimals, whose exponents have room for any power."""
+    signs = np.array([Decimal(-1 if value < 0 else 1) for value in values])
+    exponents = 1 + signs * (Decimal(power) - 1)
+    raised = signs * (1 + abs(np.array([*map(Decimal, values)]))) ** exponents / exponents
+    constants = signs / exponents
+    shifted = raised - (constants - constants[0])
+    return shifted - shifted.mean()
+
+
+def skew_after(values: np.ndarray, power: float) -> float:
+    with localcontext(_WIDE):
+        centred = centred_yeo_johnson(values, power)
+        return pd.Series(centred / abs(centred).max()).astype(float).skew()
+
+
+def log_likelihood(values: np.ndarray, power: float) -> Decimal:
+    with localcontext(_WIDE):
+        logs = sum((1 + abs(value)).ln().copy_sign(value) for value in map(Decimal, values))
+        variance = (centred_yeo_johnson(values, power) ** 2).mean()
+        return (Decimal(power) - 1) * logs - len(values) * variance.ln() / 2

@@ -9,9 +9,10 @@ import pytest
 from cardsift.operators.cleaning import drop_repeats
 from cardsift.operators.coercion import TypeCoercion
 from cardsift.operators.columns import align_features, text_columns
+from cardsift.operators.distributions import transform_comparison
 from cardsift.operators.feature_set import FeatureSet
 from cardsift.operators.features import AmountFeatures, TimeFeatures
-from cardsift.operators.power import USABLE_GROWTH, PowerTransform
+from cardsift.operators.power import PowerTransform
 from cardsift.operators.preparation import prepare
 from cardsift.operators.scaling import Scaler
 from cardsift.operators.validation import validate_rows
@@ -87,12 +88,6 @@ def assert_most_likely(values: np.ndarray, power: float) -> None:
         assert near > far
 
 
-def assert_greatest_usable(values: np.ndarray, power: float) -> None:
-    """The likelihood still rises, but a greater power would leave the usable range."""
-    assert brute_force.log_likelihood(values, power) < brute_force.log_likelihood(values, power + 1)
-    assert power == pytest.approx(USABLE_GROWTH[1] / np.log1p(values.max()), abs=1e-4)
-
-
 def test_powers_maximise_the_likelihood(spark, tmp_path, data_dir):
     rows = stored(data_dir, "card_txns")
     values = {name: brute_force.finite_values(rows[name]) for name in MEASURES}
@@ -103,18 +98,18 @@ def test_powers_maximise_the_likelihood(spark, tmp_path, data_dir):
     written = current_run(spark, tmp_path).read_table("transformed").toPandas()
     for row in report:
         before = values[row.feature]
-        after = brute_force.yeo_johnson(before, row.fitted_power)
-        if before.min() < 1e5:
-            assert_most_likely(before, row.fitted_power)
-        else:
-            assert_greatest_usable(before, row.fitted_power)
+        assert_most_likely(before, row.fitted_power)
         assert row.log_likelihood == pytest.approx(
-            brute_force.log_likelihood(before, row.fitted_power)
+            float(brute_force.log_likelihood(before, row.fitted_power))
         )
         assert (row.n_values, row.skew_after) == pytest.approx(
-            (len(before), pd.Series(after / after.std()).skew())
+            (len(before), brute_force.skew_after(before, row.fitted_power))
         )
-        np.testing.assert_allclose(np.sort(written[row.feature].dropna()), np.sort(after))
+        after = written[row.feature].dropna()
+        assert after.skew() == pytest.approx(row.skew_after)
+        if before.min() < 1e5:
+            wanted = brute_force.yeo_johnson(before, row.fitted_power)
+            np.testing.assert_allclose(np.sort(after), np.sort(wanted))
 
 
 def test_a_power_far_outside_the_first_guesses_is_found(spark):
@@ -125,12 +120,31 @@ def test_a_power_far_outside_the_first_guesses_is_found(spark):
     assert_most_likely(-small, powers["v2"])
 
 
-def test_values_far_from_zero_stay_finite_and_in_order(spark):
+def test_values_far_from_zero_get_their_best_power_and_stay_in_order(spark, caplog):
     tail = np.sort(np.random.default_rng(0).exponential(1, 100))
-    df = frame(spark, v1=1000 + tail, v2=tail - 1000, v3=3 + tail)
-    stage = PowerTransform.fit(df, ["v1", "v2", "v3"])
-    assert_most_likely(3 + tail, stage.powers["v3"])
-    assert stage.transform(df).toPandas().diff()[1:].gt(0).all(axis=None)
+    columns = {"v1": 1000 + tail, "v2": tail - 1000, "v3": 3 + tail}
+    columns |= {"v4": 100 + 10 * tail, "v5": 1000 + 100 * tail}
+    df = frame(spark, **columns)
+    stage = PowerTransform.fit(df, list(columns))
+    after = stage.transform(df).toPandas()
+    assert after.diff()[1:].gt(0).all(axis=None)
+    for name, values in columns.items():
+        assert_most_likely(values, stage.powers[name])
+        wanted = brute_force.skew_after(values, stage.powers[name])
+        assert after[name].skew() == pytest.approx(wanted)
+        assert (f"cannot hold {name}" in caplog.text) == (name != "v3")
+
+
+def test_histograms_of_a_rescaled_column_keep_the_plain_edges(spark):
+    values = 100 + np.random.default_rng(0).exponential(10, 300)
+    bins = transform_comparison(frame(spark, v1=values), ["v1"]).toPandas()
+    bins = bins.query("stage == 'after'").sort_values("bin_no")
+    power = bins.fitted_power.iloc[0]
+    exact = brute_force.centred_yeo_johnson(values, power).astype(float)
+    assert bins.n_rows.tolist() == np.histogram(exact, 50)[0].tolist()
+    plain = brute_force.yeo_johnson(values, power)
+    edges = [bins.bin_lo.iloc[0], bins.bin_hi.iloc[-1]]
+    np.testing.assert_allclose(edges, [plain.min(), plain.max()], rtol=1e-15)
 
 
 def test_comparisons_show_the_most_skewed_measures(spark, small_dir):
