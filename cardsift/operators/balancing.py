@@ -6,6 +6,7 @@ Oversampling is not a stage of the feature set, because it must never run on hel
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from cardsift.functions import draws, sql
 from cardsift.operators.columns import pick
 from cardsift.plans.concurrency import run_together
 from cardsift.plans.lookup import join_lookup
-from cardsift.plans.neighbours import as_points, gathered, nearest, nearest_approx
+from cardsift.plans.neighbours import as_points, gathered, nearest, nearest_approx, no_neighbours
 from cardsift.plans.running_totals import with_row_number
 from cardsift.plans.staging import checkpointed, local_table
 from cardsift.schema import ID, LABEL, SPLIT
@@ -58,7 +59,11 @@ def shortfall(sizes: ClassSizes, settings: BalanceSettings = BalanceSettings())
 
 
 class Oversampler:
-    """Makes synthetic frauds from labelled rows whose `columns` are all finite."""
+    """Makes synthetic frauds from labelled rows whose `columns` are all finite.
+
+    Distances are measured over `columns`; the `carried` ones are only interpolated. `sizes` spares
+    a scan where the classes have been counted already.
+    """
 
     def __init__(
         self,
@@ -67,27 +72,42 @@ class Oversampler:
         settings: BalanceSettings = BalanceSettings(),
         seed: int = DEFAULT_SEED,
         id_column: str = ID,
+        carried: Sequence[str] = (),
+        sizes: ClassSizes | None = None,
     ) -> None:
-        self._spark = rows.sparkSession
-        self._rows = pick(rows, id_column, LABEL, *columns)
-        self._points = as_points(rows, columns, id_column, tag=LABEL)
-        self._columns, self._settings, self._seed = columns, settings, seed
-        self.sizes = class_sizes(rows)
+        self._spark, self._settings, self._seed = rows.sparkSession, settings, seed
+        self._measured, self._columns, self._id_column = columns, [*columns, *carried], id_column
+        self._rows = pick(rows, id_column, LABEL, *self._columns)
+        self.sizes = sizes or class_sizes(rows)
         self._wanted = shortfall(self.sizes, settings)
-        self._frauds = gathered(self._points.where("tag = 1" if self._wanted else "false"))
-        self._fraud_bytes = self.sizes.fraud * 8 * (len(columns) + 8)
+        self._fraud_bytes = self.sizes.fraud * 8 * (len(self._columns) + 8)
+        frauds = as_points(rows, self._columns, id_column, tag=LABEL).where("tag = 1")
+        self._frauds = gathered(frauds)
+        self._fraud_points = self._frauds.withColumn("vector", F.slice("vector", 1, len(columns)))
+
+    @cached_property
+    def near_frauds(self) -> DataFrame:
+        """Each fraud's nearest other frauds, as `neighbours.nearest` lists them."""
+        return self._nearest(self._fraud_points)
+
+    @cached_property
+    def near_rows(self) -> DataFrame:
+        """Each fraud's nearest other rows of either class, with the label as `neighbour_tag`."""
+        return self._nearest(as_points(self._rows, self._measured, self._id_column, tag=LABEL))
 
     def smote(self) -> DataFrame:
         """Exactly the missing frauds, each from a base drawn uniformly with replacement.
 
         Returns base_id, draw_no (from 1), neighbour_id, u and the columns.
         """
-        bases = with_row_number(self._neighbourhoods(), ["base_id"], "base_no")
-        drawn = self._spark.range(1, self._wanted + 1, 1, self._n_tasks()).toDF("draw_no")
-        base_no = draws.integer_below(max(self.sizes.fraud, 1), "base", self._seed, "draw_no") + 1
         size = self._fraud_bytes * (self._settings.neighbours + 1)
-        joined = join_lookup(drawn.withColumn("base_no", base_no), bases, ["base_no"], size)
-        return self._interpolate(joined)
+        drawn = join_lookup(self._drawn_bases(), self._numbered_bases(), ["base_no"], size)
+        return self._interpolate(drawn)
+
+    def smote_by_base(self) -> DataFrame:
+        """Like `smote`, but with draw_no counting from 1 within each base."""
+        quotas = self._drawn_bases().groupBy("base_no").agg(F.count("*").alias("quota"))
+        return self._interpolate(self._dealt(quotas.join(self._numbered_bases(), "base_no")))
 
     def adasyn(self) -> DataFrame:
         """About the missing frauds, shared by how many legitimate rows surround each base.
@@ -98,25 +118,15 @@ class Oversampler:
 
         def count_surroundings() -> DataFrame:
             legit = F.expr("int(count_if(neighbour_tag = 0)) as legit_neighbours")
-            by_base = self._nearest(self._points).groupBy(F.col("id").alias("base_id"))
-            return checkpointed(by_base.agg(legit))
+            pairs = self.near_rows if self._wanted else no_neighbours(self._spark)
+            return checkpointed(pairs.groupBy(F.col("id").alias("base_id")).agg(legit))
 
         surrounded, bases = run_together(self._spark, count_surroundings, self._neighbourhoods)
         total = surrounded.agg(F.sum("legit_neighbours")).first()[0] or 1
         counts = range(self._settings.neighbours + 1)
         quotas = sql.array(f"{round(Fraction(self._wanted * n, total))}L" for n in counts)
-
-        # One base can be owed most of the rows, so quotas are dealt out in chunks.
-        chunk_starts = f"sequence(1L, quota, {DRAWS_PER_CHUNK}L)"
-        chunk = f"sequence(start, least(quota, start + {DRAWS_PER_CHUNK - 1}))"
-        drawn = (
-            surrounded.withColumn("quota", F.expr(f"{quotas}[legit_neighbours]"))
-            .where("quota > 0")
-            .join(bases, "base_id")
-            .withColumn("start", F.expr(f"explode({chunk_starts})"))
-            .repartition(self._n_tasks(), "base_id", "start")
-            .withColumn("draw_no", F.expr(f"explode({chunk})"))
-        )
+        owed = surrounded.withColumn("quota", F.expr(f"{quotas}[legit_neighbours]"))
+        drawn = self._dealt(owed.where("quota > 0").join(bases, "base_id"))
         return self._interpolate(drawn, "legit_neighbours")
 
     def balanced(self, synthetic: DataFrame | None = None) -> DataFrame:
@@ -131,13 +141,32 @@ class Oversampler:
         return real.unionByName(added, allowMissingColumns=True)
 
     def _nearest(self, candidates: DataFrame) -> DataFrame:
+        frauds, k = self._fraud_points, self._settings.neighbours
         if self._settings.exact_neighbours:
-            return nearest(self._frauds, candidates, self._settings.neighbours)
-        return nearest_approx(self._frauds, candidates, self._settings.neighbours, seed=self._seed)
+            return nearest(frauds, candidates, k)
+        return nearest_approx(frauds, candidates, k, seed=self._seed)
+
+    def _drawn_bases(self) -> DataFrame:
+        drawn = self._spark.range(1, self._wanted + 1, 1, self._n_tasks()).toDF("draw_no")
+        base_no = draws.integer_below(max(self.sizes.fraud, 1), "base", self._seed, "draw_no") + 1
+        return drawn.withColumn("base_no", base_no)
+
+    def _numbered_bases(self) -> DataFrame:
+        return with_row_number(self._neighbourhoods(), ["base_id"], "base_no")
+
+    def _dealt(self, bases: DataFrame) -> DataFrame:
+        """Each base `quota` times. One can be owed most of the rows, so they go out in chunks."""
+        chunk = f"sequence(start, least(quota, start + {DRAWS_PER_CHUNK - 1}))"
+        return (
+            bases.withColumn("start", F.expr(f"explode(sequence(1L, quota, {DRAWS_PER_CHUNK}L))"))
+            .repartition(self._n_tasks(), "base_id", "start")
+            .withColumn("draw_no", F.expr(f"explode({chunk})"))
+        )
 
     def _neighbourhoods(self) -> DataFrame:
         """Each fraud's id and `base` vector, with its nearest frauds in order as `neighbours`."""
-        pairs = self._nearest(self._frauds).select("id", "neighbour_rank", "neighbour_id")
+        found = self.near_frauds if self._wanted else no_neighbours(self._spark)
+        pairs = found.select("id", "neighbour_rank", "neighbour_id")
         vectors = self._frauds.selectExpr("id as neighbour_id", "vector")
         neighbour = F.struct("neighbour_rank", "neighbour_id", "vector")
         return (

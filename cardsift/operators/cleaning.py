@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql
@@ -31,25 +31,52 @@ def _by_value(df: DataFrame, columns: Sequence[str]) -> GroupedData:
 
 def duplicate_groups(df: DataFrame, id_column: str = ID) -> DataFrame:
     """One row per group of equal rows: its values, first_<id>, last_<id> and `copies`."""
-    return _by_value(df, [name for name in df.columns if name != id_column]).agg(
+    columns = [name for name in df.columns if name != id_column]
+    return _by_value(df, columns).agg(*_group_summary(id_column))
+
+
+def _group_summary(id_column: str) -> list[Column]:
+    return [
         F.min(id_column).alias(f"first_{id_column}"),
         F.max(id_column).alias(f"last_{id_column}"),
         F.count("*").alias("copies"),
+    ]
+
+
+def retained_copies(df: DataFrame, strategy: str = "keep_first", id_column: str = ID) -> DataFrame:
+    """first_<id>, last_<id> and `copies` of each group of equal rows, and its `retained` row.
+
+    That row is exactly as it came. To keep the shuffle narrow, it carries only those of its values
+    that the group's key does not spell, such as infinities.
+    """
+    columns = [name for name in df.columns if name != id_column]
+    floating = [name for name, kind in df.dtypes if kind in ("double", "float") and name in columns]
+    special = {
+        name: f"if({sql.finite(name)} is null or {sql.quote(name)} = 0, {sql.quote(name)}, null)"
+        for name in floating
+    }
+    own = F.struct(id_column, *sql.named(special))
+    extreme_by = F.max_by if _keeps_last(strategy) else F.min_by
+    groups = _by_value(df.withColumn("_own", own), columns).agg(
+        *_group_summary(id_column), extreme_by("_own", id_column).alias("_own")
     )
+    restored = {name: sql.quote(name) for name in df.columns}
+    restored |= {name: f"coalesce(_own.{sql.quote(name)}, {sql.quote(name)})" for name in floating}
+    restored[id_column] = f"_own.{sql.quote(id_column)}"
+    return groups.withColumn("retained", F.struct(*sql.named(restored))).drop(*columns, "_own")
 
 
-def retained_id(strategy: str, id_column: str = ID) -> str:
-    """The column of `duplicate_groups` that a strategy keeps; 'drop' keeps the first copy."""
+def _keeps_last(strategy: str) -> bool:
+    """Both 'drop' and 'keep_first' keep the first copy."""
     require_choice("duplicate strategy", strategy, "drop", "keep_first", "keep_last")
-    return f"last_{id_column}" if strategy == "keep_last" else f"first_{id_column}"
+    return strategy == "keep_last"
 
 
 def drop_repeats(
     df: DataFrame, columns: Sequence[str], strategy: str = "keep_first", id_column: str = ID
 ) -> DataFrame:
     """Keep one row, with all its other columns, of each group equal in `columns`."""
-    last = retained_id(strategy, id_column).startswith("last")
-    extreme, extreme_by = (F.max, F.max_by) if last else (F.min, F.min_by)
+    extreme, extreme_by = (F.max, F.max_by) if _keeps_last(strategy) else (F.min, F.min_by)
     others = [name for name in df.columns if name not in (*columns, id_column)]
     kept = _by_value(df, columns).agg(
         extreme(id_column).alias(id_column),

@@ -13,7 +13,7 @@ from cardsift.operators.columns import pick
 from cardsift.operators.stage import Stage
 from cardsift.plans.long_form import melt, name_at
 from cardsift.plans.moments import column_moments
-from cardsift.plans.neighbours import as_points, nearest
+from cardsift.plans.neighbours import as_points, nearest, nearest_approx
 from cardsift.plans.order_statistics import column_quantiles
 from cardsift.plans.staging import checkpointed
 from cardsift.schema import ID
@@ -69,38 +69,48 @@ class NeighbourImputer(Stage):
     """Fills a value with its mean over the `k` nearest training rows that have it.
 
     A row that shares no column with any such donor gets the column's mean. This stage searches
-    and joins, so a stream must apply it inside `foreachBatch`.
+    and joins, so a stream must apply it inside `foreachBatch`. Unless it is `exact`, a few donors
+    are not the very nearest, and large tables cost far less.
     """
 
     donors: DataFrame
     means: dict[str, float | None]
     k: int
     id_column: str
+    exact: bool = True
 
     @classmethod
     def fit(
-        cls, df: DataFrame, columns: Sequence[str], k: int = 5, id_column: str = ID
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        k: int = 5,
+        id_column: str = ID,
+        exact: bool = True,
     ) -> NeighbourImputer:
         means = SimpleImputer.fit(df, columns, "mean").fills
-        return cls(as_points(df, columns, id_column), means, k, id_column)
+        return cls(as_points(df, columns, id_column), means, k, id_column, exact)
 
     def fills(self, df: DataFrame) -> DataFrame:
-        """One row per missing value: the id, feature, filled_value and n_donors."""
+        """One row per missing value: the id, feature, filled_value, n_donors and donor_ids."""
         columns = list(self.means)
         gaps = missing_cells(df, columns)
         queries = checkpointed(as_points(gaps, columns, self.id_column, needs="position"))
         comparable = queries.where("array_max(vector) is not null")
+        search = nearest if self.exact else nearest_approx
+        donors = F.sort_array(F.collect_list(F.struct("neighbour_rank", "neighbour_id")))
         found = (
-            nearest(comparable, self.donors, self.k, skip_self=False)
+            search(comparable, self.donors, self.k, skip_self=False)
             .groupBy("id", "needs")
-            .agg(F.avg("needed_value").alias("donated"), F.count("*").alias("n_donors"))
+            .agg(F.avg("needed_value").alias("donated"), donors["neighbour_id"].alias("donors"))
         )
         means = sql.array(map(sql.double, self.means.values()))
         return queries.join(found, ["id", "needs"], "left").select(
             F.col("id").alias(self.id_column),
             name_at(columns, "needs").alias("feature"),
             F.expr(f"coalesce(donated, {means}[needs]) as filled_value"),
-            F.expr("int(coalesce(n_donors, 0)) as n_donors"),
+            F.expr("coalesce(array_size(donors), 0) as n_donors"),
+            F.expr("coalesce(donors, array()) as donor_ids"),
         )
 
     def apply_fills(self, df: DataFrame, fills: DataFrame) -> DataFrame:

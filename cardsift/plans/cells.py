@@ -1,154 +1,117 @@
-"""Points partitioned around k-means centres, so that a neighbour search is a join on cells."""
+"""Points in k-means regions and cells, so that a neighbour search is a join on cells.
+
+There are about as many regions as each region has cells. Only the regions are broadcast; the cells
+are fitted region by region in tasks and stay a table, so their number has no limit. A query ranks
+the regions, then the cells of its closest regions, and then meets the members of its closest cells.
+
+Points with gaps get regions of their own, by the widest coordinate that they lack. Their centres
+and bounding boxes lack it too, so they are ranked and pruned like all others.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from cardsift.functions import draws, sql
 from cardsift.plans import distances
-from cardsift.plans.distances import Points
+from cardsift.plans.distances import Points, matrix
+from cardsift.plans.lookup import join_lookup
 from cardsift.plans.sampling import draw_rows
-from cardsift.plans.staging import checkpointed, local_table
+from cardsift.plans.staging import checkpointed
 
-MAX_CELLS = 4096
 BLOCK_ROWS = 32_768
 
-_SAMPLE_PER_CELL = 24
+_SAMPLE_PER_CENTRE = 24
 _REFINEMENTS = 5
-_MARGIN = 1e-4
+# A region with over this many times the average share of the points is dealt into several.
+_CROWDING = 4
+_MARGIN = 1e-9
 _MEMBERS_PER_STEP = 4096
-_BLOCK_PAIRS_PER_TASK = 64
-
-# From query vectors and their radii to a query-by-cell matrix of the cells to search.
-Route = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-def _squared_to(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    chunks = distances.squared_lower_bounds(vectors, centres, np.float64)
-    return np.maximum(np.vstack([squared for _, squared in chunks]), 0)
-
+_BYTES_PER_LAYOUT = 64
 
-def _closest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    chunks = distances.squared_lower_bounds(np.nan_to_num(vectors), centres, np.float64)
-    return np.concatenate([squared.argmin(axis=1) for _, squared in chunks])
-
-
-def _fit_centres(points: DataFrame, n_points: int, n_cells: int, seed: int) -> np.ndarray:
-    """Lloyd's k-means on a bounded sample. Centres only steer the search; any would be correct."""
-    drawn = draw_rows(points, n_points, n_cells * _SAMPLE_PER_CELL, "centres", seed, "id")
-    sample = np.nan_to_num(Points.from_arrow(drawn.toArrow()).vector)
-    centres = np.unique(sample[:n_cells], axis=0)
-    for _ in range(_REFINEMENTS):
-        cell = _closest_centre(sample, centres)
-        sizes = np.bincount(cell)
-        sums = np.column_stack([np.bincount(cell, coordinate) for coordinate in sample.T])
-        centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
 
+class Probes(NamedTuple):
+    """How many of its closest regions and cells a query visits; by default all in its radius."""
 
-def centres_by_distance(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each vector, the numbers of all centres from the closest to the farthest."""
-    return _squared_to(centres, vectors).argsort(axis=1, kind="stable")
+    regions: float = math.inf
+    cells: float = math.inf
 
 
 class Cells:
-    """Candidates assigned to their closest centre; those with gaps share one extra cell."""
+    """`members` are the candidates with their `region` and `cell`.
+
+    `outlines` has each cell's size, centre and bounding box. Centres only steer the search: any
+    assignment would be correct, since the boxes are measured from the members.
+    """
 
     def __init__(
         self, candidates: DataFrame, n_candidates: int, cell_rows: float, k: int, seed: int
     ) -> None:
+        n_regions = math.ceil(math.sqrt(n_candidates / cell_rows))
+        size = n_regions * _SAMPLE_PER_CENTRE
+        drawn = draw_rows(candidates, n_candidates, size, "regions", seed, "id").toArrow()
+        sample, schema = matrix(drawn["vector"]), f"{candidates.schema.toDDL()}, region long"
+        place = partial(_place_in_regions, regions=_Regions.fit(sample), copies=k + 1)
+        placed = checkpointed(candidates.mapInArrow(place, schema))
+
+        draw = draws.uniform("cells", seed, "id")
+        centres = checkpointed(
+            placed.select("region", "vector", draw.alias("draw"))
+            .where(F.col("draw") < _SAMPLE_PER_CENTRE / cell_rows)
+            .groupBy("region")
+            .applyInArrow(_fit_cells, "region long, vector array<double>")
+        )
         self._k = k
-        n_cells = min(math.ceil(n_candidates / cell_rows), MAX_CELLS)
-        self.centres = centres = _fit_centres(candidates, n_candidates, n_cells, seed)
-
-        def assign(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in filter(len, blocks):
-                block = block.take(distances.first_copies(Points.from_arrow(block), k + 1))
-                vectors = Points.from_arrow(block).vector
-                cell = _closest_centre(vectors, centres)
-                offset = np.linalg.norm(vectors - centres[cell], axis=1)
-                cell[np.isnan(offset)] = len(centres)
-                block = block.append_column("cell", pa.array(cell, pa.int32()))
-                yield block.append_column("offset", pa.array(offset))
-
-        schema = f"{candidates.schema.toDDL()}, cell int, offset double"
-        self.members = checkpointed(candidates.mapInArrow(assign, schema))
-        self._sizes = np.zeros(len(centres) + 1, dtype=int)
-        self._extents = np.zeros(len(centres) + 1)
-        summary = self.members.groupBy("cell").agg(F.count("*"), F.max("offset"))
-        for cell, size, extent in summary.collect():
-            self._sizes[cell], self._extents[cell] = size, extent
-
-    def closest_cells(self, n_probes: int) -> Route:
-        """Search the `n_probes` closest cells, and more while they hold too few points."""
-        centres, sizes, k = self.centres, self._sizes, self._k
-
-        def route(vectors: np.ndarray, radius: np.ndarray) -> np.ndarray:
-            gap_cell = np.full(len(vectors), len(centres))
-            order = np.column_stack([centres_by_distance(vectors, centres), gap_cell])
-            points_before = sizes[order].cumsum(axis=1) - sizes[order]
-            wanted = (np.arange(len(sizes)) < n_probes) | (points_before <= k)
-            visited = np.empty_like(wanted)
-            np.put_along_axis(visited, order, wanted, axis=1)
-            return visited
-
-        return route
-
-    def cells_in_reach(self) -> Route:
-        """Search every cell that could hold a point within the query's radius.
-
-        A cell's points lie inside its ball and on its side of the plane halfway to the query's
-        closest centre. The distance to either is a lower bound (Lu et al. 2012).
-        """
-        centres, extents = self.centres, self._extents[:-1]
-
-        def route(vectors: np.ndarray, radius: np.ndarray) -> np.ndarray:
-            known = np.mean(~np.isnan(vectors), axis=1, keepdims=True)
-            squared = _squared_to(centres, vectors) * known
-            # Matrix products blur short distances; the margin keeps both bounds lower ones.
-            margin = _MARGIN * (np.sqrt(squared.max(axis=1, keepdims=True)) + extents.max()) + 1e-99
-            to_ball = np.sqrt(squared) - extents - margin
+        self.members = checkpointed(
+            _meet(placed, centres, "region", _place_in_cells, f"{schema}, cell long")
+        )
+        outlines = checkpointed(_outlines(self.members, sample.shape[1]))
+        self.outlines = outlines.where("cell is not null")
+        regions = outlines.where("cell is null").toArrow().sort_by("region")
+        self._regions = candidates.sparkSession.sparkContext.broadcast(regions)
 
-            apart = np.sqrt(_squared_to(centres, centres[squared.argmin(axis=1)]))
-            lead = squared - squared.min(axis=1, keepdims=True) - margin**2
-            to_plane = np.where(known == 1, lead / (2 * (apart + margin)), 0)
+    def visits(self, queries: DataFrame, probes: Probes = Probes()) -> DataFrame:
+        """The queries, which have a `radius`, once for every `cell` that they search.
 
-            reached = np.maximum(to_ball, to_plane) <= radius[:, None]
-            return np.column_stack([reached, np.ones(len(vectors), dtype=bool)])
+        `region_place` and `cell_place` rank it among the query's regions and cells, from 0.
+        """
+        regions = self._regions
 
-        return route
+        def to_regions(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                for rows, targets, places, _ in _routes(block, regions.value, probes.regions):
+                    numbers = pa.array(np.asarray(regions.value["region"])[targets])
+                    routed = block.take(rows).append_column("region", numbers)
+                    yield routed.append_column("region_place", pa.array(places))
+
+        def to_cells(asking: pa.Table, cells: pa.Table) -> pa.Table:
+            cells, keys = cells.sort_by("cell"), asking.select(["id", "needs", "region_place"])
+            rows, targets, _, apart = map(np.concatenate, zip(*_routes(asking, cells, probes.cells)))
+            routed = keys.take(rows).append_column("cell", cells["cell"].take(targets))
+            return routed.append_column("apart", pa.array(apart))
+
+        schema = f"{queries.schema.toDDL()}, region long, region_place long"
+        in_regions = checkpointed(queries.mapInArrow(to_regions, schema))
+        schema = "id long, needs int, region_place long, cell long, apart double"
+        closest_first = Window.partitionBy("id", "needs").orderBy("apart", "cell")
+        return (
+            _meet(in_regions, self.outlines, "region", to_cells, schema)
+            .withColumn("cell_place", F.row_number().over(closest_first) - 1)
+            .where(F.col("cell_place") < probes.cells)
+            .join(queries, ["id", "needs"])
+        )
 
-    def search(self, queries: DataFrame, route: Route, skip_self: bool) -> DataFrame:
-        """The best matches of each query, which has a `radius`, in each block that it visits.
-
-        Both sides of a crowded cell are cut into blocks of about `BLOCK_ROWS`, so that no task
-        holds more than two blocks however the points cluster.
-        """
-        spark, k = queries.sparkSession, self._k
-        visits = self._visits(queries, route)
-        blocks = [
-            (cell, math.ceil(n_visits / BLOCK_ROWS), math.ceil(self._sizes[cell] / BLOCK_ROWS))
-            for cell, n_visits in visits.groupBy("cell").count().collect()
-        ]
-        layout = local_table(spark, blocks, "cell int, query_blocks int, member_blocks int")
-        n_pairs = sum(query_blocks * member_blocks for _, query_blocks, member_blocks in blocks)
-        n_tasks = max(spark.sparkContext.defaultParallelism, n_pairs // _BLOCK_PAIRS_PER_TASK)
-        keys = ["cell", "query_block", "member_block"]
-
-        def side(points: DataFrame, own: str, other: str) -> GroupedData:
-            return (
-                points.join(F.broadcast(layout), "cell")
-                .withColumn(own, F.expr(f"pmod(hash(id), {own}s)"))
-                .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
-                .drop("query_blocks", "member_blocks")
-                .repartition(n_tasks, *keys)
-                .groupBy(*keys)
-            )
+    def search(self, visits: DataFrame, skip_self: bool) -> DataFrame:
+        """The best matches of each query in each block of members that it visits."""
+        k = self._k
 
         def match(asking: pa.Table, members: pa.Table) -> pa.Table:
             points, radius = Points.from_arrow(asking), np.asarray(asking["radius"])
@@ -156,25 +119,159 @@ class Cells:
             found = distances.closest_matches(points, batches, k, skip_self, radius)
             return pa.Table.from_batches([found])
 
+        visits = checkpointed(visits.select(*Points._fields, "radius", "cell"))
+        return _meet(visits, self.members, "cell", match, distances.MATCH_SCHEMA, cut_hosts=True)
+
+
+class _Regions(NamedTuple):
+    """The first level: per family of gaps, its centres and where each centre's regions start."""
+
+    widths: np.ndarray
+    families: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def fit(cls, sample: np.ndarray) -> _Regions:
+        fitted = cls(np.ma.masked_invalid(sample).std(axis=0).filled(0), {})
+        family = fitted.family_of(sample)
+        for number in np.unique(family):
+            own = sample[family == number]
+            centres = _k_means(own)
+            sizes = np.bincount(_closest_centre(own, centres), minlength=len(centres))
+            parts = 1 + sizes // (_CROWDING * _SAMPLE_PER_CENTRE)
+            fitted.families[number] = centres, np.r_[0, parts.cumsum()]
+        return fitted
+
+    def family_of(self, vectors: np.ndarray) -> np.ndarray:
+        """0 without a gap, else 1 plus the position of the widest coordinate that is missing."""
+        gaps = np.isnan(vectors)
+        return gaps.any(axis=1) * (1 + np.where(gaps, self.widths, -1).argmax(axis=1))
+
+    def numbers(self, points: Points) -> np.ndarray:
+        """Each point's region. A family that the sample has missed is one region."""
+        family, within = self.family_of(points.vector), np.zeros(len(points.id), np.int64)
+        scattered = (points.id * 0x2545F4914F6CDD1D) >> 32
+        for number, (centres, starts) in self.families.items():
+            if (own := family == number).any():
+                closest = _closest_centre(points.vector[own], centres)
+                within[own] = starts[closest] + scattered[own] % np.diff(starts)[closest]
+        return within * (len(self.widths) + 1) + family
+
+
+def _closest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    chunks = distances.squared_lower_bounds(np.nan_to_num(vectors), centres, np.float64)
+    return np.concatenate([squared.argmin(axis=1) for _, squared in chunks])
+
+
+def _k_means(sample: np.ndarray) -> np.ndarray:
+    """Lloyd's centres for a sample in random order, one per `_SAMPLE_PER_CENTRE` points."""
+    sample = np.nan_to_num(sample)
+    centres = np.unique(sample[::_SAMPLE_PER_CENTRE], axis=0)
+    for _ in range(_REFINEMENTS):
+        closest = _closest_centre(sample, centres)
+        sizes = np.bincount(closest)
+        sums = np.column_stack([np.bincount(closest, coordinate) for coordinate in sample.T])
+        centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centres
+
+
+def _place_in_regions(
+    blocks: Iterator[pa.RecordBatch], regions: _Regions, copies: int
+) -> Iterator[pa.RecordBatch]:
+    for block in filter(len, blocks):
+        block = block.take(distances.first_copies(Points.from_arrow(block), copies))
+        yield block.append_column("region", pa.array(regions.numbers(Points.from_arrow(block))))
+
+
+def _fit_cells(sample: pa.Table) -> pa.Table:
+    centres = _k_means(matrix(sample.sort_by("draw")["vector"]))
+    return pa.table({"region": sample["region"][: len(centres)], "vector": list(centres)})
+
+
+def _place_in_cells(members: pa.Table, centres: pa.Table) -> pa.Table:
+    cells = np.asarray(members["region"]) << 32
+    if len(centres):
+        in_order = np.unique(matrix(centres["vector"]), axis=0)
+        cells += _closest_centre(matrix(members["vector"]), in_order)
+    return members.append_column("cell", pa.array(cells))
+
+
+def _outlines(members: DataFrame, width: int) -> DataFrame:
+    """Size, centre and box of each cell, and with a null `cell` those of each region."""
+    formulas = {
+        "vector": "avg({})",
+        "low": "min(nvl({}, double('-inf')))",
+        "high": "max(nvl({}, double('inf')))",
+    }
+    arrays = {
+        name: sql.array(formula.format(f"vector[{at}]") for at in range(width))
+        for name, formula in formulas.items()
+    }
+    grouped = members.groupingSets([["region", "cell"], ["region"]], "region", "cell")
+    return grouped.agg(F.count("*").alias("size"), *sql.named(arrays))
+
+
+def _routes(
+    asking: pa.Table | pa.RecordBatch, outlines: pa.Table, limit: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Query rows, outline rows, places and squared distances of each query's closest outlines.
+
+    An outline is passed over if its box is beyond the query's radius, or if its members lack the
+    coordinate that the query needs.
+    """
+    queries, radius = Points.from_arrow(asking), np.asarray(asking["radius"])
+    centres, low, high = (matrix(outlines[name]) for name in ("vector", "low", "high"))
+    if not len(asking) or not len(outlines):
+        return
+    for rows, squared in distances.squared_lower_bounds(queries.vector, centres, np.float64):
+        needs, limits = queries.needs[rows], np.square(radius[rows, None]) * (1 + _MARGIN)
+        squared[np.isnan(centres).T[needs] & (needs[:, None] >= 0)] = np.nan
+        if np.isfinite(limits).any():
+            to_box = sum(
+                np.square(np.fmax(np.maximum(lo - own[:, None], own[:, None] - hi), 0))
+                for own, lo, hi in zip(queries.vector[rows].T, low.T, high.T)
+            )
+            squared[to_box > limits] = np.nan
+        order = squared.argsort(axis=1, kind="stable")[:, : min(limit, len(outlines))]
+        ranked = np.take_along_axis(squared, order, axis=1)
+        left, places = np.nonzero(~np.isnan(ranked))
+        yield left + rows.start, order[left, places], places, ranked[left, places]
+
+
+def _meet(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    key: str,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    cut_hosts: bool = False,
+) -> DataFrame:
+    """Apply `kernel` to the visitors and the hosts of every key that has visitors.
+
+    The visitors of a crowded key, and with `cut_hosts` its hosts, are cut into blocks of about
+    `BLOCK_ROWS`, so that no task holds more than two blocks however the points cluster.
+    """
+    tallies = visitors.selectExpr(key, "1 as visitor", "0 as host")
+    if cut_hosts:
+        tallies = tallies.union(hosts.selectExpr(key, "0", "1"))
+    blocks = {
+        f"{side}_blocks": f"greatest(ceil(sum({side}) / {BLOCK_ROWS}), 1)"
+        for side in ("visitor", "host")
+    }
+    counted = tallies.groupBy(key).agg(F.max("visitor").alias("visited"), *sql.named(blocks))
+    layout = checkpointed(counted.where("visited = 1").drop("visited"))
+    size, keys = layout.count() * _BYTES_PER_LAYOUT, [key, "visitor_block", "host_block"]
+
+    def side(rows: DataFrame, own: str, other: str, dealt_by: str) -> GroupedData:
         return (
-            side(visits, "query_block", "member_block")
-            .cogroup(side(self.members, "member_block", "query_block"))
-            .applyInArrow(match, distances.MATCH_SCHEMA)
+            join_lookup(rows, layout, [key], size)
+            .withColumn(own, F.expr(f"pmod({dealt_by}, {own}s)"))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+            .drop(*blocks)
+            .groupBy(*keys)
         )
 
-    def _visits(self, queries: DataFrame, route: Route) -> DataFrame:
-        """One row per query and occupied cell on its route."""
-        occupied = self._sizes > 0
-
-        def plan(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in blocks:
-                vectors, radius = Points.from_arrow(block).vector, np.asarray(block["radius"])
-                for rows in distances.chunks(len(block), len(occupied)):
-                    visited = route(vectors[rows], radius[rows]) & occupied
-                    offsets = np.r_[0, visited.sum(axis=1).cumsum()]
-                    cells = pa.ListArray.from_arrays(offsets, visited.nonzero()[1].astype("i4"))
-                    yield block[rows].append_column("cells", cells)
-
-        schema = f"{queries.schema.toDDL()}, cells array<int>"
-        routed = checkpointed(queries.mapInArrow(plan, schema))
-        return routed.withColumn("cell", F.explode("cells")).drop("cells")
+    return (
+        side(visitors, "visitor_block", "host_block", "hash(id)")
+        .cogroup(side(hosts, "host_block", "visitor_block", "hash(id)" if cut_hosts else "0"))
+        .applyInArrow(lambda left, right: kernel(left.drop_columns(keys[1:]), right), schema)
+    )

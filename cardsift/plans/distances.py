@@ -33,14 +33,19 @@ class Points(NamedTuple):
 
     @classmethod
     def from_arrow(cls, block: pa.RecordBatch | pa.Table) -> Points:
-        flat = np.asarray(pc.list_flatten(block["vector"]), dtype=float)
-        vectors = flat.reshape(len(block), len(flat) // max(len(block), 1))
-        return cls(*(np.asarray(block[name]) for name in ("id", "tag", "needs")), vectors)
+        scalars = (np.asarray(block[name]) for name in ("id", "tag", "needs"))
+        return cls(*scalars, matrix(block["vector"]))
 
     def take(self, rows: np.ndarray) -> Points:
         return Points(*(field[rows] for field in self))
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long arrays as rows, with NaN for null."""
+    flat = np.asarray(pc.list_flatten(vectors), dtype=float)
+    return flat.reshape(len(vectors), len(flat) // max(len(vectors), 1))
+
+
 def chunks(n_rows: int, n_partners: int) -> Iterator[slice]:
     """Row ranges whose distance matrix against `n_partners` points stays small."""
     step = max(1, _PAIRS_PER_CHUNK // max(n_partners, 1))

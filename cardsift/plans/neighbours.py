@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql
@@ -25,8 +25,11 @@ from cardsift.settings import DEFAULT_SEED
 
 MAX_BROADCAST_VALUES = 4_000_000
 CALIBRATION_QUERIES = 256
+MIN_CELL_ROWS = 64
 MOSTLY_DISTINCT = 0.75
 
+_FIRST_LOOK = cells.Probes(regions=3, cells=3)
+
 
 def as_points(
     df: DataFrame, columns: Sequence[str], id_column: str, tag: str = "0", needs: str = "-1"
@@ -67,14 +70,21 @@ def nearest_approx(
     k: int,
     recall: float = 0.92,
     seed: int = DEFAULT_SEED,
+    skip_self: bool = True,
 ) -> DataFrame:
-    """Like `nearest` for points without gaps, but searching only each query's closest cells.
+    """Like `nearest`, but searching only each query's closest cells.
 
     How many cells is measured, not guessed: a sample of the queries is searched exactly, and
     the count is the least that would have found the share `recall` of their true neighbours.
+    A query whose cells hold too few candidates is searched exactly, so no list comes out short.
     """
     search = partial(_approximate, candidates, recall, seed)
-    return _search_once_per_point(search, queries, k, skip_self=True)
+    return _search_once_per_point(search, queries, k, skip_self)
+
+
+def no_neighbours(spark: SparkSession) -> DataFrame:
+    """The result of a search without queries."""
+    return local_table(spark, [], f"{distances.MATCH_SCHEMA}, neighbour_rank int")
 
 
 class _Queries(NamedTuple):
@@ -94,7 +104,7 @@ def _search_once_per_point(
         F.count("*"), F.approx_count_distinct(F.xxhash64(*point)), F.max(F.size("vector"))
     ).first()
     if n_queries == 0:
-        return _best(_no_matches(queries), k)
+        return no_neighbours(queries.sparkSession)
     if n_points > MOSTLY_DISTINCT * n_queries:
         return _best(search(_Queries(queries, n_queries, width), k, skip_self), k)
 
@@ -117,14 +127,14 @@ def _exact(candidates: DataFrame, queries: _Queries, k: int, skip_self: bool) ->
     if n_candidates == 0:
         return _no_matches(points)
 
-    # The closest cell gives a radius that holds k candidates; every cell within it is searched.
+    # The closest cells give a radius that holds k candidates; every cell within it is searched.
     index = cells.Cells(candidates, n_candidates, cells.BLOCK_ROWS, k, DEFAULT_SEED)
-    nearby = index.search(_unbounded(points), index.closest_cells(1), skip_self)
+    nearby = index.search(index.visits(_unbounded(points), _FIRST_LOOK), skip_self)
     radii = _best(nearby, k).where(f"neighbour_rank = {k}").select("id", "needs", "distance")
     bounded = points.join(radii, ["id", "needs"], "left").select(
         *points.columns, F.coalesce("distance", F.lit(math.inf)).alias("radius")
     )
-    return index.search(bounded, index.cells_in_reach(), skip_self)
+    return index.search(index.visits(checkpointed(bounded)), skip_self)
 
 
 def _approximate(
@@ -134,15 +144,39 @@ def _approximate(
     if n_candidates == 0:
         return _no_matches(candidates)
 
-    index = cells.Cells(candidates, n_candidates, math.sqrt(n_candidates), k, seed)
+    # With the cube root, a query's work on regions, on cells and on members grows alike.
+    cell_rows = max(MIN_CELL_ROWS, 2 * math.cbrt(n_candidates))
+    index = cells.Cells(candidates, n_candidates, cell_rows, k, seed)
     sample = draw_rows(queries.points, queries.count, CALIBRATION_QUERIES, "probes", seed, "id")
-    probes = Points.from_arrow(sample.toArrow().sort_by("id"))
-    by_cell = index.members.withColumn("tag", F.col("cell"))
-    truth = _best(_scan(probes, by_cell, k, skip_self), k).where("id != neighbour_id").toArrow()
-    places = cells.centres_by_distance(probes.vector, index.centres).argsort(axis=1)
-    needed = places[np.searchsorted(probes.id, truth["id"]), np.asarray(truth["neighbour_tag"])]
-    n_cells = int(np.quantile(needed, recall, method="higher")) + 1 if len(needed) else 1
-    return index.search(_unbounded(queries.points), index.closest_cells(n_cells), skip_self)
+    probes = _calibrate(index, checkpointed(sample), k, skip_self, recall)
+    visits = index.visits(_unbounded(queries.points), probes)
+    found = checkpointed(_best(index.search(visits, skip_self), k))
+
+    key, is_last = ["id", "needs"], F.col("neighbour_rank") == k
+    short = checkpointed(queries.points.join(found.where(is_last), key, "left_anti"))
+    if (n_short := short.count()) == 0:
+        return found.drop("neighbour_rank")
+    exact = _exact(candidates, _Queries(short, n_short, queries.width), k, skip_self)
+    return exact.unionByName(found.join(short, key, "left_anti").drop("neighbour_rank"))
+
+
+def _calibrate(
+    index: cells.Cells, sample: DataFrame, k: int, skip_self: bool, recall: float
+) -> cells.Probes:
+    """The fewest regions and cells that hold the share `recall` of the sample's true neighbours."""
+    by_query = index.visits(_unbounded(sample))
+    truth = _best(_scan(Points.from_arrow(sample.toArrow()), index.members, k, skip_self), k)
+    homes = index.members.selectExpr("id as neighbour_id", "cell")
+    wanted = F.broadcast(homes.join(F.broadcast(truth), "neighbour_id"))
+    places = by_query.join(wanted, ["id", "needs", "cell"]).select("region_place", "cell_place")
+    region_places, cell_places = map(np.asarray, places.toArrow().columns)
+    if not len(cell_places):
+        return cells.Probes(1, 1)
+    # Regions cost less to visit than cells, so they get a quarter of the misses.
+    last_region = np.quantile(region_places, 1 - (1 - recall) / 4, method="higher")
+    reachable = np.where(region_places <= last_region, cell_places, cell_places.max())
+    last_cell = np.quantile(reachable, recall, method="higher")
+    return cells.Probes(int(last_region) + 1, int(last_cell) + 1)
 
 
 def _scan(queries: Points, candidates: DataFrame, k: int, skip_self: bool) -> DataFrame:

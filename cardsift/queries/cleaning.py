@@ -15,7 +15,7 @@ from cardsift.plans.long_form import name_at
 from cardsift.queries.shared import history, new_transactions, numbered_flags
 from cardsift.schema import ID, INPUTS, LABEL, MEASURES
 from cardsift.settings import require_choice
-from cardsift.sources.folders import new_run
+from cardsift.sources.folders import new_run, stored
 from cardsift.sources.tables import Work
 
 
@@ -35,12 +35,11 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate(
     spark: SparkSession, data_dir: str, output: str | None = None, strategy: str = "keep_first"
 ) -> DataFrame:
-    """List each group of equal transactions; write its first or last copy beside that summary."""
-    rows = history(spark, data_dir, Work.LIGHT)
-    summary = [f"first_{ID}", f"last_{ID}", "copies"]
-    groups = cleaning.duplicate_groups(rows).withColumn(ID, F.col(cleaning.retained_id(strategy)))
+    """List each group of equal transactions, and write its first or last copy unchanged."""
+    groups = stored(cleaning.retained_copies(history(spark, data_dir, Work.LIGHT), strategy))
     with new_run(spark, output) as run:
-        return run.write_table("retained", groups.select(*rows.columns, *summary)).select(*summary)
+        run.write_table("retained", groups.select("retained.*"))
+    return groups.drop("retained")
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,7 +74,18 @@ def impute_simple(
 
 def impute_knn(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fill each missing measure from the five most similar past rows; write the filled rows."""
-    imputer = NeighbourImputer.fit(history(spark, data_dir, Work.HEAVY), MEASURES)
+    return _fill_from_neighbours(spark, data_dir, output, exact=True).drop("donor_ids")
+
+
+def impute_knn_approx(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like `impute_knn`, searching a fraction of the history; the donors are listed too."""
+    return _fill_from_neighbours(spark, data_dir, output, exact=False)
+
+
+def _fill_from_neighbours(
+    spark: SparkSession, data_dir: str, output: str | None, exact: bool
+) -> DataFrame:
+    imputer = NeighbourImputer.fit(history(spark, data_dir, Work.HEAVY), MEASURES, exact=exact)
     new = new_transactions(spark, data_dir)
     with new_run(spark, output) as run:
         fills = run.write_table("fills", imputer.fills(new))

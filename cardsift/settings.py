@@ -36,13 +36,17 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class CleaningSettings:
-    """What happens to repeated rows, missing inputs and outliers."""
+    """What happens to repeated rows, missing inputs and outliers.
+
+    `exact_neighbours` concerns the 'knn' strategy.
+    """
 
     duplicates: str = "keep_first"
     missing: str = "drop"
     outliers: str = "flag"
     fence_method: str = "zscore"
     zscore_limit: float = 3.0
+    exact_neighbours: bool = True
 
     def __post_init__(self) -> None:
         require_choice("duplicate strategy", self.duplicates, "drop", "keep_first", "keep_last")
@@ -134,11 +138,17 @@ class StreamSettings:
     """A stream triggers every `interval_s` seconds, or works off what has arrived and ends.
 
     Streams that count late requests remember every request id, unless `forget_ids_after_s`
-    says how long a copy can take to arrive.
+    says how long a copy can take to arrive. Files that a snapshot has replaced stay readable for
+    `keep_replaced_batches` more batches, or for ever if that is None.
     """
 
     interval_s: int | None = None
     forget_ids_after_s: int | None = None
+    keep_replaced_batches: int | None = 100
+
+    def __post_init__(self) -> None:
+        if self.keep_replaced_batches is not None and self.keep_replaced_batches < 1:
+            raise ValueError("A batch that is run again needs the files of the one before it")
 
 
 @dataclass(frozen=True)

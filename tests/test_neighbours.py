@@ -1,15 +1,18 @@
 """Nearest neighbours against a direct search, by broadcast and cell by cell."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from cardsift.plans import cells, distances, lookup, neighbours
-from cardsift.queries import sampling
-from cardsift.schema import COMPONENTS
+from cardsift.queries import cleaning, sampling
+from cardsift.schema import COMPONENTS, MEASURES
+from cardsift.sources.folders import current_run
 from tests import brute_force
 from tests.frames import frame, stored
 
@@ -74,11 +77,36 @@ def test_fewer_candidates_than_neighbours(spark, any_search):
     assert neighbours.nearest(points, points.limit(0), 5).count() == 0
 
 
-def test_cells_beyond_the_radius_are_not_searched(spark):
+def as_points(spark, vectors: np.ndarray, **options):
+    axes = [f"x{number}" for number in range(vectors.shape[1])]
+    table = pa.table({"id": np.arange(len(vectors)), **dict(zip(axes, vectors.T))})
+    return neighbours.as_points(spark.createDataFrame(table), axes, "id", **options)
+
+
+@pytest.mark.parametrize("gap_share", [0, 1])
+def test_cells_beyond_the_radius_are_not_searched(spark, gap_share):
     vectors = clustered_points(300)
-    points = neighbours.as_points(frame(spark, **dict(zip(AXES, vectors.T))), AXES, "txn_id")
-    route = cells.Cells(points, 300, 10, k=5, seed=0).cells_in_reach()
-    assert route(vectors, np.full(300, 1.0)).mean() < 0.4
+    queries = as_points(spark, vectors).withColumn("radius", F.lit(1.0))
+    vectors[: 300 * gap_share, 0] = np.nan
+    index = cells.Cells(as_points(spark, vectors), 300, 30, k=5, seed=0)
+    assert index.visits(queries).count() < 0.4 * 300 * index.outlines.count()
+
+
+def test_approximate_work_grows_far_slower_than_all_pairs(spark, monkeypatch):
+    pairs, search = [], cells.Cells.search
+
+    def counting(index, visits, skip_self):
+        sizes = index.outlines.select("cell", "size")
+        pairs.append(visits.join(sizes, "cell").agg(F.sum("size")).first()[0])
+        return search(index, visits, skip_self)
+
+    monkeypatch.setattr(cells.Cells, "search", counting)
+    # Principal components, whose spread falls from one to the next.
+    vectors = np.random.default_rng(0).normal(size=(32_000, 28)) * 0.85 ** np.arange(28)
+    for n_points in (8_000, 32_000):
+        points = as_points(spark, vectors[:n_points])
+        neighbours.nearest_approx(points.where("id % 20 = 0"), points, 5)
+    assert pairs[1] < 8 * pairs[0] and pairs[1] < 0.1 * 1_600 * 32_000
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -103,11 +131,83 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir):
     vectors = rows[list(COMPONENTS)].loc[lambda table: np.isfinite(table).all(axis=1)]
     found = by_query(sampling.fraud_neighbours_approx(spark, data_dir), "txn_id")
     assert set(found) == set(vectors.index[rows.fraud[vectors.index] == 1])
-    close_enough = []
+    hits = []
     for fraud, pairs in found.items():
         apart = np.sqrt(np.square(vectors.drop(fraud) - vectors.loc[fraud]).sum(axis=1))
         assert pairs.neighbour_rank.tolist() == [1, 2, 3, 4, 5] and pairs.neighbour_id.is_unique
         assert pairs.distance.tolist() == pytest.approx(apart[pairs.neighbour_id].tolist())
         assert pairs.neighbour_fraud.tolist() == rows.fraud[pairs.neighbour_id].tolist()
-        close_enough += list(pairs.distance <= apart.nsmallest(5).max() + 1e-9)
-    assert np.mean(close_enough) >= 0.9
+        hits += list(pairs.distance <= apart.nsmallest(5).max() + 1e-9)
+    assert np.mean(hits) >= 0.9
+
+
+def measures(data_dir: str, name: str) -> pd.DataFrame:
+    return stored(data_dir, name).set_index("txn_id")[list(MEASURES)].where(np.isfinite)
+
+
+def close_enough(found: list[int], query: pd.Series, candidates: pd.DataFrame) -> list[bool]:
+    """Which of the found candidates are no farther than the true fifth; none may be lacking."""
+    apart = np.square(candidates - query).mean(axis=1).dropna()
+    assert len(set(found)) == len(found) == min(5, len(apart))
+    return list(apart[found] <= apart.nsmallest(5).max() + 1e-9)
+
+
+def test_approximate_donors_are_mostly_the_true_ones(spark, sample_dir):
+    past, new = measures(sample_dir, "card_txns"), measures(sample_dir, "new_txns")
+    fills, hits = cleaning.impute_knn_approx(spark, sample_dir).collect(), []
+    assert len(fills) == new.isna().sum().sum()
+    for txn_id, feature, value, _, donors in fills:
+        hits += close_enough(donors, new.loc[txn_id], past.dropna(subset=feature))
+        assert value == pytest.approx(past[feature][donors or past.index].mean())
+    assert np.mean(hits) >= 0.9
+
+
+@pytest.mark.parametrize(
+    "query", [sampling.smote_oversample_approx, sampling.adasyn_oversample_approx]
+)
+def test_approximate_oversampling_draws_mostly_on_true_neighbours(spark, sample_dir, query):
+    labels = stored(sample_dir, "card_txns").set_index("txn_id").fraud
+    vectors = measures(sample_dir, "card_txns")[list(COMPONENTS)].dropna()
+    frauds, made = vectors[labels[vectors.index] == 1], query(spark, sample_dir).toPandas()
+    assert len(made) == pytest.approx((labels[vectors.index] == 0).sum() - len(frauds), rel=0.02)
+    hits = []
+    for base, partners in made.groupby("base_id").neighbour_id.unique().items():
+        apart = np.square(frauds.drop(base) - frauds.loc[base]).sum(axis=1)
+        hits += list(apart[partners] <= apart.nsmallest(5).max() + 1e-9)
+    assert np.mean(hits) >= 0.9
+
+
+def test_imputing_and_balancing_accounts_for_every_value(spark, data_dir, tmp_path):
+    result = sampling.impute_and_balance(spark, data_dir, str(tmp_path)).toPandas()
+    real = result.query("kind == 'real'").set_index("txn_id")
+    assert set(real.index) == set(stored(data_dir, "card_txns").query("fraud in (0, 1)").txn_id)
+    raw, filled = measures(data_dir, "card_txns").loc[real.index], real[list(MEASURES)]
+    assert filled.where(raw.notna()).equals(raw)
+    assert real.donor_ids.map(len).equals(raw.isna().sum(axis=1))
+    hits = {"donor_ids": [], "near_frauds": [], "near_rows": []}
+    for txn_id, row in raw[raw.isna().any(axis=1)].iterrows():
+        for name, donors in zip(row.index[row.isna()], map(list, real.donor_ids[txn_id])):
+            hits["donor_ids"] += close_enough(donors, row, raw.dropna(subset=name))
+            assert filled[name][txn_id] == pytest.approx(raw[name][donors or raw.index].mean())
+    frauds, vectors = real.query("fraud == 1"), filled[list(COMPONENTS)]
+    for txn_id, row in frauds.iterrows():
+        for name, others in (("near_frauds", vectors.loc[frauds.index]), ("near_rows", vectors)):
+            hits[name] += close_enough(list(row[name]), vectors.loc[txn_id], others.drop(txn_id))
+    assert min(map(np.mean, hits.values())) >= 0.85
+
+    lacking = len(real) - 2 * len(frauds)
+    legit = frauds.near_rows.map(lambda near: (real.fraud[near] == 0).sum())
+    quotas = (lacking * legit / legit.sum()).round()
+    for kind, made in result.query("kind != 'real'").groupby("kind"):
+        draws = made.groupby("txn_id").draw_no
+        assert draws.max().equals(draws.nunique()) and draws.max().sum() == len(made)
+        if kind == "smote":
+            assert len(made) == lacking
+        else:
+            assert draws.size().to_dict() == quotas[quotas > 0].to_dict()
+        assert all(map(np.isin, made.neighbour_id, frauds.near_frauds[made.txn_id]))
+        base, other = (filled.loc[ids].to_numpy() for ids in (made.txn_id, made.neighbour_id))
+        wanted = base + made[["u"]].to_numpy() * (other - base)
+        np.testing.assert_allclose(made[list(MEASURES)], wanted)
+        written = current_run(spark, tmp_path).read_table(f"balanced_{kind}")
+        assert written.count() == len(real) + len(made)
