@@ -115,10 +115,15 @@ class Folder:
         try:
             yield part
         except BaseException:
-            system.delete(path, True)
+            part.remove()
             raise
         part.write_document(COMPLETE_MARKER, {kind: number})
 
+    def remove(self) -> None:
+        """Delete a part that this application has made with `new_part`."""
+        system, path = self._locate()
+        system.delete(path, True)
+
     def _locate(self) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -16,26 +16,28 @@ _STATE_SCHEMA = """rule_name string, check_at timestamp, severity string, value
     active_since timestamp, state string"""
 
 
-def _closed_until(panes: DataFrame) -> int | None:
-    """The last closed check, in epoch seconds.
+def _closed_until(panes: KeyedTable, as_of: int) -> int | None:
+    """The last check that was closed after a batch, in epoch seconds.
 
     The log arrives in `logged_at` order and no request is logged before it happens, so a later
     row that counts is at most `MAX_DELAY_S` older than the newest pane.
     """
-    return panes.agg(F.max(F.unix_seconds("ts")) - MAX_DELAY_S).first()[0]
+    newest = panes.known_time(as_of)
+    return None if newest is None else newest - MAX_DELAY_S
 
 
 def _instant(seconds: int) -> Column:
     return F.timestamp_seconds(F.lit(seconds))
 
 
-def _states_after(check: int | None, panes: DataFrame, written: DataFrame) -> DataFrame:
+def _states_after(check: int | None, panes: KeyedTable, closed: KeyedTable) -> DataFrame:
     """The states of all later checks, continuing the runs that were active at `check`."""
     if check is None:
-        return alerts.alert_states(alerts.breaches(panes))
-    in_reach = panes.where(F.col("ts") > _instant(check - alerts.LONGEST_WINDOW_S))
+        return alerts.alert_states(alerts.breaches(panes.read()))
+    in_reach = panes.read(since=check - alerts.LONGEST_WINDOW_S)
     later = alerts.breaches(in_reach).where(F.col("check_at") > _instant(check))
-    return alerts.alert_states(later, held=written.where(F.col("check_at") == _instant(check)))
+    held = closed.read(since=check).where(F.col("check_at") == _instant(check))
+    return alerts.alert_states(later, held)
 
 
 def start_alerts(
@@ -43,23 +45,23 @@ def start_alerts(
 ) -> Running:
     """Write the states of closed checks. Running holds are read back, so they outlive a restart.
 
-    Reading the result adds the checks that are still open, as they stand.
+    A batch reads only the panes in reach of the checks that it closes. The result is read with
+    `read_alerts`.
     """
-    schema = StructType.fromDDL(_STATE_SCHEMA)
-    closed = KeyedTable(output / "table", schema, ["rule_name", "check_at"])
+    schema, keys = StructType.fromDDL(_STATE_SCHEMA), ["rule_name", "check_at"]
+    closed = KeyedTable(output / "table", schema, keys, settings.keep_replaced_batches)
 
     def close_checks(panes: KeyedTable, batch_id: int) -> None:
-        before = _closed_until(panes.read(batch_id - 1)) if batch_id else None
-        now = _closed_until(panes.read(batch_id))
+        before, now = _closed_until(panes, batch_id - 1), _closed_until(panes, batch_id)
         if now != before and not closed.has_batch(batch_id):
-            states = _states_after(before, panes.read(batch_id), closed.read(batch_id - 1))
+            states = _states_after(before, panes, closed)
             closed.upsert(states.where(F.col("check_at") <= _instant(now)), batch_id)
 
     following = follow_panes(timely_requests(log), output, settings, close_checks)
+    return Running(following.queries, lambda: read_alerts(output))
 
-    def read() -> DataFrame:
-        written = closed.read()
-        last = written.agg(F.max(F.unix_seconds("check_at"))).first()[0]
-        return written.union(_states_after(last, following.read(), written))
 
-    return Running(following.queries, read)
+def read_alerts(output: Folder) -> DataFrame:
+    """The closed checks, and those still open as they stand. Any application may call this."""
+    closed, panes = KeyedTable.open(output / "table"), KeyedTable.open(output / "panes")
+    return closed.read().union(_states_after(closed.known_time(), panes, closed))

@@ -1,16 +1,20 @@
 """A small Parquet table that micro-batches upsert into, exactly once.
 
-Each batch adds a folder with the rows it changed, and reading keeps every key's newest row.
-Now and then a batch writes a full snapshot instead, which bounds the folders that a read opens.
+Each batch adds a folder with the rows it changed, and reading keeps every key's newest row. Now and
+then a batch writes a snapshot instead, which replaces earlier folders and so bounds how many a read
+opens. If a key is a timestamp, a snapshot covers only the batches since the last one, and each
+folder records the times that it holds, so that reading recent rows opens only recent folders.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from cardsift.plans.staging import local_table
 from cardsift.sources.folders import Folder
@@ -18,13 +22,33 @@ from cardsift.sources.folders import Folder
 BATCHES_PER_SNAPSHOT = 50
 
 
-class KeyedTable:
-    """A table of monitoring results with one row per value of `keys`, and a single writer."""
+class _Part(NamedTuple):
+    """The newest rows of a run of batches, and their first and last time in epoch seconds."""
+
+    folder: Folder
+    batches: range
+    times: Sequence[int]
 
-    def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str]) -> None:
+
+class KeyedTable:
+    """A table of monitoring results with one row per value of `keys`, and a single writer.
+
+    The writer removes the folders that it wrote itself `keep_replaced` batches after a snapshot has
+    replaced them, or never if that is None. Those from before a restart stay.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: StructType,
+        keys: Sequence[str],
+        keep_replaced: int | None = None,
+    ) -> None:
         self._folder, self._schema, self._keys = folder, schema, keys
-        self._snapshots = dict(folder.complete_parts("snapshot"))
-        self._changes = dict(folder.complete_parts("changes"))
+        self._keep_replaced, self._own = keep_replaced, set()
+        instants = (key for key in keys if isinstance(schema[key].dataType, TimestampType))
+        self._time = next(map(F.unix_seconds, instants), None)
+        self._parts = {number: _read_part(part) for number, part in folder.complete_parts("batch")}
         if not folder.complete_parts("layout"):
             with folder.new_part("layout", 0) as part:
                 part.write_document("layout.json", {"schema": schema.toDDL(), "keys": list(keys)})
@@ -39,7 +63,7 @@ class KeyedTable:
         return cls(folder, StructType.fromDDL(layout["schema"]), layout["keys"])
 
     def has_batch(self, batch_id: int) -> bool:
-        return batch_id in self._changes or batch_id in self._snapshots
+        return batch_id in self._parts
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, one per key, unless an attempt before a restart already did."""
@@ -47,33 +71,66 @@ class KeyedTable:
             # The query commits its state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        kind, parts = "changes", self._changes
-        if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            kind, parts = "snapshot", self._snapshots
-            stamped = self._newest(stamped.union(self._versions(batch_id - 1)))
-        with self._folder.new_part(kind, batch_id) as part:
-            stamped.write.parquet((part / "rows").path)
-        parts[batch_id] = part
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those that were current after batch `as_of`."""
-        return self._newest(self._versions(as_of)).drop("batch_id")
+        stamped, first = rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id
+        live = self._live(batch_id)
+        loose = [part for part in live if self._time is None or len(part.batches) == 1]
+        if len(loose) >= BATCHES_PER_SNAPSHOT:
+            stamped, first = self._newest(stamped.union(self._rows(loose))), loose[-1].batches[0]
+        with self._folder.new_part("batch", batch_id) as part:
+            written, times = part.write_table("rows", stamped), []
+            if self._time is not None:
+                ends = F.array_compact(F.array(F.min(self._time), F.max(self._time)))
+                times = written.agg(ends).first()[0]
+            part.write_document("part.json", {"batches": [first, batch_id + 1], "times": times})
+        self._parts[batch_id] = _read_part(part)
+        self._own.add(batch_id)
+        if self._keep_replaced is not None:
+            self._remove_replaced(batch_id - self._keep_replaced)
+
+    def read(self, as_of: float = math.inf, since: int | None = None) -> DataFrame:
+        """The current rows, or those after batch `as_of`; with `since`, from that second on."""
+        parts = self._live(as_of)
+        if since is None:
+            return self._newest(self._rows(parts)).drop("batch_id")
+        recent = self._rows([part for part in parts if part.times and part.times[-1] >= since])
+        return self._newest(recent.where(self._time >= since)).drop("batch_id")
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._versions(batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    def _versions(self, as_of: int | None) -> DataFrame:
-        last = float("inf") if as_of is None else as_of
-        first = max((number for number in self._snapshots.copy() if number <= last), default=0)
-        parts = self._changes | self._snapshots
-        paths = [(parts[number] / "rows").path for number in parts if first <= number <= last]
+        rows = self._rows([self._parts[batch_id]])
+        return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def known_time(self, as_of: float = math.inf, until: float = math.inf) -> int | None:
+        """The latest second up to `until` at which a folder starts or ends, without reading rows."""
+        times = (time for part in self._live(as_of) for time in part.times)
+        return max((time for time in times if time <= until), default=None)
+
+    def _live(self, as_of: float) -> list[_Part]:
+        """The parts that no snapshot had replaced after that batch, newest first."""
+        live = []
+        for number, part in sorted(self._parts.copy().items(), reverse=True):
+            if number <= as_of:
+                live.append(part)
+                as_of = part.batches[0] - 1
+        return live
+
+    def _remove_replaced(self, as_of: int) -> None:
+        live = {part.batches[-1] for part in self._live(as_of)}
+        for number in [number for number in self._own - live if number <= as_of]:
+            self._own.remove(number)
+            self._parts.pop(number).folder.remove()
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
         spark, schema = self._folder.spark, f"{self._schema.toNullable().toDDL()}, batch_id long"
-        if not paths:
+        if not parts:
             return local_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*[(part.folder / "rows").path for part in parts])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct("*"), "batch_id").alias("row")
         return versions.groupBy(*self._keys).agg(newest).select("row.*")
+
+
+def _read_part(folder: Folder) -> _Part:
+    facts = folder.read_document("part.json")
+    return _Part(folder, range(*facts["batches"]), facts["times"])

@@ -59,7 +59,7 @@ def follow_panes(
     are derived from the stored panes, whose number does not depend on the traffic.
     """
     panes = monitoring.panes(monitoring.request_counters(requests))
-    table = KeyedTable(output / "panes", panes.schema, ["ts"])
+    table = KeyedTable(output / "panes", panes.schema, ["ts"], settings.keep_replaced_batches)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         table.upsert(changed, batch_id)
@@ -72,18 +72,30 @@ def follow_panes(
 def start_dashboard(
     log: DataFrame, output: Folder, settings: StreamSettings = StreamSettings()
 ) -> Running:
-    """Keep one row of all panels per check. A late request rewrites every check after it."""
-    checks = KeyedTable(output / "table", StructType.fromDDL(_DASHBOARD_SCHEMA), ["check_at"])
+    """Keep one row of all panels per check. A late request rewrites every check after it.
+
+    A batch reads only the panes within a window of those that it changed, and continues the running
+    totals of the last check before them.
+    """
+    schema = StructType.fromDDL(_DASHBOARD_SCHEMA)
+    checks = KeyedTable(output / "table", schema, ["check_at"], settings.keep_replaced_batches)
 
     def refresh(panes: KeyedTable, batch_id: int) -> None:
         earliest = panes.changed_in(batch_id).agg(F.min(F.unix_seconds("ts"))).first()[0]
         if earliest is None or checks.has_batch(batch_id):
             return
-        current = panes.read(batch_id)
-        in_reach = F.col("ts") > F.timestamp_seconds(F.lit(earliest - monitoring.WINDOW_SECONDS))
-        before = current.where(~in_reach).selectExpr("sum(n_scored)", "sum(n_flagged)").first()
-        rows = monitoring.dashboard(current.where(in_reach), *(total or 0 for total in before))
+        start = earliest + monitoring.CHECK_SECONDS - monitoring.WINDOW_SECONDS
+        rows = monitoring.dashboard(panes.read(batch_id, start), *_totals_at(checks, start))
         checks.upsert(rows.where(F.unix_seconds("check_at") > earliest), batch_id)
 
     requests = all_requests(log, settings.forget_ids_after_s)
     return Running(follow_panes(requests, output, settings, refresh).queries, checks.read)
+
+
+def _totals_at(checks: KeyedTable, second: int) -> tuple[int, int]:
+    """All predictions and all flagged ones before that second."""
+    if (since := checks.known_time(until=second)) is None:
+        return 0, 0
+    earlier = checks.read(since=since).where(F.unix_seconds("check_at") <= second)
+    last = earlier.orderBy(F.desc("check_at")).first()
+    return last.total_predictions, last.total_fraud

@@ -77,6 +77,6 @@ def keep_current(
     aggregate: DataFrame, keys: Sequence[str], output: Folder, settings: StreamSettings
 ) -> Running:
     """Upsert every change of a streaming aggregate into a table under `output`."""
-    table = KeyedTable(output / "table", aggregate.schema, keys)
+    table = KeyedTable(output / "table", aggregate.schema, keys, settings.keep_replaced_batches)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
     return Running([start(writer, output / "checkpoint", settings)], table.read)

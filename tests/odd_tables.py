@@ -130,6 +130,14 @@ def upload_files(draw: random.Random) -> list[list[str | None]]:
     ]
 
 
+def log_entry(second: int, status_code: int = 200, **fields) -> dict:
+    """A request for one record, logged at once, that many seconds into the night."""
+    moment = NIGHT + timedelta(seconds=second)
+    entry = {"request_id": second, "ts": moment, "logged_at": moment, "endpoint": "/predict"}
+    outcome = {"status_code": status_code, "latency_s": 0.01, "n_scored": 1, "n_flagged": 0}
+    return entry | outcome | fields
+
+
 def numbered_lines(files: list[list[str | None]]) -> list[dict]:
     lines = [
         {"file_id": file_id, "line_no": line_no, "line_text": text}

@@ -22,6 +22,7 @@ from cardsift.streaming.keyed_table import KeyedTable
 from cardsift.streaming.scoring import start_scoring, start_scoring_with_counts
 from tests.background import in_background, selected_cases
 from tests.comparison import assert_same_rows, run_sql
+from tests.odd_tables import log_entry, to_table
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -162,3 +163,50 @@ def test_snapshots_bound_what_a_keyed_table_reads(spark, tmp_path, monkeypatch):
     assert dict(reopened.read(as_of=1).collect()) == {0: 0, 1: 1}
     assert reopened.changed_in(3).collect() == [(3, 3)]
     assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
+
+
+def test_a_writer_removes_only_the_replaced_parts_that_it_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 3)
+    batches = [local_table(spark, [(n % 4, n)], "key int, value int") for n in range(6)]
+    folder, schema = Folder(spark, str(tmp_path)), batches[0].schema
+    KeyedTable(folder, schema, ["key"]).upsert(batches[0], 0)
+    restarted, on_disk = KeyedTable(folder, schema, ["key"], keep_replaced=2), []
+    for batch_id in range(1, 6):
+        restarted.upsert(batches[batch_id], batch_id)
+        on_disk.append([number for number, _ in folder.complete_parts("batch")])
+    assert on_disk[-2:] == [[0, 1, 2, 3, 4], [0, 3, 4, 5]]
+    assert dict(KeyedTable.open(folder).read().collect()) == {0: 4, 1: 5, 2: 2, 3: 3}
+
+
+@pytest.mark.parametrize(
+    ("start", "statement"),
+    [
+        (monitors.start_dashboard, monitoring_sql.DASHBOARD),
+        (start_alerts, monitoring_sql.ALERT_STATES),
+    ],
+    ids=["dashboard", "alerts"],
+)
+def test_a_batch_in_order_reads_no_more_as_the_history_grows(
+    spark, tmp_path, monkeypatch, start, statement
+):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 1)
+    for hour in range(6):
+        entries = [log_entry(3600 * hour + 60 * n, 500 if n % 2 else 200) for n in range(40)]
+        deliver(to_table(entries), tmp_path / "request_log.parquet")
+    rows_opened, upsert, open_parts = [], KeyedTable.upsert, KeyedTable._rows
+
+    def starting(table, rows, batch_id):
+        rows_opened.extend([0] * (batch_id + 1 - len(rows_opened)))
+        upsert(table, rows, batch_id)
+
+    def counting(table, parts):
+        rows_opened[-1] += sum(len(pq.read_table(f"{part.folder.path}/rows")) for part in parts)
+        return open_parts(table, parts)
+
+    monkeypatch.setattr(KeyedTable, "upsert", starting)
+    monkeypatch.setattr(KeyedTable, "_rows", counting)
+    log = follow_folder(spark, tmp_path / "request_log.parquet", "request_log", files_per_batch=1)
+    running = start(log, Folder(spark, str(tmp_path / "out")))
+    running.queries[0].awaitTermination()
+    assert rows_opened[2:4] == rows_opened[4:6] and all(rows_opened)
+    assert_same_rows(running.read().toArrow(), run_sql(statement, tmp_path))
