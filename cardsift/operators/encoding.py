@@ -1,4 +1,7 @@
-"""Turning categories into numbers. The encoding is chosen once, from the training rows."""
+"""Turning categories into numbers. The encoding is chosen once, from the training rows.
+
+Requests and uploads carry no categories, so an absent column is encoded like a null value.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cardsift.operators.columns import pick
 from cardsift.operators.stage import Stage
@@ -24,6 +28,10 @@ def _as_text(column: str) -> Column:
     return F.col(column).cast("string")
 
 
+def _having(df: DataFrame, column: str, kind: DataType | str = "string") -> DataFrame:
+    return df if column in df.columns else df.withColumn(column, F.lit(None).cast(kind))
+
+
 def _value_counts(df: DataFrame, column: str) -> DataFrame:
     values = df.select(F.col(column).alias("category")).dropna()
     return checkpointed(values.groupBy("category").count())
@@ -44,7 +52,8 @@ class BinaryEncoder(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         text, (first, second) = _as_text(self.column), self.values
-        return df.withColumn(self.column, F.when(text == first, 0).when(text == second, 1))
+        code = F.when(text == first, 0).when(text == second, 1)
+        return _having(df, self.column).withColumn(self.column, code)
 
 
 @dataclass
@@ -75,7 +84,7 @@ class OneHotEncoder(Stage):
             text.eqNullSafe(value).cast("int").alias(name)
             for value, name in zip(self.values[1:], self.features.values())
         ]
-        return df.select("*", *flags).drop(self.column)
+        return _having(df, self.column).select("*", *flags).drop(self.column)
 
 
 @dataclass
@@ -109,6 +118,7 @@ class FrequencyEncoder(Stage):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         shares = self.shares.toDF(self.column, "_share")
+        df = _having(df, self.column, shares.schema[0].dataType)
         joined = join_lookup(df, shares, [self.column], self.table_bytes, "left")
         share = F.coalesce("_share", F.lit(0.0))
         return pick(joined, *df.columns, "_share").withColumn(self.output, share).drop("_share")

@@ -10,7 +10,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from cardsift.operators.columns import align_features, numeric_columns, pick, require_columns
-from cardsift.operators.encoding import BinaryEncoder, FrequencyEncoder, OneHotEncoder, fit_encoder
+from cardsift.operators.encoding import (
+    BinaryEncoder,
+    Encoder,
+    FrequencyEncoder,
+    OneHotEncoder,
+    fit_encoder,
+)
 from cardsift.operators.features import AmountFeatures, Interactions, TimeFeatures
 from cardsift.operators.imputation import NeighbourImputer, SimpleImputer
 from cardsift.operators.outliers import OutlierClip, OutlierFlags, fit_fences
@@ -95,6 +101,13 @@ class FeatureSet:
         flagging = (stage for stage in self.stages if isinstance(stage, OutlierFlags))
         return next(flagging, OutlierFlags({}))
 
+    @property
+    def category_columns(self) -> list[str]:
+        """The columns that hold encoded categories, in the order of their features' names."""
+        encoders = [stage for stage in self.stages if isinstance(stage, Encoder)]
+        features = sorted(entry for encoder in encoders for entry in encoder.features.items())
+        return [column for _, column in features if column in self.names]
+
     def keeping(self, names: Sequence[str]) -> FeatureSet:
         """The same stages with fewer outputs; Catalyst prunes the work behind the others."""
         return replace(self, names=list(names))
@@ -125,7 +138,8 @@ def _imputers(rows: DataFrame, cleaning: CleaningSettings, id_column: str) -> li
     if cleaning.missing != "knn":
         return [SimpleImputer.fit(rows, INPUTS, cleaning.missing)]
     # Elapsed seconds would swamp every distance, so they are left out and take the median.
-    by_neighbours = NeighbourImputer.fit(rows, MEASURES, id_column=id_column)
+    exact = cleaning.exact_neighbours
+    by_neighbours = NeighbourImputer.fit(rows, MEASURES, id_column=id_column, exact=exact)
     return [by_neighbours, SimpleImputer.fit(rows, [TIME], "median")]
 
 
@@ -152,6 +166,6 @@ def _derivation(rows: DataFrame, options: FeatureSettings) -> list[Stage]:
     derived = _apply(stages, rows)
     if two_valued := [stage.column for stage in stages if isinstance(stage, BinaryEncoder)]:
         # Null and unseen values have no code, and a model cannot take a gap.
-        stages.append(SimpleImputer.fit(derived, two_valued, "mean"))
+        stages.append(SimpleImputer("constant", dict.fromkeys(two_valued, 0.0)))
     scaled = [name for name in options.scale_columns if name in derived.columns]
     return [*stages, Scaler.fit(derived, scaled, options.scaler)]

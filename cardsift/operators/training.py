@@ -48,8 +48,10 @@ def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(values)).alias("features")
 
 
-def _label() -> Column:
-    return F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
+def labelled_vectors(rows: DataFrame, features: Sequence[str], *extra: Column) -> DataFrame:
+    """The rows as MLlib takes them: `label`, `features` and any `extra` columns."""
+    label = F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES)
+    return rows.select(label, *extra, _vector(features))
 
 
 def fit_boosted_trees(
@@ -74,7 +76,7 @@ def fit_boosted_trees(
         maxBins=settings.max_bins,
         seed=seed,
     )
-    return learner.fit(rows.select(_label(), weight, _vector(features)))
+    return learner.fit(labelled_vectors(rows, features, weight))
 
 
 def with_probability(
@@ -121,5 +123,5 @@ def forest_importance(
     learner = RandomForestClassifier(
         numTrees=n_trees, maxDepth=max_depth, cacheNodeIds=max_depth > _SHALLOW_DEPTH, seed=seed
     )
-    forest = learner.fit(rows.select(_label(), _vector(features)))
+    forest = learner.fit(labelled_vectors(rows, features))
     return dict(zip(features, forest.featureImportances.toArray().tolist()))

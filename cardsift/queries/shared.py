@@ -10,9 +10,12 @@ from cardsift.operators.feature_set import FeatureSet
 from cardsift.operators.outliers import OutlierFlags
 from cardsift.schema import ID, LABEL
 from cardsift.session import SQL_DEFAULTS, set_defaults
+from cardsift.settings import SelectionSettings, Settings
 from cardsift.sources.folders import stored
 from cardsift.sources.tables import Work, read_table
 
+SELECTING = Settings(selection=SelectionSettings(method="rfe"))
+
 
 def table(spark: SparkSession, data_dir: str, name: str, work: Work | None = None) -> DataFrame:
     """A query's input. The session also gets the `SQL_DEFAULTS` that it has no value for."""
