@@ -79,6 +79,11 @@ def _prepare_table(spark: SparkSession, args: argparse.Namespace) -> None:
     prepare.prepare_table(read_transactions(spark, args.input), args.settings, args.output)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the data dashboard's files from the output of `prepare`."""
+    dashboard.export_prepared_run(spark, args.input, args.output, args.settings)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on prepared splits, and release the model if its precision allows."""
     train.train_and_release(spark, args.input, args.settings, args.models, args.output)
@@ -172,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, "settings")
     add("prepare", _prepare, "settings")
     add("prepare-table", _prepare_table, "settings")
+    add("report", _report, "settings")
     add("train", _train, "settings", "models")
     add("train-from-csv", _train_from_csv, "settings", "no-smoke-test")
     add("score", _score, "models")

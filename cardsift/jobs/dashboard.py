@@ -2,26 +2,39 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql
+from cardsift.jobs.ingest import read_snapshot
 from cardsift.operators import profiling
-from cardsift.operators.balancing import ClassSizes, balance_summary, class_sizes, shortfall
+from cardsift.operators.balancing import (
+    ClassSizes,
+    balance_summary,
+    class_sizes,
+    shortfall,
+    summarise_balance,
+)
 from cardsift.operators.cleaning import clean_transactions
 from cardsift.operators.column_profile import ColumnProfile
 from cardsift.operators.correlation import correlation_matrix
 from cardsift.operators.features import log_amount
+from cardsift.operators.preparation import Prepared
+from cardsift.operators.selection import select_features
 from cardsift.operators.splitting import CUT_ORDER, split_sizes
+from cardsift.operators.validation import is_labelled, is_valid
 from cardsift.plans.concurrency import map_together, run_together
 from cardsift.plans.staging import checkpointed, local_table
-from cardsift.schema import AMOUNT, ID, INPUTS, LABEL
+from cardsift.schema import AMOUNT, ID, INPUTS, LABEL, SPLIT
 from cardsift.settings import Settings
-from cardsift.sources.folders import Folder, new_run, stored
+from cardsift.sources.folders import Folder, current_run, new_run, stored
 
 ROW_SAMPLE = 5_000
 AMOUNT_SAMPLE = 10_000
 
+# By report and item.
+Figures = dict[str, dict[str, float | None]]
+
 
 def export_dashboard(
     df: DataFrame, output: str | None, settings: Settings = Settings()
@@ -33,18 +46,82 @@ def export_dashboard(
     with new_run(df.sparkSession, output) as run:
         summaries, *_ = run_together(
             run.spark,
-            lambda: _publish_summaries(df, run),
+            lambda: _publish_summaries(df, df, run),
             lambda: _publish_cleaned(df, run, settings),
             lambda: _publish_samples(df, run, settings.seed),
         )
     return _figures(summaries)
 
 
-def _publish_summaries(df: DataFrame, run: Folder) -> dict[str, DataFrame]:
+def export_prepared_run(
+    spark: SparkSession, prepared_dir: str, output: str | None, settings: Settings
+) -> DataFrame:
+    """Publish the dashboard of the current run of `prepare_lines`, from that run's files alone.
+
+    Returns its figures as (report, item, value): the real sizes of the splits, the dropped rows,
+    skewness before and after feature engineering, and the features that `settings` selects on the
+    training rows, with their importance, rank and mutual information. Correlations and the clean
+    sample come from the training rows too.
+    """
+    source = current_run(spark, prepared_dir)
+    prepared, raw = Prepared.load(source), read_snapshot(source)
+    train = source.read_table("train_clean").drop(SPLIT).withColumnRenamed(prepared.id_column, ID)
+    skews = {f"skew_{stage}": own for stage, own in source.read_document("skewness.json").items()}
+    with new_run(spark, output) as run:
+        run.write_document("skew_comparison.json", skews)
+        sizes, selection, *_ = run_together(
+            spark,
+            lambda: _publish_sizes(source, prepared, raw, run),
+            lambda: _publish_selection(prepared, settings, run),
+            lambda: _publish_summaries(raw, train, run),
+            lambda: _publish_samples(raw, run, settings.seed),
+            lambda: _publish_clean_sample(train, run, settings.seed),
+        )
+    rows = [
+        (report, item, None if value is None else float(value))
+        for report, values in (sizes | skews | selection).items()
+        for item, value in values.items()
+    ]
+    return local_table(spark, rows, "report string, item string, value double")
+
+
+def _publish_sizes(source: Folder, prepared: Prepared, raw: DataFrame, run: Folder) -> Figures:
+    summary = summarise_balance(prepared.rows, source.read_table("train_balanced"))
+    _publish_balance(summary, run)
+    whole, *stages = summary.collect()
+    imputes = source.read_document("settings.json")["cleaning"]["missing"] != "drop"
+    counts = raw.where(is_labelled()).agg(F.count("*"), F.count_if(is_valid(imputes)))
+    n_labelled, n_valid = counts.first()
+    return {
+        "split_rows": {row.stage: row.n_rows for row in stages},
+        "split_frauds": {row.stage: row.n_fraud for row in stages},
+        "split_fraud_rate": {row.stage: row.fraud_rate for row in stages},
+        "dropped": {"invalid": n_labelled - n_valid, "repeat": n_valid - whole.n_rows},
+    }
+
+
+def _publish_selection(prepared: Prepared, settings: Settings, run: Folder) -> Figures:
+    options = (settings.selection, settings.seed, prepared.id_column)
+    selection = select_features(prepared.train, prepared.features.names, *options)
+    chosen = {name: selection.outcomes[name] for name in selection.names}
+    ranked = sorted(chosen, key=lambda name: -(chosen[name].importance or 0))
+    figures = {
+        "selected": {name: name in chosen for name in selection.outcomes},
+        "mi": {name: found.mi for name, found in chosen.items()},
+        "importance": {name: chosen[name].importance for name in ranked},
+        "rank": {name: rank for rank, name in enumerate(ranked, start=1)},
+    }
+    run.write_document("selected_features.json", selection.names)
+    run.write_document("mutual_information.json", figures["mi"])
+    run.write_document("ranking.json", {key: figures[key] for key in ("rank", "importance")})
+    return figures
+
+
+def _publish_summaries(df: DataFrame, correlated: DataFrame, run: Folder) -> dict[str, DataFrame]:
     reports = {
         "overview.json": lambda: profiling.overview(df),
         "hourly.csv": lambda: profiling.hourly_profile(df),
-        "correlation_matrix.csv": lambda: correlation_matrix(df, INPUTS),
+        "correlation_matrix.csv": lambda: correlation_matrix(correlated, INPUTS),
         "classes.json": lambda: profiling.class_distribution(df),
         "missing.json": lambda: profiling.missing_profile(df, profiling.data_columns(df)),
         "skewness.json": ColumnProfile(df, INPUTS).shape_moments,
@@ -74,9 +151,17 @@ def _publish_cleaned(df: DataFrame, run: Folder, settings: Settings) -> None:
     parts = split_sizes(dict(enumerate(class_sizes(clean))), settings.split)
     splits = dict(zip(CUT_ORDER, map(ClassSizes, parts[0], parts[1])))
     summary = balance_summary(run.spark, splits, shortfall(splits["train"], settings.balance))
+    _publish_balance(summary, run)
+    _publish_clean_sample(clean, run, settings.seed)
+
+
+def _publish_clean_sample(clean: DataFrame, run: Folder, seed: int) -> None:
+    run.write_reports({"clean_sample.csv": profiling.sample_rows(clean, ROW_SAMPLE, seed)})
+
+
+def _publish_balance(summary: DataFrame, run: Folder) -> None:
     run.write_reports(
         {
-            "clean_sample.csv": profiling.sample_rows(clean, ROW_SAMPLE, settings.seed),
             "splits.json": summary.where("stage != 'train_balanced'").coalesce(1),
             "balance.json": summary.where("stage like 'train%'").coalesce(1),
         }

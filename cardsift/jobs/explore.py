@@ -24,11 +24,12 @@ def explore(df: DataFrame, output: str | None, id_column: str = ID) -> DataFrame
 def write_profile(df: DataFrame, folder: Folder, id_column: str = ID, raw: bool = True) -> None:
     """Write one Parquet table per report.
 
-    Distinct counts and rule violations, which check a table as delivered, are for `raw` ones only.
+    Repeats, distinct counts and rule violations check a table as delivered, so they are looked for
+    in `raw` ones only. Any other must be free of repeats.
     """
     columns = profiling.data_columns(df, id_column)
     reports = {
-        "overview": lambda: profiling.overview(df, id_column),
+        "overview": lambda: profiling.overview(df, id_column, is_distinct=not raw),
         "correlation_matrix": lambda: correlation_matrix(df, INPUTS),
         "hourly_profile": lambda: profiling.hourly_profile(df),
         "amount_distribution": lambda: amount_distribution(df),

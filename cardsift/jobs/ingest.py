@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.schema import ID
+from cardsift.schema import ID, LABEL
 from cardsift.sources.exports import EXPORT_FIELDS, parse_export_lines
 from cardsift.sources.folders import Folder, current_run, new_run
 from cardsift.sources.lines import read_lines
@@ -40,5 +40,12 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of transactions, or the current snapshot under a job's output folder."""
     if not Folder(spark, str(path)).complete_parts("run"):
         return spark.read.parquet(str(path))
-    snapshot = current_run(spark, path).read_table("raw/destination=snapshot")
+    return read_snapshot(current_run(spark, path))
+
+
+def read_snapshot(run: Folder) -> DataFrame:
+    """The transactions that `write_snapshot` did not set aside, with their lines' ids."""
+    fields = ", ".join(f"{name} {'int' if name == LABEL else 'double'}" for name in EXPORT_FIELDS)
+    raw = run.read_table("raw", f"line_id long, {fields}, destination string")
+    snapshot = raw.where("destination = 'snapshot'")
     return snapshot.select(F.col("line_id").alias(ID), *EXPORT_FIELDS)

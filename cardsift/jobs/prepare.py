@@ -1,22 +1,27 @@
 """The preparation job: raw rows to leak-free, model-ready splits and their fitted state.
 
 A run holds `train_clean`, `features` by split, `train_balanced`, the fitted state and feature
-names, and summaries. A run from CSV files also holds the `raw` snapshot and `train_profile`.
+names, and the summaries `split_balance.json` and `skewness.json`.
+A run from CSV files also holds the `raw` snapshot and `train_profile`.
 """
 
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions import sql
 from cardsift.jobs.explore import write_profile
 from cardsift.jobs.ingest import write_snapshot
-from cardsift.operators.balancing import Oversampler, summarise_balance
+from cardsift.operators.balancing import ClassSizes, Oversampler, balance_summary
+from cardsift.operators.column_profile import ColumnProfile
 from cardsift.operators.preparation import Prepared, Splits, derive_features, split_and_clean
 from cardsift.operators.selection import Selection, select_features
+from cardsift.operators.splitting import CUT_ORDER, rows_of
 from cardsift.operators.validation import is_valid
 from cardsift.plans.concurrency import run_together
-from cardsift.schema import ID, SPLIT
+from cardsift.schema import ID, INPUTS, LABEL, SPLIT
 from cardsift.settings import Settings
 from cardsift.sources.folders import Folder, new_run
 from cardsift.sources.lines import read_lines
@@ -39,13 +44,18 @@ class Preparation:
 
         The others are 'invalid' or a 'repeat'; where outliers are removed, 'repeat_or_outlier'.
         """
-        cleaning, kept = self.settings.cleaning, self.prepared.rows
-        surplus = "repeat_or_outlier" if cleaning.outliers == "remove" else "repeat"
-        reason = F.when(is_valid(cleaning.missing != "drop"), surplus).otherwise("invalid")
-        assigned = self.splits.assigned.select(*self.prepared.keys, reason.alias("outcome"))
-        dropped = assigned.join(kept, self.prepared.id_column, "left_anti")
-        marked = kept.withColumn("outcome", F.lit("kept"))
-        return dropped.unionByName(marked, allowMissingColumns=True)
+        cleaning, assigned, keys = self.settings.cleaning, self.splits.assigned, self.prepared.keys
+        valid = is_valid(allow_missing=cleaning.missing != "drop")
+        invalid = assigned.where(~valid).select(*keys, F.lit("invalid").alias("outcome"))
+        # Held-out rows are dropped only if they are invalid, so only training ids are compared.
+        reason = "repeat_or_outlier" if cleaning.outliers == "remove" else "repeat"
+        surplus = (
+            rows_of(assigned.where(valid), "train")
+            .select(*keys, F.lit(reason).alias("outcome"))
+            .join(self.splits.train, self.prepared.id_column, "left_anti")
+        )
+        kept = self.prepared.rows.withColumn("outcome", F.lit("kept"))
+        return invalid.unionByName(surplus).unionByName(kept, allowMissingColumns=True)
 
 
 def prepare_table(
@@ -88,12 +98,43 @@ def _write_features(
         selection = select_features(train, names, settings.selection, settings.seed, id_column)
         prepared = prepared.keeping(selection.names)
         run.write_reports({"selection.json": selection.table(run.spark).coalesce(1)})
-    prepared = prepared.save(run)
 
-    names = prepared.features.names
-    sampler = Oversampler(prepared.train, names, settings.balance, settings.seed, id_column)
-    balanced = run.write_table("train_balanced", sampler.balanced())
-    summary = summarise_balance(prepared.rows, balanced)
-    run.write_reports({"split_balance.json": summary.coalesce(1)})
+    written = Observation()
+    counts = {
+        name: sql.array(f"count_if({SPLIT} = '{name}' and {LABEL} = {label})" for label in (0, 1))
+        for name in CUT_ORDER
+    }
+    prepared = replace(prepared, rows=prepared.rows.observe(written, *sql.named(counts))).save(run)
+    sizes = {name: ClassSizes(*found) for name, found in written.get.items()}
+    run_together(
+        run.spark,
+        lambda: _write_balanced(prepared, sizes, settings, run),
+        lambda: run.write_document("skewness.json", _skewness(splits, prepared)),
+    )
     run.write_document("settings.json", asdict(settings))
     return prepared, selection
+
+
+def _write_balanced(
+    prepared: Prepared, sizes: Mapping[str, ClassSizes], settings: Settings, run: Folder
+) -> None:
+    options = (settings.balance, settings.seed, prepared.id_column)
+    sampler = Oversampler(prepared.train, prepared.features.names, *options, sizes=sizes["train"])
+    written = Observation()
+    counted = sampler.balanced().observe(written, F.expr("count_if(is_synthetic) as n_synthetic"))
+    run.write_table("train_balanced", counted)
+    summary = balance_summary(run.spark, sizes, written.get["n_synthetic"])
+    run.write_reports({"split_balance.json": summary.coalesce(1)})
+
+
+def _skewness(splits: Splits, prepared: Prepared) -> dict[str, dict[str, float | None]]:
+    """Each training column's skewness after cleaning and flagging, and as a feature."""
+    flags = prepared.features.flags
+    stages = {
+        "before": ColumnProfile(flags.transform(splits.train), [*INPUTS, *flags.names]),
+        "after": ColumnProfile(prepared.train, prepared.features.names),
+    }
+    return {
+        stage: {name: column.skewness for name, column in profile.overall().items()}
+        for stage, profile in stages.items()
+    }

@@ -16,7 +16,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +24,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cardsift.functions import draws, sql, statistics
 from cardsift.operators.balancing import class_sizes
 from cardsift.plans.long_form import for_every_column
+from cardsift.plans.lookup import join_lookup
 from cardsift.plans.running_totals import running_totals
 from cardsift.plans.staging import checkpointed
 from cardsift.schema import ID, LABEL
 from cardsift.settings import DEFAULT_SEED
+from cardsift.sources.folders import stored
 
 NEIGHBOURS = 3
 BLOCK_ROWS = 1_000_000
@@ -46,6 +47,7 @@ _RUN_SCHEMA = pa.schema(
     }
 )
 _PROBE_KEY = ("position", "label", "rank")
+_BYTES_PER_PROBE = 256
 
 
 def _points(values: pa.Array, noises: pa.Array) -> np.ndarray:
@@ -110,23 +112,28 @@ def _summarise_runs(
         yield pa.record_batch([[value] for value in fields], _RUN_SCHEMA)
 
 
-def _count_in_run(probes: pa.Table, run: pa.Table, k_of: Mapping[int, int]) -> pa.Table:
-    """How many rows of the other class in this run lie inside each probe's reach."""
-    around = _points(pc.list_flatten(probes["values"]), pc.list_flatten(probes["noises"]))
-    around = around.reshape(-1, 2 * NEIGHBOURS + 1)
-    counts = np.zeros(len(probes), dtype="i8")
-    for label, k in k_of.items():
-        others = np.frombuffer(run["points"][0][1 - label].as_py(), dtype=complex)
-        mine = np.asarray(probes["label"]) == label
-        counts[mine] = _count_within(others, around[mine], k)
-    return probes.select(_PROBE_KEY).append_column("others", pa.array(counts))
+def _count_in_runs(
+    batches: Iterator[pa.RecordBatch], k_of: Mapping[int, int]
+) -> Iterator[pa.RecordBatch]:
+    """For each probe of each run: how many of the run's rows of the other class it reaches."""
+    for batch in batches:
+        for points, listed in zip(batch["points"], batch["probes"]):
+            probes = pa.RecordBatch.from_struct_array(listed.values)
+            around = _points(probes["values"].flatten(), probes["noises"].flatten())
+            around = around.reshape(-1, 2 * NEIGHBOURS + 1)
+            counts = np.zeros(len(probes), dtype="i8")
+            for label, k in k_of.items():
+                others = np.frombuffer(points[1 - label].as_py(), dtype=complex)
+                mine = np.asarray(probes["label"]) == label
+                counts[mine] = _count_within(others, around[mine], k)
+            yield probes.select(_PROBE_KEY).append_column("others", pa.array(counts))
 
 
 def _runs(points: DataFrame, k_of: Mapping[int, int]) -> DataFrame:
     # All columns share one order: leading with the value lets Spark sort by its prefix alone.
     ordered = points.repartitionByRange(*_PLACE).sortWithinPartitions(*_PLACE)
     summarise = partial(_summarise_runs, k_of=k_of, block_rows=BLOCK_ROWS)
-    return checkpointed(ordered.mapInArrow(summarise, from_arrow_schema(_RUN_SCHEMA)))
+    return stored(ordered.mapInArrow(summarise, from_arrow_schema(_RUN_SCHEMA)))
 
 
 def _outlines(runs: DataFrame) -> DataFrame:
@@ -165,19 +172,24 @@ def _probes(outlines: DataFrame) -> DataFrame:
 
 
 def _tally(points: DataFrame, k_of: Mapping[int, int]) -> DataFrame:
-    """(position, m, n_rows) entries that together cover every point."""
+    """(position, m, n_rows) entries that together cover every point.
+
+    The probes, a few dozen per run, travel to the stored runs, so the points are shuffled once.
+    """
     runs = _runs(points, k_of)
     outlines = _outlines(runs)
-    contents = runs.selectExpr("position as run_position", "start as run_start", "points")
-    at_ends = (
+    probes = stored(
         _probes(outlines)
+        .groupBy("position", "run_no")
+        .agg(F.collect_list(F.struct(*_PROBE_KEY, "values", "noises")).alias("probes"))
         .join(outlines.select("position", "run_no", "start"), ["position", "run_no"])
-        .groupBy("position", "start")
-        .cogroup(contents.groupBy("run_position", "run_start"))
-        .applyInArrow(
-            lambda probes, run: _count_in_run(probes, run, k_of),
-            "position int, label int, rank long, others long",
-        )
+    )
+    size = probes.agg(F.sum(F.size("probes")) * _BYTES_PER_PROBE).first()[0] or 0
+    count = partial(_count_in_runs, k_of=k_of)
+    at_ends = (
+        join_lookup(runs.select("position", "start", "points"), probes, ["position", "start"], size)
+        .select("points", "probes")
+        .mapInArrow(count, "position int, label int, rank long, others long")
         .groupBy(*_PROBE_KEY)
         .agg(F.expr(f"if(label = 0, {k_of.get(0, 0)}, {k_of.get(1, 0)}) + sum(others) as m"))
         .selectExpr("position", "m", "1L as n_rows")

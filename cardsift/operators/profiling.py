@@ -43,18 +43,25 @@ def missing_mask(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def overview(
-    df: DataFrame, id_column: str = ID, categories: Sequence[str] = CATEGORIES
+    df: DataFrame,
+    id_column: str = ID,
+    categories: Sequence[str] = CATEGORIES,
+    is_distinct: bool = False,
 ) -> DataFrame:
-    """One row: shape, missing cells, repeated rows, class balance and time span."""
+    """One row: shape, missing cells, repeated rows, class balance and time span.
+
+    Counting repeats shuffles every column, which rows that are known to be distinct are spared.
+    """
     columns = data_columns(df, id_column)
     n_numeric = len(numeric_columns(df, exclude=(id_column, *categories)))
-    totals = duplicate_groups(df, id_column).selectExpr(
+    groups = df.withColumn("copies", F.lit(1)) if is_distinct else duplicate_groups(df, id_column)
+    totals = groups.selectExpr(
         "coalesce(sum(copies), 0) as n_rows",
         f"coalesce(sum(copies * ({' + '.join(_gaps(df, columns))})), 0) as missing_cells",
         "coalesce(sum(copies - 1), 0) as duplicate_rows",
         f"coalesce(sum(copies) filter (where {LABEL} = 0), 0) as n_legit",
         f"coalesce(sum(copies) filter (where {LABEL} = 1), 0) as n_fraud",
-        f"max({TIME}) as span",
+        f"max({sql.finite(TIME)}) as span",
     )
     return totals.selectExpr(
         "n_rows",

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.jobs.dashboard import export_prepared_run
 from cardsift.jobs.prepare import prepare_lines, prepare_table
-from cardsift.queries.shared import history, numbered_flags, table
-from cardsift.settings import SelectionSettings, Settings
+from cardsift.queries.shared import SELECTING, history, numbered_flags, table
+from cardsift.settings import Settings
+from cardsift.sources.folders import output_folder
 from cardsift.sources.tables import Work
 
 
@@ -22,6 +24,13 @@ def prepare_selected_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Prepare the history with its 20 best features, and say what became of each of the 46."""
-    settings = Settings(selection=SelectionSettings(method="rfe"))
-    done = prepare_table(history(spark, data_dir, Work.LIGHT), settings, output)
+    done = prepare_table(history(spark, data_dir, Work.LIGHT), SELECTING, output)
     return done.selection.table(spark)
+
+
+def prepare_and_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Prepare the CSV exports, and publish the dashboard's account of that very run."""
+    root = output_folder(spark, output)
+    prepared, dashboard = (root / "prepared").path, (root / "dashboard").path
+    prepare_lines(table(spark, data_dir, "export_lines", Work.HEAVY), Settings(), prepared)
+    return export_prepared_run(spark, prepared, dashboard, SELECTING)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cardsift.session import get_session
+from cardsift.sources.folders import Folder
 from tests.odd_tables import write_odd_tables
 
 
@@ -27,14 +28,20 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +55,16 @@ def odd_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """The sample tables, and then the odd ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """Grows by the physical plan of every table that is written."""
+    plans, write_table = [], Folder.write_table
+
+    def recording(folder, name, df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write_table(folder, name, df, *args, **options)
+
+    monkeypatch.setattr(Folder, "write_table", recording)
+    return plans

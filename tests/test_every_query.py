@@ -9,7 +9,7 @@ import pytest
 from cardsift.operators.column_profile import ColumnProfile
 from cardsift.operators.preparation import prepare
 from cardsift.operators.splitting import rows_of
-from cardsift.queries import evaluation, features, profiling
+from cardsift.queries import evaluation, features, preparation, profiling, selection
 from cardsift.queries.catalog import all_queries
 from cardsift.schema import INPUTS
 from cardsift.sources.models import load_model
@@ -19,7 +19,7 @@ from tests.frames import physical_plan
 QUERIES = all_queries()
 FIT_TREES = {
     *(name for name, query in QUERIES.items() if query.__module__.endswith("training")),
-    *("select_recursive", "select_by_importance", "prepare_selected_dataset"),
+    *("select_recursive", "select_by_importance", "prepare_selected_dataset", "prepare_and_report"),
 } - {"split_drift"}
 
 # The reports that list their columns, rules, steps or buckets even when there are no rows.
@@ -99,6 +99,22 @@ def test_no_window_of_the_ranking_holds_a_whole_run(spark, small_dir, capsys):
     assert by_score and all("_range" in partitioning for partitioning in by_score)
 
 
+def shuffles(plans: list[str]) -> list[str]:
+    return re.findall(r"Exchange \w+partitioning\((.*)", "".join(plans))
+
+
+def test_mutual_information_shuffles_its_values_once(spark, small_dir, stored_plans, capsys):
+    final = physical_plan(selection.mutual_information(spark, small_dir), capsys)
+    assert sum("noise" in keys for keys in shuffles(stored_plans)) == 1
+    from_runs = final.partition("MapInArrow")[2].partition("FileScan")
+    assert "points" in from_runs[2].splitlines()[0] and "Exchange" not in from_runs[0]
+
+
+def test_preparation_looks_for_repeats_once(spark, small_dir, stored_plans, capsys):
+    final = physical_plan(preparation.prepare_dataset(spark, small_dir), capsys)
+    assert sum("v1#" in keys for keys in shuffles([*stored_plans, final])) == 1
+
+
 def test_profiling_takes_no_more_jobs_for_more_columns(spark, small_dir):
     rows, context = spark.read.parquet(f"{small_dir}/card_txns.parquet"), spark.sparkContext
 

@@ -97,6 +97,31 @@ def test_given_its_splits_preparation_is_determined(spark, tmp_path, data_dir):
     assert run.read_table("train_profile/overview").first().n_rows == len(train_ids)
 
 
+def test_the_report_of_a_run_counts_what_that_run_wrote(spark, sample_dir, tmp_path):
+    rows = preparation.prepare_and_report(spark, sample_dir, str(tmp_path)).toPandas()
+    figures = {report: dict(zip(own.item, own.value)) for report, own in rows.groupby("report")}
+    run, export = (current_run(spark, tmp_path / name) for name in ("prepared", "dashboard"))
+    sets = dict(list(run.read_table("features").toPandas().groupby("split_name")))
+    sets["train_balanced"] = run.read_table("train_balanced").toPandas()
+    assert figures["split_rows"] == {name: len(own) for name, own in sets.items()}
+    assert figures["split_fraud_rate"] == {name: own.fraud.mean() for name, own in sets.items()}
+    summary = pd.read_json(*Path(run.path).glob("split_balance.json/part-*"), lines=True)
+    assert dict(zip(summary.stage[1:], summary.n_fraud[1:])) == figures["split_frauds"]
+    outcomes = preparation.prepare_dataset(spark, sample_dir).where("outcome != 'kept'")
+    assert figures["dropped"] == dict(outcomes.groupBy("outcome").count().collect())
+
+    clean = run.read_table("train_clean").toPandas()
+    assert (len(figures["skew_before"]), len(figures["skew_after"])) == (35, 46)
+    assert figures["skew_before"]["time_s"] == pytest.approx(clean.time_s.skew())
+    assert figures["skew_after"]["log_amount"] == pytest.approx(sets["train"].log_amount.skew())
+    selected = export.read_document("selected_features.json")
+    assert {"v4", "v14"} <= set(selected) == set(figures["mi"]) and len(selected) == 20
+    ranked = sorted(selected, key=lambda name: -figures["importance"][name])
+    assert [figures["rank"][name] for name in ranked] == list(range(1, 21))
+    sample = pd.read_csv(*Path(export.path).glob("clean_sample.csv/part-*"))
+    assert set(sample.txn_id) == set(clean.line_id)
+
+
 def test_from_csv_files_to_scores_on_the_command_line(spark, tmp_path):
     (tmp_path / "small.toml").write_text(SMALL_RUN)
     folder, out = write_files(tmp_path / "in", all=export(300)), tmp_path / "out"
