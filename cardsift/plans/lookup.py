@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
@@ -11,22 +11,30 @@ SALTS = 256
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    lookup_bytes: int,
+    how: str = "inner",
+    hot_by: Sequence[str] = (),
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """An inner or left join that no hot key can stall.
 
     `lookup_bytes` is the measured size of `lookup`. A small one is broadcast. Otherwise the
     keys that hold over `HOT_SHARE` of the rows, null included, are spread over `SALTS` tasks,
-    and only their lookup rows are copied.
+    and only their lookup rows are copied. `hot_by` names a part of the keys that is cheaper to
+    count, and `spread_by` an integer that tells hot rows apart, by default a hash of all columns.
     """
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     if rows.isStreaming:
         return rows.join(lookup, list(keys), how)
 
-    digest = F.xxhash64(*keys)
+    digest = F.xxhash64(*(hot_by or keys))
     frequent = rows.select(digest.alias("digest")).stat.freqItems(["digest"], HOT_SHARE).first()[0]
     salts = F.when(digest.isin(frequent), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), salts))
+    spread = F.hash("*") if spread_by is None else spread_by
+    salted = rows.withColumn("_salt", F.pmod(spread, salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
