@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.llm.rows import HASHED_ROW_BYTES, join_sized
 from cardsift.sources.folders import stored
 
 EDGE_SCHEMA = "node long, parent long"
@@ -40,13 +41,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each edge leads from a `node` to a smaller `parent`, as `Forest.edges` gives them. A pass
     replaces every node's least parent by that parent's own, which halves long paths, and merges
     whatever meets in a batch. A node has at most one parent for each batch of the pass before,
-    and the children of a root are never gathered, so a huge component makes no huge group.
+    and the children of a much-named parent are salted, so a huge component makes no huge group.
     """
     while True:
         gathered = F.sort_array(F.collect_set("parent")).alias("parents")
         nodes = stored(edges.groupBy("node").agg(gathered))
         above = nodes.selectExpr("node as least", "parents[0] as grandparent")
-        step = nodes.selectExpr("*", "parents[0] as least").join(above, "least", "left")
+        below, size = nodes.selectExpr("*", "parents[0] as least"), nodes.count() * HASHED_ROW_BYTES
+        step = join_sized(below, above, ["least"], size, "left")
         if not step.where("size(parents) > 1 or grandparent is not null").count():
             return nodes.selectExpr("node", "parents[0] as root")
         shortcut = "array_append(array_remove(parents, least), coalesce(grandparent, least))"

@@ -5,14 +5,12 @@ latest earlier full response for the same URL, provided that the validators agre
 headers update the stored ones as they would in an HTTP cache (RFC 9111, sections 3.2 and 4.3.4).
 """
 
-import sys
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift.llm.rows import UNBOUNDED, join_sized
 from cardsift.llm.storage import stored_compactly
 from cardsift.llm.warc import header
-from cardsift.plans.lookup import join_lookup
 from cardsift.sources.folders import stored
 
 # Fields that concern one connection or the stored bytes themselves, which a 304 must not change.
@@ -83,7 +81,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.struct("record_id", "date", "payload_digest", "headers", "payload").alias("original"),
     )
     paired = stored(revisits.join(_latest_earlier(captures), "row_no", "left"))
-    joined = join_lookup(paired, originals, ["original_no"], lookup_bytes=sys.maxsize, how="left")
+    joined = join_sized(paired, originals, ["original_no"], UNBOUNDED, "left")
 
     is_resolved = F.col("outcome") == "resolved"
     return joined.withColumn("outcome", _outcome()).select(

@@ -1,5 +1,6 @@
 """Carrying decisions back to the rows they were made about, without shuffling texts needlessly."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from cardsift.plans.lookup import join_lookup
 from cardsift.sources.folders import stored
 
 HASHED_ROW_BYTES = 96
+# The size to give for a lookup that grows with the corpus and is not worth measuring.
+UNBOUNDED = math.inf
 
 
 def row_key() -> Column:
@@ -31,13 +34,25 @@ def join_measured(
     how: str = "inner",
     payload_bytes: Column | int = 0,
 ) -> DataFrame:
-    """Store and measure `lookup`, then broadcast it if it is small, and else salt the hot keys.
+    """Store and measure `lookup`, and then `join_sized`.
 
     `payload_bytes` is the size of a lookup row's strings and arrays.
     """
     lookup = stored(lookup)
     size = lookup.agg(F.sum(F.lit(HASHED_ROW_BYTES) + payload_bytes)).first()[0]
-    return join_lookup(rows, lookup, keys, size or 0, how)
+    return join_sized(rows, lookup, keys, size or 0, how)
+
+
+def join_sized(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: float, how: str = "inner"
+) -> DataFrame:
+    """Broadcast a small `lookup`, and salt the hot keys of `rows` for any other.
+
+    The salt is a row's partition, so that identical rows spread too and no text is hashed for it.
+    Hot `row_key`s are counted by their id alone, which leaves the texts unread.
+    """
+    hot_by = ["key.doc_id" if name == "key" else name for name in keys]
+    return join_lookup(rows, lookup, keys, lookup_bytes, how, hot_by, F.spark_partition_id())
 
 
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:

@@ -102,15 +102,16 @@ def spanning_links(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The keys cover distances from 0 to {MAX_DISTANCE} bits")
-    keys = fingerprints.select("fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
-    sizes = keys.groupBy("key").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    tiled = join_measured(keys, sizes.where("n_tiles > 1"), ["key"], "left").selectExpr(
-        "key",
+    schema = "bucket long, fingerprint long"
+    members = fingerprints.select("fingerprint").mapInArrow(_in_buckets, schema)
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    tiled = join_measured(members, sizes.where("n_tiles > 1"), ["bucket"], "left").selectExpr(
+        "bucket",
         "fingerprint",
         "pmod(xxhash64(fingerprint), n_tiles) as tile",
         "explode_outer(sequence(0, n_tiles - 1)) as partner",
     )
-    cell = F.xxhash64("key", F.least("tile", "partner"), F.greatest("tile", "partner"))
+    cell = F.xxhash64("bucket", F.least("tile", "partner"), F.greatest("tile", "partner"))
     cells = (
         tiled.where("tile is null or tile != partner")
         .select(cell.alias("cell"), "fingerprint")
@@ -160,11 +161,11 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles), "little", signed=True)
 
 
-def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy()
         for family, (rows, keys) in enumerate(bucket_keys(fingerprints)):
-            yield pa.record_batch({"key": family << 40 | keys, "fingerprint": fingerprints[rows]})
+            yield pa.record_batch({"bucket": family << 40 | keys, "fingerprint": fingerprints[rows]})
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,6 @@
 import pytest
 
 from cardsift.plans import lookup
-from cardsift.sources.folders import Folder
 
 
 @pytest.fixture(params=["broadcast", "salted"])
@@ -9,16 +8,3 @@ def any_lookup(request, monkeypatch):
     """Both ways to join a lookup table: as if it were small, and as if it were large."""
     if request.param == "salted":
         monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-
-
-@pytest.fixture
-def stored_plans(monkeypatch) -> list[str]:
-    """Grows by the physical plan of every table that is written to scratch space."""
-    plans, write_table = [], Folder.write_table
-
-    def recording(folder, name, df, *options):
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return write_table(folder, name, df, *options)
-
-    monkeypatch.setattr(Folder, "write_table", recording)
-    return plans

@@ -67,7 +67,7 @@ def test_a_dense_cloud_links_like_all_pairs(spark, many_partitions, max_distance
     assert 1 < len(set(wanted)) < len(cloud)
 
 
-def test_a_long_chain_is_one_component(spark, many_partitions):
+def test_a_long_chain_is_one_component(spark, many_partitions, any_lookup):
     chain = np.random.default_rng(0).permutation(300).tolist()
     edges = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(1001, 1000)]
     roots = connected_components(local_table(spark, edges, "node long, parent long"))
@@ -99,6 +99,11 @@ def test_one_row_of_each_group_stays(spark, any_lookup):
     assert in_any_order(kept.collect()) == in_any_order(documents(spark, wanted).collect())
 
 
+def test_a_column_that_spark_cannot_hash_is_carried_along(spark, any_lookup):
+    docs = documents(spark, [(1, "a b c"), (2, "a b c")]).selectExpr("*", "map('a', 1) as tags")
+    assert [row.tags for row in simhash.drop_near_duplicates(docs).collect()] == [{"a": 1}]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).collect() == []
 
