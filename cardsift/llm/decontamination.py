@@ -4,8 +4,9 @@ A seed hashes the words under a fixed mask and ignores those in its gaps. Docume
 items are joined on their seeds, and the words around each hit are then compared place by place.
 The masks are chosen so that every overlap that would pass this check leaves some seed intact.
 
-The corpus is scanned once, with built-in Spark functions only. A Bloom filter of fixed size first
-removes nearly all of its seeds, so only likely hits reach the join, however large the benchmark.
+The corpus is scanned once, with built-in Spark functions only. A Bloom filter of fixed size keeps
+99% of the unrelated seeds from the join, for a benchmark of up to two million words. A larger one
+lets more of them through, and the join still decides exactly.
 """
 
 from dataclasses import dataclass
@@ -15,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions import sql
-from cardsift.llm.rows import join_measured, keyed, row_key
+from cardsift.llm.rows import HASHED_ROW_BYTES, join_measured, join_sized, keyed, row_key
+from cardsift.plans import lookup
 from cardsift.sources.folders import stored
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 FILTER_SLOTS = 2**20
+STRETCH_WORDS = 512
 
 
 @dataclass(frozen=True)
@@ -95,74 +98,106 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """The rows, with all their columns, for which `find_overlaps` finds nothing."""
-    leaked = _overlaps(docs, benchmark, seeds).groupBy("key").count()
+    """The rows, with all their columns, for which `find_overlaps` finds nothing.
+
+    It does not matter which items leaked, so a passage that many of them share is checked once.
+    """
+    contexts = _index(benchmark, seeds).drop("item_id", "item_position").distinct()
+    leaked = _verified_hits(docs, contexts, seeds).groupBy("key").count()
     rows = join_measured(keyed(docs), leaked, ["key"], "left")
     return rows.where(F.isnull("count")).select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    reach, window = seeds.reach, seeds.window
-    around = sql.array(f"get(words, position + {place})" for place in reach)
-    index = stored(
-        _seeded(benchmark.select("item_id", "text"), seeds).selectExpr(
-            "seed",
-            "item_id",
-            "position as item_position",
-            "size(words) as item_words",
-            f"{around} as item_around",
+    return (
+        _verified_hits(docs, _index(benchmark, seeds), seeds)
+        .groupBy("key", "item_id", F.expr("position - item_position as diagonal"))
+        .agg(
+            F.min("position").alias("start"),
+            F.expr("max(position + span) as end"),
+            F.min("item_position").alias("item_start"),
+            F.expr("max(agreeing / compared) as similarity"),
         )
+        .drop("diagonal")
     )
 
-    # A blocked Bloom filter: a seed chooses one of the slots and sets three of its 64 bits.
-    slot = F.pmod("seed", F.lit(FILTER_SLOTS)).alias("slot")
-    own_bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {low} & 63))" for low in (40, 46, 52)))
-    bloom = index.groupBy(slot).agg(F.bit_or(own_bits).alias("bits"))
-    is_listed = (slot == bloom.slot) & (bloom.bits.bitwiseAND(own_bits) == own_bits)
-    likely = (
-        _seeded(docs.select(row_key(), "text"), seeds)
-        .join(F.broadcast(bloom), is_listed, "left_semi")
-        .selectExpr("key", "seed", "position", "span", f"{around} as around")
+
+def _index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Each seed of each item with the words around it, and how many of them are `compared`."""
+    return _seeded(benchmark.select("item_id", "text"), seeds).selectExpr(
+        "seed",
+        "item_id",
+        "position as item_position",
+        f"least(n_words, {seeds.window}) as compared",
+        f"{_around(seeds)} as item_around",
     )
 
+
+def _verified_hits(docs: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The pairs of equal seeds that lie in an overlap, with its number of `agreeing` words."""
+    index, n_places = stored(index), len(seeds.reach)
+    index_bytes = index.count() * (HASHED_ROW_BYTES + 8 * n_places)
+    likely = _passing_filter(_seeded(docs.select(row_key(), "text"), seeds), index).selectExpr(
+        "key", "seed", "position", "span", f"{_around(seeds)} as around"
+    )
+    if index_bytes > lookup.BROADCAST_BYTES:
+        # Looking for hot seeds reads the hits a second time, which must not rescan the corpus.
+        likely = stored(likely)
+
     agreement = " | ".join(
-        f"if(around[{n}] = item_around[{n}], {1 << n}L, 0L)" for n in range(len(reach))
+        f"if(around[{n}] = item_around[{n}], {1 << n}L, 0L)" for n in range(n_places)
     )
     windows = sql.array(
-        f"bit_count(agreement & {(2**window - 1) << shift}L)"
-        for shift in range(len(reach) - window + 1)
+        f"bit_count(agreement & {(2**seeds.window - 1) << shift}L)"
+        for shift in range(n_places - seeds.window + 1)
     )
     # Passing through a generator keeps Spark from inlining the comparisons into every window.
-    verified = (
-        join_measured(likely, index, ["seed"], payload_bytes=8 * len(reach))
+    return (
+        join_sized(likely, index, ["seed"], index_bytes)
         .selectExpr("*", f"explode_outer(array({agreement})) as agreement")
         .selectExpr("*", f"array_max({windows}) as agreeing")
-        .where(f"agreeing >= least({window - seeds.substitutions}, item_words)")
-    )
-    return (
-        verified.groupBy("key", "item_id", F.expr("position - item_position as diagonal"))
-        .agg(
-            F.min("position").alias("start"),
-            F.expr("max(position + span) as end"),
-            F.min("item_position").alias("item_start"),
-            F.expr(f"max(agreeing / least({window}, item_words)) as similarity"),
-        )
-        .drop("diagonal")
+        .where(f"agreeing >= least({seeds.window - seeds.substitutions}, compared)")
     )
 
 
+def _passing_filter(seeded: DataFrame, index: DataFrame) -> DataFrame:
+    """A blocked Bloom filter: a seed chooses one of the slots and sets three of its 64 bits."""
+    slot = F.pmod("seed", F.lit(FILTER_SLOTS)).alias("slot")
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int(seed >> {low} & 63))" for low in (40, 46, 52)))
+    bloom = index.groupBy(slot).agg(F.bit_or(own_bits).alias("bits"))
+    is_listed = (slot == bloom.slot) & (bloom.bits.bitwiseAND(own_bits) == own_bits)
+    return seeded.join(F.broadcast(bloom), is_listed, "left_semi")
+
+
 def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """A row with `position`, `span` and `seed` wherever a mask fits; `words` replaces `text`."""
+    """A row with `position`, `span`, `seed` and the text's `n_words` wherever a mask fits.
+
+    A row carries only a `stretch` of the hashed words, with margins for the seeds' reach, and is
+    `at` some place in it. The cost of a very long text is therefore in proportion to its length.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    size, margin = STRETCH_WORDS, f"least(first, {-seeds.reach.start})"
+    stretches = f"""transform(
+        sequence(0, size(words), {size}),
+        first -> struct(first, slice(words, first - {margin} + 1, {size + len(seeds.reach)})))"""
     hashes = []
     for number, mask in enumerate(seeds.masks):
-        hashed = ", ".join(f"get(words, position + {place})" for place in seeds.places(mask))
+        hashed = ", ".join(f"get(stretch, at + {place})" for place in seeds.places(mask))
         hashes.append((str(len(mask)), f"xxhash64({number}, {hashed})"))
     # An inner explode would make Spark add a filter that splits every text a second time.
     return (
-        texts.withColumn("words", F.transform(words, lambda word: F.xxhash64(word)))
-        .drop("text")
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
+        texts.where("text is not null")
+        .withColumn("words", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("n_words", F.size("words"))
+        .selectExpr("*", f"inline_outer({stretches}) as (first, stretch)")
+        .drop("text", "words")
+        .selectExpr("*", f"posexplode_outer(slice(stretch, {margin} + 1, {size})) as (step, word)")
+        .selectExpr("*", "first + step as position", f"{margin} + step as at")
         .selectExpr("*", sql.stack(hashes, "span", "seed"))
-        .where("position + span <= size(words)")
+        .where("position + span <= n_words")
     )
+
+
+def _around(seeds: SpacedSeeds) -> str:
+    """SQL for the words in reach of a row of `_seeded`; null beyond the ends of its text."""
+    return sql.array(f"get(stretch, at + {place})" for place in seeds.reach)

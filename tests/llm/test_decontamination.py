@@ -39,7 +39,11 @@ def test_any_two_substitutions_are_found_and_three_are_not(spark):
     assert {(row.item_start - row.start, row.similarity) for row in found} == {(4, 11 / 13)}
 
 
-def test_texts_of_two_words_overlap_as_in_a_direct_search(spark, any_lookup):
+@pytest.mark.parametrize("stretch_words", [3, 512])
+def test_texts_of_two_words_overlap_as_in_a_direct_search(
+    spark, any_lookup, monkeypatch, stretch_words
+):
+    monkeypatch.setattr(decontamination, "STRETCH_WORDS", stretch_words)
     draw = random.Random(0)
     texts = [(n, " ".join(draw.choices("ab", k=draw.randint(1, 25)))) for n in range(160)]
     items = [(n, " ".join(draw.choices("ab", k=n))) for n in (5, 8, 11, 12, 13, 20)]
@@ -47,6 +51,16 @@ def test_texts_of_two_words_overlap_as_in_a_direct_search(spark, any_lookup):
     wanted = {(n, m) for n, text in texts for m, item in items if directly_overlap(text, item)}
     assert {(row.doc_id, row.item_id) for row in found.collect()} == wanted
     assert 40 < len(wanted) < 240
+    kept = decontamination.drop_contaminated(documents(spark, texts), benchmark(spark, items))
+    assert {row.doc_id for row in kept.collect()} == set(range(160)) - {n for n, _ in wanted}
+
+
+def test_a_long_text_needs_no_generated_code_to_be_cheap(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.codegen.wholeStage", "false")
+    docs = documents(plain, [(1, " ".join([LONG_TEXT, *ITEM, LONG_TEXT]))])
+    found = decontamination.find_overlaps(docs, benchmark(plain, [(7, " ".join(ITEM))]))
+    assert found.collect() == [(1, 7, 100_000, 100_020, 0, 1.0)]
 
 
 def test_odd_rows_are_reported_and_filtered(spark):
