@@ -1,6 +1,6 @@
 """Running NumPy code on Arrow batches, in slices that keep a worker's memory small."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,11 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def concatenated(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[np.ndarray]:
+    """Each of the arrays that every part has, joined over all parts."""
+    return map(np.concatenate, zip(*parts))
+
+
 def lists(values: pa.Array | np.ndarray, owners: np.ndarray, n_lists: int) -> pa.ListArray:
     """Group `values` by the ascending numbers of the lists that own them."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n_lists + 1)), values)

@@ -1,13 +1,20 @@
 """Words, lines and sentences of many texts at once, as positions in one array of code points."""
 
+from __future__ import annotations
+
 import unicodedata
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from cardsift.llm.batches import bounds_of
+from cardsift.llm.batches import bounds_of, slices
+
+# A longer text is read in passages, which end at a line, a sentence or a word where they can.
+PASSAGE_CHARACTERS = 2**19
 
 # Kinds of characters. Words consist of those up to DIGIT; LOWER includes letters without case.
-LOWER, UPPER, MARK, DIGIT, SPACE, STOP, PAUSE, SYMBOL = KINDS = range(8)
+LOWER, UPPER, MARK, DIGIT, SPACE, STOP, PAUSE, SYMBOL, END = range(9)
 
 _STOPS = ".!?…。！？।؟"
 _PAUSES = ",;:'\"()-–—‘’“”«»¿¡、，"
@@ -24,16 +31,24 @@ def _kind(character: str) -> int:
     return {"M": MARK, "N": DIGIT}.get(unicodedata.category(character)[0], SYMBOL)
 
 
+class Passage(NamedTuple):
+    """Characters of the text with this `number`, from `offset` on."""
+
+    number: int
+    offset: int
+    content: str
+
+
 class Characters:
-    """Texts laid end to end, each followed by a line feed so that nothing spans two of them.
+    """Passages laid end to end, each followed by a line feed so that nothing spans two of them.
 
-    Text i takes the positions from `bounds[i]` up to `bounds[i + 1]`. Bytes that are not UTF-8
-    read as replacement characters.
+    Passage i takes the positions from `bounds[i]` up to `bounds[i + 1]`.
     """
 
-    def __init__(self, texts: list[bytes]):
-        decoded = [text.decode(errors="replace") + "\n" for text in texts]
-        codes = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4").astype(np.intp)
+    def __init__(self, passages: Sequence[Passage], n_texts: int):
+        numbers, offsets, contents = zip(*passages)
+        joined = "\n".join([*contents, ""])
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.intp)
         present = np.zeros(codes.max() + 1, bool)
         present[codes] = True
         alphabet = [chr(code) for code in np.flatnonzero(present)]
@@ -41,17 +56,38 @@ class Characters:
         kinds[present] = [_kind(character) for character in alphabet]
         lowered[present] = [ord(character.lower()[0]) for character in alphabet]
 
-        self.n_texts = len(texts)
-        self.bounds = bounds_of([len(text) for text in decoded])
+        self._numbers, self._offsets, self._n_texts = np.array(numbers), np.array(offsets), n_texts
+        self.bounds = bounds_of([len(content) + 1 for content in contents])
         self.kinds, self.lowered = kinds.take(codes), lowered.take(codes)
+        self.kinds[self.bounds[1:] - 1] = END
+
+    @classmethod
+    def in_parts(cls, texts: list[bytes]) -> Iterator[Characters]:
+        """All of the texts in order, a bounded part at a time however long they are.
+
+        Bytes that are not UTF-8 read as replacement characters.
+        """
+        passages = [
+            passage
+            for number, text in enumerate(texts)
+            for passage in _passages(number, text.decode(errors="replace"))
+        ]
+        sizes = np.array([len(passage.content) for passage in passages])
+        return (cls(passages[part], len(texts)) for part in slices(sizes, PASSAGE_CHARACTERS))
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text at each of the ascending positions."""
-        return np.repeat(np.arange(self.n_texts), np.diff(np.searchsorted(positions, self.bounds)))
+        return np.repeat(self._numbers, np.diff(np.searchsorted(positions, self.bounds)))
+
+    def places(self, positions: np.ndarray) -> np.ndarray:
+        """Where each of the ascending positions lies in its own text."""
+        shifts = self._offsets - self.bounds[:-1]
+        return positions + np.repeat(shifts, np.diff(np.searchsorted(positions, self.bounds)))
 
     def count(self, chosen: np.ndarray) -> np.ndarray:
         """How many positions of each text the mask selects."""
-        return np.add.reduceat(chosen.view(np.uint8), self.bounds[:-1], dtype=np.int32)
+        by_passage = np.add.reduceat(chosen.view(np.uint8), self.bounds[:-1], dtype=np.int32)
+        return np.bincount(self._numbers, by_passage, self._n_texts).astype(np.int64)
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Starts and ends of the runs of letters, marks and digits."""
@@ -76,6 +112,16 @@ class Characters:
         return ((plain ^ (plain >> np.uint64(29))) * np.uint64(_HASH_BASE)).view(np.int64)
 
 
+def _passages(number: int, text: str) -> Iterator[Passage]:
+    start = 0
+    while (limit := start + PASSAGE_CHARACTERS) < len(text):
+        places = ((text.rfind(mark, start, limit), len(mark)) for mark in ("\n", ". ", " "))
+        end = next((at + size for at, size in places if at >= 0), limit)
+        yield Passage(number, start, text[start:end])
+        start = end
+    yield Passage(number, start, text[start:])
+
+
 def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     return edges[::2], edges[1::2]

@@ -105,13 +105,16 @@ class LanguageModel:
 
 def letters_only(texts: list[bytes]) -> list[bytes]:
     """Each text as lower-case words, each followed by one space. Without a letter it is empty."""
-    characters = Characters(texts)
-    in_word = characters.kinds <= MARK
-    kept = in_word | np.roll(in_word, 1)
-    joined = np.where(in_word, characters.lowered, ord(" "))[kept].tobytes().decode("utf-32-le")
-    bounds = bounds_of(characters.count(kept)).tolist()
-    spans = zip(bounds, bounds[1:], characters.count(characters.kinds <= UPPER))
-    return [joined[start:end].encode() if n_letters else b"" for start, end, n_letters in spans]
+    found, n_letters = [[] for _ in texts], 0
+    for characters in Characters.in_parts(texts):
+        in_word = characters.kinds <= MARK
+        kept = in_word | np.roll(in_word, 1)
+        joined = np.where(in_word, characters.lowered, ord(" "))[kept].tobytes().decode("utf-32-le")
+        bounds = bounds_of(characters.count(kept)).tolist()
+        for own, start, end in zip(found, bounds, bounds[1:]):
+            own.append(joined[start:end].encode())
+        n_letters += characters.count(characters.kinds <= UPPER)
+    return [b"".join(own) if count else b"" for own, count in zip(found, n_letters)]
 
 
 def _reference(texts: list[bytes], size: int) -> bytes:

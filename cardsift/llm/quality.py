@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.batches import map_texts
-from cardsift.llm.characters import DIGIT, PAUSE, SPACE, STOP, SYMBOL, UPPER, Characters
+from cardsift.llm.batches import concatenated, map_texts
+from cardsift.llm.characters import DIGIT, END, PAUSE, SPACE, STOP, SYMBOL, UPPER, Characters
 from cardsift.llm.rows import binary_labels, join_measured
 
 SHRINKAGE = 0.05
@@ -46,7 +46,8 @@ _MIN_VARIANCE = 1e-6
 def document_statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics) for every row: the transformed `SIZES` and `SHARES` of its whole text.
 
-    A null text counts as empty, and a share of nothing is 0, so all values are finite.
+    A null text counts as empty, and a share of nothing is 0, so all values are finite. A very
+    long text is read passage by passage, and only its words and lines are held together.
     """
     return docs.select("doc_id", map_texts(_statistics, "array<double>").alias("statistics"))
 
@@ -127,17 +128,15 @@ class QualityModel:
 
 
 def _statistics(texts: list[bytes]) -> pa.Array:
-    characters = Characters(texts)
-    n_characters = np.diff(characters.bounds) - 1
-
     def total(owners: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owners, weights, len(texts))
 
-    (starts, ends), (line_starts, line_ends) = characters.words(), characters.lines()
-    owners, line_owners = characters.owners(starts), characters.owners(line_starts)
-    n_words, n_lines, line_sizes = total(owners), total(line_owners), line_ends - line_starts
-    hashes = characters.hashes(np.append(starts, line_starts), np.append(ends, line_ends))
-    words, lines = hashes[: len(starts)], hashes[len(starts) :]
+    of_kind, parts = np.zeros((END, len(texts)), np.int64), []
+    for characters in Characters.in_parts(texts):
+        of_kind += [characters.count(characters.kinds == kind) for kind in range(END)]
+        parts.append(_words_and_lines(characters))
+    owners, words, word_sizes, line_owners, lines, line_sizes, is_finished = concatenated(parts)
+    n_characters, n_words, n_lines = of_kind.sum(axis=0), total(owners), total(line_owners)
 
     word_owners, word_counts = _tally(owners, words)
     top_count = np.zeros(len(texts), np.int64)
@@ -149,20 +148,20 @@ def _statistics(texts: list[bytes]) -> pa.Array:
 
     ratios = {
         "words": (n_words, 1),
-        "word_length": (total(owners, ends - starts), n_words),
+        "word_length": (total(owners, word_sizes), n_words),
         "line_length": (n_words, n_lines),
-        "capitals": (characters.count(characters.kinds == UPPER), n_characters),
-        "digits": (characters.count(characters.kinds == DIGIT), n_characters),
-        "spaces": (characters.count(characters.kinds == SPACE) - 1, n_characters),
-        "stops": (characters.count(characters.kinds == STOP), n_characters),
-        "pauses": (characters.count(characters.kinds == PAUSE), n_characters),
-        "symbols": (characters.count(characters.kinds == SYMBOL), n_characters),
-        "short_words": (total(owners, ends - starts <= 3), n_words),
+        "capitals": (of_kind[UPPER], n_characters),
+        "digits": (of_kind[DIGIT], n_characters),
+        "spaces": (of_kind[SPACE], n_characters),
+        "stops": (of_kind[STOP], n_characters),
+        "pauses": (of_kind[PAUSE], n_characters),
+        "symbols": (of_kind[SYMBOL], n_characters),
+        "short_words": (total(owners, word_sizes <= 3), n_words),
         "distinct_words": (total(word_owners), n_words),
         "top_word": (top_count, n_words),
         "repeated_word_pairs": (total(pair_owners, pair_counts - 1), n_words),
         "repeated_line_characters": (total(line_owners, line_sizes * is_repeat), n_characters),
-        "finished_lines": (total(line_owners, characters.kinds[line_ends - 1] == STOP), n_lines),
+        "finished_lines": (total(line_owners, is_finished), n_lines),
     }
     values = {name: part / np.maximum(whole, 1) for name, (part, whole) in ratios.items()}
     columns = [np.log1p(values[name]) for name in SIZES]
@@ -171,6 +170,17 @@ def _statistics(texts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, np.column_stack(columns).ravel())
 
 
+def _words_and_lines(characters: Characters) -> tuple[np.ndarray, ...]:
+    """Owner, hash and size of each word, the same of each line, and whether it ends in a stop."""
+    (starts, ends), (line_starts, line_ends) = characters.words(), characters.lines()
+    hashes = characters.hashes(np.append(starts, line_starts), np.append(ends, line_ends))
+    return (
+        *(characters.owners(starts), hashes[: len(starts)], ends - starts),
+        *(characters.owners(line_starts), hashes[len(starts) :], line_ends - line_starts),
+        characters.kinds[line_ends - 1] == STOP,
+    )
+
+
 def _tally(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The owner and the count of each distinct pair of an owner and a hash."""
     keys, counts = np.unique(owners << 40 | (hashes >> 24) & (2**40 - 1), return_counts=True)

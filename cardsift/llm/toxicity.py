@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.batches import bounds_of, lists, map_texts, structs
+from cardsift.llm.batches import bounds_of, concatenated, lists, map_texts, structs
 from cardsift.llm.characters import Characters
 from cardsift.llm.rows import binary_labels
 from cardsift.plans.sampling import draw_rows
@@ -119,22 +119,32 @@ class _Sentences:
     """The sentences that have words, and the distinct pairs of a sentence and a listed term."""
 
     def __init__(self, texts: list[bytes], terms: np.ndarray):
-        characters = Characters(texts)
-        starts, ends = characters.words()
-        breaks = characters.sentence_ends()
-        first_word = np.concatenate([[0], np.searchsorted(starts, breaks)])
-        has_words = np.diff(first_word) > 0
-        first_word = first_word[:-1][has_words]
-        self.owners = characters.owners(starts[first_word])
-        self.starts = starts[first_word] - characters.bounds[self.owners]
-        self.ends = breaks[has_words] - characters.bounds[self.owners]
-
-        by_word = _terms(characters, starts, ends)
-        listed = pc.index_in(by_word.ravel(), pa.array(terms))
-        hit_words = np.flatnonzero(listed.is_valid()) // by_word.shape[1]
-        sentences = np.searchsorted(first_word, hit_words, side="right") - 1
-        pairs = np.unique(sentences * len(terms) + listed.drop_null().to_numpy())
-        self.hit_sentence, self.hit_term = np.divmod(pairs, max(1, len(terms)))
+        parts = (_sentences(characters, terms) for characters in Characters.in_parts(texts))
+        self.owners, self.starts, self.ends, n_hits, self.hit_term = concatenated(parts)
+        self.hit_sentence = np.repeat(np.arange(len(n_hits)), n_hits)
+
+
+def _sentences(characters: Characters, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each sentence's owner, start, end and number of listed terms, and those terms end to end."""
+    starts, ends = characters.words()
+    breaks = characters.sentence_ends()
+    first_word = np.concatenate([[0], np.searchsorted(starts, breaks)])
+    has_words = np.diff(first_word) > 0
+    first_word = first_word[:-1][has_words]
+
+    by_word = _terms(characters, starts, ends)
+    listed = pc.index_in(by_word.ravel(), pa.array(terms))
+    hit_words = np.flatnonzero(listed.is_valid()) // by_word.shape[1]
+    sentences = np.searchsorted(first_word, hit_words, side="right") - 1
+    pairs = np.unique(sentences * len(terms) + listed.drop_null().to_numpy())
+    hit_sentence, hit_term = np.divmod(pairs, max(1, len(terms)))
+    return (
+        characters.owners(starts[first_word]),
+        characters.places(starts[first_word]),
+        characters.places(breaks[has_words]),
+        np.bincount(hit_sentence, minlength=len(first_word)),
+        hit_term,
+    )
 
 
 def _terms(characters: Characters, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -144,10 +154,13 @@ def _terms(characters: Characters, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 
 def _distinct_terms(texts: list[bytes]) -> pa.Array:
-    characters = Characters(texts)
-    starts, ends = characters.words()
-    cuts = np.searchsorted(starts, characters.bounds[1:-1])
-    by_text = [pc.unique(own.ravel()) for own in np.split(_terms(characters, starts, ends), cuts)]
+    def by_word(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = characters.words()
+        return characters.owners(starts), _terms(characters, starts, ends)
+
+    owners, terms = concatenated(map(by_word, Characters.in_parts(texts)))
+    cuts = np.searchsorted(owners, np.arange(1, len(texts)))
+    by_text = [pc.unique(own.ravel()) for own in np.split(terms, cuts)]
     return pa.ListArray.from_arrays(bounds_of(list(map(len, by_text))), pa.concat_arrays(by_text))
 
 

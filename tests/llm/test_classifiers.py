@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm import quality, queries
+from cardsift.llm import characters, quality, queries
 from cardsift.llm.characters import Characters
 from cardsift.llm.language import LanguageModel, letters_only
 from cardsift.llm.suffix_automaton import PADDING, PhraseCounter, SuffixAutomaton
@@ -54,7 +55,7 @@ def test_document_labels_teach_which_sentence_offends(spark, toxicity):
 
 
 def test_sentences_combine_by_noisy_or(spark):
-    word = Characters([b"bad"])
+    (word,) = Characters.in_parts([b"bad"])
     weights = np.array([30 + math.log(0.3 / 0.7)])
     model = ToxicityModel(word.hashes(*word.words()), weights, bias=-30, leak=0.1)
     texts = ["Fine. Fine.", "Bad 1.5 bad", "Bad? Bad", "Bad. Fine. bad\n\nBAD . ."]
@@ -157,6 +158,28 @@ def test_language_of_held_out_documents(spark, sample_dir):
     assert (rows.lang_pred == rows.lang).mean() >= 0.98 and rows.score.between(0, 1).all()
 
 
+def test_reading_in_passages_changes_no_result(spark, toxicity, monkeypatch):
+    lines = [f"😀 {insulting(n) if n % 7 == 0 else prose(n % 5, 60)}" for n in range(40)]
+    texts = ["Ba.", "\n".join(lines), "", "\n\n".join(lines[::-1]), INSULT]
+    docs = documents(spark, list(enumerate(texts))).coalesce(1)
+
+    def results():
+        reports = toxicity.score(docs), quality.document_statistics(docs)
+        return [*map(DataFrame.collect, reports), letters_only([text.encode() for text in texts])]
+
+    whole = results()
+    monkeypatch.setattr(characters, "PASSAGE_CHARACTERS", 1000)
+    assert len(list(Characters.in_parts([texts[1].encode()]))) > 10 and results() == whole
+
+
+@pytest.mark.parametrize("unit", ["é", "word ", "Two words. ", "line\n"])
+def test_a_part_is_bounded_whatever_the_text(monkeypatch, unit):
+    monkeypatch.setattr(characters, "PASSAGE_CHARACTERS", 64)
+    parts = list(Characters.in_parts([(unit * 500).encode()]))
+    assert max(len(part.kinds) for part in parts) <= 2 * 65
+    assert sum(part.count(part.kinds != characters.END) for part in parts) == len(unit) * 500
+
+
 def test_models_of_empty_tables(spark):
     none, one = documents(spark, []), documents(spark, [(1, "Some words.")])
     toxic, language = ToxicityModel.fit(none, labels(spark, [])), LanguageModel.fit(none)
