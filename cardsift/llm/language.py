@@ -22,8 +22,9 @@ from cardsift.llm.batches import bounds_of, map_texts, structs
 from cardsift.llm.characters import MARK, UPPER, Characters
 from cardsift.llm.rows import join_measured
 from cardsift.llm.suffix_automaton import PADDING, PhraseCounter, SuffixAutomaton
+from cardsift.plans.staging import local_table
 from cardsift.settings import DEFAULT_SEED
-from cardsift.sources.folders import stored
+from cardsift.sources.folders import Folder, stored
 
 UNDETERMINED = "und"
 MAX_TRAINING_DOCUMENTS = 400
@@ -32,7 +33,9 @@ MAX_LANGUAGES = 512
 # A text is parsed as lanes of this size side by side. A lane's end also ends a phrase, in every
 # language alike.
 LANE_BYTES = 256
+MODEL_TABLE = "languages"
 
+_MODEL_SCHEMA = "lang string, size long, edges binary"
 _PASSAGE_WORDS = 12
 _RESIDENT_TABLE_BYTES = 128 * 2**20
 
@@ -80,13 +83,15 @@ class LanguageModel:
             edges = SuffixAutomaton.of(reference).edges.tobytes()
             return pa.table({"lang": texts["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
-        built = sample.groupBy("lang").applyInArrow(build, "lang string, size long, edges binary")
-        return cls(
-            tuple(
-                Language(name, size, SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3)))
-                for name, size, edges in sorted(built.collect())
-            )
-        )
+        return cls._from_table(sample.groupBy("lang").applyInArrow(build, _MODEL_SCHEMA))
+
+    @classmethod
+    def load(cls, folder: Folder) -> LanguageModel:
+        return cls._from_table(folder.read_table(MODEL_TABLE, _MODEL_SCHEMA))
+
+    def save(self, folder: Folder) -> None:
+        rows = [(name, size, edges.tobytes()) for name, size, edges in self._plain_values()]
+        folder.write_table(MODEL_TABLE, local_table(folder.spark, rows, _MODEL_SCHEMA))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """(doc_id, lang_pred, score, bits_per_byte) for every row, from all of its text.
@@ -99,6 +104,15 @@ class LanguageModel:
         verdict = map_texts(identify, "lang_pred string, score double, bits_per_byte double")
         return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
+    @classmethod
+    def _from_table(cls, automata: DataFrame) -> LanguageModel:
+        return cls(
+            tuple(
+                Language(name, size, SuffixAutomaton(np.frombuffer(edges, np.int32).reshape(-1, 3)))
+                for name, size, edges in sorted(automata.collect())
+            )
+        )
+
     def _plain_values(self) -> list[tuple[str, int, np.ndarray]]:
         return [(own.name, own.reference_bytes, own.automaton.edges) for own in self.languages]
 

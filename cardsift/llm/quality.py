@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from cardsift.llm.batches import concatenated, map_texts
 from cardsift.llm.characters import DIGIT, END, PAUSE, SPACE, STOP, SYMBOL, UPPER, Characters
 from cardsift.llm.rows import binary_labels, join_measured
+from cardsift.sources.folders import Folder
 
 SHRINKAGE = 0.05
 THRESHOLD = 0.5
+MODEL_FILE = "quality.json"
 
 # Sizes enter as logarithms and shares as arcsines of their roots, which evens out their variances.
 SIZES = ("words", "word_length", "line_length")
@@ -109,6 +111,15 @@ class QualityModel:
             classes.append(Gaussian(mean if n else overall_mean, np.linalg.inv(factor), log_prior))
         return cls(*classes)
 
+    @classmethod
+    def load(cls, folder: Folder) -> QualityModel:
+        saved = folder.read_document(MODEL_FILE)
+        return cls(**{name: Gaussian(*map(np.array, own.values())) for name, own in saved.items()})
+
+    def save(self, folder: Folder) -> None:
+        classes = {name: plain_fields(own) for name, own in vars(self).items()}
+        folder.write_document(MODEL_FILE, classes)
+
     def score(self, statistics: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """(doc_id, score, predicted) for every row of `document_statistics`.
 

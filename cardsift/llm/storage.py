@@ -1,5 +1,8 @@
-"""Files that tasks open themselves, and scratch tables as large as the corpus."""
+"""Files that tasks open themselves, saved models, and scratch tables as large as the corpus."""
 
+from typing import Any
+
+import numpy as np
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
@@ -18,6 +21,11 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def plain_fields(model: Any) -> dict[str, Any]:
+    """A dataclass of numbers and arrays in the form that JSON takes."""
+    return {name: np.asarray(value).tolist() for name, value in vars(model).items()}
+
+
 def stored_compactly(df: DataFrame) -> DataFrame:
     """Compute bulky rows once into scratch space, with Zstandard and small row groups."""
     folder = scratch_folder(df.sparkSession)

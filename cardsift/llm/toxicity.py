@@ -18,17 +18,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions import draws
 from cardsift.llm.batches import bounds_of, concatenated, lists, map_texts, structs
 from cardsift.llm.characters import Characters
 from cardsift.llm.rows import binary_labels
+from cardsift.llm.storage import plain_fields
 from cardsift.plans.sampling import draw_rows
 from cardsift.settings import DEFAULT_SEED
-from cardsift.sources.folders import stored
+from cardsift.sources.folders import Folder, stored
 
 MAX_TRAINING_DOCUMENTS = 20_000
+MAX_TRAINING_BYTES = 2**28
 MAX_TERMS = 4096
 STEM_LENGTHS = (4, 6)
 THRESHOLD = 0.5
+MODEL_FILE = "toxicity.json"
 
 _MAX_LOGIT = 16.0
 _STEPS = 400
@@ -55,15 +59,17 @@ class ToxicityModel:
         labels: DataFrame,
         label_column: str = "toxic",
         max_documents: int = MAX_TRAINING_DOCUMENTS,
+        max_bytes: int = MAX_TRAINING_BYTES,
         max_terms: int = MAX_TERMS,
         seed: int = DEFAULT_SEED,
     ) -> ToxicityModel:
         """Learn from the whole texts of a uniform sample of up to `max_documents` labelled ids.
 
-        Spark counts the sample's terms by class and keeps the `max_terms` most typical of toxic
-        documents; only where those occur is collected for the optimiser. Labels other than 0 and 1
-        and null ids are ignored. A repeated id counts once, with its least text, and as toxic if
-        any label says so. Without toxic examples the model scores everything 0.
+        A drawn text that would take the sample beyond `max_bytes` stays out of it. Spark counts the
+        sample's terms by class and keeps the `max_terms` most typical of toxic documents; only
+        where those occur is collected for the optimiser. Labels other than 0 and 1 and null ids are
+        ignored. A repeated id counts once, with its least text, and as toxic if any label says so.
+        Without toxic examples the model scores everything 0.
         """
         known = binary_labels(labels, label_column)
         drawn = draw_rows(known, known.count(), max_documents, "toxicity", seed, "doc_id")
@@ -73,6 +79,7 @@ class ToxicityModel:
             .groupBy("doc_id", "label")
             .agg(F.min("text").alias("text"))
         )
+        sample = _within_budget(sample, max_bytes, seed)
         terms = _telling_terms(sample, max_terms)
         bag_type = "n_sentences long, sentence array<int>, term array<int>"
         bag = map_texts(partial(_bags, terms=terms), bag_type).alias("bag")
@@ -80,6 +87,15 @@ class ToxicityModel:
         weights, bias, leak = _maximise_likelihood(rows.toArrow().sort_by("doc_id"), len(terms))
         return cls(terms[weights > 0], weights[weights > 0], bias, leak)
 
+    @classmethod
+    def load(cls, folder: Folder) -> ToxicityModel:
+        saved = folder.read_document(MODEL_FILE)
+        terms, weights = np.array(saved["terms"], np.int64), np.array(saved["weights"])
+        return cls(terms, weights, saved["bias"], saved["leak"])
+
+    def save(self, folder: Folder) -> None:
+        folder.write_document(MODEL_FILE, plain_fields(self))
+
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """(doc_id, score, predicted, sentences) for every row, null and repeated ids included.
 
@@ -164,6 +180,19 @@ def _distinct_terms(texts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(bounds_of(list(map(len, by_text))), pa.concat_arrays(by_text))
 
 
+def _within_budget(sample: DataFrame, max_bytes: int, seed: int) -> DataFrame:
+    """The texts that still fit as they are taken in the order of their draw."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    listed = sample.select(draws.uniform("toxicity", seed, "doc_id"), "doc_id", size).collect()
+    left_out = []
+    for _, doc_id, n_bytes in sorted(listed):
+        if n_bytes > max_bytes:
+            left_out.append(doc_id)
+        else:
+            max_bytes -= n_bytes
+    return sample.where(~F.col("doc_id").isin(left_out))
+
+
 def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     """Of the terms at least twice as common in toxic documents, those with the most evidence."""
     n_toxic, n_clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()

@@ -15,6 +15,7 @@ from cardsift.llm.language import LanguageModel, letters_only
 from cardsift.llm.suffix_automaton import PADDING, PhraseCounter, SuffixAutomaton
 from cardsift.llm.toxicity import ToxicityModel
 from cardsift.plans.staging import local_table
+from cardsift.sources.folders import Folder
 from tests import brute_force
 from tests.frames import stored
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose
@@ -180,6 +181,27 @@ def test_a_part_is_bounded_whatever_the_text(monkeypatch, unit):
     assert sum(part.count(part.kinds != characters.END) for part in parts) == len(unit) * 500
 
 
+def test_a_text_beyond_the_byte_budget_teaches_nothing(spark):
+    rows = [(n, f"{INSULT}. {prose(n, 400)}" if n < 10 else prose(n, 5)) for n in range(30)]
+    docs, known = documents(spark, rows), labels(spark, [(n, int(n < 10)) for n in range(30)])
+    assert len(ToxicityModel.fit(docs, known).terms) > 0
+    assert len(ToxicityModel.fit(docs, known, max_bytes=1000).terms) == 0
+
+
+def test_saved_models_score_alike(spark, toxicity, tmp_path):
+    rows = [(n, insulting(n), "aa") for n in range(9)] + [(9, prose(9, 50, OTHER_SYLLABLES), "bb")]
+    docs, folder = documents(spark, rows), Folder(spark, str(tmp_path))
+    statistics = quality.document_statistics(docs)
+    good = quality.QualityModel.fit(statistics, labels(spark, [(n, n % 2) for n in range(10)]))
+    for model, apply, table in (
+        (toxicity, ToxicityModel.score, docs),
+        (good, quality.QualityModel.score, statistics),
+        (LanguageModel.fit(docs), LanguageModel.predict, docs),
+    ):
+        model.save(folder)
+        assert apply(type(model).load(folder), table).collect() == apply(model, table).collect()
+
+
 def test_models_of_empty_tables(spark):
     none, one = documents(spark, []), documents(spark, [(1, "Some words.")])
     toxic, language = ToxicityModel.fit(none, labels(spark, [])), LanguageModel.fit(none)
