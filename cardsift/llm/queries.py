@@ -33,6 +33,19 @@ OWNERSHIP_COLUMNS = {"owner": "source", "repository": "doc_id"}
 # Spark's own limit of 64 MB per batch costs a Python worker several times that in memory.
 _TEXT_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
+# `nearest_embeddings` in DuckDB SQL, by scoring every pair.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+pairs AS (
+    SELECT asking.vec_id AS query_id, other.vec_id,
+        list_inner_product(asking.vector, other.vector)::BIGINT AS score
+    FROM vectors asking JOIN vectors other ON asking.vec_id != other.vec_id
+    WHERE asking.vec_id % 50 = 0)
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score FROM pairs
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 5"""
+
 
 def documents(spark: SparkSession, data_dir: str, work: Work | None = Work.HEAVY) -> DataFrame:
     """The corpus. The session also gets small Arrow batches, unless it has chosen a size."""

@@ -7,6 +7,7 @@ import pytest
 
 from cardsift.llm import kdtree, queries, search
 from cardsift.plans.staging import local_table
+from tests.comparison import assert_same_rows, run_sql
 from tests.frames import stored
 
 VECTORS = "vec_id long, vector array<long>, shard string, score string"
@@ -82,4 +83,6 @@ def test_the_sample_embeddings(spark, sample_dir):
     embeddings = stored(sample_dir, "embeddings")[["vec_id", "embedding"]].values
     rows = [(n, [math.floor(256 * float(x)) for x in vector]) for n, vector in embeddings]
     wanted = direct_top([row for row in rows if row[0] % 50 == 0], rows, 5)
-    assert sorted(queries.nearest_embeddings(spark, sample_dir).collect()) == wanted
+    found = queries.nearest_embeddings(spark, sample_dir)
+    assert sorted(found.collect()) == wanted
+    assert_same_rows(found.toArrow(), run_sql(queries.NEAREST_EMBEDDINGS_SQL, sample_dir))
