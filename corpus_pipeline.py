@@ -6,6 +6,9 @@ filters, count as copies of each other and pack as a lone end id; an empty table
 operators' docstrings say what becomes of ties, null ids and repeated rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from cardsift.llm.packing import cut_pieces, pack
 from cardsift.llm.secret_scan import redact_secrets
 from cardsift.llm.simhash import drop_near_duplicates
 from cardsift.llm.tokenization import tokenize
-from cardsift.sources.folders import new_run
+from cardsift.session import get_session
+from cardsift.settings import require_choice
+from cardsift.sources.folders import current_run, new_run, output_folder
 from cardsift.sources.tables import read_table
 
 
@@ -58,10 +63,41 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to `documents`. Each is written as Parquet, and the next one reads that."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, start_at: str = STAGES[0][0]
+) -> DataFrame:
+    """Apply the stages to `documents`. Each is written as Parquet, and the next one reads that.
+
+    A stage is published under `<output>/<name>` as soon as it is whole. After a failure, `start_at`
+    takes the work up at that stage, from what its predecessor published last.
+    """
+    root, names = output_folder(spark, output), [name for name, _ in STAGES]
+    require_choice("stage", start_at, *names)
     docs = queries.documents(spark, sf_dir)
-    with new_run(spark, output) as folder:
-        for name, stage in STAGES:
-            docs = folder.write_table(name, stage(spark, docs, sf_dir))
+    if first := names.index(start_at):
+        docs = read_stage(spark, root.path, names[first - 1])
+    for name, stage in STAGES[first:]:
+        with new_run(spark, (root / name).path) as folder:
+            docs = folder.write_table("rows", stage(spark, docs, sf_dir))
     return docs
+
+
+def read_stage(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """The rows that a stage published last."""
+    return current_run(spark, f"{output}/{name}").read_table("rows")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from a shell or through `spark-submit`, and print each stage's size."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output")
+    parser.add_argument("--start-at", choices=dict(STAGES), default=STAGES[0][0])
+    args, spark = parser.parse_args(argv), get_session()
+    run(spark, args.input, args.output, args.start_at)
+    for name, _ in STAGES:
+        print(f"{name}: {read_stage(spark, args.output, name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()

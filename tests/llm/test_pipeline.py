@@ -6,7 +6,6 @@ import pytest
 
 import corpus_pipeline
 from cardsift.llm.secret_scan import REDACTED
-from cardsift.sources.folders import current_run
 from tests.frames import stored
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 from tests.llm.test_packing import count_gapless_sequences, direct_pieces
@@ -23,9 +22,9 @@ def test_stages_remove_what_was_planted_and_pack_the_rest(spark, sample_dir, tmp
     for name in ("labels", "benchmark"):
         shutil.copy(f"{sample_dir}/{name}.parquet", tmp_path)
 
-    packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
-    run = current_run(spark, str(tmp_path / "out"))
-    tables = [docs, *[run.read_table(name) for name, _ in corpus_pipeline.STAGES[:-1]]]
+    output, filters = str(tmp_path / "out"), dict(corpus_pipeline.STAGES[:-1])
+    packed = corpus_pipeline.run(spark, str(tmp_path), output)
+    tables = [docs, *[corpus_pipeline.read_stage(spark, output, name) for name in filters]]
     assert all(table.dtypes == docs.dtypes for table in tables)
     kept = [table.select("doc_id", "text").collect() for table in tables]
     toxic, copies, leaks, _ = ({n for n, _ in set(a) - set(b)} for a, b in zip(kept, kept[1:]))
@@ -42,6 +41,27 @@ def test_stages_remove_what_was_planted_and_pack_the_rest(spark, sample_dir, tmp
     count_gapless_sequences(packed.drop("ids").toPandas(), 4096)
 
 
+def test_a_failed_run_is_taken_up_at_its_stage(spark, small_dir, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def stage(name, condition):
+        def apply(_, docs, __):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise OSError("made-up failure")
+            return docs.where(condition)
+
+        return name, apply
+
+    stages = [stage("first", "doc_id < 10"), stage("second", "doc_id > 5")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(OSError, match="made-up"):
+        corpus_pipeline.main([small_dir, str(tmp_path)])
+    corpus_pipeline.main([small_dir, str(tmp_path), "--start-at=second"])
+    assert calls == ["first", "second", "second"]
+    assert capsys.readouterr().out.splitlines() == ["first: 10 rows", "second: 4 rows"]
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES])
 def test_an_empty_table_stays_empty(spark, small_dir, stage):
     assert stage(spark, documents(spark, []), small_dir).collect() == []
