@@ -1,5 +1,6 @@
 """Joining rows to a lookup table that may be small or may have grown with the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_SHARE = 0.001
-SALTS = 256
 
 
 def join_lookup(
@@ -21,8 +21,8 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join that no hot key can stall.
 
-    `lookup_bytes` is the measured size of `lookup`. A small one is broadcast. Otherwise the
-    keys that hold over `HOT_SHARE` of the rows, null included, are spread over `SALTS` tasks,
+    `lookup_bytes` is the measured size of `lookup`. A small one is broadcast. Otherwise the keys
+    that hold over `HOT_SHARE` of the rows, null included, are spread over tasks in proportion,
     and only their lookup rows are copied. `hot_by` names a part of the keys that is cheaper to
     count, and `spread_by` an integer that tells hot rows apart, by default a hash of all columns.
     """
@@ -31,10 +31,25 @@ def join_lookup(
     if rows.isStreaming:
         return rows.join(lookup, list(keys), how)
 
-    digest = F.xxhash64(*(hot_by or keys))
-    frequent = rows.select(digest.alias("digest")).stat.freqItems(["digest"], HOT_SHARE).first()[0]
-    salts = F.when(digest.isin(frequent), SALTS).otherwise(1)
+    salts = _salts(rows, F.xxhash64(*(hot_by or keys)))
     spread = F.hash("*") if spread_by is None else spread_by
     salted = rows.withColumn("_salt", F.pmod(spread, salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts(rows: DataFrame, digest: Column) -> Column:
+    """One salt for each `HOT_SHARE` of the rows that a key holds.
+
+    The sketch of frequent keys also names many that are not, so those it names are counted.
+    """
+    digests = rows.select(digest.alias("digest"))
+    named = digests.stat.freqItems(["digest"], HOT_SHARE).first()[0]
+    is_named = f"digest in ({', '.join(['null', *(f'{key}L' for key in named)])})"
+    counts = dict(digests.groupBy(F.expr(f"if({is_named}, digest, null)")).count().collect())
+    rows_per_salt = HOT_SHARE * sum(counts.values())
+    hot = [key for key in named if counts.get(key, 0) > rows_per_salt]
+    if not hot:
+        return F.lit(1)
+    entries = (f"{key}L, {math.ceil(counts[key] / rows_per_salt)}" for key in hot)
+    return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(entries)})"), digest), F.lit(1))

@@ -71,6 +71,12 @@ def test_large_lookup_spreads_hot_keys_and_keeps_every_row(spark, capsys, how):
     assert joined.orderBy("txn_id").collect() == plain.orderBy("txn_id").collect()
 
 
+def test_keys_are_salted_in_proportion_to_their_rows(spark):
+    rows, digest = frame(spark, key=[0] * 1000 + [1] * 30 + [*range(2, 1972)]), F.xxhash64("key")
+    salted = rows.select("key", lookup._salts(rows, digest).alias("salts"))
+    assert dict(salted.where("salts > 1").collect()) == {0: 334, 1: 10}
+
+
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_dir
