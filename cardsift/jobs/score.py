@@ -1,6 +1,7 @@
 """Batch scoring of raw tables, of engineered CSV files and of uploaded CSV files."""
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,9 +59,11 @@ def score_feature_csv(
     'undecided' if the trees need one of its missing features, or 'unreadable'; `reasons` explains
     the last two. An `output` gets the predictions as CSV, the other records, and a summary.
     """
-    lines = read_lines(spark, csv_path)
-    features = list(dict.fromkeys([*model.features.names, *model.trees.split_features]))
-    records = parse_feature_lines(lines, features, id_column)
+    # Spark confuses columns whose names differ only in case, so the features go by number.
+    features = dict.fromkeys([*model.features.names, *model.trees.split_features])
+    columns = {name: f"feature_{number}" for number, name in enumerate(features)}
+    records = parse_feature_lines(read_lines(spark, csv_path), columns, id_column)
+    model = replace(model, trees=model.trees.renamed(columns))
     keep = ["file_path", "line_no", "line_text", id_column, "missing_features", "errors"]
     status = F.when(F.size("errors") > 0, "unreadable").when(F.isnull("probability"), "undecided")
     scored = stored(

@@ -7,7 +7,7 @@ whole batch per step.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -89,6 +89,14 @@ class TreeEnsemble:
         """The features that any tree splits on, in order of their names."""
         return sorted({node["feature"] for tree in self.trees for node in tree.nodes} - {None})
 
+    def renamed(self, names: Mapping[str, str]) -> TreeEnsemble:
+        """The same trees with a new name for each of their features."""
+        trees = [
+            Tree(number, [node | {"feature": names.get(node["feature"])} for node in nodes])
+            for number, nodes in self.trees
+        ]
+        return TreeEnsemble(trees, self.base_margin)
+
     def margins(self, available: Collection[str], stops: Sequence[int]) -> Column:
         """An array of the log-odds after the trees numbered up to each of the rising `stops`.
 

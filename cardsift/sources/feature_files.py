@@ -1,6 +1,6 @@
 """CSV files of rows that are already engineered, each read by its own header."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,13 @@ from cardsift.functions import sql, text
 from cardsift.sources.uploads import field_at, file_layouts, placed_records
 
 
-def parse_feature_lines(lines: DataFrame, features: Sequence[str], id_column: str) -> DataFrame:
+def parse_feature_lines(lines: DataFrame, features: Mapping[str, str], id_column: str) -> DataFrame:
     """Add the id, the `features`, `missing_features` and `errors` to every record.
 
-    A feature that a file has no column for is 0. An empty field or one of `text.MISSING_WORDS` is
-    null and is named in `missing_features`. `errors` says why a line is unreadable: 'bad_quoting',
-    'field_count', or '<column>:unreadable' for a value that is no finite number and for a bad id.
+    `features` gives the column for each name in a header. A feature that a file lacks is 0. An
+    empty field or one of `text.MISSING_WORDS` is null and is named in `missing_features`. `errors`
+    says why a line is unreadable: 'bad_quoting', 'field_count', or '<name>:unreadable' for a value
+    that is no finite number and for a bad id.
     """
     # The id comes last in `places`, so that the features keep their positions.
     records = placed_records(lines, file_layouts(lines, [*features, id_column]))
@@ -44,7 +45,7 @@ def parse_feature_lines(lines: DataFrame, features: Sequence[str], id_column: st
         .select(
             *lines.columns,
             F.when(is_whole, record_id).alias(id_column),
-            *sql.named({name: f"_numbers[{at}]" for at, name in enumerate(features)}),
+            *sql.named({name: f"_numbers[{at}]" for at, name in enumerate(features.values())}),
             missing.alias("missing_features"),
             F.when(is_whole, F.array_compact(errors)).otherwise(F.array("problem")).alias("errors"),
         )
