@@ -190,7 +190,7 @@ def test_a_batch_in_order_reads_no_more_as_the_history_grows(
     spark, tmp_path, monkeypatch, start, statement
 ):
     monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 1)
-    for hour in range(6):
+    for hour in range(7):
         entries = [log_entry(3600 * hour + 60 * n, 500 if n % 2 else 200) for n in range(40)]
         deliver(to_table(entries), tmp_path / "request_log.parquet")
     rows_opened, upsert, open_parts = [], KeyedTable.upsert, KeyedTable._rows
@@ -208,5 +208,6 @@ def test_a_batch_in_order_reads_no_more_as_the_history_grows(
     log = follow_folder(spark, tmp_path / "request_log.parquet", "request_log", files_per_batch=1)
     running = start(log, Folder(spark, str(tmp_path / "out")))
     running.queries[0].awaitTermination()
-    assert rows_opened[2:4] == rows_opened[4:6] and all(rows_opened)
+    # The first batch closes fewer checks, and every second one writes a snapshot.
+    assert rows_opened[3:5] == rows_opened[5:7] and all(rows_opened)
     assert_same_rows(running.read().toArrow(), run_sql(statement, tmp_path))
