@@ -94,7 +94,8 @@ class Cells:
 
         def to_cells(asking: pa.Table, cells: pa.Table) -> pa.Table:
             cells, keys = cells.sort_by("cell"), asking.select(["id", "needs", "region_place"])
-            rows, targets, _, apart = map(np.concatenate, zip(*_routes(asking, cells, probes.cells)))
+            chunks = _routes(asking, cells, probes.cells)
+            rows, targets, _, apart = map(np.concatenate, zip(*chunks))
             routed = keys.take(rows).append_column("cell", cells["cell"].take(targets))
             return routed.append_column("apart", pa.array(apart))
 

@@ -101,7 +101,7 @@ class KeyedTable:
         return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def known_time(self, as_of: float = math.inf, until: float = math.inf) -> int | None:
-        """The latest second up to `until` at which a folder starts or ends, without reading rows."""
+        """The latest second up to `until` at which a folder starts or ends; no row is read."""
         times = (time for part in self._live(as_of) for time in part.times)
         return max((time for time in times if time <= until), default=None)
 

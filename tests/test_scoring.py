@@ -33,15 +33,11 @@ def sigmoid(margin: float) -> float:
 
 
 # The log-odds are 3 if v14 < -2, else -1 below an amount of 100 and 0 from there on.
+FIRST = [split("v14", -2, 1, 2), leaf(4), split("amount", 100, 3, 4), leaf(0), leaf(1)]
+SECOND = [split("retired", 0.5, 1, 2), leaf(0.5), leaf(9)]
 MODEL = FraudModel(
     FeatureSet([], ["v14", "amount", "unused"]),
-    TreeEnsemble(
-        [
-            Tree(1, [split("v14", -2, 1, 2), leaf(4), split("amount", 100, 3, 4), leaf(0), leaf(1)]),
-            Tree(2, [split("retired", 0.5, 1, 2), leaf(0.5), leaf(9)]),
-        ],
-        base_margin=-1.5,
-    ),
+    TreeEnsemble([Tree(1, FIRST), Tree(2, SECOND)], base_margin=-1.5),
 )
 
 
