@@ -165,7 +165,8 @@ def _in_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         fingerprints = batch["fingerprint"].to_numpy()
         for family, (rows, keys) in enumerate(bucket_keys(fingerprints)):
-            yield pa.record_batch({"bucket": family << 40 | keys, "fingerprint": fingerprints[rows]})
+            buckets = family << 40 | keys
+            yield pa.record_batch({"bucket": buckets, "fingerprint": fingerprints[rows]})
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
