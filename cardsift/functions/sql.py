@@ -39,6 +39,11 @@ def stack(rows: Sequence[Sequence[str]], *names: str) -> str:
     return f"stack({len(rows)}, {cells}) as ({', '.join(names)})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `value` computed once and bound to `name`, however often a lambda reads it."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def is_finite(name: str) -> str:
     """False, never null, for a null, NaN or infinite value."""
     return f"({quote(name)} is not null and abs(double({quote(name)})) < double('inf'))"
