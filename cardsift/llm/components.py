@@ -1,6 +1,6 @@
 """Connected components of a graph that no single task holds."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from cardsift.llm.rows import HASHED_ROW_BYTES, join_sized
 from cardsift.sources.folders import stored
 
-EDGE_SCHEMA = "node long, parent long"
-
 
 class Forest:
     """Union-find over the nodes of one batch, addressed by their positions in `nodes`."""
@@ -35,6 +33,15 @@ class Forest:
         return pa.record_batch(ends)
 
 
+def forest_edges(rows: DataFrame, unique_key: str, kernel: Callable) -> DataFrame:
+    """The edges that `kernel` draws from each batch of rows.
+
+    Which edges stand for a group depends on what shares a batch, and halves of two forests need not
+    connect it. Sorting makes a task that is rerun after a lost executor repeat its edges.
+    """
+    return rows.sortWithinPartitions(unique_key).mapInArrow(kernel, "node long, parent long")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node but the smallest of its component, which is the root.
 
@@ -52,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not step.where("size(parents) > 1 or grandparent is not null").count():
             return nodes.selectExpr("node", "parents[0] as root")
         shortcut = "array_append(array_remove(parents, least), coalesce(grandparent, least))"
-        edges = step.selectExpr("node", f"{shortcut} as parents").mapInArrow(_merge, EDGE_SCHEMA)
+        edges = forest_edges(step.selectExpr("node", f"{shortcut} as parents"), "node", _merge)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm import golay
 from cardsift.llm.batches import map_texts, slices
-from cardsift.llm.components import EDGE_SCHEMA, Forest, connected_components
+from cardsift.llm.components import Forest, connected_components, forest_edges
 from cardsift.llm.rows import join_measured, keyed, row_key
 from cardsift.sources.folders import stored
 
@@ -120,7 +120,7 @@ def spanning_links(
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
     )
-    return cells.mapInArrow(partial(_verify, max_distance=max_distance), EDGE_SCHEMA)
+    return forest_edges(cells, "cell", partial(_verify, max_distance=max_distance))
 
 
 def bucket_keys(fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

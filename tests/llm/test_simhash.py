@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from cardsift.llm import golay, queries, simhash
-from cardsift.llm.components import connected_components
+from cardsift.llm import components, golay, queries, simhash
+from cardsift.llm.components import connected_components, forest_edges
 from cardsift.plans.staging import local_table
 from tests.frames import stored
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
@@ -67,6 +67,21 @@ def test_a_dense_cloud_links_like_all_pairs(spark, many_partitions, max_distance
     assert 1 < len(set(wanted)) < len(cloud)
 
 
+def test_a_rerun_task_repeats_its_edges_in_whatever_order_its_rows_arrive(spark):
+    session, draw = spark.newSession(), np.random.default_rng(0)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    rows = [(node, [int(draw.integers(node))]) for node in range(1, 200)]
+    first, second = (
+        forest_edges(
+            local_table(session, order, "node long, parents array<long>").coalesce(1),
+            "node",
+            components._merge,
+        )
+        for order in (rows, rows[::-1])
+    )
+    assert sorted(first.distinct().collect()) == sorted(second.distinct().collect())
+
+
 def test_a_long_chain_is_one_component(spark, many_partitions, any_lookup):
     chain = np.random.default_rng(0).permutation(300).tolist()
     edges = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])] + [(1001, 1000)]
