@@ -52,11 +52,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among the `records` of `warc.parse_archives`.
 
     Those are revisit records of the server-not-modified profile, and records with status 304. Each
-    is paired with the latest strictly earlier response of status 200 for its `canonical_url`; equal
-    dates go to the greatest record id. `outcome` is `resolved`, `validators_differ`,
-    `no_common_validator` or `no_earlier_response`; an older response is never tried instead. A
-    resolved row has the merged `headers` and the stored `payload`, of whatever size, and others
-    have null there.
+    is paired with the latest strictly earlier full response for its `canonical_url`, one of status
+    200 that was not truncated; equal dates go to the greatest record id. `outcome` is `resolved`,
+    `validators_differ`, `no_common_validator` or `no_earlier_response`; an older response is never
+    tried instead. A resolved row has the merged `headers` and the stored `payload`, of whatever
+    size, and others have null there.
 
     Records without a usable URL or date pair with nothing. A repeated revisit is repeated in the
     result, a repeated response is not, and no records give no rows.
@@ -65,7 +65,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         """record_type in ('response', 'revisit') and status <=> 304
         or record_type = 'revisit' and endswith(profile, '/server-not-modified') is true"""
     )
-    is_full = F.expr("record_type = 'response' and status = 200")
+    is_full = F.expr("record_type = 'response' and status = 200 and truncated is null")
     captures = stored_compactly(
         records.where(is_revisit | is_full).select(
             F.monotonically_increasing_id().alias("row_no"),

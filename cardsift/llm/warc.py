@@ -25,6 +25,7 @@ _FIELDS = {
     "date": "warc-date",
     "profile": "warc-profile",
     "payload_digest": "warc-payload-digest",
+    "truncated": "warc-truncated",
 }
 _SCHEMA = pa.schema(
     dict.fromkeys(_FIELDS, pa.string())
@@ -51,11 +52,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def parse_archives(archives: DataFrame, column: str = "content") -> DataFrame:
     """The records in a binary column whose values are plain or gzipped runs of whole records.
 
-    Columns: record_id, record_type, url, date (a timestamp), profile, payload_digest, and of an
-    HTTP response its status, headers and payload, the last as it was sent. Other records have their
-    whole block as payload. What is absent or unreadable is null. A null or empty value has no
-    records, and repeated ones are all read. Damage gives a row with only `error`; reading goes on
-    at the next record, unless it is the compression that is broken.
+    Columns: record_id, record_type, url, date (a timestamp), profile, payload_digest, truncated
+    (why the crawler stopped early), and of an HTTP response its status, headers and payload, the
+    last as it was sent. Other records have their whole block as payload. What is absent or
+    unreadable is null. A null or empty value has no records, and repeated ones are all read. Damage
+    gives a row with only `error`; reading goes on at the next record, unless it is the compression
+    that is broken.
     """
 
     def open_values(batches: Iterator[pa.RecordBatch]) -> Iterator[BinaryIO]:

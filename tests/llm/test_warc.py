@@ -84,6 +84,7 @@ def test_validators_decide_and_permitted_headers_merge(spark):
         response("old", url, 1, 'ETag: "0"'),
         *[response("page", "HTTP://X:80#a", 2, *stored, Payload_Digest="sha1:A")] * 2,
         response("error", url, 3, 'ETag: "1"', status=500),
+        response("cut short", url, 4, 'ETag: "1"', Truncated="length"),
         response("weak page", "http://y/", 1, 'ETag: W/"1"', body=""),
         response("nowhere", None, 1, 'ETag: "1"'),
         *[revisit("merged", url, 9, *update)] * 2,
