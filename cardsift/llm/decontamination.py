@@ -176,10 +176,12 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     `at` some place in it. The cost of a very long text is therefore in proportion to its length.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
-    size, margin = STRETCH_WORDS, f"least(first, {-seeds.reach.start})"
+    last, margin = f"least(first + {STRETCH_WORDS - 1}, size(words))", -seeds.reach.start
+    stretch = f"""transform(
+        sequence(first - {margin}, {last} + {seeds.reach[-1]}),
+        n -> if(n < 0 or n >= size(words), null, xxhash64(words[n])))"""
     stretches = f"""transform(
-        sequence(0, size(words), {size}),
-        first -> struct(first, slice(words, first - {margin} + 1, {size + len(seeds.reach)})))"""
+        sequence(0, size(words), {STRETCH_WORDS}), first -> struct(first, {last}, {stretch}))"""
     hashes = []
     for number, mask in enumerate(seeds.masks):
         hashed = ", ".join(f"get(stretch, at + {place})" for place in seeds.places(mask))
@@ -187,12 +189,12 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     # An inner explode would make Spark add a filter that splits every text a second time.
     return (
         texts.where("text is not null")
-        .withColumn("words", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("words", words)
         .withColumn("n_words", F.size("words"))
-        .selectExpr("*", f"inline_outer({stretches}) as (first, stretch)")
+        .selectExpr("*", f"inline_outer({stretches}) as (first, last, stretch)")
         .drop("text", "words")
-        .selectExpr("*", f"posexplode_outer(slice(stretch, {margin} + 1, {size})) as (step, word)")
-        .selectExpr("*", "first + step as position", f"{margin} + step as at")
+        .selectExpr("*", "explode_outer(sequence(first, last)) as position")
+        .selectExpr("*", f"position - first + {margin} as at")
         .selectExpr("*", sql.stack(hashes, "span", "seed"))
         .where("position + span <= n_words")
     )

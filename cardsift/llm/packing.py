@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions import sql
 from cardsift.llm.rows import join_measured
 from cardsift.llm.storage import stored_compactly
 from cardsift.llm.tokenization import ID_BYTES
@@ -33,8 +34,9 @@ def cut_pieces(tokens: DataFrame, capacity: int) -> DataFrame:
     Null ids and repeated rows are treated like any others. A row without tokens has no piece.
     """
     size = capacity * ID_BYTES
-    pieces = f"""transform(
-        sequence(0, (length(ids) - 1) div {size}), n -> substring(ids, n * {size} + 1, {size}))"""
+    # Spark copies a binary column each time that it is read, but not a bound value.
+    cut = f"transform(sequence(1, length(whole), {size}), at -> substring(whole, at, {size}))"
+    pieces = sql.let("whole", "ids", cut)
     return (
         tokens.selectExpr(
             "doc_id", f"posexplode(if(length(ids) > 0, {pieces}, null)) as (piece, ids)"
