@@ -29,6 +29,8 @@ from cardsift.llm import varbyte
 from cardsift.llm.batches import binaries, bounds_of, flat_bytes, slices
 from cardsift.llm.storage import locate, qualified, stored_compactly
 from cardsift.llm.tokenization import ID_BYTES
+from cardsift.plans.concurrency import run_together
+from cardsift.plans.running_totals import running_totals
 from cardsift.plans.staging import local_table
 from cardsift.sources.folders import Folder
 
@@ -39,39 +41,42 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 BLOCK_TOKENS = 2**17
 SHARD_TOKENS = 2**24
 
+_ORDER = ("has_id", "doc_id", "digest", "row_no")
+
 
 def write_tokens(tokens: DataFrame, folder: Folder, shard_tokens: int = SHARD_TOKENS) -> None:
     """Write the (doc_id, ids) of `tokenize` into a new folder, in ascending order of `doc_id`.
 
     Equally frequent ids rank by id. Null ids come first. Every repeated row is written, and rows
     that share an id are ordered by a digest of their tokens. No rows give a manifest without
-    shards. A shard of about `shard_tokens` appears under its name only when whole, and the manifest
-    is written last, so neither a lost executor nor a stopped job leaves a readable half.
+    shards. A shard holds the documents that start within one run of `shard_tokens` tokens, however
+    their lengths cluster. It appears under its name only when whole, and the manifest is written
+    last, so neither a lost executor nor a stopped job leaves a readable half.
     """
     if (folder / MANIFEST).exists():
         raise FileExistsError(f"{folder.path} already holds token files")
-    # The stored row number lets a range boundary fall between any two copies of a row.
+    # The stored row number lets a shard end between any two copies of a row.
     staged = stored_compactly(
-        tokens.select(
-            F.col("doc_id").cast("long"),
-            F.xxhash64("ids").alias("digest"),
-            F.monotonically_increasing_id().alias("row_no"),
+        tokens.selectExpr(
+            "doc_id is not null as has_id",
+            "coalesce(bigint(doc_id), 0) as doc_id",
+            "xxhash64(ids) as digest",
+            "monotonically_increasing_id() as row_no",
+            f"length(ids) div {ID_BYTES} as n_tokens",
             "ids",
         )
     )
-    counts = id_counts(staged).toArrow().sort_by([("count", "descending"), ("id", "ascending")])
-    id_of_rank = counts["id"].to_numpy()
-    n_shards = max(1, -(-int(counts["count"].to_numpy().sum()) // shard_tokens))
-
-    order = ["doc_id", "digest", "row_no"]
+    counts, firsts = run_together(
+        folder.spark, id_counts(staged).toArrow, lambda: _first_of_shards(staged, shard_tokens)
+    )
+    id_of_rank = counts.sort_by([("count", "descending"), ("id", "ascending")])["id"].to_numpy()
     encoded = staged.mapInArrow(
-        partial(_encode, id_of_rank=id_of_rank),
-        "doc_id long, digest long, row_no long, n_tokens long, control binary, data binary",
+        partial(_encode, id_of_rank=id_of_rank, firsts=firsts),
+        f"{staged.drop('ids').schema.toDDL()}, shard int, control binary, data binary",
     )
     written = (
-        encoded.repartitionByRange(n_shards, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("shard", F.spark_partition_id())
+        encoded.repartitionById(max(1, len(firsts)), "shard")
+        .sortWithinPartitions(*_ORDER)
         .mapInArrow(
             partial(_write_shard, folder_uri=qualified(folder)),
             "number int, file string, n_documents long, n_tokens long",
@@ -135,11 +140,26 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"id": seen, "count": totals[seen]})
 
 
-def _encode(batches: Iterator[pa.RecordBatch], id_of_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _first_of_shards(staged: DataFrame, shard_tokens: int) -> np.ndarray:
+    """The sort key of each shard's first document, found without reading any ids."""
+    totals = running_totals(staged.drop("ids"), [], _ORDER, {"end": "n_tokens"})
+    shards = totals.groupBy(F.expr(f"(end - n_tokens) div {shard_tokens}"))
+    firsts = shards.agg(F.min(F.struct(*_ORDER)).alias("first")).select("first.*")
+    return np.sort(_sort_keys(firsts.toArrow()))
+
+
+def _sort_keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.rec.fromarrays([np.asarray(rows[name], np.int64) for name in _ORDER])
+
+
+def _encode(
+    batches: Iterator[pa.RecordBatch], id_of_rank: np.ndarray, firsts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     rank_of_id = np.zeros(id_of_rank.max(initial=0) + 1, "<u4")
     rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
     for batch in batches:
-        n_tokens = flat_bytes(batch["ids"])[1].astype(np.int64) // ID_BYTES
+        n_tokens = batch["n_tokens"].to_numpy()
+        shards = pa.array(firsts.searchsorted(_sort_keys(batch), "right") - 1, pa.int32())
         for part in slices(n_tokens, BLOCK_TOKENS):
             is_token = _without_padding(n_tokens[part])
             ranks = np.zeros(len(is_token), "<u4")
@@ -150,17 +170,14 @@ def _encode(batches: Iterator[pa.RecordBatch], id_of_rank: np.ndarray) -> Iterat
             yield (
                 batch[part]
                 .drop_columns("ids")
-                .append_column("n_tokens", pa.array(n_tokens[part]))
+                .append_column("shard", shards[part])
                 .append_column("control", binaries(control, n_control))
                 .append_column("data", binaries(data, n_data))
             )
 
 
 def _block(rows: pa.RecordBatch) -> bytes:
-    documents = np.zeros(len(rows), DOCUMENT)
-    documents["doc_id"] = rows["doc_id"].fill_null(0)
-    documents["has_id"] = rows["doc_id"].is_valid()
-    documents["n_tokens"] = rows["n_tokens"]
+    documents = np.rec.fromarrays([rows[name] for name in DOCUMENT.names], DOCUMENT)
     parts = [documents.tobytes(), flat_bytes(rows["control"])[0], flat_bytes(rows["data"])[0]]
     body = b"".join(parts)
     return struct.pack(BLOCK_HEADER, MAGIC, *map(len, parts), zlib.crc32(body)) + body

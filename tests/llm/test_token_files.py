@@ -58,7 +58,7 @@ def test_any_values_survive_the_code(values):
 def test_odd_rows_survive_many_shards(spark, tmp_path):
     rows = [*ODD_ROWS, *[(n * 37 % 101 - 50, prose(n, n)) for n in range(100)], *[(7, "same")] * 50]
     folder = Folder(spark, str(tmp_path / "with space"))
-    token_files.write_tokens(tokenize(documents(spark, rows), 2), folder, shard_tokens=30_000)
+    token_files.write_tokens(tokenize(documents(spark, rows), 2), folder, shard_tokens=3_000)
     found = sorted(token_files.read_tokens(folder).collect(), key=lambda row: row.start)
 
     wanted = [(doc_id, plain_ids(text, 2)) for doc_id, text in rows]
@@ -74,6 +74,14 @@ def test_odd_rows_survive_many_shards(spark, tmp_path):
     assert len(sizes) == len(manifest["shards"]) > 3 and sum(sizes) < 1.5 * counts.total()
 
 
+def test_shards_stay_even_where_long_documents_or_copies_cluster(spark, tmp_path):
+    rows = [(n, "a " * (99 if n < 10 else 1)) for n in range(260)] + [(260, "a")] * 250
+    folder = Folder(spark, str(tmp_path))
+    token_files.write_tokens(tokenize(documents(spark, rows), 2), folder, shard_tokens=200)
+    shards = folder.read_document(token_files.MANIFEST)["shards"]
+    assert [shard["n_tokens"] for shard in shards] == [200] * 10
+
+
 def test_damage_and_overwriting_are_refused(spark, tmp_path):
     tokens = tokenize(documents(spark, [(1, prose(1, 99))]), 2)
     folder = Folder(spark, str(tmp_path))
