@@ -175,7 +175,7 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     A row carries only a `stretch` of the hashed words, with margins for the seeds' reach, and is
     `at` some place in it. The cost of a very long text is therefore in proportion to its length.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    words = F.coalesce(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), F.array())
     last, margin = f"least(first + {STRETCH_WORDS - 1}, size(words))", -seeds.reach.start
     stretch = f"""transform(
         sequence(first - {margin}, {last} + {seeds.reach[-1]}),
@@ -186,10 +186,9 @@ def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     for number, mask in enumerate(seeds.masks):
         hashed = ", ".join(f"get(stretch, at + {place})" for place in seeds.places(mask))
         hashes.append((str(len(mask)), f"xxhash64({number}, {hashed})"))
-    # An inner explode would make Spark add a filter that splits every text a second time.
+    # For nullable words or an inner explode, Spark adds a filter that splits every text again.
     return (
-        texts.where("text is not null")
-        .withColumn("words", words)
+        texts.withColumn("words", words)
         .withColumn("n_words", F.size("words"))
         .selectExpr("*", f"inline_outer({stretches}) as (first, last, stretch)")
         .drop("text", "words")
