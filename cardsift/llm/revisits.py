@@ -31,6 +31,8 @@ PROTECTED_HEADERS = (
 
 _URL = r"^\s*<?([A-Za-z][\w+.-]*)://(?:[^/?#]*@)?([^/?#>\s]*)([^?#>\s]*)\??([^#>\s]*)"
 _EMPTY_OR_TRACKING = r"(?i)^($|utm_\w*=|gclid=|fbclid=)"
+# The escapes of letters, digits and "-._~", which mean the same as those characters.
+_NEEDLESS_ESCAPE = r"(?i)^%(2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 
 def canonical_url(url: Column | str) -> Column:
@@ -38,12 +40,14 @@ def canonical_url(url: Column | str) -> Column:
 
     Scheme and host go to lower case. Credentials, a default port, the fragment and tracking
     parameters are dropped, other parameters are sorted, and an empty path becomes a slash.
+    Percent escapes and dot segments are normalised as in RFC 3986, section 6.2.2.
     """
     scheme, host, path, query = (F.regexp_extract(url, _URL, part) for part in range(1, 5))
     origin = F.lower(F.concat(scheme, F.lit("://"), host))
     origin = F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
-    kept = F.array_sort(F.filter(F.split(query, "&"), lambda x: ~x.rlike(_EMPTY_OR_TRACKING)))
-    location = F.concat(origin, F.when(path == "", "/").otherwise(path))
+    listed = F.split(_plainly_escaped(query), "&")
+    kept = F.array_sort(F.filter(listed, lambda x: ~x.rlike(_EMPTY_OR_TRACKING)))
+    location = F.concat(origin, _without_dot_segments(_plainly_escaped(path)))
     parameters = F.nullif(F.array_join(kept, "&"), F.lit(""))
     return F.when(host != "", F.concat_ws("?", location, parameters))
 
@@ -96,9 +100,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def merge_headers(old: Column | str, new: Column | str) -> Column:
     """The `old` headers that `new` does not replace, followed by the permitted ones of `new`.
 
-    Not permitted are `PROTECTED_HEADERS` and the fields that the new Connection header names.
+    Not permitted are `PROTECTED_HEADERS` and the fields that any new Connection header names.
     """
-    named = F.split(F.lower(F.coalesce(header(new, "connection"), F.lit(""))), r"\s*,\s*")
+    connection = F.filter(new, lambda field: field["name"] == "connection")["value"]
+    named = F.split(F.lower(F.concat_ws(",", connection)), r"\s*,\s*")
     barred = F.concat(F.lit(list(PROTECTED_HEADERS)), named)
 
     def is_barred(field: Column) -> Column:
@@ -111,6 +116,29 @@ def merge_headers(old: Column | str, new: Column | str) -> Column:
     return F.concat(kept, F.filter(new, lambda field: ~is_barred(field)))
 
 
+def _plainly_escaped(text: Column) -> Column:
+    """Needless percent escapes decoded, and the others in upper case."""
+
+    def plain(part: Column) -> Column:
+        escape = F.when(part.rlike(_NEEDLESS_ESCAPE), F.url_decode(part)).otherwise(F.upper(part))
+        return F.when(part.startswith("%"), escape).otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit(r"%\p{XDigit}{2}|%|[^%]+"), 0)
+    return F.array_join(F.transform(parts, plain), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """The path with "." and ".." followed, but never above the root."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        step = F.when(segment == "/..", F.regexp_replace(so_far, "/[^/]*$", ""))
+        return step.when(segment == "/.", so_far).otherwise(F.concat(so_far, segment))
+
+    # An empty path and a last dot segment both name a folder.
+    closed = F.regexp_replace(path, r"^$|/\.\.?$", "$0/")
+    return F.aggregate(F.regexp_extract_all(closed, F.lit("/[^/]*"), 0), F.lit(""), follow)
+
+
 def _latest_earlier(captures: DataFrame) -> DataFrame:
     """The as-of join: (row_no, original_no) for the revisits that have an earlier response.
 
@@ -147,12 +175,22 @@ def _latest_before(window) -> Column:
     return F.max("response").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
+def _same_digest(old: str, new: str) -> Column:
+    """Whether two `algorithm:value` digests agree, in any letter case.
+
+    Null if they cannot be compared: their algorithms differ, or their lengths and so encodings.
+    """
+    old_label, new_label = (F.regexp_extract(F.lower(x), "^[^:]*:", 0) for x in (old, new))
+    comparable = (old_label == new_label) & (F.length(old) == F.length(new))
+    return F.when(comparable, F.lower(old) == F.lower(new))
+
+
 def _outcome() -> Column:
-    """An entity tag decides before a date does, and payload digests must agree in any case."""
+    """An entity tag decides before a date does, and comparable digests must agree in any case."""
     old_tag, new_tag = header("original.headers", "etag"), header("headers", "etag")
     same_tag = (new_tag == old_tag) | (new_tag == F.concat(F.lit("W/"), old_tag))
     same_date = header("original.headers", "last-modified") == header("headers", "last-modified")
-    same_digest = F.col("payload_digest") == F.col("original.payload_digest")
+    same_digest = _same_digest("original.payload_digest", "payload_digest")
     agree = F.coalesce(same_tag, same_date, same_digest)
     return (
         F.when(F.isnull("original"), "no_earlier_response")

@@ -68,6 +68,10 @@ def test_canonical_urls(spark):
         "HTTP://user:pw@Ex.ORG:80?b=2&utm_source=x&a=1#top": "http://ex.org/?a=1&b=2",
         "<https://ex.org:443/Path/>": "https://ex.org/Path/",
         "https://ex.org:80/a?gclid=1&": "https://ex.org:80/a",
+        "http://ex.org/%7euser/a%2fb%zz%?q=%41%c3%a9": "http://ex.org/~user/a%2Fb%zz%?q=A%C3%A9",
+        "http://ex.org/a/./b/../c//d": "http://ex.org/a/c//d",
+        "http://ex.org/../a/b/%2E%2e": "http://ex.org/a/",
+        "http://ex.org/..a/.../.": "http://ex.org/..a/.../",
         "no url": None,
         "": None,
         None: None,
@@ -119,6 +123,31 @@ def test_validators_decide_and_permitted_headers_merge(spark):
     ]
 
 
+def test_only_digests_of_one_algorithm_and_encoding_are_compared(spark):
+    url, tag = "http://x/", 'ETag: "1"'
+    records = [
+        response("page", url, 1, tag, Payload_Digest="sha1:AB"),
+        revisit("other case", url, 2, Payload_Digest="SHA1:ab"),
+        revisit("other algorithm", url, 2, tag, Payload_Digest="md5:CDE"),
+        revisit("other encoding", url, 2, tag, Payload_Digest="sha1:00f"),
+        revisit("nothing else", url, 2, Payload_Digest="md5:CDE"),
+        revisit("other value", url, 2, tag, Payload_Digest="sha1:CD"),
+    ]
+    found = revisits.resolve_revisits(parsed(spark, records)).select("record_id", "outcome")
+    assert dict(found.collect()) == {
+        **dict.fromkeys(["other case", "other algorithm", "other encoding"], "resolved"),
+        "nothing else": "no_common_validator",
+        "other value": "validators_differ",
+    }
+
+
+def test_every_connection_header_bars_the_fields_it_names(spark):
+    update = ("Connection: A", "Connection: b , C", "A: 1", "B: 1", "C: 1", "D: 1")
+    rows = parsed(spark, [revisit("a", "http://x/", 1, *update)])
+    rows = rows.selectExpr("slice(headers, 1, 0) as none", "headers")
+    assert rows.select(revisits.merge_headers("none", "headers")).first()[0] == [("d", "1")]
+
+
 @pytest.mark.parametrize("n_responses", [4, 150])
 def test_a_much_crawled_url_resolves_across_ranges(spark, many_partitions, n_responses):
     draw = random.Random(0)
