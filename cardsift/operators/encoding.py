@@ -119,7 +119,9 @@ class FrequencyEncoder(Stage):
     def _transform(self, df: DataFrame) -> DataFrame:
         shares = self.shares.toDF(self.column, "_share")
         df = _having(df, self.column, shares.schema[0].dataType)
-        joined = join_lookup(df, shares, [self.column], self.table_bytes, "left")
+        joined = join_lookup(
+            df, shares, [self.column], self.table_bytes, "left", expected_share="_share"
+        )
         share = F.coalesce("_share", F.lit(0.0))
         return pick(joined, *df.columns, "_share").withColumn(self.output, share).drop("_share")
 

@@ -1,7 +1,7 @@
 """Joining rows to a lookup table that may be small or may have grown with the data."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ def join_lookup(
     how: str = "inner",
     hot_by: Sequence[str] = (),
     spread_by: Column | None = None,
+    expected_share: str | None = None,
 ) -> DataFrame:
     """An inner or left join that no hot key can stall.
 
@@ -25,13 +26,20 @@ def join_lookup(
     that hold over `HOT_SHARE` of the rows, null included, are spread over tasks in proportion,
     and only their lookup rows are copied. `hot_by` names a part of the keys that is cheaper to
     count, and `spread_by` an integer that tells hot rows apart, by default a hash of all columns.
+
+    A stream cannot be counted. It is salted if `expected_share` names a column of `lookup` with
+    each key's share of the rows; a key that turns hot against that expectation is not spread.
     """
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
+    if rows.isStreaming and expected_share is None:
         return rows.join(lookup, list(keys), how)
 
-    salts = _salts(rows, F.xxhash64(*(hot_by or keys)))
+    digest = F.xxhash64(*(hot_by or keys))
+    if rows.isStreaming:
+        salts = _expected_salts(lookup, keys, digest, expected_share)
+    else:
+        salts = _salts(rows, digest)
     spread = F.hash("*") if spread_by is None else spread_by
     salted = rows.withColumn("_salt", F.pmod(spread, salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -49,7 +57,20 @@ def _salts(rows: DataFrame, digest: Column) -> Column:
     counts = dict(digests.groupBy(F.expr(f"if({is_named}, digest, null)")).count().collect())
     rows_per_salt = HOT_SHARE * sum(counts.values())
     hot = [key for key in named if counts.get(key, 0) > rows_per_salt]
-    if not hot:
+    return _by_digest(digest, {key: math.ceil(counts[key] / rows_per_salt) for key in hot})
+
+
+def _expected_salts(lookup: DataFrame, keys: Sequence[str], digest: Column, share: str) -> Column:
+    """`_salts` from shares that add up to 1. Null keys have no listed share, and get all salts."""
+    most = round(1 / HOT_SHARE)
+    hot = lookup.where(F.col(share) > HOT_SHARE).select(digest, F.ceil(F.col(share) / HOT_SHARE))
+    is_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    return F.when(is_null, most).otherwise(_by_digest(digest, dict(hot.take(most))))
+
+
+def _by_digest(digest: Column, salts: Mapping[int, int]) -> Column:
+    """The number of salts that is listed for a key's digest, or else 1."""
+    if not salts:
         return F.lit(1)
-    entries = (f"{key}L, {math.ceil(counts[key] / rows_per_salt)}" for key in hot)
+    entries = (f"{key}L, {count}" for key, count in salts.items())
     return F.coalesce(F.try_element_at(F.expr(f"map({', '.join(entries)})"), digest), F.lit(1))

@@ -1,7 +1,10 @@
 """Running totals over an order that no single task has to hold."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,30 +14,63 @@ from cardsift.plans.staging import checkpointed
 def running_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, str]
 ) -> DataFrame:
-    """Add, per `totals` entry (new name: column), the sum up to and including each row.
+    """Add, per `totals` entry (new name: integer column), the sum up to and including each row.
 
-    A plain window would send each group of `keys` through one task. Instead rows are cut into
-    ranges, summed inside each range, and offset by the totals of the group's earlier ranges.
-    `order` must be unique within a group.
+    A plain window would send each group of `keys` through one task. Instead rows are shuffled once
+    into sorted ranges, summed in one pass over each, and offset by the totals of the group's
+    earlier ranges. `order` must be unique within a group. A null counts as 0.
     """
+    addends = {name: F.nvl(F.col(column), F.lit(0)).cast("long") for name, column in totals.items()}
+    rows = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    rows = rows.withColumns(addends)
+    summed = rows.mapInArrow(partial(_summed, keys=list(keys), names=list(totals)), rows.schema)
+    place = {"_group": F.struct(*keys) if keys else F.lit(0), "_range": F.spark_partition_id()}
     # Range bounds come from a sample, so they are pinned before two branches rely on them.
-    ranged = checkpointed(
-        df.repartitionByRange(*keys, *order).withColumns(
-            {"_group": F.struct(*keys) if keys else F.lit(0), "_range": F.spark_partition_id()}
-        )
-    )
-    start = Window.unboundedPreceding
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(start, -1)
-    inside = Window.partitionBy("_group", "_range").orderBy(*order).rowsBetween(start, 0)
+    ranged = checkpointed(summed.withColumns(place))
+
+    earlier = Window.partitionBy("_group").orderBy("_range")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals])
+    # Only a range's first group can have earlier ranges, so there is at most one row per range.
     offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(*[F.sum(column).alias(name) for name, column in totals.items()])
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
+        ranged.groupBy(*place)
+        .agg(*[F.sum(addend).alias(name) for name, addend in addends.items()])
+        .select(*place, F.when(F.count("*").over(earlier) > 0, before).alias("_before"))
+        .where("_before is not null")
     )
-    sums = {name: F.col(name) + F.sum(column).over(inside) for name, column in totals.items()}
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(sums).drop("_group", "_range")
+    sums = {name: F.col(name) + F.nvl(F.col("_before")[name], F.lit(0)) for name in totals}
+    joined = ranged.join(F.broadcast(offsets), list(place), "left")
+    return joined.withColumns(sums).drop(*place, "_before")
 
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1, without gaps, in a unique order."""
     return running_totals(df.withColumn("_one", F.lit(1)), [], order, {name: "_one"}).drop("_one")
+
+
+def _summed(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Replace the columns `names` by their running sums, which start anew where `keys` change.
+
+    A batch is led by the last row of the one before, which carries the sums so far.
+    """
+    carried = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*carried, batch])
+        firsts = _first_of_groups(rows, keys)
+        for name in names:
+            values = rows[name].to_numpy()
+            sums, at = values.cumsum(), rows.schema.get_field_index(name)
+            rows = rows.set_column(at, rows.field(at), pa.array(sums - (sums - values)[firsts]))
+        yield from rows.slice(len(carried)).to_batches()
+        carried = rows.slice(len(rows) - 1).to_batches()
+
+
+def _first_of_groups(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """For each of the sorted rows, the position of the first one with the same keys."""
+    is_first = np.zeros(len(rows), bool)
+    for key in keys:
+        codes = rows[key].combine_chunks().dictionary_encode(null_encoding="encode").indices
+        is_first[1:] |= np.diff(codes) != 0
+    return np.maximum.accumulate(np.arange(len(rows)) * is_first)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardsift.operators.encoding import FrequencyEncoder
 from cardsift.plans import lookup, order_statistics
 from cardsift.plans.order_statistics import OrderStatistics, column_quantiles
 from cardsift.plans.running_totals import running_totals, with_row_number
@@ -56,6 +57,25 @@ def test_running_totals_carry_across_ranges(spark, many_partitions):
     assert len(result) == len(keys)
 
 
+def test_running_totals_carry_across_batches_and_count_null_as_zero(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    rows = [(None, "a", 1), (None, "a", None), (None, "a", -4), ("a", None, 5), ("a", "a", None)]
+    rows += [("a", "a", 7), ("a", "a", 2**40)]
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    df = local_table(session, numbered, "n int, x string, y string, step long")
+    result = sorted(running_totals(df, ["x", "y"], ["n"], {"total": "step"}).collect())
+    assert [row.total for row in result] == [1, 1, -3, 5, 0, 7, 2**40 + 7]
+    assert running_totals(df.limit(0), ["x"], ["n"], {"total": "step"}).collect() == []
+
+
+def test_summed_ranges_are_not_shuffled_again(spark, capsys):
+    df = frame(spark, key=["a", "b"], step=[1, 2])
+    plan = physical_plan(running_totals(df, ["key"], ["txn_id"], {"total": "step"}), capsys)
+    outside_of_offsets, _ = plan.split("BroadcastExchange")
+    assert "Scan ExistingRDD" in outside_of_offsets and "Exchange" not in outside_of_offsets
+
+
 def test_row_numbers_have_no_gaps(spark, many_partitions):
     numbered = with_row_number(spark.range(0, 1000, 2), ["id"], "n").collect()
     assert sorted(numbered) == [(2 * n, n + 1) for n in range(500)]
@@ -77,6 +97,27 @@ def test_keys_are_salted_in_proportion_to_their_rows(spark):
     assert dict(salted.where("salts > 1").collect()) == {0: 334, 1: 10}
 
 
+def test_expected_shares_salt_hot_and_null_keys(spark):
+    shares = local_table(spark, [(0, 0.3335), (1, 0.0005)], "key long, share double")
+    salts = lookup._expected_salts(shares, ["key"], F.xxhash64("key"), "share")
+    keys = local_table(spark, zip([0, 1, 2, None]), "key long")
+    assert dict(keys.select("key", salts).collect()) == {0: 334, 1: 1, 2: 1, None: 1000}
+
+
+def test_a_stream_is_salted_by_the_shares_of_the_history(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    encoder = FrequencyEncoder.fit(frame(spark, key=[1, 1, 1, 2, None]), "key", "share")
+    rows = frame(spark, key=[1] * 50 + [2, 3, None])
+    rows.write.parquet(str(tmp_path / "rows"))
+    stream = encoder.transform(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "rows")))
+    writer = stream.writeStream.format("memory").queryName("salted_shares")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "_salt" in physical_plan(query, capsys)
+    found = spark.table("salted_shares").orderBy("txn_id").collect()
+    assert [row.share for row in found] == [0.75] * 50 + [0.25, 0, 0]
+
+
 def session_on(master: str, checkpoint_dir: str | None) -> Mock:
     session = Mock()
     session.conf.get.return_value = checkpoint_dir
