@@ -1,5 +1,7 @@
 """Nearest neighbours against a direct search, by broadcast and cell by cell."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -126,6 +128,20 @@ def test_one_task_ranks_like_a_direct_search_at_any_magnitude(vectors, scale):
     assert found["neighbour_id"].to_pylist() == wanted
 
 
+def test_a_small_cell_with_many_visitors_needs_little_memory():
+    vectors, ids = np.random.default_rng(0).normal(size=(14_000, 29)), np.arange(14_000)
+    flat = np.zeros(14_000, "i4")
+    block = pa.record_batch({"id": ids, "tag": flat, "needs": flat - 1, "vector": list(vectors)})
+    queries, everywhere = distances.Points.from_arrow(block), np.full(14_000, np.inf)
+    tracemalloc.start()
+    found = distances.closest_matches(queries, [block[:40]], 5, False, everywhere)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 32 * 2**20
+    apart = np.column_stack([np.square(vectors - member).sum(axis=1) for member in vectors[:40]])
+    assert found["neighbour_id"].to_pylist() == apart.argsort(axis=1)[:, :5].ravel().tolist()
+
+
 def test_approximate_neighbours_are_mostly_the_true_ones(spark, data_dir):
     rows = stored(data_dir, "card_txns").set_index("txn_id").query("fraud in (0, 1)")
     vectors = rows[list(COMPONENTS)].loc[lambda table: np.isfinite(table).all(axis=1)]
