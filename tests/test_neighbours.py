@@ -94,6 +94,25 @@ def test_cells_beyond_the_radius_are_not_searched(spark, gap_share):
     assert index.visits(queries).count() < 0.4 * 300 * index.outlines.count()
 
 
+def test_queries_are_routed_to_cells_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cells, "_ROUTES_PER_BLOCK", 500)
+    points = as_points(spark, np.random.default_rng(0).normal(size=(2_000, 3)))
+    index, meet = cells.Cells(points, 2_000, 30, k=5, seed=0), cells._meet
+
+    def checking(visitors, hosts, key, kernel, *options):
+        def checked(asking, outlines):
+            routes = kernel(asking, outlines)
+            if len(routes) > 1_000:
+                raise MemoryError(f"{len(routes)} routes at once")
+            return routes
+
+        return meet(visitors, hosts, key, checked, *options)
+
+    monkeypatch.setattr(cells, "_meet", checking)
+    queries = points.where("id < 400").withColumn("radius", F.lit(np.inf))
+    assert index.visits(queries).count() == 400 * index.outlines.count()
+
+
 def test_approximate_work_grows_far_slower_than_all_pairs(spark, monkeypatch):
     pairs, search = [], cells.Cells.search
 
