@@ -1,7 +1,10 @@
 """Forest-based selection and ranking. In the sample tables, v4 and v14 carry the signal."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from cardsift.operators import information
 from cardsift.operators.selection import select_features
 from cardsift.queries import selection
 from cardsift.queries.catalog import all_queries
@@ -53,6 +56,25 @@ def test_ranking_tells_engineered_from_original_features(spark, small_dir):
     assert SIGNAL <= set(ranked.feature[ranked.in_top_20]) and ranked.in_top_20.sum() == 20
 
 
+def test_sorted_values_are_cut_into_runs_without_copying_their_block():
+    values = np.arange(200_000)
+    block = pa.table({"position": (values % 20).astype("i4"), "value": values})
+    before, runs = pa.total_allocated_bytes(), []
+    for run in information._sorted_runs(iter(block.to_batches(10_000)), len(block)):
+        assert pa.total_allocated_bytes() - before < block.nbytes / 4
+        runs.append(run["value"].to_pylist())
+    assert runs == [values[position::20].tolist() for position in range(20)]
+
+
+def test_long_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_rows": [len(batch)]}) for batch in batches)
+
+    rows = spark.range(0, 24, 1, 1).selectExpr(f"repeat(string(id % 10), {2**20}) as points")
+    counts = [row.n_rows for row in rows.mapInArrow(sizes, "n_rows long").collect()]
+    assert sum(counts) == 24 and max(counts) <= 8
+
+
 def test_filters_drop_constants_and_copies(spark):
     rows = from_rows(spark, labelled_rows(60)).selectExpr("*", "1D as flat", "-2 * v4 as copy")
     chosen = select_features(rows, ["v4", "flat", "copy", "v1"], SelectionSettings("filters"))
